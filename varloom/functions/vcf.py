@@ -1,0 +1,138 @@
+"""Where each value stands in a VCF record, as Spark SQL fragments.
+
+The fragments read two helper columns: `_fields`, the record split at tabs, and `_info`, the
+INFO field with a semicolon at either end. They return text as it was written.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterable
+
+from varloom.functions import text
+from varloom.schemas import (
+    ANN,
+    ANNOTATION_FIELDS,
+    INFO_FIELDS,
+    LOF,
+    LOF_FIELDS,
+    SCORE_PREFIX,
+    Field,
+)
+
+# The fixed fields of a VCF record; one field per genotype follows them.
+FIXED_FIELDS = ("CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT")
+
+# The '|' pieces of an annotation. Four of them hold two values, separated by '/'.
+ANNOTATION_PIECES = (
+    "ALLELE",
+    "EFFECT",
+    "IMPACT",
+    "GENE",
+    "GENEID",
+    "FEATURE",
+    "FEATUREID",
+    "BIOTYPE",
+    "RANK/TOTAL",
+    "HGVS_C",
+    "HGVS_P",
+    "CDNA_POS/CDNA_LEN",
+    "CDS_POS/CDS_LEN",
+    "AA_POS/AA_LEN",
+    "DISTANCE",
+    "ERRORS",
+)
+
+FLAGS = frozenset(field.label for field in INFO_FIELDS if field.sql_type == "boolean")
+PADDED_INFO = f"concat(';', coalesce(get(_fields, {FIXED_FIELDS.index('INFO')}), ''), ';')"
+
+_GENOTYPE_LABEL = re.compile(r"GEN\[(?P<genotype>\d+)\]\.(?P<key>\w+)(?:\[(?P<item>\d+)\])?")
+
+
+def info_value(key: str) -> str:
+    """The value of the last INFO entry with this key; empty for a bare key, null if absent."""
+    pattern = text.literal(f";{re.escape(key)}(?:=([^;]*+))?(?=;)")
+    value = f"try_element_at(regexp_extract_all(_info, {pattern}, 1), -1)"
+    if key.startswith(SCORE_PREFIX):
+        # Most records have no scores at all; one shared test spares them a search per score.
+        return f"CASE WHEN _info RLIKE ';{SCORE_PREFIX}' THEN {value} END"
+    return value
+
+
+def info_flag(key: str) -> str:
+    """Whether INFO has this key, with or without a value."""
+    return f"_info RLIKE {text.literal(f';{re.escape(key)}[=;]')}"
+
+
+def genotype_value(genotype: int, key: str) -> str:
+    """The value that the record's own FORMAT pairs with this key in one genotype."""
+    format_index = FIXED_FIELDS.index("FORMAT")
+    place = text.last_index(f"split(get(_fields, {format_index}), ':')", text.literal(key))
+    return f"get(split(get(_fields, {format_index + 1 + genotype}), ':'), {place})"
+
+
+def field_text(label: str) -> str:
+    """The text of a fixed field, a flag, a value such as `GEN[1].AD[0]`, or any INFO key."""
+    if label in FIXED_FIELDS:
+        return f"get(_fields, {FIXED_FIELDS.index(label)})"
+    if label in FLAGS:
+        return f"IF({info_flag(label)}, 'true', 'false')"
+    if match := _GENOTYPE_LABEL.fullmatch(label):
+        value = genotype_value(int(match["genotype"]), match["key"])
+        return value if match["item"] is None else f"get(split({value}, ','), {match['item']})"
+    return info_value(label)
+
+
+def pieces(entry: str) -> str:
+    """One annotation or LOF entry, split at '|'."""
+    return rf"split({entry}, r'\|')"
+
+
+def annotation_entries(ann: str) -> str:
+    """The text of ANN as a list of annotations, each a list of pieces."""
+    return f"transform({text.items(ann)}, entry -> {pieces('entry')})"
+
+
+def lof_entries(lof: str) -> str:
+    """The text of LOF as a list of entries without parentheses, each a list of pieces."""
+    bare = "translate(entry, '()', '')"
+    return f"transform({text.items(lof)}, entry -> {pieces(bare)})"
+
+
+def annotation_text(entry: str, label: str) -> str:
+    """The text of one field in the pieces of an annotation."""
+    for index, piece in enumerate(ANNOTATION_PIECES):
+        if label == piece:
+            return f"get({entry}, {index})"
+        if label in (halves := piece.split("/")):
+            return f"get(split(get({entry}, {index}), '/'), {halves.index(label)})"
+    raise ValueError(f"annotations have no field {label}")
+
+
+def lof_text(entry: str, label: str) -> str:
+    """The text of one field in the pieces of an LOF entry."""
+    for index, field in enumerate(LOF_FIELDS):
+        if label == field.label:
+            return f"get({entry}, {index})"
+    raise ValueError(f"LOF entries have no field {label}")
+
+
+def _typed_entry(entry: str, fields: Iterable[Field], locate: Callable[[str, str], str]) -> str:
+    return text.named_struct(
+        {field.column: text.typed(locate(entry, field.label), field.sql_type) for field in fields}
+    )
+
+
+def annotation(entry: str) -> str:
+    """The pieces of an annotation as a typed struct."""
+    return _typed_entry(entry, ANNOTATION_FIELDS, annotation_text)
+
+
+def typed_field(value: str, field: Field) -> str:
+    """The text of a field as a value of the field's type."""
+    if field == ANN:
+        return f"transform({annotation_entries(value)}, parts -> {annotation('parts')})"
+    if field == LOF:
+        entry = _typed_entry("parts", LOF_FIELDS, lof_text)
+        return f"transform({lof_entries(value)}, parts -> {entry})"
+    return text.typed(value, field.sql_type)
