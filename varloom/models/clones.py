@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from varloom.analysis.collection import calls
 from varloom.sources.workspace import materialize
 
-# Computed from log odds, because the powers themselves underflow for deeply read variants.
-_MAIN_MEMBERSHIP = """1 / (1 + exp(
-    ln((1 - main_weight) / main_weight)
-    + alt_reads * ln(minor_fraction / main_fraction)
-    + (depth - alt_reads) * ln((1 - minor_fraction) / (1 - main_fraction))))"""
+# The fit carries each share p as its odds p / (1 - p) and works with logarithms, because at
+# great depth the powers of p underflow and 1 - p loses its digits.
+_LOG_ODDS_OF_MAIN = """ln(weight_odds)
+    + alt_reads * (log1p(1 / minor_odds) - log1p(1 / main_odds))
+    + ref_reads * (log1p(minor_odds) - log1p(main_odds))"""
 
 
 def clone_mixture(
@@ -27,24 +27,29 @@ def clone_mixture(
     usable = calls(variants, ref_reads="gen1_ad0", alt_reads="gen1_ad1").where(
         "ref_reads >= 0 AND alt_reads >= 1"
     )
-    counts = usable.groupBy("sample_id", "alt_reads", F.expr("bigint(ref_reads) + alt_reads depth"))
-    cells = materialize(counts.agg(F.count("*").alias("n")), "read-counts")
-
-    def fraction(membership: str) -> str:
-        return f"(1 + sum({membership} * alt_reads)) / (2 + sum({membership} * depth))"
+    counts = usable.groupBy("sample_id", "ref_reads", "alt_reads").agg(F.count("*").alias("n"))
+    cells = materialize(counts, "read-counts")
 
     update = [
         F.sum("n").alias("call_count"),
-        F.expr(f"{fraction('(n - main)')} AS minor_fraction"),
-        F.expr(f"{fraction('main')} AS main_fraction"),
-        F.expr("(1 + sum(main)) / (2 + sum(n)) AS main_weight"),
+        F.expr("(1 + sum(minor * alt_reads)) / (1 + sum(minor * ref_reads)) AS minor_odds"),
+        F.expr("(1 + sum(main * alt_reads)) / (1 + sum(main * ref_reads)) AS main_odds"),
+        F.expr("(1 + sum(main)) / (1 + sum(minor)) AS weight_odds"),
     ]
-    start = {"minor_fraction": minor_start, "main_fraction": main_start, "main_weight": 0.5}
-    current = cells.withColumns({name: F.lit(value) for name, value in start.items()})
+    start = {"minor_odds": minor_start, "main_odds": main_start, "weight_odds": 0.5}
+    current = cells.withColumns({name: F.lit(p / (1 - p)) for name, p in start.items()})
     for step in range(1, steps + 1):
-        weighted = current.selectExpr("*", f"n * ({_MAIN_MEMBERSHIP}) AS main")
-        fitted = weighted.groupBy("sample_id").agg(*update)
+        memberships = current.selectExpr("*", f"exp({_LOG_ODDS_OF_MAIN}) AS odds").selectExpr(
+            "*", "n / (1 + odds) AS minor", "nvl(n / (1 + try_divide(1, odds)), 0) AS main"
+        )
+        fitted = memberships.groupBy("sample_id").agg(*update)
         if step % 4 == 0:
             fitted = materialize(fitted, "clones")
         current = cells.join(fitted, "sample_id")
-    return fitted
+    return fitted.selectExpr(
+        "sample_id",
+        "call_count",
+        "minor_odds / (1 + minor_odds) AS minor_fraction",
+        "main_odds / (1 + main_odds) AS main_fraction",
+        "weight_odds / (1 + weight_odds) AS main_weight",
+    )
