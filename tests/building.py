@@ -116,3 +116,8 @@ def record(pos: int, *genes: str, callers: int | str = 2) -> str:
     """A VCF record with one missense annotation per gene."""
     ann = ",".join(f"T|missense_variant|MODERATE|{gene}|id-{gene}" for gene in genes)
     return f"1\t{pos}\t.\tC\tT\t.\tPASS\tCALLERS_COUNT={callers};ANN={ann}\tGT\t0/0\t0/1"
+
+
+def snapshot(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder with its modification time, to tell whether anything changed."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -23,8 +23,9 @@ _NUMBER = r"r'^[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z'"
 
 
 def literal(value: str) -> str:
-    """A Python string as an SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as an SQL string literal, safe also from `${...}` substitution."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def quoted(name: str) -> str:

@@ -24,7 +24,7 @@ COHORT_HEADER = (
 
 
 def export_consensus_vcfs(
-    lines: DataFrame, folder: str, min_callers: int = MIN_CALLERS
+    lines: DataFrame, folder: str, min_callers: int | None = MIN_CALLERS
 ) -> DataFrame:
     """Write a copy of each VCF file with its header and only the records of enough callers.
 

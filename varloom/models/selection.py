@@ -77,7 +77,7 @@ def _with_expectation(genes: DataFrame, hits: DataFrame) -> DataFrame:
     ).first()
     neutral = genes.selectExpr("*", f"coding_bases * {totals.synonymous / totals.bases!r}D neutral")
     # How much genes differ in mutability, beyond Poisson noise, by the method of moments.
-    excess = "try_divide(sum(pow(synonymous_count - neutral, 2) - neutral), sum(neutral * neutral))"
+    excess = "avg((pow(synonymous_count - neutral, 2) - synonymous_count) / pow(neutral, 2))"
     prior = 1 / neutral.selectExpr(f"least(greatest({excess}, 0.01D), 1D)").first()[0]
 
     # Patients of about equal burden form a class; four per doubling make at most 256 classes.

@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +15,6 @@ from varloom.operators.cooccurrence import frequent_items
 from varloom.sources.workspace import checkpoint, materialize
 
 _PROFILES_PER_TASK = 50_000
-# Genes are hashed to this many coordinates for clustering. Distances use the genes themselves.
-_COORDINATES = 1 << 14
 
 
 def sample_subtypes(
@@ -28,9 +26,9 @@ def sample_subtypes(
     is mutated. There are at most `1 / min_share` times as many such genes as the average sample
     has. Equal profiles are clustered as one weighted point, and equal input gives equal output.
     """
-    cohort = cohort_size(variants)
     cells = mutated_genes(variants).toDF("sample_id", "item")
-    carried = cells.join(frequent_items(cells, math.ceil(min_share * cohort)), "item", "left_semi")
+    genes = frequent_items(cells, math.ceil(min_share * cohort_size(variants)))
+    carried = cells.join(genes, "item", "left_semi")
     everyone = variants.select("sample_id").distinct()
     samples = materialize(
         carried.unionByName(everyone, allowMissingColumns=True)
@@ -39,19 +37,22 @@ def sample_subtypes(
         "sample-profiles",
     )
     profiles = samples.groupBy("genes").agg(F.count("*").alias("weight"))
-    assigned = _cluster(profiles, subtypes, math.ceil(cohort / _PROFILES_PER_TASK), seed)
+    assigned = _cluster(profiles, genes, subtypes, seed)
     distances = _with_distances(_use_every_subtype(assigned, subtypes))
     return samples.join(distances, "genes").selectExpr(
         "sample_id", "bigint(size(genes)) AS gene_count", "subtype", "squared_distance"
     )
 
 
-def _cluster(profiles: DataFrame, subtypes: int, tasks: int, seed: int) -> DataFrame:
-    if not tasks:
+def _cluster(profiles: DataFrame, genes: DataFrame, subtypes: int, seed: int) -> DataFrame:
+    count = profiles.count()
+    if count <= subtypes:
         return profiles.withColumn("subtype", F.lit(0))
     # The random start depends on the order of the rows, so fix that order by their content.
+    tasks = math.ceil(count / _PROFILES_PER_TASK)
     ordered = profiles.repartition(tasks, "genes").sortWithinPartitions("genes")
-    vectors = HashingTF(inputCol="genes", outputCol="features", numFeatures=_COORDINATES)
+    coordinates = sorted(row.item for row in genes.collect())
+    vectors = CountVectorizerModel.from_vocabulary(coordinates, "genes", "features")
     points = checkpoint(vectors.transform(ordered))
     means = KMeans(
         k=subtypes, initMode="random", seed=seed, weightCol="weight", predictionCol="subtype"

@@ -6,10 +6,10 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.jobs import by_gene, by_sample
+from varloom.jobs import by_gene, by_sample, variant_collection
 from varloom.operators.gene_records import merge_blocks
 from varloom.plans.inputs import starting_store
-from varloom.schemas import ENTRY_KEY
+from varloom.schemas import ENTRY_KEY, SITE
 from varloom.sources.collections import read_collection, read_table
 from varloom.sources.sample_store import SampleStore
 from varloom.sources.workspace import scratch_path
@@ -45,6 +45,15 @@ def import_vcf_by_gene(spark: SparkSession, tables: str) -> DataFrame:
     return merge_blocks(read_collection(spark, location), positions="snvs.snv.pos").drop("gene_key")
 
 
+def import_variant_collection(spark: SparkSession, tables: str) -> DataFrame:
+    """Append every VCF record to a typed variant collection; list its rows."""
+    location = scratch_path(spark, "variants")
+    variant_collection.load_vcf_lines(read_table(spark, tables, "vcf_lines"), location)
+    return read_collection(spark, location).selectExpr(
+        "variant_id", "sample_id", *SITE, "callers_count", "get(ann.gene, 0) AS gene"
+    )
+
+
 def import_variant_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Load flat 68-field tables by position into a by-sample store; list the store."""
     store = SampleStore(spark, scratch_path(spark, "sample-store"))

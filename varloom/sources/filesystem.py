@@ -18,9 +18,9 @@ class Folder:
         """The absolute location, with its scheme and without a trailing slash."""
         return self._fs.makeQualified(self._path).toString().rstrip("/")
 
-    def is_file(self) -> bool:
-        """Whether the location names a single file instead of a folder."""
-        return self._fs.isFile(self._path)
+    def exists(self) -> bool:
+        """Whether anything is at the location."""
+        return self._fs.exists(self._path)
 
     def holds(self, other: Folder) -> bool:
         """Whether another folder is this one or lies below it."""

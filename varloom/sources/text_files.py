@@ -84,6 +84,13 @@ def read_vcf_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder, "*.vcf")
 
 
+def read_table_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the flat tables in a folder; a file's name without its suffix is its `sample_id`."""
+    return read_folder(spark, folder).withColumn(
+        "sample_id", F.regexp_replace("file_path", r"\.[^.]*$", "")
+    )
+
+
 def glob_escape(path: str) -> str:
     """A path as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
