@@ -146,5 +146,5 @@ def test_info_values_round_trip(spark, records):
     lines = ["1\t1\t.\tC\tT\t.\t.\t" + ";".join(map("=".join, pairs)) for pairs in records]
     labels = {"lower": "a", "upper": "A", "longer": "a1"}
     parsed = vcf.with_field_text(vcf_lines(spark, {"a.vcf": lines}), labels).select(*labels)
-    expected = [tuple(map(dict(pairs).get, labels.values())) for pairs in records]
+    expected = [tuple(dict(pairs).get(key, "") for key in labels.values()) for pairs in records]
     assert [tuple(row) for row in parsed.collect()] == expected

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.operators import vcf
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import SITE
 from varloom.sources.workspace import materialize
 
@@ -49,6 +50,12 @@ def latest_labels(labels: DataFrame, assay: str) -> DataFrame:
     return decided.groupBy("variant_id").agg(F.expr("max((reported_at, outcome)).outcome AS label"))
 
 
+def with_patient(rows: DataFrame, samples: DataFrame, by: Sequence[str] = SITE) -> DataFrame:
+    """Add the registered `patient_id` and `visit`, if any; `by` spreads a large sample's rows."""
+    register = samples.select("sample_id", "patient_id", "visit")
+    return salted_lookup(rows, register, ["sample_id"], by=by, how="left")
+
+
 def panel_genes(panels: DataFrame, panel: str) -> DataFrame:
     """The distinct `gene` names on one panel."""
     return panels.where(F.col("panel") == panel).select("gene").dropna().distinct()
@@ -173,13 +180,15 @@ def reconcile(vcf_lines: DataFrame, variants: DataFrame) -> DataFrame:
     records = vcf.attach_sample(vcf.records(vcf_lines), samples)
     delivered = vcf.with_site_fields(records).selectExpr(*SAMPLE_SITE, "true AS is_delivered")
     stored = variants.join(samples, "sample_id", "left_semi").selectExpr(*SAMPLE_SITE, "false")
-    known = variants.selectExpr(*SITE, "true AS known").distinct()
-    counts = (
+    sites = (
         delivered.dropna()
         .union(stored)
         .groupBy(*SAMPLE_SITE)
-        .agg(F.expr("bool_or(is_delivered) AS delivered"), F.expr("bool_or(NOT is_delivered) stored"))
-        .join(known, list(SITE), "left")
+        .agg(F.expr("any(is_delivered) AS delivered"), F.expr("any(NOT is_delivered) AS stored"))
+    )
+    known = variants.selectExpr(*SITE, "true AS known").distinct()
+    counts = (
+        salted_lookup(sites, known, SITE, by=["sample_id"], how="left", salts=2)
         .groupBy("sample_id")
         .agg(
             F.expr("count_if(delivered AND stored) AS shared_sites"),

@@ -14,6 +14,7 @@ from varloom.operators.components import connected_components
 from varloom.operators.gtf import cast_coordinates
 from varloom.operators.intervals import SIZE
 from varloom.operators.ordering import number_rows, position_block
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import TRANSCRIPT
 from varloom.sources.workspace import materialize
 
@@ -171,8 +172,10 @@ def transcript_loci(features: DataFrame) -> DataFrame:
     transcripts = chained.groupBy(*TRANSCRIPT).agg(
         F.min("chain").alias("node"), F.min("start_pos").alias("lo"), F.max("end_pos").alias("hi")
     )
-    edges = chained.join(transcripts, list(TRANSCRIPT)).selectExpr("node AS a", "chain AS b")
-    located = transcripts.join(connected_components(edges), "node", "left").selectExpr(
+    edges = salted_lookup(chained, transcripts, TRANSCRIPT, by=["start_pos"], salts=2)
+    components = connected_components(edges.selectExpr("node AS a", "chain AS b"))
+    located = salted_lookup(transcripts, components, ["node"], by=TRANSCRIPT, how="left", salts=2)
+    located = located.selectExpr(
         *TRANSCRIPT, "lo", "hi", "coalesce(component, node) AS locus"
     )
     loci = located.groupBy("locus").agg(
@@ -181,7 +184,8 @@ def transcript_loci(features: DataFrame) -> DataFrame:
         F.count("*").alias("transcript_count"),
         F.count_distinct("gene_id").alias("gene_count"),
     )
-    return located.select(*TRANSCRIPT, "locus").join(loci, "locus").drop("locus")
+    described = salted_lookup(located, loci, ["locus"], by=TRANSCRIPT, salts=2)
+    return described.drop("locus", "lo", "hi")
 
 
 def compare_release(stored: DataFrame, release: DataFrame) -> DataFrame:
@@ -197,7 +201,7 @@ def compare_release(stored: DataFrame, release: DataFrame) -> DataFrame:
         "compared-exons",
     )
     released = compared.where("is_new").selectExpr("gene_id", "true AS released").distinct()
-    return compared.join(released, "gene_id", "left").selectExpr(
+    return salted_lookup(compared, released, ["gene_id"], by=EXON, how="left").selectExpr(
         *compared.columns, "is_new OR released IS NULL AS survives"
     )
 

@@ -11,10 +11,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.analysis.collection import SAMPLE_SITE, annotations, panel_genes, with_panel_flag
+from varloom.analysis.collection import (
+    SAMPLE_SITE,
+    annotations,
+    panel_genes,
+    with_panel_flag,
+    with_patient,
+)
 from varloom.functions import text
 from varloom.functions import variants as V
 from varloom.operators import cooccurrence
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import SITE
 from varloom.sources.workspace import materialize
 
@@ -66,7 +73,7 @@ def recurrent_hotspots(variants: DataFrame, samples: DataFrame, min_patients: in
         .distinct()
     )
     hotspots = (
-        changes.join(samples.select("sample_id", "patient_id"), "sample_id", "left")
+        with_patient(changes, samples, by=position)
         .groupBy(*position)
         .agg(
             F.count_distinct("patient_id").alias("patient_count"),
@@ -94,9 +101,9 @@ def panel_matrix(
     genes = panel_genes(panels, panel)
     impacts = f"array({', '.join(map(text.literal, V.IMPACTS))})"
     severity = f"array_position({impacts}, impact)"
+    effects = annotations(variants, SAMPLE_SITE, "gene", "impact", "effect")
     found = (
-        annotations(variants, SAMPLE_SITE, "gene", "impact", "effect")
-        .join(genes, "gene", "left_semi")
+        salted_lookup(effects, genes, ["gene"], by=SAMPLE_SITE)
         .groupBy("sample_id", "gene")
         .agg(
             F.count_distinct(*SITE).alias("site_count"),
@@ -172,17 +179,24 @@ def network_rank(
         "*", f"IF(key_gene, try_divide(1, {start_genes}), 0) AS start"
     )
     tumors = links.groupBy("sample_id").agg(F.count("*").alias("genes"))
-    edges = materialize(links.join(genes, "gene").join(tumors, "sample_id"), "gene-network")
+
+    def with_gene(rows: DataFrame, values: DataFrame) -> DataFrame:
+        return salted_lookup(rows, values, ["gene"], by=["sample_id"])
+
+    def with_tumor(rows: DataFrame, values: DataFrame) -> DataFrame:
+        return salted_lookup(rows, values, ["sample_id"], by=["gene"])
+
+    edges = materialize(with_tumor(with_gene(links, genes), tumors), "gene-network")
 
     scores = genes.selectExpr("gene", "start AS score", "key_gene")
     for step in range(1, steps + 1):
         received = (
-            edges.join(scores.select("gene", "score"), "gene")
+            with_gene(edges, scores.select("gene", "score"))
             .groupBy("sample_id")
             .agg(F.expr("sum(score / samples / genes) AS share"))
         )
         scores = (
-            edges.join(received, "sample_id")
+            with_tumor(edges, received)
             .groupBy("gene")
             .agg(
                 (damping * F.sum("share") + (1 - damping) * F.max("start")).alias("score"),

@@ -11,6 +11,7 @@ from varloom.functions.variants import IS_CONSENSUS
 from varloom.operators import intervals
 from varloom.operators.histograms import with_cumulative
 from varloom.operators.ordering import position_block, previous_max
+from varloom.operators.partitioning import salted_lookup
 from varloom.sources.workspace import materialize
 
 
@@ -62,11 +63,10 @@ def nearest_splice_sites(variants: DataFrame, features: DataFrame) -> DataFrame:
         "struct(site, side) AS above",
     )
     extents = sites.groupBy("seqname").agg(F.min("site").alias("lo"), F.max("site").alias("hi"))
-    probes = (
-        variants.selectExpr("variant_id", "chrom AS seqname", "pos")
-        .join(extents, "seqname", "left")
-        .selectExpr("variant_id", "seqname", "pos", "lo", "least(greatest(pos, lo), hi) AS clamped")
-    )
+    positions = variants.selectExpr("variant_id", "chrom AS seqname", "pos")
+    probes = salted_lookup(
+        positions, materialize(extents, "extents"), ["seqname"], by=["variant_id"], how="left"
+    ).selectExpr(*positions.columns, "lo", "least(greatest(pos, lo), hi) AS clamped")
     found = (
         intervals.range_join(probes, materialize(stretches, "stretches"), ["seqname"], "clamped")
         .selectExpr("*", "IF(pos - below.site <= above.site - pos, below, above) AS nearest")
@@ -115,7 +115,8 @@ def mutation_burdens(variants: DataFrame, features: DataFrame, samples: DataFram
         (F.col("coding_calls") / megabases).alias("calls_per_mb"),
         F.expr("at_most / total AS cohort_share"),
     )
-    return counts.join(standings, "coding_calls").select("sample_id", *standings.columns)
+    ranked = salted_lookup(counts, standings, ["coding_calls"], by=["sample_id"])
+    return ranked.select("sample_id", *standings.columns)
 
 
 def check_annotations(variants: DataFrame, features: DataFrame) -> DataFrame:
@@ -136,7 +137,8 @@ def check_annotations(variants: DataFrame, features: DataFrame) -> DataFrame:
         "other_gene": ["transcript_id", "seqname", "gene_id"],
     }
     for status, keys in facts.items():
-        claims = claims.join(exons.selectExpr(*keys, f"false AS {status}").distinct(), keys, "left")
+        known = exons.selectExpr(*keys, f"false AS {status}").distinct()
+        claims = salted_lookup(claims, known, keys, by=["variant_id"], how="left", salts=2)
     mismatch = " ".join(f"WHEN {status} IS NULL THEN '{status}'" for status in facts)
     probes = (
         claims.selectExpr(

@@ -8,8 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.analysis.collection import with_patient
 from varloom.functions.variants import IS_CONSENSUS
 from varloom.operators.components import connected_components
+from varloom.operators.partitioning import salted_lookup
 from varloom.operators.set_similarity import Similarity, similar_sets
 from varloom.schemas import SITE
 from varloom.sources.workspace import materialize
@@ -21,12 +23,8 @@ SAME_TUMOR = Fraction(1, 2)
 def visit_changes(variants: DataFrame, samples: DataFrame) -> DataFrame:
     """Per patient and visit, the consensus sites that persist, appear or vanish."""
     registered = samples.select("sample_id", "patient_id", "visit").dropna()
-    seen = (
-        variants.where(IS_CONSENSUS)
-        .join(registered, "sample_id")
-        .select("patient_id", "visit", *SITE)
-        .distinct()
-    )
+    consensus = with_patient(variants.where(IS_CONSENSUS), samples)
+    seen = consensus.select("patient_id", "visit", *SITE).dropna().distinct()
     same_site = f"PARTITION BY patient_id, {', '.join(SITE)} ORDER BY visit"
     counts = (
         seen.selectExpr("patient_id", "visit", f"lag(visit) OVER ({same_site}) AS last_seen")
@@ -139,7 +137,7 @@ def identity_groups(
             F.count_distinct("patient_id").alias("patient_count"),
         )
     )
-    return members.join(groups, "tumor").drop("tumor")
+    return salted_lookup(members, groups, ["tumor"], by=["sample_id"]).drop("tumor")
 
 
 def related_samples(
@@ -159,8 +157,9 @@ def related_samples(
     sizes = hashed.groupBy("sample_id").agg(
         F.expr(f"int(greatest(floor(log(4, count(*) / {sketch_sites:d})), 0)) AS size_class")
     )
+    large = materialize(sizes.where("size_class > 0"), "large-samples")
     sketches = (
-        hashed.join(materialize(sizes.where("size_class > 0"), "large-samples"), "sample_id", "left")
+        salted_lookup(hashed, large, ["sample_id"], by=["site"], how="left")
         .fillna(0, "size_class")
         .selectExpr("*", "explode(sequence(greatest(size_class - 1, 0), size_class)) AS level")
         .where("site & (shiftleft(1L, 2 * level) - 1) = 0")

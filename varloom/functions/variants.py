@@ -88,6 +88,10 @@ def alt_share(ref_reads: str, alt_reads: str) -> str:
 
 def substitution_class() -> str:
     """The class in `SUBSTITUTIONS` of a change of one base, in either case; otherwise null."""
-    change = "upper(concat(ref, '>', alt))"
-    return rf"""CASE WHEN {change} RLIKE r'^([ACGT])>(?!\1)[ACGT]\z'
-        THEN IF(upper(ref) IN ('C', 'T'), {change}, translate({change}, 'ACGT', 'TGCA')) END"""
+    other_strand = str.maketrans("ACGT", "TGCA")
+    classes = ", ".join(
+        f"'{change}', '{name}'"
+        for name in SUBSTITUTIONS
+        for change in (name, name.translate(other_strand))
+    )
+    return f"try_element_at(map({classes}), translate(ref || '>' || alt, 'acgt', 'ACGT'))"

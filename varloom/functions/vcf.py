@@ -1,7 +1,7 @@
 """Where each value stands in a VCF record, as Spark SQL fragments.
 
-The fragments read two helper columns: `_fields`, the record split at tabs, and `_info`, the
-INFO field with a semicolon at either end. They return text as it was written.
+The fragments read the helper columns that `HELPER_COLUMNS` defines, and return text as it was
+written.
 """
 
 from __future__ import annotations
@@ -44,19 +44,39 @@ ANNOTATION_PIECES = (
 )
 
 FLAGS = frozenset(field.label for field in INFO_FIELDS if field.sql_type == "boolean")
-PADDED_INFO = f"concat(';', coalesce(get(_fields, {FIXED_FIELDS.index('INFO')}), ''), ';')"
 
+_INFO_INDEX = FIXED_FIELDS.index("INFO")
 _GENOTYPE_LABEL = re.compile(r"GEN\[(?P<genotype>\d+)\]\.(?P<key>\w+)(?:\[(?P<item>\d+)\])?")
 
+_IS_ANN = f"(startswith(entry, '{ANN.label}=') OR entry = '{ANN.label}')"
+_IS_SCORE = f"startswith(entry, '{SCORE_PREFIX}')"
+
+
+def _joined_entries(condition: str) -> str:
+    return f"concat(';', concat_ws(';', filter(_entries, entry -> {condition})), ';')"
+
+
+HELPER_COLUMNS = (
+    {"_fields": text.TAB_FIELDS},
+    # Last entry first, so that the first match of a repeated key is the one that counts.
+    {"_entries": f"reverse(split(get(_fields, {_INFO_INDEX}), ';'))"},
+    # Annotations and scores make up most of INFO; apart, they don't slow the other searches.
+    {
+        "_ann_entry": f"get(filter(_entries, entry -> {_IS_ANN}), 0)",
+        "_scores": _joined_entries(_IS_SCORE),
+        "_info": _joined_entries(f"NOT {_IS_SCORE} AND NOT {_IS_ANN}"),
+    },
+)
+"""Projections to apply in turn to a `line`. Spark prunes those that no fragment reads."""
+
 
 def info_value(key: str) -> str:
-    """The value of the last INFO entry with this key; empty for a bare key, null if absent."""
-    pattern = text.literal(f";{re.escape(key)}(?:=([^;]*+))?(?=;)")
-    value = f"try_element_at(regexp_extract_all(_info, {pattern}, 1), -1)"
-    if key.startswith(SCORE_PREFIX):
-        # Most records have no scores at all; one shared test spares them a search per score.
-        return f"CASE WHEN _info RLIKE ';{SCORE_PREFIX}' THEN {value} END"
-    return value
+    """The value of the last INFO entry with this key; empty if the key is bare or absent."""
+    if key == ANN.label:
+        return f"substring(coalesce(_ann_entry, ''), {len(key) + 2})"
+    entries = "_scores" if key.startswith(SCORE_PREFIX) else "_info"
+    pattern = text.literal(f";{re.escape(key)}(?:=([^;]*+))?;")
+    return f"IF({entries} = ';;', '', regexp_extract({entries}, {pattern}, 1))"
 
 
 def info_flag(key: str) -> str:
@@ -64,6 +84,21 @@ def info_flag(key: str) -> str:
     return f"_info RLIKE {text.literal(f';{re.escape(key)}[=;]')}"
 
 
+def info_search(key: str, value_start: str) -> str:
+    """What the one group of a pattern matches at the start of a key's last value.
+
+    This reads `line` directly, which is cheaper than the helper columns when a filter or a
+    shuffle key needs a single value. It is empty without a match, and null without the key.
+    """
+    info = f"concat(';', get({text.TAB_FIELDS}, {_INFO_INDEX}), ';')"
+    pattern = text.literal(f";{re.escape(key)}(?=[=;])(?:={value_start})?")
+    return f"try_element_at(regexp_extract_all({info}, {pattern}, 1), -1)"
+
+
+CALLERS_COUNT = f"try_cast({info_search('CALLERS_COUNT', '([+-]?[0-9]+)(?=;)')} AS int)"
+FIRST_GENE = info_search(ANN.label, r"[^;,|]*+\|" * ANNOTATION_PIECES.index("GENE") + "([^;,|]*+)")
+
+
 def genotype_value(genotype: int, key: str) -> str:
     """The value that the record's own FORMAT pairs with this key in one genotype."""
     format_index = FIXED_FIELDS.index("FORMAT")
@@ -104,8 +139,10 @@ def annotation_text(entry: str, label: str) -> str:
     for index, piece in enumerate(ANNOTATION_PIECES):
         if label == piece:
             return f"get({entry}, {index})"
-        if label in (halves := piece.split("/")):
-            return f"get(split(get({entry}, {index}), '/'), {halves.index(label)})"
+        if piece.startswith(f"{label}/"):
+            return f"substring_index(get({entry}, {index}), '/', 1)"
+        if piece.endswith(f"/{label}"):
+            return f"get(split(get({entry}, {index}), '/'), 1)"
     raise ValueError(f"annotations have no field {label}")
 
 

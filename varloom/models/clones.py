@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.analysis.collection import calls
+from varloom.operators.partitioning import salted_lookup
 from varloom.sources.workspace import materialize
 
 # The fit carries each share p as its odds p / (1 - p) and works with logarithms, because at
@@ -45,7 +46,7 @@ def clone_mixture(
         fitted = memberships.groupBy("sample_id").agg(*update)
         if step % 4 == 0:
             fitted = materialize(fitted, "clones")
-        current = cells.join(fitted, "sample_id")
+        current = salted_lookup(cells, fitted, ["sample_id"], by=["ref_reads", "alt_reads"])
     return fitted.selectExpr(
         "sample_id",
         "call_count",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.analysis.collection import SAMPLE_SITE, annotations
+from varloom.analysis.collection import SAMPLE_SITE, annotations, with_patient
 from varloom.analysis.gene_model import gene_footprints
 from varloom.functions import variants as V
 from varloom.operators.intervals import SIZE
@@ -53,10 +53,10 @@ def _hits(variants: DataFrame, samples: DataFrame) -> DataFrame:
     """Damaging and synonymous sites per patient and gene; a site counts once over all visits."""
     damaging, synonymous = V.is_damaging("impact"), V.is_synonymous("effect")
     patient = "coalesce('patient ' || patient_id, 'sample ' || sample_id) AS patient"
+    consensus = variants.where(V.IS_CONSENSUS)
+    effects = annotations(consensus, SAMPLE_SITE, "gene", "geneid", "impact", "effect")
     return (
-        annotations(variants.where(V.IS_CONSENSUS), SAMPLE_SITE, "gene", "geneid", "impact", "effect")
-        .where(f"{damaging} OR {synonymous}")
-        .join(samples.select("sample_id", "patient_id"), "sample_id", "left")
+        with_patient(effects.where(f"{damaging} OR {synonymous}"), samples)
         .groupBy(F.expr(patient), F.col("geneid").alias("gene_id"), *SITE)
         .agg(F.min("gene").alias("gene"), F.expr(f"count_if({damaging}) > 0 AS is_damaging"))
         .groupBy("patient", "gene_id")

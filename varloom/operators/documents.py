@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from varloom import schemas
 from varloom.functions import text
+from varloom.operators.partitioning import fan_out, salted_lookup
 
 PIECE_ENTRIES = 5000
 """About how many entries go into one piece of a sample's document."""
@@ -35,7 +36,9 @@ def to_sample_documents(
     """
     sizes = entries.groupBy("sample_id").agg(F.expr(f"ceil(count(*) / {piece_entries:d}) pieces"))
     run_of_ordinals = f"ordinal DIV {max(1, piece_entries // 10)}"
-    placed = entries.join(sizes.where("pieces > 1"), "sample_id", "left").selectExpr(
+    large = sizes.where("pieces > 1")
+    sized = salted_lookup(entries, large, ["sample_id"], by=["gene", "ordinal"], how="left")
+    placed = sized.selectExpr(
         "sample_id",
         "gene",
         f"int(pmod(xxhash64(gene, {run_of_ordinals}), coalesce(pieces, 1))) AS piece",
@@ -45,7 +48,7 @@ def to_sample_documents(
     by_name = "(a, b) -> CASE WHEN a.gene < b.gene THEN -1 WHEN a.gene > b.gene THEN 1 ELSE 0 END"
     genes = f"map_from_entries(array_sort(collect_list(struct(gene, entries)), {by_name}))"
     documents = (
-        placed.repartition("sample_id", "piece")
+        fan_out(placed, "sample_id", "piece")
         .groupBy("sample_id", "piece", "gene")
         .agg(F.expr(f"map_from_entries({labelled}) AS entries"))
         .groupBy("sample_id", "piece")

@@ -18,6 +18,7 @@ from varloom.functions import vcf as vcf_sql
 from varloom.operators import vcf
 from varloom.operators.entries import LINE_HASH
 from varloom.operators.gene_records import with_gene_key
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import MISSING, Field
 from varloom.sources.workspace import materialize
 
@@ -206,7 +207,7 @@ def read_by_header(lines: DataFrame, fields: Sequence[Field] = TABLE_FIELDS) ->
     layouts = headers(lines).selectExpr(
         "file_path", "size(names) AS _width", f"transform(array({wanted}), name -> {place}) _places"
     )
-    described = lines.join(materialize(layouts, "table-layouts"), "file_path")
+    described = salted_lookup(lines, materialize(layouts, "layouts"), ["file_path"], by=["line_no"])
     complete = check_field_count(described, "_width").where("reason IS NULL")
     return complete.selectExpr("*", f"{text.TAB_FIELDS} AS _fields").selectExpr(
         *(name for name in lines.columns if name != "line"),

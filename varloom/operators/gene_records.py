@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from varloom import schemas
 from varloom.operators import vcf
+from varloom.operators.partitioning import fan_out
 
 BLOCK_LINES = 4096
 
@@ -32,7 +33,7 @@ def in_blocks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     into wide effect rows, and its key does not involve the gene, so no gene can skew it.
     """
     blocked = lines.selectExpr("*", f"line_no DIV {block_lines:d} AS block")
-    return blocked.repartition("file_path", "block")
+    return fan_out(blocked, "file_path", "block")
 
 
 def with_gene_key(rows: DataFrame, strip_dots: bool = False) -> DataFrame:
@@ -47,15 +48,13 @@ def vcf_effect_rows(
 ) -> DataFrame:
     """One effect row per annotation of VCF records that carry their `sample_id`.
 
-    `snv` holds the record's typed `fields` and this row's `annotation`.
+    `snv` holds the record's typed `fields`, and `annotation` the annotation of this row.
     """
-    effects = vcf.explode_effects(vcf.with_fields(records, fields)).selectExpr(
-        *(name for name in records.columns if name != "line"),
-        "effect_no",
+    effects = vcf.explode_effects(vcf.with_variant_record(records, fields)).selectExpr(
+        "* EXCEPT (line)",
         f"coalesce(annotation.gene, '{schemas.MISSING}') AS gene",
         "annotation.geneid AS ensg",
         "annotation.effect AS effect",
-        f"struct({', '.join(schemas.columns(fields))}, annotation) AS snv",
     )
     return with_gene_key(effects, strip_dots)
 
@@ -67,7 +66,7 @@ def gene_rollup(effects: DataFrame) -> DataFrame:
     are those of the first row.
     """
     keys = ("sample_id", "gene_key", "file_path", "block")
-    row = "struct(file_path, line_no, effect_no, gene, ensg, effect, snv)"
+    row = f"struct(file_path, {', '.join(name for name in effects.columns if name not in keys)})"
     grouped = effects.groupBy(*keys).agg(
         F.expr(f"array_sort(collect_list({row}), {_SOURCE_ORDER}) AS snvs")
     )

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.operators.partitioning import fan_out
+
 LINE_BLOCK = "shiftright(line_no, 14)"
 """Cuts a file into blocks of at most 16,384 lines."""
 
@@ -86,7 +88,8 @@ def _scan(
         *block_key, f"{aggregate}(_total) {_over(keys, names, '1 PRECEDING')} AS _before"
     ).where("_before IS NOT NULL")
     within = f"{aggregate}({value}) {_over(block_key, order, frame_end)} AS _within"
-    return cut.selectExpr("*", within).join(carried, block_key, "left")
+    # Left to itself, the window would keep an earlier partitioning by just one of its keys.
+    return fan_out(cut, *block_key).selectExpr("*", within).join(carried, block_key, "left")
 
 
 def _over(partition: Sequence[str], order: Sequence[str], frame_end: str) -> str:

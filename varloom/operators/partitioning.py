@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,34 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores, *keys)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply, so that their small size does not merge them."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Partition rows that will cause much work, without letting their small size merge tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    by: Sequence[str],
+    how: str = "inner",
+    salts: int = 8,
+) -> DataFrame:
+    """Join rows, of which one key may hold very many, to a table with few rows per key.
+
+    The columns `by` deal each key's rows out to `salts` copies of its lookup row. The salt also
+    lets adaptive execution split what is still too large: Spark does that only if both sides
+    come straight from a shuffle and no later step counts on being partitioned by the keys.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(by)}), {salts:d}) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0L, {salts - 1:d}L)) AS _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(
@@ -32,9 +57,11 @@ def salted_join(
     and each slice meets the key's left rows in a task of its own. Rare keys have one slice.
     """
     slices = right.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _slices"))
-    salt = F.pmod(F.xxhash64(*right.columns), "_slices")
-    sliced = right.join(slices, list(keys)).select(*right.columns, salt.alias("_salt"))
-    copied = left.join(slices, list(keys)).selectExpr(
-        *left.columns, "explode(sequence(0L, _slices - 1)) AS _salt"
-    )
-    return fan_out(copied, *keys, "_salt").join(sliced, [*keys, "_salt"]).drop("_salt")
+
+    def with_slice(side: DataFrame, choice: str) -> DataFrame:
+        counted = salted_lookup(side, slices.where("_slices > 1"), keys, by=side.columns, how="left")
+        return counted.selectExpr(*side.columns, f"{choice} AS _slice")
+
+    sliced = with_slice(right, f"pmod(xxhash64({', '.join(right.columns)}), nvl(_slices, 1))")
+    copied = with_slice(left, "explode(sequence(0L, nvl(_slices, 1) - 1))")
+    return fan_out(copied, *keys, "_slice").join(sliced, [*keys, "_slice"]).drop("_slice")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.operators.partitioning import salted_join
+from varloom.operators.partitioning import salted_join, salted_lookup
 from varloom.sources.workspace import materialize
 
 
@@ -53,9 +53,11 @@ def similar_sets(members: DataFrame, items: Sequence[str], threshold: Fraction)
     """
     members = materialize(members.select("set_id", *items).distinct(), "set-members")
     copies = materialize(_copies(members, items), "equal-sets")
-    kept = members.join(copies.where("set_id = representative").select("set_id", "size"), "set_id")
+    representatives = copies.where("set_id = representative").select("set_id", "size")
+    kept = salted_lookup(members, representatives, ["set_id"], by=items)
     frequencies = kept.groupBy(*items).agg(F.count("*").alias("frequency")).where("frequency > 1")
-    postings = materialize(kept.join(frequencies, list(items)), "shared-items")
+    shared = salted_lookup(kept, frequencies, items, by=["set_id"], salts=2)
+    postings = materialize(shared, "shared-items")
     links = _verify(_candidates(postings, items, threshold), postings, items, threshold)
     return Similarity(copies, links)
 
@@ -69,7 +71,8 @@ def _copies(members: DataFrame, items: Sequence[str]) -> DataFrame:
         F.expr(f"bit_xor(xxhash64(2, {item})) AS low"),
     )
     lowest = prints.groupBy("size", "high", "low").agg(F.min("set_id").alias("representative"))
-    return prints.join(lowest, ["size", "high", "low"]).select("set_id", "size", "representative")
+    grouped = salted_lookup(prints, lowest, ["size", "high", "low"], by=["set_id"])
+    return grouped.select("set_id", "size", "representative")
 
 
 def _enough(shared: str, total_size: str, threshold: Fraction) -> str:
@@ -89,7 +92,8 @@ def _candidates(postings: DataFrame, items: Sequence[str], threshold: Fraction)
         .selectExpr("*", "sum(n) OVER (PARTITION BY set_id ORDER BY frequency DESC) AS rest")
         .where(_enough("rest", "size + rest", threshold))
     )
-    prefixes = materialize(postings.join(tiers, ["set_id", "size", "frequency"]), "prefixes")
+    prefixes = salted_lookup(postings, tiers, ["set_id", "size", "frequency"], by=items)
+    prefixes = materialize(prefixes, "prefixes")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from varloom import schemas
 from varloom.functions import text, vcf
 from varloom.functions.variants import MIN_CALLERS
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import Field
 from varloom.sources.workspace import materialize
 
@@ -68,7 +69,7 @@ def sample_ids(lines: DataFrame) -> DataFrame:
 
 def attach_sample(rows: DataFrame, samples: DataFrame) -> DataFrame:
     """Stamp each row with the sample id of its file, from the result of `sample_ids`."""
-    return rows.join(samples, "file_path")
+    return salted_lookup(rows, samples, ["file_path"], by=["line_no"])
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -84,11 +85,10 @@ def sample_records(lines: DataFrame) -> DataFrame:
 def with_field_text(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Add, for each column name and field label, the field's text as it was written."""
     kept = [text.quoted(name) for name in rows.columns if name not in labels]
-    return (
-        rows.selectExpr("*", f"{text.TAB_FIELDS} AS _fields")
-        .selectExpr("*", f"{vcf.PADDED_INFO} AS _info")
-        .selectExpr(*kept, *(f"{vcf.field_text(label)} AS {name}" for name, label in labels.items()))
-    )
+    for helpers in vcf.HELPER_COLUMNS:
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in helpers.items()))
+    texts = (f"{vcf.field_text(label)} AS {name}" for name, label in labels.items())
+    return rows.selectExpr(*kept, *texts)
 
 
 def with_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -130,20 +130,18 @@ def with_lof(rows: DataFrame) -> DataFrame:
     return with_fields(rows, [schemas.LOF])
 
 
-def with_variant_record(rows: DataFrame) -> DataFrame:
-    """Add `snv`, the full variant record, as one struct."""
-    members = ", ".join(schemas.columns(schemas.VARIANT_FIELDS))
-    parsed = with_fields(rows, schemas.VARIANT_FIELDS)
-    return parsed.selectExpr(*rows.columns, f"struct({members}) AS snv")
+def with_variant_record(
+    rows: DataFrame, fields: Sequence[Field] = schemas.VARIANT_FIELDS
+) -> DataFrame:
+    """Add `snv`, the full variant record or some fields of it, as one struct."""
+    members = ", ".join(schemas.columns(fields))
+    return with_fields(rows, fields).selectExpr(*rows.columns, f"struct({members}) AS snv")
 
 
 def with_first_gene(rows: DataFrame) -> DataFrame:
     """Add `gene`, that of the first annotation or '.', without parsing the other annotations."""
-    first = vcf.pieces("substring_index(_ann, ',', 1)")
-    return (
-        with_field_text(rows, {"_ann": schemas.ANN.label})
-        .selectExpr(*rows.columns, f"{vcf.annotation_text(first, 'GENE')} AS _gene")
-        .selectExpr(*rows.columns, f"coalesce({text.present('_gene')}, '{schemas.MISSING}') AS gene")
+    return rows.selectExpr("*", f"{vcf.FIRST_GENE} AS _gene").selectExpr(
+        *rows.columns, f"coalesce({text.present('_gene')}, '{schemas.MISSING}') AS gene"
     )
 
 
@@ -152,7 +150,7 @@ def filter_consensus(rows: DataFrame, min_callers: int | None = MIN_CALLERS) ->
 
     A record whose count is missing or unparsable fails.
     """
-    counted = with_fields(rows, [Field("CALLERS_COUNT", "callers_count", "int")])
+    counted = rows.withColumn("callers_count", F.expr(vcf.CALLERS_COUNT))
     return counted if min_callers is None else counted.where(f"callers_count >= {min_callers:d}")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from varloom.analysis import collection
 from varloom.jobs import by_sample, upkeep
 from varloom.operators import entries
+from varloom.operators.partitioning import spread
 from varloom.plans.inputs import read_tables, starting_store
 from varloom.schemas import ENTRY_KEY, SITE
 from varloom.sources.collections import (
@@ -74,7 +75,7 @@ def collection_append(spark: SparkSession, tables: str) -> DataFrame:
 
 def collection_deduplicate(spark: SparkSession, tables: str) -> DataFrame:
     """Compact the variant collection to one row per sample and site."""
-    variants = read_table(spark, tables, "somatic_variants")
+    variants = spread(read_table(spark, tables, "somatic_variants"), "variant_id")
     return upkeep.compact_variants(variants, scratch_path(spark, "compacted")).select(
         *collection.SAMPLE_SITE,
         *("variant_id", "callers_count", "gen1_ar", "copy_count", "first_imported_at"),

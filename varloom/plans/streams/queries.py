@@ -15,8 +15,9 @@ from varloom.streaming.running import Feed, replay
 _ENTRY_SITE = (*ENTRY_KEY, "ensg", *(f"snv.{name}" for name in SITE))
 
 
-def _variant_feed(spark: SparkSession, tables: str) -> Feed:
-    return Feed(read_table(spark, tables, "somatic_variants"), "variant_id")
+def _variant_feed(spark: SparkSession, tables: str, *columns: str) -> Feed:
+    variants = read_table(spark, tables, "somatic_variants")
+    return Feed(variants.select("variant_id", "sample_id", *columns), "variant_id")
 
 
 def stream_vcf_import(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +49,8 @@ def stream_record_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_splice_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The alerts raised for synonymous splice-site variants in watched genes."""
-    variants, panels = _variant_feed(spark, tables), read_table(spark, tables, "gene_panels")
+    variants = _variant_feed(spark, tables, *SITE, "ann")
+    panels = read_table(spark, tables, "gene_panels")
     alerts = monitors.splice_alerts(variants.stream, panels, scratch_path(spark, "alerts"))
     replay([variants], alerts.writer)
     return alerts.read()
@@ -56,7 +58,7 @@ def stream_splice_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_site_recurrence(spark: SparkSession, tables: str) -> DataFrame:
     """The sites seen in three or more samples, with the normal-tissue evidence of artifacts."""
-    variants = _variant_feed(spark, tables)
+    variants = _variant_feed(spark, tables, *SITE, "gen0_ad1", "imported_at")
     sites = monitors.site_recurrence(variants.stream, scratch_path(spark, "sites"))
     replay([variants], sites.writer)
     return sites.read().where("sample_count >= 3")
@@ -64,7 +66,7 @@ def stream_site_recurrence(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_daily_load_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Imports day by day: variants, samples, consensus calls and lacking values."""
-    variants = _variant_feed(spark, tables)
+    variants = _variant_feed(spark, tables, "callers_count", "ann", "imported_at")
     days = monitors.daily_load_quality(variants.stream, scratch_path(spark, "days"))
     replay([variants], days.writer)
     return days.read()
@@ -72,7 +74,7 @@ def stream_daily_load_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_assay_match(spark: SparkSession, tables: str) -> DataFrame:
     """Lab results matched to imported variants, whichever arrives first."""
-    variants = _variant_feed(spark, tables)
+    variants = _variant_feed(spark, tables, "imported_at")
     labels = Feed(read_table(spark, tables, "assay_labels"), "variant_id", "reported_at")
     matches = monitors.assay_matches(variants.stream, labels.stream, scratch_path(spark, "matches"))
     replay([variants, labels], matches.writer)

@@ -26,7 +26,7 @@ def _sample_records(spark: SparkSession, tables: str) -> DataFrame:
 def _site_gene_records(spark: SparkSession, tables: str, strip_dots: bool = False) -> DataFrame:
     blocked = gene_records.in_blocks(vcf.sample_records(read_table(spark, tables, "vcf_lines")))
     effects = gene_records.vcf_effect_rows(blocked, strip_dots, schemas.SITE_FIELDS)
-    return gene_records.gene_rollup(effects)
+    return gene_records.gene_rollup(effects.drop("annotation"))
 
 
 def vcf_directory_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,6 +129,5 @@ def gene_effect_concat(spark: SparkSession, tables: str) -> DataFrame:
 
 def gene_variant_collect(spark: SparkSession, tables: str) -> DataFrame:
     """For each sample and gene, the sites of its effect rows in file order."""
-    sites = "transform(snvs.snv, s -> struct(s.chrom, s.pos, s.id, s.ref, s.alt))"
-    merged = gene_records.merge_blocks(_site_gene_records(spark, tables), snvs=sites)
+    merged = gene_records.merge_blocks(_site_gene_records(spark, tables), snvs="snvs.snv")
     return merged.select("sample_id", "gene", "snvs")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators.ordering import running_sum
+from varloom.operators.partitioning import shuffle_partitions
 from varloom.sources.filesystem import Folder
 from varloom.sources.workspace import materialize
 
@@ -102,10 +103,16 @@ def write_lines_per_file(lines: DataFrame, folder: str, order: Sequence[str]) ->
     The parts of a subfolder, read in name order, hold its lines in the given order. A long
     file spans several parts, so no task has to write it alone. `folder` must not exist yet.
     """
-    ordered = lines.orderBy("file_path", *order).select("file_path", "line")
+    ordered = _in_order(lines, "file_path", *order).select("file_path", "line")
     ordered.write.partitionBy("file_path").text(folder)
 
 
 def write_lines(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Write the column `line` as text parts that hold the given order when read by name."""
-    lines.orderBy(*order).select("line").write.text(folder)
+    _in_order(lines, *order).select("line").write.text(folder)
+
+
+def _in_order(lines: DataFrame, *order: str) -> DataFrame:
+    # Spark numbers parts with five digits; beyond that their names would not sort in order.
+    parts = min(shuffle_partitions(lines.sparkSession), 100_000)
+    return lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)

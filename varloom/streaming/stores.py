@@ -15,6 +15,8 @@ from varloom.sources.sample_store import SampleStore
 from varloom.sources.text_files import glob_escape, read_lines
 from varloom.streaming.sinks import AppendedTable, UpdatedTable
 
+_PARSED = ("ensg", "snv", "lof_geneid", "line_hash")
+
 
 def merge_vcf_files(lines: DataFrame, location: str, min_callers: int | None = MIN_CALLERS) -> None:
     """Add whole VCF files to a store and renumber the samples they belong to.
@@ -25,16 +27,23 @@ def merge_vcf_files(lines: DataFrame, location: str, min_callers: int | None = M
     """
     store = SampleStore(lines.sparkSession, location)
     files = vcf.sample_ids(lines)
-    earlier = store.entries().join(files, "sample_id", "left_semi").join(files, "file_path", "left_anti")
+    stored = store.entries().join(files, "sample_id", "left_semi")
     # Entries that came from no file keep their order, ahead of all others.
-    earlier = earlier.withColumns(
-        {"file_path": F.expr("nvl(file_path, '')"), "line_no": F.expr("nvl(line_no, ordinal)")}
-    ).drop("ordinal")
+    earlier = stored.join(files, "file_path", "left_anti").selectExpr(
+        "sample_id",
+        "gene",
+        "nvl(file_path, '') AS file_path",
+        "nvl(line_no, ordinal) AS line_no",
+        "update_id",
+        "issued_at",
+        f"struct({', '.join(_PARSED)}) AS kept",
+    )
     arrived = entries.filed_records(lines, files, min_callers)
     numbered = entries.with_gene_ordinal(arrived.unionByName(earlier, allowMissingColumns=True))
-    parsed = entries.to_entries(numbered.where("line IS NOT NULL").select(*arrived.columns, "ordinal"))
-    renumbered = numbered.where("line IS NULL").drop("line")
-    store.replace_samples(parsed.unionByName(renumbered, allowMissingColumns=True), files)
+    merged = entries.to_entries(numbered).withColumns(
+        {name: F.expr(f"IF(kept IS NULL, {name}, kept.{name})") for name in _PARSED}
+    )
+    store.replace_samples(merged, files)
 
 
 def vcf_import(lines: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
