@@ -30,9 +30,8 @@ def test_a_filtered_copy_keeps_the_header_and_the_order(spark, tmp_path):
     assert files_in(tmp_path / "out") == {"a=b.vcf": TOY_HEADER + kept}
 
 
-def test_a_long_table_is_written_by_several_tasks_in_order(spark, tmp_path, configured):
-    configured({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    positions = range(2000, 0, -1)
+def test_a_long_table_is_written_by_several_tasks_in_order(spark, tmp_path):
+    positions = range(40_000, 0, -1)
     files = {"long.vcf": [record(pos, "A", "B") for pos in positions], "none.vcf": ["#"]}
     labels = ["POS", "ANN[*].GENE"]
     exports.export_tables(vcf_lines(spark, files), str(tmp_path / "out"), labels, per_effect=True)
@@ -57,8 +56,7 @@ def test_an_export_never_replaces_what_is_there(spark, tmp_path):
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
-def test_the_cohort_vcf_is_one_sorted_text(spark, odd_tables, tmp_path, configured):
-    configured({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_the_cohort_vcf_is_one_sorted_text(spark, odd_tables, tmp_path):
     variants = spark.read.parquet(f"{odd_tables}/somatic_variants.parquet")
     records = exports.export_cohort_vcf(variants, str(tmp_path / "out"))
     assert len(list((tmp_path / "out").glob("part-*"))) > 1

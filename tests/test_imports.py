@@ -81,7 +81,7 @@ def test_import_by_gene(spark, toy_folder, tmp_path):
     assert stored["ALPHA"].effect.split(",")[1:3] == ["synonymous_variant", "stop_gained"]
     rows = stored["ALPHA"].snvs
     assert [(row.line_no, row.effect_no) for row in rows] == [(4, 1), (4, 2), (5, 1), (7, 1)]
-    assert (rows[0].snv.gen1_ar, rows[0].snv.annotation.aa_pos) == (0.25, 17)
+    assert (rows[0].snv.gen1_ar, rows[0].annotation.aa_pos) == (0.25, 17)
     assert rows[2].snv.lof[0].perc == 0.5
 
 

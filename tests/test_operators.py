@@ -13,7 +13,7 @@ from varloom.analysis import tumors
 from varloom.operators import cooccurrence, intervals, ordering
 from varloom.operators.components import connected_components
 from varloom.operators.partitioning import salted_join
-from varloom.operators.set_similarity import similar_sets
+from varloom.operators.set_similarity import SimilarSets
 
 
 @pytest.fixture
@@ -111,20 +111,42 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, like_a_cluster):
     assert all(node.split("-")[0] == component.split("-")[0] for node, component in found)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(1, 2), Fraction(1)])
-def test_no_similar_pair_is_missed(spark, rng, threshold):
+@pytest.fixture
+def sets(rng):
+    """Small sets over items of very different frequency, with copies and near copies."""
     weights = [1 / (rank + 1) for rank in range(40)]
-    sets = {f"s{n:03}": set(rng.choices(range(40), weights, k=rng.randint(1, 12))) for n in range(120)}
-    sets |= {f"copy{n}": sets["s000"] for n in range(4)}
+    drawn = [set(rng.choices(range(40), weights, k=rng.randint(1, 12))) for _ in range(120)]
+    near_copies = [set(rng.sample(range(100, 112), rng.randint(4, 11))) for _ in range(40)]
+    return {f"s{n:03}": items for n, items in enumerate(drawn + near_copies + drawn[:1] * 4)}
+
+
+def indexed(spark, sets, threshold):
     members = [(name, item) for name, items in sets.items() for item in items]
-    similarity = similar_sets(spark.createDataFrame(members, "set_id string, item int"), ["item"], threshold)
-    assert rows_of(similarity.pairs()) == [
+    return SimilarSets(spark.createDataFrame(members, ["set_id", "item"]), ["item"], threshold)
+
+
+def similar_pairs(sets, threshold):
+    return [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
         if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
     ]
 
 
+@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(1, 2), Fraction(1)])
+def test_no_similar_pair_is_missed(spark, sets, threshold):
+    assert rows_of(indexed(spark, sets, threshold).pairs()) == similar_pairs(sets, threshold)
+
+
+def test_leaders_of_crowds_leave_the_groups_as_they_are(spark, sets):
+    threshold = Fraction(2, 3)
+    expected = {name: frozenset([name]) for name in sets}
+    for a, b, *_ in similar_pairs(sets, threshold):
+        expected |= dict.fromkeys(expected[a] | expected[b], expected[a] | expected[b])
+    found = dict(rows_of(indexed(spark, sets, threshold).groups(crowd=3)))
+    assert {a: {b for b in found if found[b] == found[a]} for a in found} == expected
+
+
 @pytest.fixture
 def baskets(rng):
     items = [f"i{n:02}" for n in range(14)]

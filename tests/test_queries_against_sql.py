@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must give exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same, run_sql
@@ -9,19 +11,40 @@ QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The result and the expected result of each selected test, by dataset and query name.
+
+    On tables this small a query mostly waits for planning, so several run side by side.
+    """
+
+    def compute(tables, query):
+        statement = expected_sql(query)
+        return query(spark, tables).toArrow(), statement and run_sql(tables, statement)
+
+    selected = [item for item in request.session.items if item.path == request.path]
+    cases = [(item.callspec.params["dataset"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (dataset, name): pool.submit(compute, request.getfixturevalue(dataset), QUERIES[name])
+        for dataset, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("dataset", ["odd_tables", "sample_tables"])
-def test_query_matches_its_sql(spark, request, dataset, name):
-    tables = request.getfixturevalue(dataset)
-    expected = run_sql(tables, expected_sql(QUERIES[name]))
+def test_query_matches_its_sql(outcomes, dataset, name):
+    result, expected = outcomes[dataset, name].result()
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, tables), expected)
+    assert_same(result, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_handles_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
+@pytest.mark.parametrize("dataset", ["empty_tables"])
+def test_query_handles_empty_tables(outcomes, dataset, name):
+    result, expected = outcomes[dataset, name].result()
     if name in WITH_SQL:
-        assert_same(result, run_sql(empty_tables, expected_sql(QUERIES[name])))
+        assert_same(result, expected)
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

@@ -20,7 +20,7 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, configured):
 def test_only_vcf_files_directly_in_the_folder_are_read(spark, tmp_path):
     wanted = ["0.vcf", "a b+c%41.vcf", "é[1].vcf"]
     ignored = ["notes.txt", "upper.VCF", "packed.vcf.bak", "sub/nested.vcf", "run=1/nested.vcf"]
-    folder = write_files(tmp_path / "in put", {name: ["line"] for name in wanted + ignored})
+    folder = write_files(tmp_path / "in [put]", {name: ["line"] for name in wanted + ignored})
     assert rows_of(read_vcf_folder(spark, folder)) == [(name, 1, "line") for name in wanted]
 
 
@@ -45,7 +45,7 @@ def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     path = tmp_path / "model.gtf.gz"
     path.write_bytes(gzip.compress(b"one\r\n\r\nthree"))
-    lines = read_lines(spark, str(path), relative_to=str(tmp_path))
+    lines = read_lines(spark, str(path), directly_in=str(tmp_path))
     assert rows_of(lines) == [(path.name, 1, "one"), (path.name, 2, ""), (path.name, 3, "three")]
 
 

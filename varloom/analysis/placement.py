@@ -47,9 +47,8 @@ def nearest_splice_sites(variants: DataFrame, features: DataFrame) -> DataFrame:
     The sites cut each chromosome into stretches that know the site at either end, so a variant
     needs one range lookup and no sort by position.
     """
-    sites = materialize(splice_sites(features), "splice-sites")
     stretches = previous_max(
-        sites,
+        splice_sites(features),
         "struct(site, side)",
         keys=["seqname"],
         blocks=[position_block("site")],
@@ -62,19 +61,19 @@ def nearest_splice_sites(variants: DataFrame, features: DataFrame) -> DataFrame:
         "below",
         "struct(site, side) AS above",
     )
-    extents = sites.groupBy("seqname").agg(F.min("site").alias("lo"), F.max("site").alias("hi"))
+    stretches = materialize(stretches, "stretches")
+    extents = stretches.groupBy("seqname").agg(F.expr("min(end_pos) lo"), F.expr("max(end_pos) hi"))
     positions = variants.selectExpr("variant_id", "chrom AS seqname", "pos")
-    probes = salted_lookup(
-        positions, materialize(extents, "extents"), ["seqname"], by=["variant_id"], how="left"
-    ).selectExpr(*positions.columns, "lo", "least(greatest(pos, lo), hi) AS clamped")
+    bounded = salted_lookup(positions, extents, ["seqname"], by=["variant_id"], how="left")
+    probes = bounded.selectExpr(*positions.columns, "least(greatest(pos, lo), hi) AS clamped")
     found = (
-        intervals.range_join(probes, materialize(stretches, "stretches"), ["seqname"], "clamped")
+        intervals.range_join(probes, stretches, ["seqname"], "clamped")
         .selectExpr("*", "IF(pos - below.site <= above.site - pos, below, above) AS nearest")
         .selectExpr(
             "variant_id", "nearest.site AS splice_pos", "pos - nearest.site distance", "nearest.side"
         )
     )
-    without_sites = probes.where("lo IS NULL").select("variant_id")
+    without_sites = bounded.where("lo IS NULL").select("variant_id")
     return found.unionByName(without_sites, allowMissingColumns=True)
 
 

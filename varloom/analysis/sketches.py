@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.schemas import SITE
-from varloom.sources.workspace import materialize
 
 _SITE_HASH = f"xxhash64({', '.join(SITE)})"
 
@@ -47,9 +46,9 @@ def frequent_sites(variants: DataFrame, min_share: Fraction = Fraction(5, 10_000
     """The sites that hold at least `min_share` of all rows, without counting every site.
 
     A first pass counts rows in a fixed number of hash buckets. A frequent site can only lie in
-    a bucket that is frequent itself, and at most `1 / min_share` buckets are. The second pass
-    counts the sites of those buckets alone (Fang et al., "Computing iceberg queries
-    efficiently"), so nothing is missed and the reported counts are exact.
+    a bucket that is frequent itself. At most `1 / min_share` buckets are, so they are safe to
+    broadcast. The second pass counts the sites of those buckets alone (Fang et al., "Computing
+    iceberg queries efficiently"), so nothing is missed and the reported counts are exact.
     """
     total = variants.count()
     enough = f"row_estimate >= {math.ceil(min_share * total)}"
@@ -57,7 +56,7 @@ def frequent_sites(variants: DataFrame, min_share: Fraction = Fraction(5, 10_000
     rows = variants.selectExpr(*SITE, f"pmod({_SITE_HASH}, {buckets}) AS bucket")
     heavy = rows.groupBy("bucket").agg(F.count("*").alias("row_estimate")).where(enough)
     return (
-        rows.join(materialize(heavy, "heavy-buckets"), "bucket", "left_semi")
+        rows.join(F.broadcast(heavy), "bucket", "left_semi")
         .groupBy(*SITE)
         .agg(F.count("*").alias("row_estimate"))
         .where(enough)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from varloom.analysis.collection import with_patient
 from varloom.functions.variants import IS_CONSENSUS
-from varloom.operators.components import connected_components
 from varloom.operators.partitioning import salted_lookup
-from varloom.operators.set_similarity import Similarity, similar_sets
+from varloom.operators.set_similarity import SimilarSets
 from varloom.schemas import SITE
 from varloom.sources.workspace import materialize
 
@@ -97,8 +96,8 @@ def _join_runs(runs: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     )
 
 
-def _site_similarity(variants: DataFrame, threshold: Fraction) -> Similarity:
-    return similar_sets(variants.selectExpr("sample_id AS set_id", *SITE), SITE, threshold)
+def _site_sets(variants: DataFrame, threshold: Fraction) -> SimilarSets:
+    return SimilarSets(variants.selectExpr("sample_id AS set_id", *SITE), SITE, threshold)
 
 
 def similar_samples(
@@ -106,7 +105,7 @@ def similar_samples(
 ) -> DataFrame:
     """All pairs of samples with enough sites in common, and whether they are one patient's."""
     return (
-        _site_similarity(variants, threshold)
+        _site_sets(variants, threshold)
         .pairs()
         .join(samples.selectExpr("sample_id AS set_a", "patient_id AS patient_a"), "set_a", "left")
         .join(samples.selectExpr("sample_id AS set_b", "patient_id AS patient_b"), "set_b", "left")
@@ -124,10 +123,7 @@ def identity_groups(
     variants: DataFrame, samples: DataFrame, threshold: Fraction = SAME_TUMOR
 ) -> DataFrame:
     """Each sample's group under chains of similar samples; several patients mean a mix-up."""
-    copies, links = _site_similarity(variants, threshold)
-    components = connected_components(links.selectExpr("set_a AS a", "set_b AS b"))
-    members = copies.join(components.toDF("representative", "component"), "representative", "left")
-    members = members.selectExpr("set_id AS sample_id", "coalesce(component, representative) tumor")
+    members = _site_sets(variants, threshold).groups().toDF("sample_id", "tumor")
     groups = (
         members.join(samples.select("sample_id", "patient_id"), "sample_id", "left")
         .groupBy("tumor")
@@ -165,7 +161,7 @@ def related_samples(
         .where("site & (shiftleft(1L, 2 * level) - 1) = 0")
         .selectExpr("concat(lpad(level, 2, '0'), sample_id) AS set_id", "level", "site")
     )
-    pairs = similar_sets(sketches, ["level", "site"], threshold).pairs()
+    pairs = SimilarSets(sketches, ["level", "site"], threshold).pairs()
     return pairs.groupBy(
         F.expr("substring(set_a, 3) AS sample_a"), F.expr("substring(set_b, 3) AS sample_b")
     ).agg(F.expr("min_by(similarity, int(left(set_a, 2))) AS similarity_estimate"))

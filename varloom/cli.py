@@ -20,7 +20,7 @@ from varloom.sources.collections import read_collection
 from varloom.sources.filesystem import require_outside
 from varloom.sources.sample_store import SampleStore
 from varloom.sources.text_files import read_lines, read_table_folder, read_vcf_folder
-from varloom.streaming.running import process_available
+from varloom.streaming.running import process_available, start
 from varloom.streaming.stores import watch_vcf_folder
 
 
@@ -81,7 +81,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     if args.once:
         process_available(writer)
     else:
-        writer.trigger(processingTime="1 minute").start().awaitTermination()
+        start(writer.trigger(processingTime="1 minute")).awaitTermination()
 
 
 def scan(spark: SparkSession, args: Namespace) -> None:

@@ -10,7 +10,7 @@ MIN_CALLERS = 2
 IMPACTS = ("HIGH", "MODERATE", "LOW", "MODIFIER")
 """The impact classes of an annotation, worst first."""
 
-IS_CONSENSUS = f"coalesce(callers_count >= {MIN_CALLERS}, false)"
+IS_CONSENSUS = f"(callers_count IS NOT NULL AND callers_count >= {MIN_CALLERS})"
 
 SUBSTITUTIONS = ("C>A", "C>G", "C>T", "T>A", "T>C", "T>G")
 """The classes of single-base changes, each named from the strand that loses a C or a T."""

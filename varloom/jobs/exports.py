@@ -33,7 +33,7 @@ def export_consensus_vcfs(
     kept = materialize(vcf.filter_consensus(vcf.records(lines), min_callers), "consensus")
     columns = ("file_path", "line_no", "line")
     headers = lines.where(f"{vcf.IS_VCF_FILE} AND {text.IS_HEADER}").select(*columns)
-    write_lines_per_file(headers.union(kept.select(*columns)), folder, ["line_no"])
+    write_lines_per_file(headers.union(kept.select(*columns)), folder)
     return kept
 
 
@@ -56,7 +56,7 @@ def export_tables(
     files = lines.where(vcf.IS_VCF_FILE).select("file_path").distinct()
     # A header has no line number and therefore sorts first.
     table = rows.unionByName(files.withColumn("line", F.lit("\t".join(labels))), True)
-    write_lines_per_file(table, folder, ["line_no", "effect_no"] if per_effect else ["line_no"])
+    write_lines_per_file(table, folder, then_by=["effect_no"] if per_effect else [])
     return rows
 
 

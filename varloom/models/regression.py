@@ -103,11 +103,11 @@ def cross_fit(
 ) -> CrossFit:
     """Learn the column `label`, which may be null, and predict it for all rows.
 
-    Rows with equal `group` columns share a fold, and a fold is predicted from the other folds'
-    labels only. A logistic model that lacks either outcome predicts 0.5. A linear one without
-    any label outside the fold falls back to the mean of the other rows' labels.
+    Labelled rows with equal `group` columns share a fold, and a fold is predicted from the other
+    folds' labels only. A logistic model that lacks either outcome predicts 0.5. A linear one
+    without any label outside the fold falls back to the mean of the other rows' labels.
     """
-    fold = f"pmod(xxhash64({', '.join(group)}), {folds:d}) AS fold"
+    fold = f"IF(label IS NULL, {folds:d}, pmod(xxhash64({', '.join(group)}), {folds:d})) AS fold"
     table = materialize(rows.selectExpr(*kept, "label", fold, _inputs(features)), "model-inputs")
     labelled = table.where("label IS NOT NULL")
     spans = labelled.groupBy("fold").agg(F.min("label").alias("low"), F.max("label").alias("high"))
@@ -118,20 +118,21 @@ def cross_fit(
         others = [span for span in spans if span.fold != held_out]
         return _fit(labelled.where(f"fold <> {held_out}"), others, features, logistic)
 
-    # No row is in fold `folds`, so the last model learns from every label.
+    # The unlabelled rows form one more fold, whose model thus learns from every label.
     with ThreadPoolExecutor(folds + 1) as pool:
-        *fold_models, model = pool.map(fit_without, range(folds + 1))
+        models = list(pool.map(fit_without, range(folds + 1)))
 
     fallback = "0.5D"
-    if not logistic and None in fold_models:
+    if not logistic and None in models:
         total, count = labelled.selectExpr("coalesce(sum(label), 0D)", "count(*)").first()
         fallback = f"try_divide({total!r}D - nvl(label, 0), {count} - int(label IS NOT NULL))"
     cases = " ".join(
         f"WHEN {number} THEN {fitted.prediction() if fitted else fallback}"
-        for number, fitted in enumerate(fold_models)
+        for number, fitted in enumerate(models)
     )
     scored = table.selectExpr("*", f"CASE fold {cases} END AS prediction").drop("fold", "inputs")
-    return CrossFit(scored, model or LinearModel(features, [0.0] * len(features), 0.0, logistic))
+    uninformed = LinearModel(features, [0.0] * len(features), 0.0, logistic)
+    return CrossFit(scored, models[-1] or uninformed)
 
 
 def _inputs(features: Mapping[str, str]) -> str:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a freshly read table out by `keys` if it has too few splits to occupy the cores.
@@ -18,8 +20,8 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session is set to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions the session is set to shuffle into; one per core if nobody chose."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

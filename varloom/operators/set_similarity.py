@@ -1,129 +1,167 @@
 """Exact Jaccard similarity joins that never compare all sets with one another.
 
-*Members* are rows with a `set_id` and the item columns, one row per set and item.
+*Members* are rows with a `set_id` and the item columns. Two sets are *similar* if their
+intersection is at least a threshold times their union.
+
+Equal sets are collapsed first, so a crowd of copies costs no more than one set. The rest is
+prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection"): with
+items ordered from rare to common, two sets can only be similar if they share an item early
+enough in both. An item that many sets hold comes last and so proposes no pairs, yet it counts in
+full when the proposed pairs are verified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.operators.components import connected_components
 from varloom.operators.partitioning import salted_join, salted_lookup
 from varloom.sources.workspace import materialize
 
+_PAIR = ("set_a", "set_b", "size_a", "size_b")
 
-class Similarity(NamedTuple):
-    """Similar sets, with each group of equal sets reduced to one representative."""
 
-    copies: DataFrame
-    """For every `set_id`: its `size` and its `representative`, the lowest id of an equal set."""
-    links: DataFrame
-    """Each similar pair of representatives once: `set_a`, `set_b`, `shared` and `similarity`."""
+class SimilarSets:
+    """Sets, indexed for finding the similar ones. Creating the index writes four tables."""
+
+    def __init__(self, members: DataFrame, items: Sequence[str], threshold: Fraction):
+        self._items = list(items)
+        self._threshold = threshold
+        members = materialize(members.select("set_id", *items).distinct(), "set-members")
+        self._copies = materialize(self._find_copies(members), "equal-sets")
+        self._postings = materialize(self._find_shared_items(members), "shared-items")
+        self._prefixes = materialize(self._find_prefixes(), "prefixes")
 
     def pairs(self) -> DataFrame:
-        """Every similar pair of sets, with `set_a < set_b`, `shared` and `similarity`."""
-        equal = (
-            self.copies.where("set_id <> representative")
-            .selectExpr("representative set_a", "representative set_b", "size", "1D")
-            .distinct()
+        """Every similar pair, with `set_a < set_b`, its `shared` items and its `similarity`."""
+        links = self._verify(self._candidates(self._prefixes.withColumn("settled", F.lit(False))))
+        equal = self._copies.where("set_id <> representative").selectExpr(
+            "representative AS set_a", "representative AS set_b", "size AS shared", "1D similarity"
         )
-        left = self.links.union(equal).join(
-            self.copies.selectExpr("representative AS set_a", "set_id AS a"), "set_a"
+        left = links.unionByName(equal.distinct()).join(
+            self._copies.selectExpr("representative AS set_a", "set_id AS a"), "set_a"
         )
-        right = self.copies.selectExpr("representative AS set_b", "set_id AS b")
+        right = self._copies.selectExpr("representative AS set_b", "set_id AS b")
         return (
             salted_join(left, right, ["set_b"])
             .where("set_a <> set_b OR a < b")
             .selectExpr("least(a, b) AS set_a", "greatest(a, b) AS set_b", "shared", "similarity")
         )
 
+    def groups(self, crowd: int = 256) -> DataFrame:
+        """Every `set_id` with its `component` under chains of similar pairs.
+
+        This needs only enough pairs to connect each group. Where more than `crowd` sets have an
+        item in their prefix, as near copies do, each is first compared with one leader. Two sets
+        that are both similar to the leader are connected already and are never paired.
+        """
+        leaders = (
+            self._prefixes.groupBy(*self._items)
+            .agg(F.count("*").alias("sets"), F.expr("min_by((set_id, size), xxhash64(set_id)) one"))
+            .where(F.col("sets") > crowd)
+            .selectExpr(*self._items, "one.set_id AS set_a", "one.size AS size_a")
+        )
+        if leaders.isEmpty():
+            unsettled = self._prefixes.withColumn("settled", F.lit(False))
+            links = self._verify(self._candidates(unsettled))
+        else:
+            links = self._links_through(leaders)
+        components = connected_components(links.selectExpr("set_a AS a", "set_b AS b"))
+        nodes = self._copies.selectExpr("set_id", "representative AS node")
+        grouped = salted_lookup(nodes, components, ["node"], by=["set_id"], how="left")
+        return grouped.selectExpr("set_id", "coalesce(component, node) AS component")
+
+    def _links_through(self, leaders: DataFrame) -> DataFrame:
+        led = salted_lookup(self._prefixes, leaders, self._items, by=["set_id"], how="left")
+        led = led.selectExpr("*", "set_id AS set_b", "size AS size_b")
+        followers = led.where("set_a <> set_b").select(*_PAIR).distinct()
+        spokes = materialize(self._verify(followers), "leader-links")
+        marked = led.join(spokes, ["set_a", "set_b"], "left").selectExpr(
+            *self._prefixes.columns, "shared IS NOT NULL OR set_a <=> set_b AS settled"
+        )
+        return spokes.union(self._verify(self._candidates(materialize(marked, "prefixes"))))
+
+    def _enough(self, shared: str, total_size: str) -> str:
+        """Whether two sets of this total size are similar when they share so many items."""
+        numerator, denominator = self._threshold.as_integer_ratio()
+        return f"{numerator + denominator} * ({shared}) >= {numerator} * ({total_size})"
+
+    def _find_copies(self, members: DataFrame) -> DataFrame:
+        """Each set's `size` and `representative`: the lowest id with its 128-bit fingerprint."""
+        item, fingerprint = ", ".join(self._items), ["size", "high", "low"]
+        prints = members.groupBy("set_id").agg(
+            F.count("*").alias("size"),
+            F.expr(f"bit_xor(xxhash64(1, {item})) AS high"),
+            F.expr(f"bit_xor(xxhash64(2, {item})) AS low"),
+        )
+        lowest = prints.groupBy(*fingerprint).agg(F.min("set_id").alias("representative"))
+        grouped = salted_lookup(prints, lowest, fingerprint, by=["set_id"])
+        return grouped.select("set_id", "size", "representative")
+
+    def _find_shared_items(self, members: DataFrame) -> DataFrame:
+        """The representatives' items that occur more than once, with that `frequency`."""
+        representatives = self._copies.where("set_id = representative").select("set_id", "size")
+        kept = salted_lookup(members, representatives, ["set_id"], by=self._items)
+        counts = kept.groupBy(*self._items).agg(F.count("*").alias("frequency"))
+        return salted_lookup(
+            kept, counts.where("frequency > 1"), self._items, by=["set_id"], salts=2
+        )
 
-def similar_sets(members: DataFrame, items: Sequence[str], threshold: Fraction) -> Similarity:
-    """Find all sets whose intersection is at least `threshold` times their union.
-
-    Equal sets are collapsed first, so a crowd of copies costs no more than one set. The rest is
-    prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection"):
-    with items ordered from rare to common, two sets can only be similar if they share an item
-    early enough in both. An item that many sets hold comes last and so proposes no pairs, yet
-    it counts in full when the proposed pairs are verified.
-    """
-    members = materialize(members.select("set_id", *items).distinct(), "set-members")
-    copies = materialize(_copies(members, items), "equal-sets")
-    representatives = copies.where("set_id = representative").select("set_id", "size")
-    kept = salted_lookup(members, representatives, ["set_id"], by=items)
-    frequencies = kept.groupBy(*items).agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = salted_lookup(kept, frequencies, items, by=["set_id"], salts=2)
-    postings = materialize(shared, "shared-items")
-    links = _verify(_candidates(postings, items, threshold), postings, items, threshold)
-    return Similarity(copies, links)
-
-
-def _copies(members: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Group equal sets by their size and an order-free fingerprint of 128 bits."""
-    item = ", ".join(items)
-    prints = members.groupBy("set_id").agg(
-        F.count("*").alias("size"),
-        F.expr(f"bit_xor(xxhash64(1, {item})) AS high"),
-        F.expr(f"bit_xor(xxhash64(2, {item})) AS low"),
-    )
-    lowest = prints.groupBy("size", "high", "low").agg(F.min("set_id").alias("representative"))
-    grouped = salted_lookup(prints, lowest, ["size", "high", "low"], by=["set_id"])
-    return grouped.select("set_id", "size", "representative")
-
-
-def _enough(shared: str, total_size: str, threshold: Fraction) -> str:
-    """Whether two sets of this total size are similar when they share so many items."""
-    weight = threshold.numerator + threshold.denominator
-    return f"{weight} * ({shared}) >= {threshold.numerator} * ({total_size})"
-
-
-def _candidates(postings: DataFrame, items: Sequence[str], threshold: Fraction) -> DataFrame:
-    """Pairs of a larger `set_a` and a smaller `set_b` that may be similar."""
-    # Items of equal frequency form one tier, so the window sees a set's few distinct
-    # frequencies instead of its items. `rest` counts the items in this and all commoner tiers:
-    # the most that the set can share with one whose rarest common item is in this tier.
-    tiers = (
-        postings.groupBy("set_id", "size", "frequency")
-        .agg(F.count("*").alias("n"))
-        .selectExpr("*", "sum(n) OVER (PARTITION BY set_id ORDER BY frequency DESC) AS rest")
-        .where(_enough("rest", "size + rest", threshold))
-    )
-    prefixes = salted_lookup(postings, tiers, ["set_id", "size", "frequency"], by=items)
-    prefixes = materialize(prefixes, "prefixes")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(
-            *items,
-            f"set_id AS set_{name}",
-            f"size AS size_{name}",
-            f"rest AS rest_{name}",
-            f"rest - n AS later_{name}",
+    def _find_prefixes(self) -> DataFrame:
+        """The shared items that are rare enough in their set to start a match.
+
+        Items of equal frequency form a tier of `n` items, so the window sees a set's few distinct
+        frequencies instead of its items. `rest` counts this and all commoner tiers: the most that
+        the set can share with another if their rarest common item is in this tier.
+        """
+        tier = ["set_id", "size", "frequency"]
+        tiers = (
+            self._postings.groupBy(*tier)
+            .agg(F.count("*").alias("n"))
+            .selectExpr("*", "sum(n) OVER (PARTITION BY set_id ORDER BY frequency DESC) AS rest")
+            .where(self._enough("rest", "size + rest"))
+        )
+        return salted_lookup(self._postings, tiers, tier, by=self._items, salts=2)
+
+    def _candidates(self, prefixes: DataFrame) -> DataFrame:
+        """A larger `set_a` and a smaller `set_b` that may be similar, unless both are `settled`."""
+
+        def side(rows: DataFrame, name: str, lane: str) -> DataFrame:
+            return rows.selectExpr(
+                *self._items,
+                f"{lane} AS lane",
+                f"set_id AS set_{name}",
+                f"size AS size_{name}",
+                f"rest AS rest_{name}",
+                f"rest - n AS later_{name}",
+            )
+
+        larger = side(prefixes, "a", "explode(IF(settled, array(false), array(false, true)))")
+        smaller = side(prefixes.where(self._enough("rest", "2 * size")), "b", "settled")
+        return (
+            salted_join(larger, smaller, [*self._items, "lane"])
+            .where("size_b < size_a OR (size_b = size_a AND set_b < set_a)")
+            .where(self._enough("least(rest_a, rest_b)", "size_a + size_b"))
+            .groupBy(*_PAIR)
+            .agg(F.expr("count(*) + min(least(later_a, later_b)) AS at_most"))
+            .where(self._enough("at_most", "size_a + size_b"))
         )
 
-    as_smaller = prefixes.where(_enough("rest", "2 * size", threshold))
-    return (
-        salted_join(side(prefixes, "a"), side(as_smaller, "b"), items)
-        .where("size_b < size_a OR (size_b = size_a AND set_b < set_a)")
-        .where(_enough("least(rest_a, rest_b)", "size_a + size_b", threshold))
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.expr("count(*) + min(least(later_a, later_b)) AS at_most"))
-        .where(_enough("at_most", "size_a + size_b", threshold))
-    )
-
-
-def _verify(
-    candidates: DataFrame, postings: DataFrame, items: Sequence[str], threshold: Fraction
-) -> DataFrame:
-    """Count what each candidate pair shares, by looking up the smaller set's items."""
-    return (
-        candidates.join(postings.selectExpr("set_id AS set_b", *items), "set_b")
-        .join(postings.selectExpr("set_id AS set_a", *items), ["set_a", *items])
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .where(_enough("shared", "size_a + size_b", threshold))
-        .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS similarity")
-    )
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        """Count what each candidate pair shares, by looking the items of `set_b` up in `set_a`."""
+        items_a, items_b = (
+            self._postings.selectExpr(f"set_id AS {name}", *self._items) for name in _PAIR[:2]
+        )
+        similarity = "shared / (size_a + size_b - shared) AS similarity"
+        return (
+            candidates.join(items_b, "set_b")
+            .join(items_a, items_a.columns)
+            .groupBy(*_PAIR)
+            .agg(F.count("*").alias("shared"))
+            .where(self._enough("shared", "size_a + size_b"))
+            .selectExpr("set_a", "set_b", "shared", similarity)
+        )

@@ -203,7 +203,7 @@ def audit_info_keys(lines: DataFrame) -> DataFrame:
     declared = f"transform(split({declaration}, ','), (_, i) -> substring_index({declaration}, ',', i))"
     used = f"transform(split({text.present('info')}, ';'), entry -> substring_index(entry, '=', 1))"
     relevant = lines.where(
-        f"{IS_VCF_FILE} AND (NOT {text.IS_HEADER} OR startswith(line, '{_INFO_DECLARATION}'))"
+        f"{IS_VCF_FILE} AND ({text.IS_RECORD} OR startswith(line, '{_INFO_DECLARATION}'))"
     )
     mentions = (
         with_field_text(relevant, {"info": "INFO"})

@@ -1,6 +1,7 @@
 """Named queries: each runs a job or an analysis over a folder of Parquet tables.
 
-A query is a function `(spark, tables) -> DataFrame`. Queries that store something do so in a
-new place in the shared folder and return what they read back. Where plain SQL can state the
-result, `<query>.sql` beside the query's code does; the tests compare the two.
+A query is a function `(spark, sf_dir) -> DataFrame`, where `sf_dir` is that folder. Queries that
+store something do so in a new place in the shared folder and return what they read back. Where
+plain SQL can state the result, `<query>.sql` beside the query's code does; the tests compare
+the two.
 """

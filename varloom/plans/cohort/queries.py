@@ -8,75 +8,75 @@ from varloom.analysis import genes, quality, scores, tumors
 from varloom.plans.inputs import read_tables
 
 
-def _inputs(spark: SparkSession, tables: str, *others: str) -> list[DataFrame]:
-    return read_tables(spark, tables, "somatic_variants", *others)
+def _inputs(spark: SparkSession, sf_dir: str, *others: str) -> list[DataFrame]:
+    return read_tables(spark, sf_dir, "somatic_variants", *others)
 
 
-def caller_concordance(spark: SparkSession, tables: str) -> DataFrame:
+def caller_concordance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the three callers overlap, and how often the lab confirms each combination."""
-    return quality.caller_concordance(*_inputs(spark, tables, "assay_labels"))
+    return quality.caller_concordance(*_inputs(spark, sf_dir, "assay_labels"))
 
 
-def sample_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+def sample_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The usual quality figures of each sample."""
-    return quality.sample_quality(*_inputs(spark, tables))
+    return quality.sample_quality(*_inputs(spark, sf_dir))
 
 
-def top_damaging_variants(spark: SparkSession, tables: str) -> DataFrame:
+def top_damaging_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sample's ten most damaging consensus variants that the population doesn't have."""
-    return quality.top_damaging(*_inputs(spark, tables))
+    return quality.top_damaging(*_inputs(spark, sf_dir))
 
 
-def damage_score_correlation(spark: SparkSession, tables: str) -> DataFrame:
+def damage_score_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the 18 numeric scores agree with each other."""
-    return scores.score_correlations(*_inputs(spark, tables))
+    return scores.score_correlations(*_inputs(spark, sf_dir))
 
 
-def lof_gene_burden(spark: SparkSession, tables: str) -> DataFrame:
+def lof_gene_burden(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The samples in which each gene loses function, including those hit twice."""
-    return genes.lof_burden(*_inputs(spark, tables))
+    return genes.lof_burden(*_inputs(spark, sf_dir))
 
 
-def recurrent_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+def recurrent_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Protein positions that are changed in several patients."""
-    return genes.recurrent_hotspots(*_inputs(spark, tables, "tumor_samples"))
+    return genes.recurrent_hotspots(*_inputs(spark, sf_dir, "tumor_samples"))
 
 
-def panel_mutation_matrix(spark: SparkSession, tables: str) -> DataFrame:
+def panel_mutation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full grid of samples and key genes, with each cell's variants and worst effect."""
-    return genes.panel_matrix(*_inputs(spark, tables, "tumor_samples", "gene_panels"))
+    return genes.panel_matrix(*_inputs(spark, sf_dir, "tumor_samples", "gene_panels"))
 
 
-def gene_comutation(spark: SparkSession, tables: str) -> DataFrame:
+def gene_comutation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which often-mutated genes occur together and which exclude each other."""
-    return genes.comutation(*_inputs(spark, tables))
+    return genes.comutation(*_inputs(spark, sf_dir))
 
 
-def frequent_gene_sets(spark: SparkSession, tables: str) -> DataFrame:
+def frequent_gene_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Combinations of two to four genes that are often mutated in the same tumor."""
-    return genes.frequent_gene_sets(*_inputs(spark, tables))
+    return genes.frequent_gene_sets(*_inputs(spark, sf_dir))
 
 
-def gene_network_rank(spark: SparkSession, tables: str) -> DataFrame:
+def gene_network_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Genes ranked by how closely shared tumors connect them to the key genes."""
-    return genes.network_rank(*_inputs(spark, tables, "gene_panels"))
+    return genes.network_rank(*_inputs(spark, sf_dir, "gene_panels"))
 
 
-def visit_variant_changes(spark: SparkSession, tables: str) -> DataFrame:
+def visit_variant_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which consensus variants persist, appear or vanish from one visit to the next."""
-    return tumors.visit_changes(*_inputs(spark, tables, "tumor_samples"))
+    return tumors.visit_changes(*_inputs(spark, sf_dir, "tumor_samples"))
 
 
-def mutation_clusters(spark: SparkSession, tables: str) -> DataFrame:
+def mutation_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stretches of a tumor genome where mutations crowd together."""
-    return tumors.mutation_clusters(*_inputs(spark, tables))
+    return tumors.mutation_clusters(*_inputs(spark, sf_dir))
 
 
-def similar_samples(spark: SparkSession, tables: str) -> DataFrame:
+def similar_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of samples that share most of their variants, a sign of mix-ups or double imports."""
-    return tumors.similar_samples(*_inputs(spark, tables, "tumor_samples"))
+    return tumors.similar_samples(*_inputs(spark, sf_dir, "tumor_samples"))
 
 
-def sample_identity_groups(spark: SparkSession, tables: str) -> DataFrame:
+def sample_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of samples that chains of shared variants tie to one tumor."""
-    return tumors.identity_groups(*_inputs(spark, tables, "tumor_samples"))
+    return tumors.identity_groups(*_inputs(spark, sf_dir, "tumor_samples"))

@@ -12,71 +12,71 @@ from varloom.sources.collections import read_table
 from varloom.sources.workspace import scratch_path
 
 
-def _inputs(spark: SparkSession, tables: str, *others: str) -> list[DataFrame]:
-    return read_tables(spark, tables, "somatic_variants", *others)
+def _inputs(spark: SparkSession, sf_dir: str, *others: str) -> list[DataFrame]:
+    return read_tables(spark, sf_dir, "somatic_variants", *others)
 
 
-def approx_gene_site_counts(spark: SparkSession, tables: str) -> DataFrame:
+def approx_gene_site_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct sites and samples per gene, from stored summaries that later imports can extend."""
-    return extend_gene_summaries(*_inputs(spark, tables), scratch_path(spark, "gene-summaries"))
+    return extend_gene_summaries(*_inputs(spark, sf_dir), scratch_path(spark, "gene-summaries"))
 
 
-def approx_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated length percentiles for each biotype and feature type."""
-    return lengths.approximate_percentiles(read_table(spark, tables, "feature_docs"))
+    return lengths.approximate_percentiles(read_table(spark, sf_dir, "feature_docs"))
 
 
-def approx_frequent_sites(spark: SparkSession, tables: str) -> DataFrame:
+def approx_frequent_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The most frequent sites, hotspots or artifacts, without a count of every site."""
-    return sketches.frequent_sites(*_inputs(spark, tables))
+    return sketches.frequent_sites(*_inputs(spark, sf_dir))
 
 
-def approx_related_samples(spark: SparkSession, tables: str) -> DataFrame:
+def approx_related_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A screen for samples of one tumor, including distant visits, that may miss a few."""
-    return tumors.related_samples(*_inputs(spark, tables))
+    return tumors.related_samples(*_inputs(spark, sf_dir))
 
 
-def review_sample(spark: SparkSession, tables: str) -> DataFrame:
+def review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable random draw of variants for the lab, balanced over impact and agreement."""
-    return quality.review_sample(*_inputs(spark, tables))
+    return quality.review_sample(*_inputs(spark, sf_dir))
 
 
-def tumor_clone_mixture(spark: SparkSession, tables: str) -> DataFrame:
+def tumor_clone_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The allele fractions of each tumor's main and minor clone, and the main one's share."""
-    return clones.clone_mixture(*_inputs(spark, tables))
+    return clones.clone_mixture(*_inputs(spark, sf_dir))
 
 
-def call_confidence_model(spark: SparkSession, tables: str) -> DataFrame:
+def call_confidence_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability that each stored variant is real, learned from resequencing."""
-    fit = variant_scores.fit_call_confidence(*_inputs(spark, tables, "assay_labels"))
+    fit = variant_scores.fit_call_confidence(*_inputs(spark, sf_dir, "assay_labels"))
     fit.save(scratch_path(spark, "call-confidence"))
     return fit.scored.withColumnRenamed("prediction", "probability")
 
 
-def splice_damage_model(spark: SparkSession, tables: str) -> DataFrame:
+def splice_damage_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability that each splice variant retains an intron, learned from RNA assays."""
-    fit = variant_scores.fit_splice_damage(*_inputs(spark, tables, "assay_labels"))
+    fit = variant_scores.fit_splice_damage(*_inputs(spark, sf_dir, "assay_labels"))
     fit.save(scratch_path(spark, "splice-damage"))
     return fit.scored.withColumnRenamed("prediction", "probability")
 
 
-def damage_score_imputation(spark: SparkSession, tables: str) -> DataFrame:
+def damage_score_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each site's main damage score as predicted from its other scores."""
-    fit = variant_scores.fit_damage_score(*_inputs(spark, tables))
+    fit = variant_scores.fit_damage_score(*_inputs(spark, sf_dir))
     fit.save(scratch_path(spark, "damage-score"))
     return fit.scored.withColumnsRenamed({"label": "observed", "prediction": "predicted"})
 
 
-def mutational_signatures(spark: SparkSession, tables: str) -> DataFrame:
+def mutational_signatures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tumor's substitution classes as a mix of three processes learned from the cohort."""
-    return signatures.mutational_signatures(*_inputs(spark, tables))
+    return signatures.mutational_signatures(*_inputs(spark, sf_dir))
 
 
-def sample_subtypes(spark: SparkSession, tables: str) -> DataFrame:
+def sample_subtypes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four subtypes of tumors, by which often-mutated genes they carry."""
-    return subtypes.sample_subtypes(*_inputs(spark, tables))
+    return subtypes.sample_subtypes(*_inputs(spark, sf_dir))
 
 
-def driver_gene_discovery(spark: SparkSession, tables: str) -> DataFrame:
+def driver_gene_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Genes with more damaging mutations than their background rate explains."""
-    return selection.selection_test(*_inputs(spark, tables, "feature_docs", "tumor_samples"))
+    return selection.selection_test(*_inputs(spark, sf_dir, "feature_docs", "tumor_samples"))

@@ -14,50 +14,50 @@ from varloom.sources.collections import read_table
 from varloom.sources.workspace import scratch_path
 
 
-def caller_consensus_filter(spark: SparkSession, tables: str) -> DataFrame:
+def caller_consensus_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a copy of each VCF with only the variants of several callers; list those records."""
-    lines = read_text_table(spark, tables, "vcf_lines")
+    lines = read_text_table(spark, sf_dir, "vcf_lines")
     kept = exports.export_consensus_vcfs(lines, scratch_path(spark, "consensus-vcfs"))
     return number_lines(kept, "record_no").select("file_path", "record_no", "callers_count", "line")
 
 
-def extract_fields(spark: SparkSession, tables: str) -> DataFrame:
+def extract_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 68 fields of the variant layout as text columns, for every VCF record."""
-    records = vcf.records(read_text_table(spark, tables, "vcf_lines"))
+    records = vcf.records(read_text_table(spark, sf_dir, "vcf_lines"))
     return flat_tables.with_plain_names(flat_tables.extract_fields(records))
 
 
-def sanitize_columns(spark: SparkSession, tables: str) -> DataFrame:
+def sanitize_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 69 fields of every effect row, under column names without dots."""
-    records = vcf.records(read_text_table(spark, tables, "vcf_lines"))
+    records = vcf.records(read_text_table(spark, sf_dir, "vcf_lines"))
     effects = flat_tables.extract_fields(records, EFFECT_LAYOUT, per_effect=True)
     return flat_tables.sanitize_columns(effects)
 
 
-def variant_table_export(spark: SparkSession, tables: str) -> DataFrame:
+def variant_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each VCF's consensus variants as a flat 68-field table; list the written lines."""
-    lines = read_text_table(spark, tables, "vcf_lines")
+    lines = read_text_table(spark, sf_dir, "vcf_lines")
     rows = exports.export_tables(lines, scratch_path(spark, "variant-tables"))
     return number_lines(rows, "row_no").select("file_path", "row_no", "line")
 
 
-def effect_table_export(spark: SparkSession, tables: str) -> DataFrame:
+def effect_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each VCF as a flat 69-field table with a line per effect; list the written lines."""
-    lines = read_text_table(spark, tables, "vcf_lines")
+    lines = read_text_table(spark, sf_dir, "vcf_lines")
     rows = exports.export_effect_tables(lines, scratch_path(spark, "effect-tables"))
     numbered = number_lines(rows, "row_no", order=["line_no", "effect_no"])
     return numbered.select("file_path", "row_no", "line")
 
 
-def variant_table_scan(spark: SparkSession, tables: str) -> DataFrame:
+def variant_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complete lines of flat 68-field tables, read by position as text."""
-    lines = read_table(spark, tables, "extract_lines").where("layout = 'variant'").drop("layout")
+    lines = read_table(spark, sf_dir, "extract_lines").where("layout = 'variant'").drop("layout")
     return flat_tables.with_plain_names(flat_tables.read_by_position(lines))
 
 
-def cohort_union(spark: SparkSession, tables: str) -> DataFrame:
+def cohort_union(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Combine flat tables of both layouts, each read by its own header, in one typed collection."""
-    lines = read_table(spark, tables, "extract_lines")
+    lines = read_table(spark, sf_dir, "extract_lines")
     return upkeep.combine_tables(lines, scratch_path(spark, "combined")).selectExpr(
         *("file_path", "line_no", "sample_id", "layout", *SITE),
         *("cosmic", "cosmic_c", "cosmic_nc", "callers_count", "gen1_ar"),
@@ -66,22 +66,22 @@ def cohort_union(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def cohort_vcf_export(spark: SparkSession, tables: str) -> DataFrame:
+def cohort_vcf_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the cohort's consensus sites as one sorted VCF; list its records."""
-    variants = read_table(spark, tables, "somatic_variants")
+    variants = read_table(spark, sf_dir, "somatic_variants")
     return exports.export_cohort_vcf(variants, scratch_path(spark, "cohort-vcf"))
 
 
-def sample_document(spark: SparkSession, tables: str) -> DataFrame:
+def sample_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a nested document per sample; outline its genes and numbered entries."""
-    entries, samples = read_tables(spark, tables, "sample_records", "tumor_samples")
+    entries, samples = read_tables(spark, sf_dir, "sample_records", "tumor_samples")
     written = exports.export_sample_documents(entries, samples, scratch_path(spark, "documents"))
     return documents.outline(written)
 
 
-def sample_document_flatten(spark: SparkSession, tables: str) -> DataFrame:
+def sample_document_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Migrate exported JSON documents, whose keys are gene names, into a long typed table."""
-    exported = spread(read_table(spark, tables, "sample_docs"), "document_id")
+    exported = spread(read_table(spark, sf_dir, "sample_docs"), "document_id")
     return upkeep.migrate_documents(exported, scratch_path(spark, "migrated")).selectExpr(
         *("document_id", "gene", "ordinal", "sample_id", "ensg"),
         *(f"snv.{name}" for name in (*SITE, "callers_count")),
@@ -89,7 +89,7 @@ def sample_document_flatten(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def collection_schema_scan(spark: SparkSession, tables: str) -> DataFrame:
+def collection_schema_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Discover the fields of schemaless documents, how often each is filled, and its type."""
-    exported = read_table(spark, tables, "sample_docs")
+    exported = read_table(spark, sf_dir, "sample_docs")
     return documents.field_profile(documents.find_entries(exported))

@@ -18,40 +18,40 @@ from varloom.sources.collections import (
 from varloom.sources.workspace import scratch_path
 
 
-def _stored(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "feature_docs")
+def _stored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "feature_docs")
 
 
-def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_text_table(spark, tables, "gtf_lines")
+def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_text_table(spark, sf_dir, "gtf_lines")
 
 
-def gtf_scan(spark: SparkSession, tables: str) -> DataFrame:
+def gtf_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each GTF record's eight typed fields and its attribute text."""
-    return gtf.scan(read_table(spark, tables, "gtf_lines")).drop("line")
+    return gtf.scan(read_table(spark, sf_dir, "gtf_lines")).drop("line")
 
 
-def gtf_attributes(spark: SparkSession, tables: str) -> DataFrame:
+def gtf_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per GTF record and attribute key, with the key's last value."""
-    return gtf.parse_features(_lines(spark, tables)).selectExpr(
+    return gtf.parse_features(_lines(spark, sf_dir)).selectExpr(
         "file_path", "line_no", "explode(attributes) AS (attribute_key, value)", "exon_number"
     )
 
 
-def gtf_validate(spark: SparkSession, tables: str) -> DataFrame:
+def gtf_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The malformed GTF records that go to quarantine, each with its reason."""
-    return jobs.validate_gtf(_lines(spark, tables), scratch_path(spark, "checked"))
+    return jobs.validate_gtf(_lines(spark, sf_dir), scratch_path(spark, "checked"))
 
 
-def gtf_attribute_census(spark: SparkSession, tables: str) -> DataFrame:
+def gtf_attribute_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of the open set of attribute keys, for choosing which become columns."""
-    return gtf.attribute_census(_lines(spark, tables))
+    return gtf.attribute_census(_lines(spark, sf_dir))
 
 
-def import_gtf(spark: SparkSession, tables: str) -> DataFrame:
+def import_gtf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import GTF text into a feature collection; list what is stored."""
     location = scratch_path(spark, "features")
-    jobs.load_features(_lines(spark, tables), location)
+    jobs.load_features(_lines(spark, sf_dir), location)
     return read_collection(spark, location).selectExpr(
         *("file_path", "line_no", *gtf.POSITIONAL_FIELDS),
         "transform(sort_array(map_entries(attributes)), e -> e.key || '=' || e.value) attributes",
@@ -59,110 +59,110 @@ def import_gtf(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def gtf_append_length_report(spark: SparkSession, tables: str) -> DataFrame:
+def gtf_append_length_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append a release to the stored features; describe the old, the new and all lengths."""
     location = scratch_path(spark, "features")
-    stored = gtf.conform_features(_stored(spark, tables))
-    release = gtf.parse_features(_lines(spark, tables))
+    stored = gtf.conform_features(_stored(spark, sf_dir))
+    release = gtf.parse_features(_lines(spark, sf_dir))
     append_collection(union_collections(stored, release.limit(0)), location)
     append_collection(union_collections(stored.limit(0), release), location)
     return lengths.append_report(read_collection(spark, location), "file_path IS NOT NULL")
 
 
-def collection_json_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+def collection_json_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the features as JSON documents and load them again with no declared schema."""
     location = scratch_path(spark, "feature-documents")
-    jobs.export_feature_documents(_stored(spark, tables), location)
+    jobs.export_feature_documents(_stored(spark, sf_dir), location)
     # A member that no document has is unknown to the inferred schema; this makes it null.
-    all_columns = gtf.cast_coordinates(_stored(spark, tables)).limit(0)
+    all_columns = gtf.cast_coordinates(_stored(spark, sf_dir)).limit(0)
     return union_collections(all_columns, jobs.read_features(spark, location, "json")).selectExpr(
         *("feature_id", *gtf.POSITIONAL_FIELDS, "attributes.gene_id", "attributes.transcript_id"),
         "int(attributes.exon_number) AS exon_number",
     )
 
 
-def gene_model_merge(spark: SparkSession, tables: str) -> DataFrame:
+def gene_model_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a new release into the stored gene model; report what happens to each transcript."""
-    stored = gene_model.transcript_parts(_stored(spark, tables), "exon")
-    release = gtf.parse_features(_lines(spark, tables))
+    stored = gene_model.transcript_parts(_stored(spark, sf_dir), "exon")
+    release = gtf.parse_features(_lines(spark, sf_dir))
     return jobs.merge_release(stored, release, scratch_path(spark, "merged-exons"))
 
 
-def coordinate_cast(spark: SparkSession, tables: str) -> DataFrame:
+def coordinate_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored features' coordinates as integers."""
-    return gtf.cast_coordinates(_stored(spark, tables)).select("feature_id", "start_pos", "end_pos")
+    return gtf.cast_coordinates(_stored(spark, sf_dir)).select("feature_id", "start_pos", "end_pos")
 
 
-def feature_length(spark: SparkSession, tables: str) -> DataFrame:
+def feature_length(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The length of every stored feature."""
-    return lengths.with_length(_stored(spark, tables)).select("feature_id", "length")
+    return lengths.with_length(_stored(spark, sf_dir)).select("feature_id", "length")
 
 
-def biotype_filter(spark: SparkSession, tables: str) -> DataFrame:
+def biotype_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored protein-coding features."""
-    coding = lengths.filter_biotype(_stored(spark, tables))
+    coding = lengths.filter_biotype(_stored(spark, sf_dir))
     return coding.select("feature_id", "source", "feature_type")
 
 
-def length_filter(spark: SparkSession, tables: str) -> DataFrame:
+def length_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored features of any biotype whose length is below 400."""
-    return lengths.filter_length(feature_length(spark, tables))
+    return lengths.filter_length(feature_length(spark, sf_dir))
 
 
-def length_describe(spark: SparkSession, tables: str) -> DataFrame:
+def length_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, standard deviation and extremes of the lengths of all stored features."""
-    return lengths.describe_lengths(feature_length(spark, tables))
+    return lengths.describe_lengths(feature_length(spark, sf_dir))
 
 
-def exon_length_stats(spark: SparkSession, tables: str) -> DataFrame:
+def exon_length_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show 20 short protein-coding features, and describe the lengths of them all."""
-    return jobs.report_exon_lengths(spark, table_location(tables, "feature_docs"))
+    return jobs.report_exon_lengths(spark, table_location(sf_dir, "feature_docs"))
 
 
-def length_median_mode(spark: SparkSession, tables: str) -> DataFrame:
+def length_median_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact median and the most common length of short protein-coding features."""
-    return lengths.median_and_mode(lengths.short_features(_stored(spark, tables)))
+    return lengths.median_and_mode(lengths.short_features(_stored(spark, sf_dir)))
 
 
-def feature_preview(spark: SparkSession, tables: str) -> DataFrame:
+def feature_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 20 short protein-coding features with their lengths."""
-    short = lengths.short_features(_stored(spark, tables)).select(
+    short = lengths.short_features(_stored(spark, sf_dir)).select(
         *("feature_id", "seqname", "feature_type", "start_pos", "end_pos", "strand"),
         *("attributes.gene_id", "length"),
     )
     return lengths.preview(short, order_by=["feature_id"])
 
 
-def length_stats_by_biotype(spark: SparkSession, tables: str) -> DataFrame:
+def length_stats_by_biotype(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feature lengths by biotype and feature type, with subtotals and no length limit."""
-    return lengths.lengths_by_biotype(_stored(spark, tables))
+    return lengths.lengths_by_biotype(_stored(spark, sf_dir))
 
 
-def exon_length_histogram(spark: SparkSession, tables: str) -> DataFrame:
+def exon_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The length distribution of distinct protein-coding exons."""
-    return lengths.exon_length_histogram(_stored(spark, tables))
+    return lengths.exon_length_histogram(_stored(spark, sf_dir))
 
 
-def transcript_structure(spark: SparkSession, tables: str) -> DataFrame:
+def transcript_structure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transcript's span, exon count, spliced length and coding length."""
-    return gene_model.transcript_structure(_stored(spark, tables))
+    return gene_model.transcript_structure(_stored(spark, sf_dir))
 
 
-def intron_catalog(spark: SparkSession, tables: str) -> DataFrame:
+def intron_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every transcript's introns with their donor and acceptor positions."""
-    return gene_model.intron_catalog(_stored(spark, tables))
+    return gene_model.intron_catalog(_stored(spark, sf_dir))
 
 
-def alternative_splicing_events(spark: SparkSession, tables: str) -> DataFrame:
+def alternative_splicing_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retained introns and skipped exons that the gene model already knows."""
-    return gene_model.splicing_events(_stored(spark, tables))
+    return gene_model.splicing_events(_stored(spark, sf_dir))
 
 
-def overlapping_genes(spark: SparkSession, tables: str) -> DataFrame:
+def overlapping_genes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of genes whose spans overlap, where filing a variant under one hides the other."""
-    return gene_model.overlapping_genes(_stored(spark, tables))
+    return gene_model.overlapping_genes(_stored(spark, sf_dir))
 
 
-def transcript_loci(spark: SparkSession, tables: str) -> DataFrame:
+def transcript_loci(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Transcripts clustered into loci by chains of overlapping exons."""
-    return gene_model.transcript_loci(_stored(spark, tables))
+    return gene_model.transcript_loci(_stored(spark, sf_dir))

@@ -26,10 +26,10 @@ class _PlannedStop(Exception):
     """Ends an import between writing a wave and committing it."""
 
 
-def import_vcf_by_sample(spark: SparkSession, tables: str) -> DataFrame:
+def import_vcf_by_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """File each consensus variant under its sample, gene and running number; list the store."""
     store = SampleStore(spark, scratch_path(spark, "sample-store"))
-    by_sample.load_vcf_lines(read_table(spark, tables, "vcf_lines"), store)
+    by_sample.load_vcf_lines(read_table(spark, sf_dir, "vcf_lines"), store)
     return store.entries().selectExpr(
         *_ENTRY_SUMMARY,
         "snv.gen1_ar",
@@ -38,34 +38,34 @@ def import_vcf_by_sample(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def import_vcf_by_gene(spark: SparkSession, tables: str) -> DataFrame:
+def import_vcf_by_gene(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every predicted effect under its sample and gene; list the gene records."""
     location = scratch_path(spark, "gene-records")
-    by_gene.load_vcf_lines(read_table(spark, tables, "vcf_lines"), location)
+    by_gene.load_vcf_lines(read_table(spark, sf_dir, "vcf_lines"), location)
     return merge_blocks(read_collection(spark, location), positions="snvs.snv.pos").drop("gene_key")
 
 
-def import_variant_collection(spark: SparkSession, tables: str) -> DataFrame:
+def import_variant_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append every VCF record to a typed variant collection; list its rows."""
     location = scratch_path(spark, "variants")
-    variant_collection.load_vcf_lines(read_table(spark, tables, "vcf_lines"), location)
+    variant_collection.load_vcf_lines(read_table(spark, sf_dir, "vcf_lines"), location)
     return read_collection(spark, location).selectExpr(
         "variant_id", "sample_id", *SITE, "callers_count", "get(ann.gene, 0) AS gene"
     )
 
 
-def import_variant_tables(spark: SparkSession, tables: str) -> DataFrame:
+def import_variant_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load flat 68-field tables by position into a by-sample store; list the store."""
     store = SampleStore(spark, scratch_path(spark, "sample-store"))
-    lines = read_table(spark, tables, "extract_lines").where("layout = 'variant'")
+    lines = read_table(spark, sf_dir, "extract_lines").where("layout = 'variant'")
     by_sample.load_variant_tables(lines, store, scratch_path(spark, "rejects"))
     return store.entries().selectExpr(*_ENTRY_SUMMARY, "lof_geneid")
 
 
-def import_effect_tables(spark: SparkSession, tables: str) -> DataFrame:
+def import_effect_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load one-effect-per-line tables by header name as gene records; list the records."""
     location = scratch_path(spark, "gene-records")
-    lines = read_table(spark, tables, "extract_lines").where("layout = 'effect'")
+    lines = read_table(spark, sf_dir, "extract_lines").where("layout = 'effect'")
     by_gene.load_effect_tables(lines, location, scratch_path(spark, "rejects"))
     positions = "transform(snvs.snv, snv -> snv['POS'])"
     return merge_blocks(read_collection(spark, location), positions=positions).selectExpr(
@@ -75,10 +75,10 @@ def import_effect_tables(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def reimport_samples(spark: SparkSession, tables: str) -> DataFrame:
+def reimport_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the stored samples that a new VCF folder holds; list the whole store afterwards."""
-    store = starting_store(spark, tables)
-    by_sample.load_vcf_lines(read_table(spark, tables, "vcf_lines"), store, replace=True)
+    store = starting_store(spark, sf_dir)
+    by_sample.load_vcf_lines(read_table(spark, sf_dir, "vcf_lines"), store, replace=True)
     return store.entries().selectExpr(
         *ENTRY_KEY,
         *("ensg", "snv.chrom", "snv.pos", "snv.ref", "snv.alt", "snv.callers_count"),
@@ -86,9 +86,9 @@ def reimport_samples(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def import_vcf_resume(spark: SparkSession, tables: str) -> DataFrame:
+def import_vcf_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: stop an import by gene midway, restart it, and account for each file."""
-    lines, location = read_table(spark, tables, "vcf_lines"), scratch_path(spark, "gene-store")
+    lines, location = read_table(spark, sf_dir, "vcf_lines"), scratch_path(spark, "gene-store")
 
     def stop_after_first_wave(run: int) -> None:
         if run > 1:

@@ -10,18 +10,18 @@ from varloom.sources.sample_store import SampleStore
 from varloom.sources.workspace import scratch_path
 
 
-def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of a folder, in the order named."""
-    return [read_table(spark, tables, name) for name in names]
+    return [read_table(spark, folder, name) for name in names]
 
 
-def read_text_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A lines table, ready to be parsed on all cores."""
-    return spread(read_table(spark, tables, name), "file_path", "line_no")
+    return spread(read_table(spark, folder, name), "file_path", "line_no")
 
 
-def starting_store(spark: SparkSession, tables: str) -> SampleStore:
+def starting_store(spark: SparkSession, folder: str) -> SampleStore:
     """A new by-sample store that holds the entries of the table `sample_records`."""
     store = SampleStore(spark, scratch_path(spark, "sample-store"))
-    store.put(read_table(spark, tables, "sample_records"))
+    store.put(read_table(spark, folder, "sample_records"))
     return store

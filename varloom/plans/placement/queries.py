@@ -11,50 +11,50 @@ from varloom.sources.collections import read_table
 _VARIANTS_AND_MODEL = ("somatic_variants", "feature_docs")
 
 
-def synonymous_splice_screen(spark: SparkSession, tables: str) -> DataFrame:
+def synonymous_splice_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The genes that carry synonymous variants at splice sites."""
-    inputs = read_tables(spark, tables, "somatic_variants", "gene_panels")
+    inputs = read_tables(spark, sf_dir, "somatic_variants", "gene_panels")
     return splicing.synonymous_splice_screen(*inputs)
 
 
-def synonymous_splice_candidates(spark: SparkSession, tables: str) -> DataFrame:
+def synonymous_splice_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Consensus synonymous VCF records at an exon's edge, with the intron and RNA evidence."""
-    inputs = read_tables(spark, tables, "vcf_lines", "feature_docs", "gene_panels")
+    inputs = read_tables(spark, sf_dir, "vcf_lines", "feature_docs", "gene_panels")
     return splicing.edge_candidates(*inputs)
 
 
-def splice_rna_imbalance(spark: SparkSession, tables: str) -> DataFrame:
+def splice_rna_imbalance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether splice variants are over- or under-represented in tumor RNA compared with DNA."""
-    return splicing.rna_imbalance(read_table(spark, tables, "somatic_variants"))
+    return splicing.rna_imbalance(read_table(spark, sf_dir, "somatic_variants"))
 
 
-def intron_retention_discovery(spark: SparkSession, tables: str) -> DataFrame:
+def intron_retention_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which synonymous splice variants cause previously unknown intron retention in a key gene."""
-    inputs = read_tables(spark, tables, *_VARIANTS_AND_MODEL, "assay_labels", "gene_panels")
+    inputs = read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL, "assay_labels", "gene_panels")
     return splicing.discover_intron_retention(*inputs)
 
 
-def variant_exon_overlap(spark: SparkSession, tables: str) -> DataFrame:
+def variant_exon_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stored variant in the exons that it overlaps."""
-    return placement.exon_overlaps(*read_tables(spark, tables, *_VARIANTS_AND_MODEL))
+    return placement.exon_overlaps(*read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL))
 
 
-def nearest_splice_site(spark: SparkSession, tables: str) -> DataFrame:
+def nearest_splice_site(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stored variant's nearest splice site and the distance to it."""
-    return placement.nearest_splice_sites(*read_tables(spark, tables, *_VARIANTS_AND_MODEL))
+    return placement.nearest_splice_sites(*read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL))
 
 
-def gene_mutation_rate(spark: SparkSession, tables: str) -> DataFrame:
+def gene_mutation_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each gene's consensus variants in relation to its exonic size."""
-    return placement.gene_mutation_rates(*read_tables(spark, tables, *_VARIANTS_AND_MODEL))
+    return placement.gene_mutation_rates(*read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL))
 
 
-def sample_mutation_burden(spark: SparkSession, tables: str) -> DataFrame:
+def sample_mutation_burden(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tumor's consensus mutations per coding megabase and its standing in the cohort."""
-    inputs = read_tables(spark, tables, *_VARIANTS_AND_MODEL, "tumor_samples")
+    inputs = read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL, "tumor_samples")
     return placement.mutation_burdens(*inputs)
 
 
-def annotation_model_check(spark: SparkSession, tables: str) -> DataFrame:
+def annotation_model_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per sample, whether the annotations agree with the stored gene model."""
-    return placement.check_annotations(*read_tables(spark, tables, *_VARIANTS_AND_MODEL))
+    return placement.check_annotations(*read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL))

@@ -22,11 +22,11 @@ from varloom.sources.workspace import scratch_path
 _ENTRY_SITE = (*ENTRY_KEY, "ensg", *(f"snv.{name}" for name in SITE))
 
 
-def record_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def record_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply a batch of entry writes to the store; tell for each entry what happened to it."""
-    store = starting_store(spark, tables)
+    store = starting_store(spark, sf_dir)
     before = store.entries().selectExpr(*ENTRY_KEY, "true AS existed")
-    updates = read_table(spark, tables, "record_updates")
+    updates = read_table(spark, sf_dir, "record_updates")
     by_sample.apply_updates(updates, store, rejects=scratch_path(spark, "rejects"))
     action = "CASE WHEN update_id IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'inserted' END"
     return (
@@ -38,13 +38,13 @@ def record_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def sample_gene_lookup(
     spark: SparkSession,
-    tables: str,
+    sf_dir: str,
     sample_id: str = "ORVA_0001_1_BM",
     gene: str = "LAKABI.13",
     panel: str = "key_genes",
 ) -> DataFrame:
     """Fetch a sample's entries, a gene's entries, and the sample's entries in a panel's genes."""
-    stored, panels = read_tables(spark, tables, "sample_records", "gene_panels")
+    stored, panels = read_tables(spark, sf_dir, "sample_records", "gene_panels")
     answers = {
         "sample": entries.lookup(stored, sample_id=sample_id),
         "gene": entries.lookup(stored, genes=gene),
@@ -55,43 +55,43 @@ def sample_gene_lookup(
     )
 
 
-def gene_variant_count(spark: SparkSession, tables: str) -> DataFrame:
+def gene_variant_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored variants per sample and gene, and where lost writes left gaps in the numbering."""
-    return entries.gene_counts(read_table(spark, tables, "sample_records"))
+    return entries.gene_counts(read_table(spark, sf_dir, "sample_records"))
 
 
-def collection_scan(spark: SparkSession, tables: str) -> DataFrame:
+def collection_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored feature collection, loaded with the schema found in it and flattened."""
-    return read_table(spark, tables, "feature_docs").select("*", "attributes.*").drop("attributes")
+    return read_table(spark, sf_dir, "feature_docs").select("*", "attributes.*").drop("attributes")
 
 
-def collection_append(spark: SparkSession, tables: str) -> DataFrame:
+def collection_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the stored entries and then the pending writes to one history, keeping every row."""
     location = scratch_path(spark, "entry-history")
-    for batch in read_tables(spark, tables, "sample_records", "record_updates"):
+    for batch in read_tables(spark, sf_dir, "sample_records", "record_updates"):
         append_collection(batch.select(*ENTRY_KEY, "ensg", "snv"), location)
     return read_collection(spark, location).select(*_ENTRY_SITE)
 
 
-def collection_deduplicate(spark: SparkSession, tables: str) -> DataFrame:
+def collection_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the variant collection to one row per sample and site."""
-    variants = spread(read_table(spark, tables, "somatic_variants"), "variant_id")
+    variants = spread(read_table(spark, sf_dir, "somatic_variants"), "variant_id")
     return upkeep.compact_variants(variants, scratch_path(spark, "compacted")).select(
         *collection.SAMPLE_SITE,
         *("variant_id", "callers_count", "gen1_ar", "copy_count", "first_imported_at"),
     )
 
 
-def variant_normalize(spark: SparkSession, tables: str) -> DataFrame:
+def variant_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split multi-allelic variants and bring chromosomes and alleles to one spelling."""
-    return collection.normalize(read_table(spark, tables, "somatic_variants"))
+    return collection.normalize(read_table(spark, sf_dir, "somatic_variants"))
 
 
-def gene_key_collisions(spark: SparkSession, tables: str) -> DataFrame:
+def gene_key_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gene names that merge when dots are deleted, or that stand for several gene ids."""
-    return collection.gene_key_collisions(read_table(spark, tables, "somatic_variants"))
+    return collection.gene_key_collisions(read_table(spark, sf_dir, "somatic_variants"))
 
 
-def vcf_store_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_store_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sites that each delivered sample keeps, gains and loses against the stored ones."""
-    return collection.reconcile(*read_tables(spark, tables, "vcf_lines", "somatic_variants"))
+    return collection.reconcile(*read_tables(spark, sf_dir, "vcf_lines", "somatic_variants"))

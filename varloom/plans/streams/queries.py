@@ -15,67 +15,67 @@ from varloom.streaming.running import Feed, replay
 _ENTRY_SITE = (*ENTRY_KEY, "ensg", *(f"snv.{name}" for name in SITE))
 
 
-def _variant_feed(spark: SparkSession, tables: str, *columns: str) -> Feed:
-    variants = read_table(spark, tables, "somatic_variants")
+def _variant_feed(spark: SparkSession, sf_dir: str, *columns: str) -> Feed:
+    variants = read_table(spark, sf_dir, "somatic_variants")
     return Feed(variants.select("variant_id", "sample_id", *columns), "variant_id")
 
 
-def stream_vcf_import(spark: SparkSession, tables: str) -> DataFrame:
+def stream_vcf_import(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The by-sample store after all VCF files have arrived, in no particular order."""
-    files = Feed(read_table(spark, tables, "vcf_lines"), "file_path")
+    files = Feed(read_table(spark, sf_dir, "vcf_lines"), "file_path")
     location = scratch_path(spark, "sample-store")
     writer = stores.vcf_import(files.stream, location, scratch_path(spark, "checkpoint"))
-    replay([files], writer)
+    replay([files], writer, deliveries=3)
     return SampleStore(spark, location).entries().select(*_ENTRY_SITE, "snv.callers_count")
 
 
-def stream_gtf_length_stats(spark: SparkSession, tables: str) -> DataFrame:
+def stream_gtf_length_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append arriving GTF lines to a feature collection; return the final length statistics."""
-    lines = Feed(read_table(spark, tables, "gtf_lines"), "file_path", "line_no")
+    lines = Feed(read_table(spark, sf_dir, "gtf_lines"), "file_path", "line_no")
     features = stores.feature_import(lines.stream, scratch_path(spark, "features"))
     statistics = stores.length_statistics(lines.stream, scratch_path(spark, "length-statistics"))
     replay([lines], features.writer, statistics.writer)
     return statistics.read()
 
 
-def stream_record_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def stream_record_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The by-sample store after all entry writes have arrived, some late and some twice."""
-    updates = Feed(read_table(spark, tables, "record_updates"), "update_id")
-    store = starting_store(spark, tables)
+    updates = Feed(read_table(spark, sf_dir, "record_updates"), "update_id")
+    store = starting_store(spark, sf_dir)
     checkpoint = scratch_path(spark, "checkpoint")
     replay([updates], stores.record_upsert(updates.stream, store.log.location, checkpoint))
     return store.entries().select(*_ENTRY_SITE, "update_id", "issued_at")
 
 
-def stream_splice_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_splice_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts raised for synonymous splice-site variants in watched genes."""
-    variants = _variant_feed(spark, tables, *SITE, "ann")
-    panels = read_table(spark, tables, "gene_panels")
+    variants = _variant_feed(spark, sf_dir, *SITE, "ann")
+    panels = read_table(spark, sf_dir, "gene_panels")
     alerts = monitors.splice_alerts(variants.stream, panels, scratch_path(spark, "alerts"))
     replay([variants], alerts.writer)
     return alerts.read()
 
 
-def stream_site_recurrence(spark: SparkSession, tables: str) -> DataFrame:
+def stream_site_recurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sites seen in three or more samples, with the normal-tissue evidence of artifacts."""
-    variants = _variant_feed(spark, tables, *SITE, "gen0_ad1", "imported_at")
+    variants = _variant_feed(spark, sf_dir, *SITE, "gen0_ad1", "imported_at")
     sites = monitors.site_recurrence(variants.stream, scratch_path(spark, "sites"))
     replay([variants], sites.writer)
     return sites.read().where("sample_count >= 3")
 
 
-def stream_daily_load_quality(spark: SparkSession, tables: str) -> DataFrame:
+def stream_daily_load_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Imports day by day: variants, samples, consensus calls and lacking values."""
-    variants = _variant_feed(spark, tables, "callers_count", "ann", "imported_at")
+    variants = _variant_feed(spark, sf_dir, "callers_count", "ann", "imported_at")
     days = monitors.daily_load_quality(variants.stream, scratch_path(spark, "days"))
     replay([variants], days.writer)
     return days.read()
 
 
-def stream_assay_match(spark: SparkSession, tables: str) -> DataFrame:
+def stream_assay_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lab results matched to imported variants, whichever arrives first."""
-    variants = _variant_feed(spark, tables, "imported_at")
-    labels = Feed(read_table(spark, tables, "assay_labels"), "variant_id", "reported_at")
+    variants = _variant_feed(spark, sf_dir, "imported_at")
+    labels = Feed(read_table(spark, sf_dir, "assay_labels"), "variant_id", "reported_at")
     matches = monitors.assay_matches(variants.stream, labels.stream, scratch_path(spark, "matches"))
     replay([variants, labels], matches.writer)
     return matches.read()

@@ -14,120 +14,120 @@ from varloom.sources.workspace import scratch_path
 _LINE = ("file_path", "line_no")
 
 
-def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return vcf.records(read_text_table(spark, tables, "vcf_lines"))
+def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return vcf.records(read_text_table(spark, sf_dir, "vcf_lines"))
 
 
-def _sample_records(spark: SparkSession, tables: str) -> DataFrame:
-    samples = vcf.sample_ids(read_table(spark, tables, "vcf_lines"))
-    return vcf.attach_sample(_records(spark, tables), samples)
+def _sample_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    samples = vcf.sample_ids(read_table(spark, sf_dir, "vcf_lines"))
+    return vcf.attach_sample(_records(spark, sf_dir), samples)
 
 
-def _site_gene_records(spark: SparkSession, tables: str, strip_dots: bool = False) -> DataFrame:
-    blocked = gene_records.in_blocks(vcf.sample_records(read_table(spark, tables, "vcf_lines")))
+def _site_gene_records(spark: SparkSession, sf_dir: str, strip_dots: bool = False) -> DataFrame:
+    blocked = gene_records.in_blocks(vcf.sample_records(read_table(spark, sf_dir, "vcf_lines")))
     effects = gene_records.vcf_effect_rows(blocked, strip_dots, schemas.SITE_FIELDS)
     return gene_records.gene_rollup(effects.drop("annotation"))
 
 
-def vcf_directory_scan(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_directory_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which files of the import folder will be read, for which sample, and their line counts."""
-    return vcf.list_files(read_table(spark, tables, "vcf_lines"))
+    return vcf.list_files(read_table(spark, sf_dir, "vcf_lines"))
 
 
-def vcf_sample_id(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_sample_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sample id of each VCF file."""
-    return vcf_directory_scan(spark, tables).where("accepted").select("file_path", "sample_id")
+    return vcf_directory_scan(spark, sf_dir).where("accepted").select("file_path", "sample_id")
 
 
-def attach_sample(spark: SparkSession, tables: str) -> DataFrame:
+def attach_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every VCF record stamped with its file's sample id."""
-    return vcf.sample_records(read_table(spark, tables, "vcf_lines")).select(*_LINE, "sample_id")
+    return vcf.sample_records(read_table(spark, sf_dir, "vcf_lines")).select(*_LINE, "sample_id")
 
 
-def vcf_validate(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records that go to quarantine before an import, each with its reason."""
-    return validate_vcf(read_text_table(spark, tables, "vcf_lines"), scratch_path(spark, "checked"))
+    return validate_vcf(read_text_table(spark, sf_dir, "vcf_lines"), scratch_path(spark, "checked"))
 
 
-def vcf_header_audit(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_header_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which INFO keys occur, and in how many files the header fails to declare them."""
-    return vcf.audit_info_keys(read_text_table(spark, tables, "vcf_lines"))
+    return vcf.audit_info_keys(read_text_table(spark, sf_dir, "vcf_lines"))
 
 
-def vcf_site_fields(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_site_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's chromosome, position, catalog id and alleles."""
-    return vcf.with_site_fields(vcf.records(read_table(spark, tables, "vcf_lines"))).drop("line")
+    return vcf.with_site_fields(vcf.records(read_table(spark, sf_dir, "vcf_lines"))).drop("line")
 
 
-def vcf_info_fields(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_info_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's sample, site, catalog flags, caller evidence and RNA counts."""
     fields = schemas.SITE_FIELDS + schemas.INFO_FIELDS
-    return vcf.with_fields(_sample_records(spark, tables), fields).drop("line")
+    return vcf.with_fields(_sample_records(spark, sf_dir), fields).drop("line")
 
 
-def vcf_genotype_fields(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_genotype_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's read counts, allele ratio and depth in normal tissue and in the tumor."""
-    return vcf.with_genotype_fields(_records(spark, tables)).drop("line")
+    return vcf.with_genotype_fields(_records(spark, sf_dir)).drop("line")
 
 
-def vcf_dbnsfp_fields(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_dbnsfp_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's 21 conservation and damage scores as typed lists."""
-    return vcf.with_score_fields(_records(spark, tables)).drop("line")
+    return vcf.with_score_fields(_records(spark, sf_dir)).drop("line")
 
 
-def vcf_ann_fields(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_ann_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's number of annotations and the 19 fields of its first one."""
-    return vcf.with_annotations(_records(spark, tables)).selectExpr(
+    return vcf.with_annotations(_records(spark, sf_dir)).selectExpr(
         *_LINE, "nvl(array_size(ann), 0) AS annotation_count", "inline_outer(slice(ann, 1, 1))"
     )
 
 
-def effects_one_per_row(spark: SparkSession, tables: str) -> DataFrame:
+def effects_one_per_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per predicted effect, with its 19 typed fields."""
-    effects = vcf.explode_effects(vcf.with_site_fields(_sample_records(spark, tables)))
+    effects = vcf.explode_effects(vcf.with_site_fields(_sample_records(spark, sf_dir)))
     return effects.select(*_LINE, "effect_no", "sample_id", "chrom", "pos", "annotation.*")
 
 
-def vcf_lof_fields(spark: SparkSession, tables: str) -> DataFrame:
+def vcf_lof_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per loss-of-function entry: gene, transcript count and affected share."""
-    records = vcf.sample_records(read_table(spark, tables, "vcf_lines"))
+    records = vcf.sample_records(read_table(spark, sf_dir, "vcf_lines"))
     return vcf.explode_lof(vcf.with_site_fields(records)).select(
         *_LINE, "lof_no", "sample_id", "chrom", "pos", *schemas.columns(schemas.LOF_FIELDS)
     )
 
 
-def variant_record(spark: SparkSession, tables: str) -> DataFrame:
+def variant_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record as a nested variant record, wrapped with its sample, gene and gene id."""
-    wrapped = entries.to_entries(vcf.with_first_gene(_sample_records(spark, tables)))
+    wrapped = entries.to_entries(vcf.with_first_gene(_sample_records(spark, sf_dir)))
     return wrapped.select(*_LINE, "sample_id", "gene", "ensg", "snv")
 
 
-def gene_variant_ordinal(spark: SparkSession, tables: str) -> DataFrame:
+def gene_variant_ordinal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running number of each consensus record within its sample and gene."""
-    lines = read_table(spark, tables, "vcf_lines")
+    lines = read_table(spark, sf_dir, "vcf_lines")
     numbered = entries.with_gene_ordinal(entries.filed_records(lines, vcf.sample_ids(lines)))
     return numbered.select(*_LINE, "sample_id", "gene", "ordinal")
 
 
-def gene_key(spark: SparkSession, tables: str) -> DataFrame:
+def gene_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each effect row's gene name, and the dot-free key that it can be grouped under."""
-    effects = gene_records.vcf_effect_rows(_records(spark, tables), True, schemas.SITE_FIELDS)
+    effects = gene_records.vcf_effect_rows(_records(spark, sf_dir), True, schemas.SITE_FIELDS)
     return effects.select(*_LINE, "effect_no", "gene", "gene_key")
 
 
-def gene_group_first(spark: SparkSession, tables: str) -> DataFrame:
+def gene_group_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each sample and dot-free gene key, the gene name and id of its first effect row."""
-    merged = gene_records.merge_blocks(_site_gene_records(spark, tables, strip_dots=True))
+    merged = gene_records.merge_blocks(_site_gene_records(spark, sf_dir, strip_dots=True))
     return merged.select("sample_id", "gene_key", "gene", "ensg")
 
 
-def gene_effect_concat(spark: SparkSession, tables: str) -> DataFrame:
+def gene_effect_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each sample and gene, all its effects joined in file order."""
-    merged = gene_records.merge_blocks(_site_gene_records(spark, tables))
+    merged = gene_records.merge_blocks(_site_gene_records(spark, sf_dir))
     return merged.select("sample_id", "gene", "effect")
 
 
-def gene_variant_collect(spark: SparkSession, tables: str) -> DataFrame:
+def gene_variant_collect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each sample and gene, the sites of its effect rows in file order."""
-    merged = gene_records.merge_blocks(_site_gene_records(spark, tables), snvs="snvs.snv")
+    merged = gene_records.merge_blocks(_site_gene_records(spark, sf_dir), snvs="snvs.snv")
     return merged.select("sample_id", "gene", "snvs")

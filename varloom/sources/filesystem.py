@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,13 +37,25 @@ class Folder:
         """Create an empty file, and the folder if need be. Fail if the file exists."""
         self._fs.create(self._path_type(self._path, name), False).close()
 
-    def create_temporary_child(self, name: str) -> None:
-        """Make a new subfolder that goes away when the application ends."""
-        child = self._path_type(self._path, name)
-        if self._fs.exists(child):
-            raise FileExistsError(child.toString())
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
+
+class TemporaryFolder(Folder):
+    """A new, randomly named subfolder that goes away when the application ends, at the latest.
+
+    This is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/varloom-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+        if self.exists():
+            raise FileExistsError(self.location)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was put into it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def require_outside(spark: SparkSession, source: str, target: str) -> None:

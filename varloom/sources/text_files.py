@@ -10,10 +10,11 @@ import logging
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.operators.ordering import running_sum
+from varloom.operators.ordering import LINE_BLOCK
 from varloom.operators.partitioning import shuffle_partitions
 from varloom.sources.filesystem import Folder
 from varloom.sources.workspace import materialize
@@ -22,45 +23,43 @@ _log = logging.getLogger(__name__)
 
 
 def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], relative_to: str | None = None, **options: str
+    spark: SparkSession, paths: str | Sequence[str], directly_in: str | None = None, **options: str
 ) -> DataFrame:
     """Read files, folders or glob patterns as a lines table, numbered from 1 in each file.
 
     Large files are read in parallel splits. The text is read once, into a table in the shared
     folder; a line's number is then its place in its split plus the size of the earlier splits.
     A file of zero bytes gives one row with a null line, so that it is still accounted for.
+
+    With `directly_in`, only that folder's own files are read, and `file_path` is their name.
     `options` go to Spark's text reader.
     """
+    prefix = f"{Folder(spark, directly_in).uri}/" if directly_in else ""
+
+    def with_file_path(rows: DataFrame, uri: str) -> DataFrame:
+        named = rows.withColumn("file_path", _plain_path(uri, prefix))
+        return named.where("NOT contains(file_path, '/')") if directly_in else named
+
     scan = spark.read.options(**options).text([paths] if isinstance(paths, str) else list(paths))
-    staged = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line",
-        ),
-        "text",
-    )
-    sizes = staged.groupBy("uri", "split_start").agg(
-        F.count("*").alias("size"), F.max("row_id").alias("last_row_id")
-    )
-    ends = running_sum(
-        sizes,
-        "size",
-        keys=["uri"],
-        blocks=["shiftright(split_start, 40)"],
-        order=["split_start"],
-        name="last_line_no",
+    placed = with_file_path(scan, "_metadata.file_path").selectExpr(
+        "file_path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row_id",
+        "value AS line",
     )
-    prefix = f"{Folder(spark, relative_to).uri}/" if relative_to else ""
-    splits = materialize(ends.withColumn("file_path", _plain_path("uri", prefix)), "splits")
-    lines = staged.join(splits, ["uri", "split_start"]).selectExpr(
-        "file_path", "last_line_no - (last_row_id - row_id) AS line_no", "line"
+    staged = materialize(placed, "text")
+    # The window has one row per split, so even a file of terabytes gives it only thousands.
+    splits = (
+        staged.groupBy("file_path", "split_start")
+        .agg(F.count("*").alias("size"), F.max("row_id").alias("last_row_id"))
+        .selectExpr("*", "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) AS last_no")
     )
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    empty_files = listed.select(_plain_path("uri", prefix).alias("file_path")).join(
-        splits, "file_path", "left_anti"
+    splits = materialize(splits, "splits")
+    lines = staged.join(splits, ["file_path", "split_start"]).selectExpr(
+        "file_path", "last_no - (last_row_id - row_id) AS line_no", "line"
     )
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    empty_files = with_file_path(listed, "uri").join(splits, "file_path", "left_anti")
     placeholders = empty_files.selectExpr("file_path", "0L AS line_no", "string(NULL) AS line")
     return lines.unionByName(materialize(placeholders, "empty-files"))
 
@@ -76,8 +75,8 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     if hidden := Folder(spark, folder).names(f"[_.]{pattern}"):
         _log.warning("Spark skips names that start with '_' or '.': %s", ", ".join(hidden))
     # Without recursion Spark would take subfolders named like `key=value` for partitions.
-    lines = read_lines(spark, folder, folder, pathGlobFilter=pattern, recursiveFileLookup="true")
-    return lines.where("NOT contains(file_path, '/')")
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    return read_lines(spark, glob_escape(folder), directly_in=folder, **options)
 
 
 def read_vcf_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,22 +96,24 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def write_lines_per_file(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write the column `line` as text, in one subfolder `file_path=<name>` per source file.
+def write_lines_per_file(lines: DataFrame, folder: str, then_by: Sequence[str] = ()) -> None:
+    """Write a lines table as text, in one subfolder `file_path=<name>` per file.
 
-    The parts of a subfolder, read in name order, hold its lines in the given order. A long
-    file spans several parts, so no task has to write it alone. `folder` must not exist yet.
+    Lines are ordered by `line_no`, where null comes first, and then by the columns `then_by`. An
+    ordinary file becomes one part. A long one is cut between blocks of lines, so that no task has
+    to write it alone; its parts are in order when read by name. `folder` must not exist yet.
     """
-    ordered = _in_order(lines, "file_path", *order).select("file_path", "line")
-    ordered.write.partitionBy("file_path").text(folder)
+    block = F.expr(f"greatest({LINE_BLOCK}, 0)")
+    ordered = _in_order(lines, ["file_path", block], ["file_path", "line_no", *then_by])
+    ordered.select("file_path", "line").write.partitionBy("file_path").text(folder)
 
 
 def write_lines(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Write the column `line` as text parts that hold the given order when read by name."""
-    _in_order(lines, *order).select("line").write.text(folder)
+    _in_order(lines, order, order).select("line").write.text(folder)
 
 
-def _in_order(lines: DataFrame, *order: str) -> DataFrame:
+def _in_order(lines: DataFrame, cut_by: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
     # Spark numbers parts with five digits; beyond that their names would not sort in order.
     parts = min(shuffle_partitions(lines.sparkSession), 100_000)
-    return lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return lines.repartitionByRange(parts, *cut_by).sortWithinPartitions(*order)

@@ -1,21 +1,25 @@
 """Intermediate tables in the cluster's shared folder.
 
 A table written here survives the loss of any executor, cuts the lineage of what follows, and
-tells the planner its true size. That last point decides joins: the library gives no broadcast
-hints, so a written lookup table is broadcast only while it is measured to be below
-`spark.sql.autoBroadcastJoinThreshold`, and is shuffled, with skew splitting, beyond it.
+tells the planner its true size. That last point decides joins: a written lookup table is
+broadcast only while it is measured to be below `spark.sql.autoBroadcastJoinThreshold`, and is
+shuffled, with skew splitting, beyond it.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.sources.filesystem import Folder
+from varloom.sources.filesystem import TemporaryFolder
 
-_own_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="varloom-"))
@@ -31,14 +35,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location that lasts until the application ends."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        name = f"varloom-{uuid.uuid4().hex}"
-        Folder(spark, shared).create_temporary_child(name)
-        _own_folders[owner] = f"{shared}/{name}"
-    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex[:16]}"
+    """A new, unused location that lasts until the application or `short_lived` block ends."""
+    folder = _block_folder.get()
+    if folder is None:
+        shared = shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, shared)
+        if owner not in _application_folders:
+            _application_folders[owner] = TemporaryFolder(spark, shared)
+        folder = _application_folders[owner]
+    return f"{folder.location}/{purpose}-{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a block makes as soon as it ends.
+
+    For work that leaves no DataFrame behind, such as one batch of a stream that runs for months.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

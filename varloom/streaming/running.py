@@ -8,21 +8,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from varloom.operators.partitioning import SHUFFLE_PARTITIONS, shuffle_partitions
 from varloom.sources.collections import append_collection
 from varloom.sources.filesystem import Folder
 from varloom.sources.workspace import scratch_path
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream, with one state partition per core unless the session sets a number.
+
+    Adaptive execution cannot merge state partitions, so Spark's default suits hardly any cluster.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def process_available(*writers: DataStreamWriter) -> None:
     """Start the writers, let them process everything that has arrived, and stop."""
     queries = []
     try:
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+            queries.append(start(writer.trigger(availableNow=True)))
         for query in queries:
             query.awaitTermination()
     finally:

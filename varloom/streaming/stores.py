@@ -13,6 +13,7 @@ from varloom.operators import entries, gtf, vcf
 from varloom.sources.filesystem import require_outside
 from varloom.sources.sample_store import SampleStore
 from varloom.sources.text_files import glob_escape, read_lines
+from varloom.sources.workspace import short_lived
 from varloom.streaming.sinks import AppendedTable, UpdatedTable
 
 _PARSED = ("ensg", "snv", "lof_geneid", "line_hash")
@@ -48,9 +49,12 @@ def merge_vcf_files(lines: DataFrame, location: str, min_callers: int | None = M
 
 def vcf_import(lines: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
     """Keep a store current from a stream of lines in which each file arrives within one batch."""
-    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, _: merge_vcf_files(batch, location)
-    )
+
+    def merge(batch: DataFrame, _: int) -> None:
+        with short_lived(batch.sparkSession):
+            merge_vcf_files(batch, location)
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
 
 
 def watch_vcf_folder(
@@ -66,7 +70,8 @@ def watch_vcf_folder(
 
     def merge(batch: DataFrame, _: int) -> None:
         if paths := [glob_escape(row.path) for row in batch.collect()]:
-            merge_vcf_files(read_lines(batch.sparkSession, paths, relative_to=folder), location)
+            with short_lived(spark):
+                merge_vcf_files(read_lines(spark, paths, directly_in=folder), location)
 
     arrivals = (
         spark.readStream.format("binaryFile")
