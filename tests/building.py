@@ -16,17 +16,19 @@ from varloom import schemas
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
+_PLACE = "file_path string, line_no bigint"
 _VARIANT = ", ".join(f"{field.column} {field.sql_type}" for field in schemas.VARIANT_FIELDS)
 _ENTRY = f"sample_id string, gene string, ordinal int, ensg string, snv {schemas.VARIANT_TYPE}"
 
 TABLE_SCHEMAS = {
-    "vcf_lines": "file_path string, line_no bigint, line string, modified_at timestamp",
-    "gtf_lines": "file_path string, line_no bigint, line string",
-    "extract_lines": "file_path string, line_no bigint, sample_id string, layout string, line string",
+    "vcf_lines": f"{_PLACE}, line string, modified_at timestamp",
+    "gtf_lines": f"{_PLACE}, line string",
+    "extract_lines": f"{_PLACE}, sample_id string, layout string, line string",
     "feature_docs": """feature_id bigint, seqname string, source string, feature_type string,
         start_pos string, end_pos string, score string, strand string, frame string,
         attributes struct<gene_id: string, transcript_id: string, exon_number: int,
-            gene_name: string, gene_biotype: string, transcript_name: string, protein_id: string>""",
+            gene_name: string, gene_biotype: string, transcript_name: string,
+            protein_id: string>""",
     "somatic_variants": f"variant_id bigint, sample_id string, {_VARIANT}, imported_at timestamp",
     "sample_records": _ENTRY,
     "record_updates": f"update_id bigint, {_ENTRY}, issued_at timestamp",
@@ -120,4 +122,5 @@ def record(pos: int, *genes: str, callers: int | str = 2) -> str:
 
 def snapshot(folder: str | Path) -> dict[str, int]:
     """Every file below a folder with its modification time, to tell whether anything changed."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): path.stat().st_mtime_ns for path in files}

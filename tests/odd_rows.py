@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import timedelta
+from math import inf, nan
 
 from tests.building import NEW_YEAR, command_line, feature, variant_rows
 from varloom import schemas
@@ -25,6 +26,7 @@ EFFECTS = [
 ]
 IMPACTS = ["HIGH", "MODERATE", "MODERATE", "LOW", "MODIFIER", "high"]
 SAMPLES = ["ORVA_0001_1_BM", "007", "7", "a/b", "S É", "s1", "S1", "S2", "S3", "S4", "S5", "S6"]
+READ_COUNTS = ["rna_ref_count", "rna_alt_count", "gen0_ad1", "gen1_ad0", "gen1_ad1", "gen1_dp"]
 TRANSCRIPTS = [f"T{number}" for number in range(9)]
 # Positions cluster on both sides of the block boundaries that the operators cut at.
 ANCHORS = [100, 1000, 262_100, 1_048_500]
@@ -138,7 +140,7 @@ class _Maker(random.Random):
             "ignored.VCF": [command_line("S3")],
             "sub/ignored.vcf": [command_line("S4")],
         }
-        others = ["", " \t ", "#1\t5", " #1", "##INFO=<ID=DB,N=0>", "##INFO=<ID=A,B,N=1>"]
+        others = ["", " \t " * 9, "#1\t5", " #1", "##INFO=<ID=DB,N=0>", "##INFO=<ID=A,B,N=1>"]
         others += ["##INFO=<ID=ANN", "##INFO=<ID=LOF,", " ##INFO=<ID=SEURAT,N=0>"]
         rows = [{"file_path": "only header.vcf", "line_no": 1, "line": command_line("S5")}]
         for path, lines in headers.items():
@@ -177,16 +179,17 @@ class _Maker(random.Random):
             feature("exon", 31, 40, "TINY", "T-tiny", seqname="3"),
             feature("exon", 7_000_000_000, 7_000_000_050, "TINY", "T-tiny", seqname="3"),
             *(
-                feature("exon", 100 * link + shift, 100 * link + shift + 9, f"C{link}", "T", seqname="4")
+                feature("exon", start, start + 9, f"C{link}", "T", seqname="4")
                 for link in range(12)
-                for shift in (0, 109)
+                for start in (100 * link, 100 * link + 109)
             ),
         ]
         rows += rows[:20]
         return [{**row, "feature_id": 2**62 - 3 * number} for number, row in enumerate(rows)]
 
     def gtf_lines(self, features):
-        extras = ['note "x; gene_id y";', 'note "";', "level 2;", 'exon_number "x";', "exon_number 3"]
+        extras = ['note "x; gene_id y";', 'note "";', "level 2;", 'exon_number "x";']
+        extras += ["exon_number 3"]
         extras += ['gene_id  "G1";', 'tag "é𝔾"; tag b;', 'open "quote', 'a "1"; a0 "2"; A "3";']
         lines = ["#!comment", "", "\t", "1 protein_coding exon 1 2"]
         for row in self.sample(features, 110) + [r for r in features if r["seqname"] in "34"][:9]:
@@ -205,17 +208,19 @@ class _Maker(random.Random):
     def table_cell(self, label):
         if label.endswith("GENE"):
             return ",".join(self.choices([*GENES, ".", ""], k=self.choice([1, 1, 1, 2])))
-        return self.choice([*INTEGERS, *NOT_INTEGERS, *NUMBERS, "true", "false", "True", "a,", ",b"])
+        words = ["true", "false", "True", "a,", ",b"]
+        return self.choice([*INTEGERS, *NOT_INTEGERS, *NUMBERS, *words])
 
     def extract_lines(self):
         effect = list(schemas.EFFECT_LAYOUT)
+        narrow = ["ANN[*]EFFECT", "P.OS", "ANN[*].GENE", "ANN[*]GENEID", ""]
         layouts = {
             "v1.csv": ("variant", list(schemas.VARIANT_LAYOUT)),
             "V2.csv": ("variant", self.sample(schemas.VARIANT_LAYOUT, 68)),
             "v3-headless.csv": ("variant", list(schemas.VARIANT_LAYOUT)),
             "e1.csv": ("effect", effect),
             "E2.csv": ("effect", self.sample(effect, 69)),
-            "e3-narrow.csv": ("effect", ["ANN[*]EFFECT", "P.OS", "ANN[*].GENE", "ANN[*]GENEID", ""]),
+            "e3-narrow.csv": ("effect", narrow),
             "e4-repeats.csv": ("effect", [*effect, "P.O.S"]),
             "e5-lacking.csv": ("effect", effect[2:]),
             "e6-headless.csv": ("effect", effect),
@@ -227,8 +232,9 @@ class _Maker(random.Random):
             numbered = {3000 * number: line for number, line in enumerate(lines, 1)}
             if "headless" not in path:
                 numbered[1] = "\t".join(labels)
-            owner = {"file_path": path, "sample_id": "007" if "3" in path else "S1", "layout": layout}
-            rows += [{**owner, "line_no": number, "line": line} for number, line in numbered.items()]
+            sample_id = "007" if "3" in path else "S1"
+            owner = {"file_path": path, "sample_id": sample_id, "layout": layout}
+            rows += [{**owner, "line_no": no, "line": line} for no, line in numbered.items()]
         return rows
 
     def annotation(self):
@@ -247,16 +253,17 @@ class _Maker(random.Random):
 
     def variant(self):
         def reads():
-            return self.maybe(self.choice([0, 0, -1, 2, 5, 10, 10, 40, 40, 90_000, 2**31 - 1]), 0.93)
+            counts = [0, 0, -1, 2, 5, 10, 10, 40, 40, 90_000, 2**31 - 1]
+            return self.maybe(self.choice(counts), 0.93)
 
         def score():
-            return self.choice([None, float("nan"), float("inf"), float("-inf"), 1.0, 2.5, -3.0, 30.0])
+            return self.choice([None, nan, inf, -inf, 1.0, 2.5, -3.0, 30.0])
 
         def loss():
-            share = self.choice([0.5, 1.0, None, float("nan"), float("inf")])
+            share = self.choice([0.5, 1.0, None, nan, inf])
             return self.maybe({"gene": self.maybe(self.choice(GENES)), "perc": share})
 
-        alleles = ["A", "C", "G", "T", "c", "t", "CAG", "CAGAG", "caTg", "CTG", "", "<DEL>", "é", "N"]
+        alleles = [*"ACGTct", "CAG", "CAGAG", "caTg", "CTG", "", "<DEL>", "é", "N"]
         row = {
             "chrom": self.choice([*"1111223", "chr1", "10", "chrchr2", "Chr1"]),
             "pos": self.choice([self.position()] * 9 + [-5, 20, 3_500_000_020, 10**13]),
@@ -264,13 +271,13 @@ class _Maker(random.Random):
             "ref": self.choice(alleles),
             "alt": ",".join(self.choices(alleles, k=self.choice([1, 1, 1, 1, 3]))),
             "callers_count": self.maybe(self.choice([1, 2, 3, 12])),
-            "gen1_ar": self.choice([None, 0.25, float("nan")]),
+            "gen1_ar": self.choice([None, 0.25, nan]),
             "ann": self.maybe(self.some(self.annotation, 4), 0.93),
             "lof": self.maybe(self.some(loss, 2), 0.5),
         }
         for flag in ("in_1000g", "db", "nhlbi", "seurat", "mutect", "strelka"):
             row[flag] = self.choice([None, False, False, True])
-        for count in ("rna_ref_count", "rna_alt_count", "gen0_ad1", "gen1_ad0", "gen1_ad1", "gen1_dp"):
+        for count in READ_COUNTS:
             row[count] = reads()
         for name in ("cadd_phred", "sift_score", "lrt_score", "gerp___rs"):
             row[f"dbnsfp_{name}"] = self.maybe(self.some(score, 3))
@@ -324,7 +331,8 @@ class _Maker(random.Random):
             {
                 "Sample_ID": "007",
                 "#1": {"#2": entry()},
-                "AB": {"#1": entry(), "#010": entry(), "#x": {"#3": entry()}, "#4": "text", "#5": {}},
+                "AB": {"#1": entry(), "#010": entry(), "#x": {"#3": entry()}, "#4": "text"},
+                "BARE": {"#5": {}},
                 "C": {"1": {"#1": entry(), "2": {"é": {"#1": entry()}}}, "list": [{"#1": entry()}]},
                 "": {"": {"#1": entry()}},
             }

@@ -28,13 +28,13 @@ def test_gene_model_commands(run, folder, tmp_path):
 
 
 def test_by_sample_commands(spark, run, folder, tmp_path, odd_tables):
-    store, compacted = tmp_path / "store", tmp_path / "compacted"
+    store = tmp_path / "store"
     run("import-by-sample", folder, store, "--min-callers", "any")
     assert run("lookup", store, "--sample", TOY_SAMPLE, "--genes", "BETA1").count(TOY_SAMPLE) == 1
     run("watch", folder, store, tmp_path / "checkpoint", "--once")
     run("apply-updates", f"{odd_tables}/record_updates.parquet", store, tmp_path / "rejects")
-    run("compact", store, compacted)
-    run("export-documents", compacted, tmp_path / "documents")
+    run("compact", store)
+    run("export-documents", store, tmp_path / "documents")
     documents = spark.read.parquet(str(tmp_path / "documents"))
     assert set(documents.where(documents.sample_id == TOY_SAMPLE).first().genes) == {".", "ALPHA"}
 
@@ -60,7 +60,8 @@ def test_exported_tables_can_be_imported(spark, run, folder, tmp_path, options,
     (table,) = (tmp_path / "tables").glob("*/part-*")
     tables = write_files(tmp_path / "named", {"S1.tsv": table.read_text().splitlines()})
     run("import-tables", tables, tmp_path / "out", tmp_path / "rejects", *options)
-    assert spark.read.parquet(str(tmp_path / stored)).where("sample_id = 'S1' AND ensg = 'G1'").count()
+    loaded = spark.read.parquet(str(tmp_path / stored))
+    assert loaded.where("sample_id = 'S1' AND ensg = 'G1'").count()
 
 
 def test_a_named_query_on_imported_variants(run, folder, tmp_path):

@@ -1,6 +1,5 @@
 """Approximate queries and random draws against exact answers."""
 
-import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -32,12 +31,12 @@ def test_gene_counts_are_close(spark, tables):
 
 def test_gene_summaries_of_separate_imports_merge(spark, tmp_path):
     def imported(sample_id, positions):
-        rows = [{"sample_id": sample_id, "pos": pos, "ann": [{"gene": "A"}] * 2} for pos in positions]
-        return building.variants(spark, rows)
+        row = {"sample_id": sample_id, "ann": [{"gene": "A"}] * 2}
+        return building.variants(spark, [{**row, "pos": pos} for pos in positions])
 
     extend_gene_summaries(imported("S1", range(20_000)), str(tmp_path))
-    (merged,) = extend_gene_summaries(imported("S2", range(10_000, 30_000)), str(tmp_path)).collect()
-    assert tuple(merged) == ("A", 40_000, pytest.approx(30_000, rel=0.05), 2)
+    merged = extend_gene_summaries(imported("S2", range(10_000, 30_000)), str(tmp_path))
+    assert rows_of(merged) == [("A", 40_000, pytest.approx(30_000, rel=0.05), 2)]
     assert max(len(row.sites) for row in spark.read.parquet(str(tmp_path)).collect()) < 10_000
 
 
@@ -61,7 +60,7 @@ def test_percentiles_are_within_their_rank_error(spark, tables):
 
 def test_related_samples(spark, tables):
     truth = {(a, b): value for a, b, _, value in ask(tables, "SELECT * FROM sample_pairs")}
-    found = {(a, b): value for a, b, value in rows_of(queries.approx_related_samples(spark, tables))}
+    found = {row[:2]: row[2] for row in rows_of(queries.approx_related_samples(spark, tables))}
     assert {pair for pair, value in truth.items() if value >= 0.4} <= found.keys()
     assert found == pytest.approx({pair: truth[pair] for pair in found}, abs=0.1)
 
@@ -77,10 +76,13 @@ def test_large_samples_are_related_through_their_sketches(spark):
     }
     rows = [{"sample_id": name, "pos": pos} for name, span in spans.items() for pos in span]
     found = rows_of(tumors.related_samples(building.variants(spark, rows)))
-    assert {(a, b): value for a, b, value in found} == pytest.approx(
-        {("a", "a-copy"): 1, ("a", "a-part"): 0.45, ("a-copy", "a-part"): 0.45, ("b", "b-grown"): 0.5},
-        abs=0.06,
-    )
+    expected = {
+        ("a", "a-copy"): 1,
+        ("a", "a-part"): 0.45,
+        ("a-copy", "a-part"): 0.45,
+        ("b", "b-grown"): 0.5,
+    }
+    assert {(a, b): value for a, b, value in found} == pytest.approx(expected, abs=0.06)
 
 
 def test_the_lab_draw_is_balanced_and_repeatable(spark, tables):

@@ -17,7 +17,7 @@ from varloom.operators import documents
 
 
 def lines_in(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def files_in(folder: Path) -> dict[str, list[str]]:
@@ -72,7 +72,8 @@ def test_sample_documents_are_keyed_by_gene_and_label(spark, tmp_path):
     entries = building.table(spark, "sample_records", rows)
     samples = building.table(spark, "tumor_samples", [{"sample_id": "bare"}])
     exports.export_sample_documents(entries, samples, str(tmp_path / "out"), "json")
-    written = {doc["sample_id"]: doc["genes"] for doc in map(json.loads, lines_in(tmp_path / "out"))}
+    stored = map(json.loads, lines_in(tmp_path / "out"))
+    written = {document["sample_id"]: document["genes"] for document in stored}
     assert written["bare"] == {}
     assert list(written["S"]["A.1"]) == ["#9", "#10"]
     snv = {"pos": 9, "db": True}
@@ -96,7 +97,8 @@ def test_migration_types_entries_and_quarantines_broken_bodies(spark, tmp_path):
     rows = [{"document_id": n, "body": body} for n, body in enumerate([good, *broken])]
     exported = building.table(spark, "sample_docs", rows)
     (entry,) = upkeep.migrate_documents(exported, str(tmp_path / "out")).collect()
-    assert (entry.gene, entry.ordinal, entry.ensg, entry.fields["snvs/NEW"]) == ("AB.1", 2, None, "?")
+    assert (entry.gene, entry.ordinal, entry.ensg) == ("AB.1", 2, None)
+    assert entry.fields["snvs/NEW"] == "?"
     assert (entry.snv.pos, entry.snv.gen1_ar, entry.snv.db) == (5, 0.25, True)
     assert (entry.snv.ann[0].rank, entry.snv.lof) == (2, None)
     quarantine = spark.read.parquet(str(tmp_path / "out" / "status=quarantined"))

@@ -65,7 +65,11 @@ def test_a_second_import_by_sample_writes_nothing(spark, toy_folder, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [by_sample.import_vcf_by_sample, by_gene.import_vcf_by_gene, variant_collection.import_vcf_variants],
+    [
+        by_sample.import_vcf_by_sample,
+        by_gene.import_vcf_by_gene,
+        variant_collection.import_vcf_variants,
+    ],
 )
 def test_a_target_inside_the_input_is_refused(spark, toy_folder, job):
     with pytest.raises(ValueError, match="outside"):
@@ -180,10 +184,14 @@ def test_effect_tables_report_what_they_refuse(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("table", "validate", "records"),
-    [("vcf_lines", upkeep.validate_vcf, vcf.records), ("gtf_lines", features.validate_gtf, gtf.records)],
+    [
+        ("vcf_lines", upkeep.validate_vcf, vcf.records),
+        ("gtf_lines", features.validate_gtf, gtf.records),
+    ],
 )
 def test_validation_keeps_every_record_once(spark, odd_tables, tmp_path, table, validate, records):
-    lines, columns = spark.read.parquet(f"{odd_tables}/{table}.parquet"), ("file_path", "line_no", "line")
+    lines = spark.read.parquet(f"{odd_tables}/{table}.parquet")
+    columns = ("file_path", "line_no", "line")
     quarantined = validate(lines, str(tmp_path / "out")).select(*columns)
     passed = spark.read.parquet(str(tmp_path / "out" / "status=passed")).select(*columns)
     assert rows_of(passed.union(quarantined)) == rows_of(records(lines).select(*columns))

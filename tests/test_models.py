@@ -29,8 +29,13 @@ def labels_of(spark, outcomes, assay="resequencing"):
     return building.table(spark, "assay_labels", rows)
 
 
-def test_call_confidence_on_held_out_samples(spark, large_tables):
-    scored = queries.call_confidence_model(spark, large_tables).toPandas()
+@pytest.fixture(params=["sample_tables", "large_tables"])
+def labelled_tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_call_confidence_on_held_out_samples(spark, labelled_tables):
+    scored = queries.call_confidence_model(spark, labelled_tables).toPandas()
     labelled = scored.dropna(subset="label")
     assert area_under_roc(scored) >= 0.85
     assert labelled.probability.mean() == pytest.approx(labelled.label.mean(), abs=0.02)
@@ -40,8 +45,8 @@ def test_splice_damage_on_held_out_sites(spark, large_tables):
     assert area_under_roc(queries.splice_damage_model(spark, large_tables).toPandas()) >= 0.75
 
 
-def test_imputed_damage_on_held_out_sites(spark, large_tables):
-    sites = queries.damage_score_imputation(spark, large_tables).toPandas().dropna()
+def test_imputed_damage_on_held_out_sites(spark, labelled_tables):
+    sites = queries.damage_score_imputation(spark, labelled_tables).toPandas().dropna()
     assert math.sqrt(((sites.predicted - sites.observed) ** 2).mean()) <= 0.6 * sites.observed.std()
 
 
@@ -127,13 +132,15 @@ def test_signatures_explain_the_counts(spark, request, dataset, least_cosine):
     rows = rows_of(queries.mutational_signatures(spark, tables))
     assert [row[:3] for row in rows if row[2]] == ask(
         tables,
-        """SELECT sample_id, if(r IN ('C', 'T'), r || '>' || a, translate(r || '>' || a, 'ACGT', 'TGCA')),
+        """SELECT sample_id,
+            if(r IN ('C', 'T'), r || '>' || a, translate(r || '>' || a, 'ACGT', 'TGCA')),
             count(DISTINCT (chrom, pos, ref, alt))
         FROM (SELECT *, upper(ref) AS r, upper(alt) AS a FROM somatic_variants)
         WHERE r <> a AND r IN ('A', 'C', 'G', 'T') AND a IN ('A', 'C', 'G', 'T') GROUP BY ALL""",
     )
     counts, exposures, weights, fitted = (
-        np.array([row[column] for row in rows]).reshape(len(rows) // 6, 6, -1) for column in range(2, 6)
+        np.array([row[column] for row in rows]).reshape(len(rows) // 6, 6, -1)
+        for column in range(2, 6)
     )
     assert (exposures >= 0).all() and (exposures == exposures[:, :1]).all()
     assert (weights >= 0).all() and (weights == weights[:1]).all()
@@ -160,7 +167,7 @@ def test_planted_signatures_are_recovered(spark):
 def test_subtypes(spark, request, dataset):
     tables = request.getfixturevalue(dataset)
     found = queries.sample_subtypes(spark, tables).toPandas().set_index("sample_id").sort_index()
-    assert [(s,) for s in found.index] == ask(tables, "SELECT DISTINCT sample_id FROM somatic_variants")
+    assert list(zip(found.index)) == ask(tables, "SELECT DISTINCT sample_id FROM somatic_variants")
     mutated = pd.DataFrame(ask(tables, "SELECT * FROM mutated"))
     profiles = pd.crosstab(mutated[0], mutated[1]).reindex(found.index, fill_value=0)
     profiles = profiles.loc[:, 20 * profiles.sum() >= len(profiles)]
@@ -174,8 +181,8 @@ def test_subtypes(spark, request, dataset):
 
 def test_subtypes_do_not_depend_on_row_order(spark, sample_tables):
     variants = spark.read.parquet(f"{sample_tables}/somatic_variants.parquet")
-    shuffled = variants.repartition(5, "pos")
-    assert rows_of(subtypes.sample_subtypes(shuffled)) == rows_of(subtypes.sample_subtypes(variants))
+    expected = rows_of(subtypes.sample_subtypes(variants))
+    assert rows_of(subtypes.sample_subtypes(variants.repartition(5, "pos"))) == expected
 
 
 @pytest.mark.parametrize("profiles", [[""], ["", "A", "A"], ["", "A", "B", "AB", "AB"]])
@@ -197,7 +204,8 @@ def test_selection_finds_the_planted_gene_but_not_the_long_or_the_mutable_one(sp
     def hit(sample, gene, damaging):
         effect = ("missense_variant", "MODERATE") if damaging else ("synonymous_variant", "LOW")
         annotation = {"gene": gene, "geneid": gene, "effect": effect[0], "impact": effect[1]}
-        return {"sample_id": f"S{sample}", "pos": rng.getrandbits(40), "callers_count": 2, "ann": [annotation]}
+        call = {"sample_id": f"S{sample}", "pos": rng.getrandbits(40), "callers_count": 2}
+        return {**call, "ann": [annotation]}
 
     rows = [
         hit(sample, gene, rng.random() < 0.7)

@@ -53,7 +53,10 @@ def test_running_values_cross_blocks(spark, rng, like_a_cluster):
 
 def random_intervals(rng, count, lengths):
     starts = (rng.choice([-40, 1000, 262_120]) + rng.randint(0, 60) for _ in range(count))
-    return [(rng.choice("ab"), no, start, start + rng.choice(lengths)) for no, start in enumerate(starts)]
+    return [
+        (rng.choice("ab"), no, start, start + rng.choice(lengths))
+        for no, start in enumerate(starts)
+    ]
 
 
 INTERVALS = "key string, no long, start_pos long, end_pos long"
@@ -178,7 +181,8 @@ def test_frequent_sets(spark, baskets):
     )
     expected = sorted((list(items), count) for items, count in counts.items() if count >= 5)
     assert {len(items) for items, _ in expected} == {2, 3, 4}
-    assert rows_of(cooccurrence.frequent_sets(cells_of(spark, baskets), len(baskets), 5, 4)) == expected
+    found = cooccurrence.frequent_sets(cells_of(spark, baskets), len(baskets), 5, 4)
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("block_size", [7, 10, 64])

@@ -67,13 +67,15 @@ def test_filters_reach_the_scan(spark, sample_tables, plan_of, name, pushed):
     "name", ["synonymous_splice_screen", "top_damaging_variants", "sample_gene_lookup"]
 )
 def test_unused_nested_fields_are_not_read(spark, sample_tables, plan_of, name):
-    schemas = " ".join(re.findall(r"ReadSchema: (.*)", plan_of(QUERIES[name](spark, sample_tables))))
+    plan = plan_of(QUERIES[name](spark, sample_tables))
+    schemas = " ".join(re.findall(r"ReadSchema: (.*)", plan))
     assert "gene" in schemas
     assert "hgvs_c" not in schemas
 
 
 @pytest.mark.parametrize(
-    "name", ["variant_exon_overlap", "overlapping_genes", "panel_mutation_matrix", "gene_comutation"]
+    "name",
+    ["variant_exon_overlap", "overlapping_genes", "panel_mutation_matrix", "gene_comutation"],
 )
 def test_no_join_compares_all_rows(spark, sample_tables, plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, sample_tables)))
@@ -81,7 +83,8 @@ def test_no_join_compares_all_rows(spark, sample_tables, plan_of, name):
 
 def test_one_huge_sample_and_gene_is_numbered_by_many_tasks(spark):
     columns = ("'S' AS sample_id", "'G' AS gene", "'f' AS file_path", "id AS line_no")
-    numbered = entries.with_gene_ordinal(materialize(spark.range(500_000).selectExpr(*columns), "x"))
+    rows = materialize(spark.range(500_000).selectExpr(*columns), "filed")
+    numbered = entries.with_gene_ordinal(rows)
     assert numbered.where("ordinal <> line_no + 1").isEmpty()
     assert largest_share(numbered.where("ordinal > 0")) < 0.3
 
@@ -89,6 +92,6 @@ def test_one_huge_sample_and_gene_is_numbered_by_many_tasks(spark):
 def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark, configured):
     configured({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     rows = spark.range(40_000).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
-    joined = salted_lookup(rows, rows.groupBy("key").agg(F.max("id").alias("top")), ["key"], by=["id"])
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], by=["id"])
     assert joined.count() == 40_000
     assert largest_share(joined) < 0.4

@@ -75,20 +75,21 @@ def test_updates_apply_once_and_never_backwards(spark, store, tmp_path):
     assert {tuple(row.snv.dbnsfp_sift_score) for row in store.entries().collect()} == {(0.5, None)}
     assert rows_of(spark.read.parquet(str(tmp_path / "rejects")).select("update_id")) == [(2,)]
 
-    before = snapshot(store.log.location)
+    before = snapshot(store.location)
     by_sample.apply_updates(updates, store)
     late = building.table(spark, "record_updates", [update(3, 4, "007", "A", 1, 12)])
     by_sample.apply_updates(late, store)
-    assert snapshot(store.log.location) == before
+    assert snapshot(store.location) == before
 
 
-def test_compaction_keeps_entries_and_samples(spark, store, tmp_path):
+def test_compaction_keeps_entries_and_samples_and_reads_one_run(spark, store):
     by_sample.load_vcf_lines(vcf_lines(spark, {"007.vcf": ["#"]}), store, replace=True)
-    compacted = store.compact(str(tmp_path / "compacted"))
-    assert rows_of(compacted.entries()) == rows_of(store.entries())
-    assert rows_of(compacted.samples()) == rows_of(store.samples())
-    with pytest.raises(ValueError, match="already"):
-        store.compact(str(tmp_path / "compacted"))
+    before = rows_of(store.entries()), rows_of(store.samples())
+    store.compact()
+    assert (rows_of(store.entries()), rows_of(store.samples())) == before
+    assert all("/run=3/" in path for path in store.entries().inputFiles())
+    store.put(building.table(spark, "sample_records", [entry("7", "A.1", 1, 41)]))
+    assert contents(store.entries()) == [("7", "A.1", 1, 41), START[3]]
 
 
 def test_lookup(spark, store):

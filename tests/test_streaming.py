@@ -13,6 +13,7 @@ from varloom.sources.runs import RunLog
 from varloom.sources.sample_store import SampleStore
 from varloom.streaming import monitors, stores
 from varloom.streaming.running import process_available
+from varloom.streaming.sinks import UpdatedTable
 
 
 class Inbox:
@@ -110,13 +111,15 @@ def test_a_sample_counts_once_per_site(tmp_path, variants, crash_after_writing):
     variants.add(building.variant_rows([{"sample_id": "a"}, {"sample_id": "b", "gen0_ad1": 2}]))
     crash_after_writing(sites.writer)
     long_ago = NEW_YEAR - timedelta(days=900)
-    variants.add(building.variant_rows([{"sample_id": "a", "gen0_ad1": 5, "imported_at": long_ago}]))
+    late = {"sample_id": "a", "gen0_ad1": 5, "imported_at": long_ago}
+    variants.add(building.variant_rows([late]))
     process_available(sites.writer)
     assert rows_of(sites.read()) == [("1", 1, "C", "T", 2, 2, long_ago, NEW_YEAR)]
 
 
-def test_a_late_row_corrects_its_utc_day(tmp_path, variants, configured):
+def test_a_late_row_corrects_its_utc_day(tmp_path, variants, configured, monkeypatch):
     configured({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    monkeypatch.setattr(UpdatedTable, "MAX_RUNS", 1)
     days = monitors.daily_load_quality(variants.stream, str(tmp_path / "days"))
     for offsets in ([0, 60], [0]):
         times = [NEW_YEAR + timedelta(days=offset) for offset in offsets]

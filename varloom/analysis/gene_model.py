@@ -146,7 +146,9 @@ def overlapping_genes(features: DataFrame) -> DataFrame:
     spans = footprints.groupBy("gene_id", "seqname").agg(
         F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos")
     )
-    both = spans.selectExpr("*", "true is_span").unionByName(footprints.selectExpr("*", "false is_span"))
+    both = spans.selectExpr("*", "true AS is_span").unionByName(
+        footprints.selectExpr("*", "false AS is_span")
+    )
     return (
         intervals.overlapping_pairs(both, ["seqname", "is_span"], "gene_id")
         .groupBy("seqname", F.col("owner_a").alias("gene_a"), F.col("owner_b").alias("gene_b"))

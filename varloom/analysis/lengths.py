@@ -135,7 +135,8 @@ def approximate_percentiles(
         .groupBy("source", "feature_type")
         .agg(F.count("*").alias("feature_count"), estimates.alias("lengths"))
     )
-    rows = groups.selectExpr("*", f"inline(arrays_zip(array({wanted}), lengths)) (percentile, length)")
+    each = f"inline(arrays_zip(array({wanted}), lengths)) AS (percentile, length)"
+    rows = groups.selectExpr("*", each)
     return rows.select("source", "feature_type", "percentile", "feature_count", "length")
 
 

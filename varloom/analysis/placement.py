@@ -37,7 +37,7 @@ def splice_sites(features: DataFrame) -> DataFrame:
     ends = gene_model.introns(features).selectExpr(
         "seqname", "stack(2, donor_pos, true, acceptor_pos, false) AS (site, is_donor)"
     )
-    side = "CASE WHEN every(is_donor) THEN 'donor' WHEN any(is_donor) THEN 'both' ELSE 'acceptor' END"
+    side = "IF(every(is_donor), 'donor', IF(any(is_donor), 'both', 'acceptor'))"
     return ends.groupBy("seqname", "site").agg(F.expr(f"{side} AS side"))
 
 
@@ -70,7 +70,10 @@ def nearest_splice_sites(variants: DataFrame, features: DataFrame) -> DataFrame:
         intervals.range_join(probes, stretches, ["seqname"], "clamped")
         .selectExpr("*", "IF(pos - below.site <= above.site - pos, below, above) AS nearest")
         .selectExpr(
-            "variant_id", "nearest.site AS splice_pos", "pos - nearest.site distance", "nearest.side"
+            "variant_id",
+            "nearest.site AS splice_pos",
+            "pos - nearest.site AS distance",
+            "nearest.side",
         )
     )
     without_sites = bounded.where("lo IS NULL").select("variant_id")

@@ -65,7 +65,8 @@ def edge_candidates(vcf_lines: DataFrame, features: DataFrame, panels: DataFrame
     Position decides, so this also finds variants that the annotator gave no splice term.
     """
     records = vcf.records(vcf_lines.where("line RLIKE 'synonymous_variant'"))
-    parsed = vcf.with_fields(vcf.filter_consensus(records), schemas.SITE_FIELDS + schemas.INFO_FIELDS)
+    fields = schemas.SITE_FIELDS + schemas.INFO_FIELDS
+    parsed = vcf.with_fields(vcf.filter_consensus(records), fields)
     effects = (
         vcf.explode_effects(parsed)
         .where(V.is_synonymous("annotation.effect"))
@@ -155,7 +156,7 @@ def discover_intron_retention(
             a -> {V.is_synonymous("a.effect")})""",
         **{count: count for count in _READ_COUNTS},
     )
-    carriers = materialize(chosen.where("consensus AND array_size(targets) > 0"), "synonymous-calls")
+    carriers = materialize(chosen.where("consensus AND array_size(targets) > 0"), "carriers")
     deep_z = f"CASE WHEN {_IS_DEEP} THEN z_score END"
     evidence = (
         _with_imbalance(carriers.join(assays, list(SAMPLE_SITE), "left"))

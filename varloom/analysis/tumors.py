@@ -83,8 +83,9 @@ def mutation_clusters(
 
 def _join_runs(runs: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start_pos)"
+    gap = f"start_pos - lag(end_pos) {in_order}"
     return (
-        runs.selectExpr("*", f"IF(start_pos - lag(end_pos) {in_order} <= {max_gap:d}, 0, 1) AS opens")
+        runs.selectExpr("*", f"IF({gap} <= {max_gap:d}, 0, 1) AS opens")
         .selectExpr("*", f"sum(opens) {in_order} AS run")
         .groupBy(*keys, "run")
         .agg(

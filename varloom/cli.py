@@ -132,12 +132,13 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch the entries of a sample, of some genes, or of both."""
-    _deliver(entries.lookup(SampleStore(spark, args.store).entries(), args.sample, args.genes), args)
+    stored = SampleStore(spark, args.store).entries()
+    _deliver(entries.lookup(stored, args.sample, args.genes), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy a by-sample store's current entries to a new, sorted store."""
-    SampleStore(spark, args.store).compact(args.target)
+    """Fold all writes to a by-sample store into one sorted snapshot, which reads faster."""
+    SampleStore(spark, args.store).compact()
 
 
 def exon_lengths(spark: SparkSession, args: Namespace) -> None:
@@ -205,7 +206,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     export_documents: ("store", "target", "--format"),
     apply_updates: ("updates", "store", "rejects"),
     lookup: ("store", "--sample", "--genes", *_RESULT),
-    compact: ("store", "target"),
+    compact: ("store",),
     exon_lengths: ("collection", "--format", "--biotype", "--below", "--feature-type"),
     query: ("name", "tables", *_RESULT),
 }

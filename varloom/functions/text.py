@@ -41,7 +41,8 @@ def named_struct(members: Mapping[str, str]) -> str:
 
 def present(text: str) -> str:
     """The text, or null where it is empty or the missing marker."""
-    return f"CASE WHEN {text} NOT IN ('', '{MISSING}') THEN {text} END"
+    # These two are the only prefixes of the marker. IN would be far slower inside a lambda.
+    return f"CASE WHEN NOT startswith('{MISSING}', {text}) THEN {text} END"
 
 
 def items(text: str) -> str:

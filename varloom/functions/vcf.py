@@ -48,10 +48,13 @@ FLAGS = frozenset(field.label for field in INFO_FIELDS if field.sql_type == "boo
 _INFO_INDEX = FIXED_FIELDS.index("INFO")
 _GENOTYPE_LABEL = re.compile(r"GEN\[(?P<genotype>\d+)\]\.(?P<key>\w+)(?:\[(?P<item>\d+)\])?")
 
-_IS_ANN = f"(startswith(entry, '{ANN.label}=') OR entry = '{ANN.label}')"
 _IS_SCORE = f"startswith(entry, '{SCORE_PREFIX}')"
 
 
+def _has_key(key: str) -> str:
+    return f"(startswith(entry, '{key}=') OR entry = '{key}')"
+
+
 def _joined_entries(condition: str) -> str:
     return f"concat(';', concat_ws(';', filter(_entries, entry -> {condition})), ';')"
 
@@ -62,9 +65,8 @@ HELPER_COLUMNS = (
     {"_entries": f"reverse(split(get(_fields, {_INFO_INDEX}), ';'))"},
     # Annotations and scores make up most of INFO; apart, they don't slow the other searches.
     {
-        "_ann_entry": f"get(filter(_entries, entry -> {_IS_ANN}), 0)",
         "_scores": _joined_entries(_IS_SCORE),
-        "_info": _joined_entries(f"NOT {_IS_SCORE} AND NOT {_IS_ANN}"),
+        "_info": _joined_entries(f"NOT {_IS_SCORE} AND NOT {_has_key(ANN.label)}"),
     },
 )
 """Projections to apply in turn to a `line`. Spark prunes those that no fragment reads."""
@@ -72,8 +74,9 @@ HELPER_COLUMNS = (
 
 def info_value(key: str) -> str:
     """The value of the last INFO entry with this key; empty if the key is bare or absent."""
-    if key == ANN.label:
-        return f"substring(coalesce(_ann_entry, ''), {len(key) + 2})"
+    if key in (ANN.label, LOF.label):
+        entry = f"get(filter(_entries, entry -> {_has_key(key)}), 0)"
+        return f"substring(coalesce({entry}, ''), {len(key) + 2})"
     entries = "_scores" if key.startswith(SCORE_PREFIX) else "_info"
     pattern = text.literal(f";{re.escape(key)}(?:=([^;]*+))?;")
     return f"IF({entries} = ';;', '', regexp_extract({entries}, {pattern}, 1))"

@@ -70,10 +70,10 @@ def load_resumably(
     pending = pending.withColumn("wave", F.pmod(F.xxhash64("sample_id"), F.lit(waves)))
     for (wave,) in sorted(pending.select("wave").distinct().collect()):
         files = pending.where(F.col("wave") == wave).drop("wave")
-        run = log.write(gene_records=vcf_gene_records(lines, files), files=files)
+        run = log.write({"gene_records": vcf_gene_records(lines, files), "files": files})
         if before_commit is not None:
             before_commit(run)
-        log.complete(run, "wave")
+        log.complete(run)
 
 
 def account_for_files(spark: SparkSession, location: str) -> DataFrame:

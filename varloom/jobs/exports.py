@@ -52,10 +52,12 @@ def export_tables(
     in `line`, with their place in the source.
     """
     records = vcf.filter_consensus(vcf.records(lines), min_callers)
-    rows = materialize(flat_tables.render_lines(records, labels, separator, empty, per_effect), "rows")
+    rendered = flat_tables.render_lines(records, labels, separator, empty, per_effect)
+    rows = materialize(rendered, "table-rows")
     files = lines.where(vcf.IS_VCF_FILE).select("file_path").distinct()
     # A header has no line number and therefore sorts first.
-    table = rows.unionByName(files.withColumn("line", F.lit("\t".join(labels))), True)
+    headers = files.withColumn("line", F.lit("\t".join(labels)))
+    table = rows.unionByName(headers, allowMissingColumns=True)
     write_lines_per_file(table, folder, then_by=["effect_no"] if per_effect else [])
     return rows
 

@@ -17,11 +17,11 @@ from varloom.sources.collections import (
 from varloom.sources.text_files import read_lines
 
 
-def load_features(
-    lines: DataFrame, location: str, format: str = "parquet", batch_rows: int = BATCH_ROWS
+def append_features(
+    features: DataFrame, location: str, format: str = "parquet", batch_rows: int = BATCH_ROWS
 ) -> None:
-    """Append one typed feature per GTF record to a collection, without a shuffle."""
-    append_collection(gtf.parse_features(lines), location, format, batch_rows)
+    """Append parsed or earlier stored features to a collection in one schema, without a shuffle."""
+    append_collection(gtf.conform_features(features), location, format, batch_rows)
 
 
 def import_gtf(
@@ -31,8 +31,8 @@ def import_gtf(
     format: str = "parquet",
     batch_rows: int = BATCH_ROWS,
 ) -> None:
-    """Append the features of GTF files, plain or compressed, to a collection."""
-    load_features(read_lines(spark, paths), location, format, batch_rows)
+    """Append one feature per record of GTF files, plain or compressed, to a collection."""
+    append_features(gtf.parse_features(read_lines(spark, paths)), location, format, batch_rows)
 
 
 def validate_gtf(lines: DataFrame, location: str) -> DataFrame:

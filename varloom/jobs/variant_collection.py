@@ -29,8 +29,8 @@ def load_vcf_lines(lines: DataFrame, location: str, imported_at: datetime | None
     numbered = number_rows(
         vcf.records(lines), keys=[], blocks=["file_path", LINE_BLOCK], order=["line_no"], name="no"
     )
-    typed = vcf.with_fields(vcf.attach_sample(numbered, vcf.sample_ids(lines)), schemas.VARIANT_FIELDS)
-    rows = typed.select(
+    stamped = vcf.attach_sample(numbered, vcf.sample_ids(lines))
+    rows = vcf.with_fields(stamped, schemas.VARIANT_FIELDS).select(
         (F.col("no") + last_id).alias("variant_id"),
         "sample_id",
         *schemas.columns(schemas.VARIANT_FIELDS),

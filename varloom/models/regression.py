@@ -26,7 +26,7 @@ _MODEL_SCHEMA = (
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights for named SQL expressions; a missing or non-finite input counts as 0."""
+    """Weights for named SQL expressions; a missing or absurdly large input counts as 0."""
 
     features: Mapping[str, str]
     weights: Sequence[float]
@@ -137,7 +137,7 @@ def cross_fit(
 
 def _inputs(features: Mapping[str, str]) -> str:
     values = ", ".join(f"double({sql})" for sql in features.values())
-    return f"transform(array({values}), value -> coalesce({text.finite('value')}, 0D)) AS inputs"
+    return f"transform(array({values}), value -> IF(abs(value) < 1e12, value, 0D)) AS inputs"
 
 
 def _fit(

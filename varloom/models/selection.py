@@ -26,7 +26,8 @@ def selection_test(
     everything. The patients found are compared with a negative binomial around the expected
     number; `q_value` is the Benjamini-Hochberg rate and `significant` means at most `max_q`.
     """
-    sizes = gene_footprints(features, "CDS").groupBy("gene_id").agg(F.expr(f"sum({SIZE}) coding_bases"))
+    coding = gene_footprints(features, "CDS")
+    sizes = coding.groupBy("gene_id").agg(F.expr(f"sum({SIZE}) AS coding_bases"))
     hits = materialize(_hits(variants, samples).join(sizes, "gene_id", "left_semi"), "gene-hits")
     observed = hits.groupBy("gene_id").agg(
         F.min("gene").alias("gene"),
@@ -83,18 +84,16 @@ def _with_expectation(genes: DataFrame, hits: DataFrame) -> DataFrame:
     # Patients of about equal burden form a class; four per doubling make at most 256 classes.
     burdens = hits.groupBy("patient").agg(F.sum("damaging").alias("burden")).where("burden > 0")
     classes = burdens.groupBy(F.expr("floor(4 * log2(burden))")).agg(
-        F.expr(f"struct(count(*) AS patients, avg(burden) / {totals.damaging!r}D AS share) AS class")
+        F.count("*").alias("patients"), (F.avg("burden") / totals.damaging).alias("share")
     )
+    all_classes = classes.selectExpr("sort_array(collect_list(struct(patients, share)))").scalar()
     ratio = totals.damaging / totals.synonymous
+    hit = "c.patients * -expm1(-background * c.share)"
     return (
-        neutral.withColumn("classes", classes.agg(F.sort_array(F.collect_list("class"))).scalar())
+        neutral.withColumn("classes", all_classes)
         .selectExpr("*", f"{prior!r}D + synonymous_count AS shape")
         .selectExpr("*", f"{ratio!r}D * neutral * shape / ({prior!r}D + neutral) AS background")
-        .selectExpr(
-            "*",
-            "aggregate(classes, 0D, (total, c) -> total - c.patients * expm1(-background * c.share))"
-            " AS expected_patients",
-        )
+        .selectExpr("*", f"reduce(classes, 0D, (total, c) -> total + {hit}) AS expected_patients")
     )
 
 
@@ -104,21 +103,22 @@ def _with_p_value(genes: DataFrame) -> DataFrame:
     z = f"((1 - {seen}) - root * (1 - {unsure})) / sqrt({seen} + root * root * {unsure})"
     # The normal tail after Boerjesson and Sundberg, within 0.3% however far out.
     tail = "exp(-z * z / 2) / sqrt(2 * pi()) / (0.661D * abs(z) + 0.339D * sqrt(z * z + 5.51D))"
+    p_value = f"CASE WHEN patient_count = 0 THEN 1 WHEN z > 0 THEN {tail} ELSE 1 - {tail} END"
     return (
         genes.selectExpr("*", "cbrt(expected_patients / greatest(patient_count, 1)) AS root")
         .selectExpr("*", f"{z} AS z")
-        .selectExpr(
-            "*", f"CASE WHEN patient_count = 0 THEN 1 WHEN z > 0 THEN {tail} ELSE 1 - {tail} END p_value"
-        )
+        .selectExpr("*", f"{p_value} AS p_value")
     )
 
 
 def _with_q_value(genes: DataFrame) -> DataFrame:
+    """The least `p * genes / rank` among the genes with this or a higher p-value."""
     levels = genes.groupBy("p_value").agg(F.count("*").alias("n"))
     ranked = running_sum(
         levels, "n", keys=[], blocks=["floor(1024 * p_value)"], order=["p_value"], name="place"
     )
-    scaled = materialize(ranked.selectExpr("*", f"p_value * {genes.count()} / place AS rate"), "ranks")
+    rate = f"p_value * {genes.count()} / place AS rate"
+    scaled = materialize(ranked.selectExpr("p_value", rate), "discovery-rates")
     capped = previous_max(
         scaled, "-rate", keys=[], blocks=["-floor(1024 * p_value)"], order=["-p_value"], name="cap"
     )

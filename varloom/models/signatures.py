@@ -42,15 +42,16 @@ def mutational_signatures(
     """Six rows per sample with its counts, its `exposures`, the `weights` and the `fitted` count.
 
     Three signatures are learned by non-negative matrix factorization with alternating least
-    squares. In each pass the tasks solve their own samples' exposures and Spark sums the small
-    matrices from which the next signatures follow. Samples are scaled to equal length for this,
+    squares. In each pass the tasks solve their own samples' exposures and Spark sums the 28
+    numbers from which the next signatures follow. Samples are scaled to equal length for this,
     so that a hypermutated tumor doesn't become a signature of its own.
     """
     samples = materialize(substitution_counts(variants), "substitution-counts")
     signatures, error = _FIRST_GUESS, np.inf
     for _ in range(max_passes):
         parts = samples.mapInArrow(partial(_pass_sums, signatures), "place long, value double")
-        sums = np.array([total for _, total in sorted(parts.groupBy("place").sum("value").collect())])
+        totals = parts.groupBy("place").sum("value").collect()
+        sums = np.array([total for _, total in sorted(totals)])
         if not sums.size or sums[0] >= error * (1 - tolerance):
             break
         error, products = sums[0], sums[1:].reshape(len(signatures), -1)

@@ -69,7 +69,8 @@ def _use_every_subtype(assigned: DataFrame, subtypes: int) -> DataFrame:
         if worst is None:
             break
         is_worst = F.col("genes") == F.lit(worst.genes).cast("array<string>")
-        assigned = assigned.withColumn("subtype", F.when(is_worst, unused).otherwise(F.col("subtype")))
+        subtype = F.when(is_worst, unused).otherwise(F.col("subtype"))
+        assigned = assigned.withColumn("subtype", subtype)
     return assigned
 
 

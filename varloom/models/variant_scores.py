@@ -61,7 +61,9 @@ DAMAGE_PREDICTORS = tuple(score for score in NUMERIC_SCORES if "cadd" not in sco
 def fit_call_confidence(variants: DataFrame, labels: DataFrame) -> CrossFit:
     """Learn from resequencing which calls are real; no sample is scored by its own labels."""
     labelled = variants.join(latest_labels(labels, "resequencing"), "variant_id", "left")
-    return cross_fit(labelled, CALL_FEATURES, kept=["variant_id"], group=["sample_id"], logistic=True)
+    return cross_fit(
+        labelled, CALL_FEATURES, kept=["variant_id"], group=["sample_id"], logistic=True
+    )
 
 
 def fit_splice_damage(variants: DataFrame, labels: DataFrame) -> CrossFit:

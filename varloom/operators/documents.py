@@ -112,7 +112,8 @@ def _document_rows(document_id: int, body: str) -> list[tuple]:
             document = json.loads(json.dumps(document, ensure_ascii=False).encode(errors="replace"))
         sample_id = document.get("Sample_ID")
         sample_id = sample_id if isinstance(sample_id, str) else None
-        return [(document_id, sample_id, *entry, None, None) for entry in _entries_below(document, ())]
+        entries = _entries_below(document, ())
+        return [(document_id, sample_id, *entry, None, None) for entry in entries]
     except (ValueError, RecursionError):
         return [(document_id, None, None, None, None, "invalid_json", body)]
 

@@ -19,7 +19,7 @@ from varloom import schemas
 from varloom.operators import vcf
 from varloom.operators.partitioning import fan_out
 
-BLOCK_LINES = 4096
+BLOCK_LINES = 1024
 
 _SOURCE_ORDER = """(a, b) -> CASE
     WHEN a.line_no = b.line_no THEN a.effect_no - b.effect_no

@@ -42,6 +42,7 @@ DOCUMENT_MEMBERS = {
 
 # Group 1 is the key and group 3 the value, either inside the quotes of group 2 or bare.
 _PAIR = text.literal(r'(\w++) ++("?)((?<=")[^"]*+|(?<!")[^ ;]++)\2')
+_EXON_NUMBER = f"{text.integer('attributes.exon_number', 'int')} AS exon_number"
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -106,8 +107,7 @@ def _with_pairs(rows: DataFrame) -> DataFrame:
 
 def with_attributes(rows: DataFrame) -> DataFrame:
     """Replace `attribute_text` by the map `attributes` and the integer `exon_number`."""
-    exon_number = F.expr(text.integer("attributes.exon_number", "int"))
-    return _with_pairs(rows).drop("attribute_text", "_keys").withColumn("exon_number", exon_number)
+    return _with_pairs(rows).drop("attribute_text", "_keys").selectExpr("*", _EXON_NUMBER)
 
 
 def parse_features(lines: DataFrame) -> DataFrame:
@@ -116,16 +116,24 @@ def parse_features(lines: DataFrame) -> DataFrame:
 
 
 def conform_features(features: DataFrame) -> DataFrame:
-    """Bring stored features, with text numbers and an attribute struct, to the imported types."""
+    """Bring features to the one schema of the feature collection.
+
+    Text numbers are parsed and an attribute struct becomes a map. A feature is named by its
+    `feature_id` or by its source line; whichever it lacks is null.
+    """
     typed = _cast(features, "start_pos", "end_pos", "score", "frame")
     attributes = features.schema["attributes"].dataType
     if isinstance(attributes, StructType):
-        pairs = ", ".join(
-            f"{text.literal(key)}, string(attributes.{text.quoted(key)})" for key in attributes.names
-        )
-        as_map = F.expr(f"map_filter(map({pairs}), (key, value) -> value IS NOT NULL)")
-        typed = typed.withColumn("attributes", as_map)
-    return typed.withColumn("exon_number", F.expr(text.integer("attributes.exon_number", "int")))
+        values = [F.col("attributes")[key].cast("string") for key in attributes.names]
+        as_map = F.map_from_arrays(F.lit(attributes.names), F.array(*values))
+        typed = typed.withColumn("attributes", F.map_filter(as_map, lambda _, v: v.isNotNull()))
+    names = {"feature_id": "bigint", "file_path": "string", "line_no": "bigint"}
+    return typed.selectExpr(
+        *(name if name in features.columns else f"{names[name]}(NULL) AS {name}" for name in names),
+        *POSITIONAL_FIELDS,
+        "attributes",
+        _EXON_NUMBER,
+    )
 
 
 def to_documents(features: DataFrame) -> DataFrame:

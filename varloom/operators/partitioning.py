@@ -11,12 +11,15 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Deal a freshly read table out by `keys` if it has too few splits to occupy the cores.
+    """Deal a freshly read table out by `keys` if it is too small to occupy all cores.
 
-    A few well-compressed files can hold a lot of text to parse. Larger inputs pass unchanged.
+    A few well-compressed files, perhaps of one row group each, can hold a lot of text to parse.
+    Larger inputs pass unchanged.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores, *keys)
+    if table.rdd.getNumPartitions() > 2 * cores or len(table.inputFiles()) >= cores:
+        return table
+    return table.repartition(cores, *keys)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,10 +61,11 @@ def salted_join(
     output is large. Here each key's right rows are cut into slices of about `rows_per_salt`,
     and each slice meets the key's left rows in a task of its own. Rare keys have one slice.
     """
-    slices = right.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _slices"))
+    slices = right.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_salt:d}) AS _slices"))
+    frequent = slices.where("_slices > 1")
 
     def with_slice(side: DataFrame, choice: str) -> DataFrame:
-        counted = salted_lookup(side, slices.where("_slices > 1"), keys, by=side.columns, how="left")
+        counted = salted_lookup(side, frequent, keys, by=side.columns, how="left")
         return counted.selectExpr(*side.columns, f"{choice} AS _slice")
 
     sliced = with_slice(right, f"pmod(xxhash64({', '.join(right.columns)}), nvl(_slices, 1))")

@@ -160,7 +160,7 @@ def explode_annotation_pieces(rows: DataFrame) -> DataFrame:
     return (
         with_field_text(rows, {"_ann": schemas.ANN.label})
         .selectExpr(*kept, f"posexplode_outer({text.items('_ann')}) AS (_place, _entry)")
-        .selectExpr(*kept, "coalesce(_place + 1, 0) AS effect_no", f"{vcf.pieces('_entry')} _pieces")
+        .selectExpr(*kept, "nvl(_place + 1, 0) AS effect_no", f"{vcf.pieces('_entry')} AS _pieces")
     )
 
 
@@ -200,7 +200,8 @@ def audit_info_keys(lines: DataFrame) -> DataFrame:
     """For each INFO key in use: its records, its files, and the files that don't declare it."""
     declaration = f"substring_index(substring(line, {len(_INFO_DECLARATION) + 1}), '=', 1)"
     # A declaration is the key followed by a comma; an odd key may hold commas itself.
-    declared = f"transform(split({declaration}, ','), (_, i) -> substring_index({declaration}, ',', i))"
+    before_comma = f"substring_index({declaration}, ',', i)"
+    declared = f"transform(split({declaration}, ','), (_, i) -> {before_comma})"
     used = f"transform(split({text.present('info')}, ';'), entry -> substring_index(entry, '=', 1))"
     relevant = lines.where(
         f"{IS_VCF_FILE} AND ({text.IS_RECORD} OR startswith(line, '{_INFO_DECLARATION}'))"
@@ -214,7 +215,7 @@ def audit_info_keys(lines: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "array_distinct(keys) AS distinct_keys")
         .selectExpr("*", "IF(size(distinct_keys) < size(keys), keys, NULL) AS with_repeats")
-        .selectExpr("file_path", "declares", "with_repeats", "explode_outer(distinct_keys) info_key")
+        .selectExpr("*", "explode_outer(distinct_keys) AS info_key")
         .where("info_key <> ''")
     )
     occurrences = "array_size(with_repeats) - array_size(array_remove(with_repeats, info_key))"

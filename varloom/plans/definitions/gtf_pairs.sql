@@ -7,7 +7,8 @@ WITH found AS (
     SELECT file_path, line_no, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS place
     FROM found
 ), cut AS (
-    SELECT *, split_part(pair, ' ', 1) AS attribute_key, regexp_replace(pair, '^[^ ]+ +', '') AS text
+    SELECT *, split_part(pair, ' ', 1) AS attribute_key,
+           regexp_replace(pair, '^[^ ]+ +', '') AS text
     FROM listed
 )
 SELECT file_path, line_no, attribute_key,

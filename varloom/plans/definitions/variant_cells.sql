@@ -4,7 +4,8 @@ WITH joined AS (
     FROM vcf_annotation_texts
     GROUP BY ALL
 ), listed AS (
-    SELECT *, [array_to_string([coalesce(p[i], '.') FOR p IN parts], ',') FOR i IN range(1, 20)] AS ann
+    SELECT *, [array_to_string([coalesce(p[i], '.') FOR p IN parts], ',')
+               FOR i IN range(1, 20)] AS ann
     FROM joined
 )
 SELECT c.* EXCLUDE (cosmic_c, cosmic_nc, lof_gene, lof_geneid, lof_numtr, lof_perc),

@@ -3,7 +3,8 @@ WITH collection AS (
     UNION ALL
     SELECT 'appended', source, end_pos - start_pos FROM gtf_records
 ), measured AS (
-    SELECT origin, if(source = 'protein_coding' AND span < 400, span, NULL) AS length FROM collection
+    SELECT origin, if(source = 'protein_coding' AND span < 400, span, NULL) AS length
+    FROM collection
 )
 SELECT scope, count(origin) AS total_count,
        count(length) AS feature_count, avg(length) AS mean_length,

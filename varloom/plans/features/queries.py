@@ -9,7 +9,6 @@ from varloom.jobs import features as jobs
 from varloom.operators import gtf
 from varloom.plans.inputs import read_text_table
 from varloom.sources.collections import (
-    append_collection,
     read_collection,
     read_table,
     table_location,
@@ -51,7 +50,7 @@ def gtf_attribute_census(spark: SparkSession, sf_dir: str) -> DataFrame:
 def import_gtf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import GTF text into a feature collection; list what is stored."""
     location = scratch_path(spark, "features")
-    jobs.load_features(_lines(spark, sf_dir), location)
+    jobs.append_features(gtf.parse_features(_lines(spark, sf_dir)), location)
     return read_collection(spark, location).selectExpr(
         *("file_path", "line_no", *gtf.POSITIONAL_FIELDS),
         "transform(sort_array(map_entries(attributes)), e -> e.key || '=' || e.value) attributes",
@@ -62,10 +61,8 @@ def import_gtf(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gtf_append_length_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append a release to the stored features; describe the old, the new and all lengths."""
     location = scratch_path(spark, "features")
-    stored = gtf.conform_features(_stored(spark, sf_dir))
-    release = gtf.parse_features(_lines(spark, sf_dir))
-    append_collection(union_collections(stored, release.limit(0)), location)
-    append_collection(union_collections(stored.limit(0), release), location)
+    jobs.append_features(_stored(spark, sf_dir), location)
+    jobs.append_features(gtf.parse_features(_lines(spark, sf_dir)), location)
     return lengths.append_report(read_collection(spark, location), "file_path IS NOT NULL")
 
 

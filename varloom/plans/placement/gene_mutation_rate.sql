@@ -8,6 +8,7 @@ WITH sizes AS (
     WHERE callers_count >= 2
 )
 SELECT gene_id, footprint_bases, count(variant_id) AS call_count,
-       count(DISTINCT sample_id) AS sample_count, 1000 * call_count / footprint_bases AS calls_per_kb
+       count(DISTINCT sample_id) AS sample_count,
+       1000 * call_count / footprint_bases AS calls_per_kb
 FROM sizes LEFT JOIN hits USING (gene_id)
 GROUP BY gene_id, footprint_bases

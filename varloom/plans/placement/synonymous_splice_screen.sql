@@ -1,4 +1,5 @@
-SELECT *, EXISTS (SELECT 1 FROM gene_panels p WHERE panel = 'key_genes' AND p.gene = g.gene) AS key_gene
+SELECT *, EXISTS (SELECT 1 FROM gene_panels p WHERE panel = 'key_genes' AND p.gene = g.gene)
+           AS key_gene
 FROM (
     SELECT coalesce(gene, '.') AS gene,
            count(DISTINCT (chrom, pos, ref, alt)) AS site_count,

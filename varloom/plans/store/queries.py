@@ -28,7 +28,7 @@ def record_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     before = store.entries().selectExpr(*ENTRY_KEY, "true AS existed")
     updates = read_table(spark, sf_dir, "record_updates")
     by_sample.apply_updates(updates, store, rejects=scratch_path(spark, "rejects"))
-    action = "CASE WHEN update_id IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'inserted' END"
+    action = "IF(update_id IS NULL, 'kept', IF(existed, 'replaced', 'inserted'))"
     return (
         store.entries()
         .join(before, list(ENTRY_KEY), "left")

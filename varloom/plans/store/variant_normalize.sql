@@ -10,7 +10,8 @@ WITH alleles AS (
     FROM alleles
 ), trimmed AS (
     SELECT *,
-           regexp_full_match(r, '[ACGTN]+') AND regexp_full_match(a, '[ACGTN]+') AND r <> a AS plain,
+           regexp_full_match(r, '[ACGTN]+') AND regexp_full_match(a, '[ACGTN]+')
+               AND r <> a AS plain,
            if(plain, least(length(r), length(a)), 1) AS shortest,
            list_max([n FOR n IN range(shortest) IF right(r, n) = right(a, n)]) AS tail,
            list_max([m FOR m IN range(shortest - tail) IF left(r, m) = left(a, m)]) AS head

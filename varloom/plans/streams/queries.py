@@ -43,7 +43,7 @@ def stream_record_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     updates = Feed(read_table(spark, sf_dir, "record_updates"), "update_id")
     store = starting_store(spark, sf_dir)
     checkpoint = scratch_path(spark, "checkpoint")
-    replay([updates], stores.record_upsert(updates.stream, store.log.location, checkpoint))
+    replay([updates], stores.record_upsert(updates.stream, store.location, checkpoint))
     return store.entries().select(*_ENTRY_SITE, "update_id", "issued_at")
 
 

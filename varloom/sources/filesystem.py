@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from fnmatch import fnmatchcase
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,8 @@ class Folder:
     """A folder on the local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_type(location)
+        self._class = partial(getattr, spark._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -30,12 +32,18 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names directly in the folder that match a glob pattern, in ascending order."""
-        found = self._fs.globStatus(self._path_type(self._path, pattern))
-        return sorted(found[i].getPath().getName() for i in range(len(found or ())))
+        if not self.exists():
+            return []
+        # Joined in the JVM, because every single name would cost several calls into it.
+        listed = self._fs.listStatus(self._path)
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return sorted(name for name in names if fnmatchcase(name, pattern))
 
     def create_marker(self, name: str) -> None:
         """Create an empty file, and the folder if need be. Fail if the file exists."""
-        self._fs.create(self._path_type(self._path, name), False).close()
+        self._fs.create(self._path.suffix(f"/{name}"), False).close()
 
 
 class TemporaryFolder(Folder):

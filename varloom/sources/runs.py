@@ -2,7 +2,8 @@
 
     <location>/<table>/run=3/part-*.parquet    what run 3 wrote to a table
     <location>/runs/3.started                  claims the number
-    <location>/runs/3.<label>.done             written last; makes the run visible
+    <location>/runs/3.done                     written last; makes the run visible
+    <location>/runs/7.snapshot.done            likewise, and all earlier runs stop counting
 
 Nothing is ever overwritten or removed, so a job that stops midway can be repeated: readers
 skip what it left behind. A location takes one writer at a time.
@@ -10,7 +11,7 @@ skip what it left behind. A location takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,52 +25,49 @@ class RunLog:
     """The runs at one location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
         self.location = location.rstrip("/")
+        self._spark = spark
         self._markers = Folder(spark, f"{self.location}/runs")
 
-    def completed(self) -> dict[int, str]:
-        """The label of each completed run, by ascending run number."""
-        markers = (name.removesuffix(".done").split(".", 1) for name in self._markers.names("*.done"))
-        return dict(sorted((int(run), label) for run, label in markers))
+    def _marked(self, suffix: str) -> list[int]:
+        return sorted(int(name.split(".")[0]) for name in self._markers.names(f"*.{suffix}"))
 
-    def write(self, **tables: DataFrame) -> int:
+    def visible(self) -> list[int]:
+        """The completed runs from the last snapshot on, in ascending order."""
+        done = self._marked("done")
+        first = max(set(self._marked("snapshot.done")).intersection(done), default=0)
+        return [run for run in done if run >= first]
+
+    def write(self, tables: Mapping[str, DataFrame]) -> int:
         """Write rows to tables as a new run that stays invisible until `complete`."""
-        started = [int(name.split(".")[0]) for name in self._markers.names("*.started")]
-        run = max(started, default=0) + 1
+        run = max(self._marked("started"), default=0) + 1
         self._markers.create_marker(f"{run}.started")
         for table, rows in tables.items():
             append_collection(rows, f"{self.location}/{table}/run={run}")
         return run
 
-    def complete(self, run: int, label: str) -> None:
-        """Make a written run visible."""
-        self._markers.create_marker(f"{run}.{label}.done")
+    def complete(self, run: int, snapshot: bool = False) -> None:
+        """Make a written run visible; as a `snapshot` it takes the place of all earlier ones."""
+        self._markers.create_marker(f"{run}.snapshot.done" if snapshot else f"{run}.done")
 
-    def append(self, label: str, **tables: DataFrame) -> None:
+    def append(self, tables: Mapping[str, DataFrame], snapshot: bool = False) -> None:
         """Write a run and complete it."""
-        self.complete(self.write(**tables), label)
+        self.complete(self.write(tables), snapshot)
 
     def runs_of(self, table: str) -> list[int]:
-        """The completed runs that wrote to a table, in ascending order."""
-        written = set(Folder(self.spark, f"{self.location}/{table}").names())
-        return [run for run in self.completed() if f"run={run}" in written]
+        """The visible runs that wrote to a table, in ascending order."""
+        visible = self.visible()
+        written = set(Folder(self._spark, f"{self.location}/{table}").names())
+        return [run for run in visible if f"run={run}" in written]
 
     def read(
         self, table: str, schema: StructType | str, runs: Sequence[int] | None = None
     ) -> DataFrame:
-        """The rows of the given runs, or of all completed ones, with their number in `run`."""
+        """The rows of the given runs, or of all visible ones, with their number in `run`."""
         runs = self.runs_of(table) if runs is None else runs
         if not runs:
-            empty = self.spark.createDataFrame([], schema).limit(0)
-            return empty.withColumn("run", F.lit(0))
+            # The limit tells the optimizer that there is nothing to read or join.
+            return self._spark.createDataFrame([], schema).limit(0).withColumn("run", F.lit(0))
         base = f"{self.location}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
+        reader = self._spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/run={run}" for run in runs))
-
-    def read_latest(self, table: str, schema: StructType | str, keys: Sequence[str]) -> DataFrame:
-        """For each key, the row of the last run that wrote one."""
-        rows = self.read(table, schema)
-        values = [name for name in rows.columns if name not in (*keys, "run")]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "run").alias("latest"))
-        return latest.select(*keys, "latest.*")

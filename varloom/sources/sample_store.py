@@ -32,35 +32,36 @@ class SampleStore:
 
     A write adds one run with the changed entries only, so its size follows the change and not
     the store, and it takes effect entirely or not at all. A read hides what later runs have
-    superseded. After many writes, `compact` makes a copy that needs no such filtering.
+    superseded. After many writes, `compact` writes a snapshot that needs no such filtering.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.log = RunLog(spark, location)
+        self.location = location
+        self._log = RunLog(spark, location)
 
     def entries(self) -> DataFrame:
         """The current entries, with the columns of `ENTRY_COLUMNS`."""
-        runs = self.log.runs_of("entries")
-        replacements = self.log.runs_of("replaced_samples")
-        rows = self.log.read("entries", _ENTRY_SCHEMA, runs)
+        runs = self._log.runs_of("entries")
+        replacements = self._log.runs_of("replaced_samples")
+        rows = self._log.read("entries", _ENTRY_SCHEMA, runs)
         if later := [run for run in runs[1:] if run in replacements]:
-            replaced = self.log.read("replaced_samples", _SAMPLE_SCHEMA, later)
+            replaced = self._log.read("replaced_samples", _SAMPLE_SCHEMA, later)
             rows = _not_superseded(rows, replaced, ("sample_id",))
         if later := [run for run in runs[1:] if run not in replacements]:
-            rows = _not_superseded(rows, self.log.read("entries", _ENTRY_SCHEMA, later), ENTRY_KEY)
+            rows = _not_superseded(rows, self._log.read("entries", _ENTRY_SCHEMA, later), ENTRY_KEY)
         return rows.drop("run")
 
     def samples(self) -> DataFrame:
         """Every sample that was ever written or registered, including those without entries."""
         entries, registered, replaced = (
-            self.log.read(table, _SAMPLE_SCHEMA)
+            self._log.read(table, _SAMPLE_SCHEMA)
             for table in ("entries", "registered_samples", "replaced_samples")
         )
         return entries.union(registered).union(replaced).select("sample_id").distinct()
 
     def put(self, entries: DataFrame) -> None:
         """Set entries, one row per key, replacing or creating them. All others stay."""
-        self.log.append("put", entries=_conform(entries))
+        self._log.append({"entries": _conform(entries)})
 
     def upsert_import(self, entries: DataFrame, samples: DataFrame) -> None:
         """Set imported entries and register their samples, writing only what is new.
@@ -68,27 +69,26 @@ class SampleStore:
         An entry is skipped if its key already holds the same source line, so repeating an
         import writes nothing.
         """
-        entries, samples = _conform(entries), samples.select("sample_id").distinct()
-        if self.log.completed():
+        samples = samples.select("sample_id").distinct()
+        if self._log.visible():
             entries = entries.join(self.entries(), [*ENTRY_KEY, "line_hash"], "left_anti")
             samples = samples.join(self.samples(), "sample_id", "left_anti")
             if samples.isEmpty() and entries.isEmpty():
                 return
-        self.log.append("import", entries=_conform(entries), registered_samples=samples)
+        self._log.append({"entries": _conform(entries), "registered_samples": samples})
 
-    def replace_samples(self, entries: DataFrame, samples: DataFrame, label: str = "replace") -> None:
+    def replace_samples(self, entries: DataFrame, samples: DataFrame) -> None:
         """Give the listed samples exactly these entries; a sample with none becomes empty."""
         samples = samples.select("sample_id").distinct()
-        self.log.append(label, entries=_conform(entries), replaced_samples=samples)
+        self._log.append({"entries": _conform(entries), "replaced_samples": samples})
+
+    def compact(self) -> None:
+        """Write the current state as a snapshot, sorted so that lookups skip most of it.
 
-    def compact(self, location: str) -> SampleStore:
-        """Copy the current state to a new store, sorted so that lookups skip most files."""
-        target = SampleStore(self.log.spark, location)
-        if target.log.completed():
-            raise ValueError(f"{location} already holds a store")
+        Earlier runs are no longer read afterwards; their folders may be deleted at leisure.
+        """
         entries = self.entries().orderBy(*ENTRY_KEY)
-        target.log.append("compact", entries=entries, registered_samples=self.samples())
-        return target
+        self._log.append({"entries": entries, "registered_samples": self.samples()}, snapshot=True)
 
 
 def _conform(entries: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def splice_alerts(variants: DataFrame, panels: DataFrame, location: str) -> Appe
         F.expr("array_join(sort_array(collect_set(panel)), ',') AS panels")
     )
     alerts = synonymous_splice_hits(variants).join(watched, "gene")
-    first_only = alerts.dropDuplicates([*SAMPLE_SITE, "gene"]).select(*SAMPLE_SITE, "gene", "panels")
-    return AppendedTable(first_only, location)
+    first_only = alerts.dropDuplicates([*SAMPLE_SITE, "gene"])
+    return AppendedTable(first_only.select(*SAMPLE_SITE, "gene", "panels"), location)
 
 
 def _with_first_sightings(rows: DataFrame, sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,10 +90,11 @@ def assay_matches(
     hours_after: int = 336,
 ) -> AppendedTable:
     """Each distinct lab result that was reported around the time its variant was imported."""
-    results = labels.select("variant_id", "assay", "reported_at", "outcome").dropna(subset="outcome")
+    results = labels.select("variant_id", "assay", "reported_at", "outcome")
     delay = F.unix_micros("reported_at") - F.unix_micros("imported_at")
     matches = (
-        results.dropDuplicates()
+        results.dropna(subset="outcome")
+        .dropDuplicates()
         .join(variants.select("variant_id", "sample_id", "imported_at"), "variant_id")
         .where(delay.between(-hours_before * _MICROS_PER_HOUR, hours_after * _MICROS_PER_HOUR))
     )

@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varloom.sources.collections import BATCH_ROWS
 from varloom.sources.runs import RunLog
 
 
 class AppendedTable:
-    """A Parquet table that gets each row of a stream exactly once."""
+    """A Parquet table that gets each row of a stream exactly once, when `writer` is started."""
 
     def __init__(self, rows: DataFrame, location: str):
         self._rows = rows
         self._path = f"{location}/rows"
         self.writer = rows.writeStream.format("parquet").options(
-            path=self._path, checkpointLocation=f"{location}/checkpoint", maxRecordsPerFile=BATCH_ROWS
+            path=self._path,
+            checkpointLocation=f"{location}/checkpoint",
+            maxRecordsPerFile=BATCH_ROWS,
         )
 
     def read(self) -> DataFrame:
@@ -26,12 +29,15 @@ class AppendedTable:
 
 
 class UpdatedTable:
-    """The current result of a streaming aggregation.
+    """The current result of a streaming aggregation, kept up to date when `writer` is started.
 
     A batch writes only the keys that it changed. A replayed batch writes the same values again,
-    which does no harm, since a reader takes each key's last row.
+    which does no harm, since a reader takes each key's last row. So that reads stay cheap, the
+    changes are folded into a snapshot whenever there are more than `MAX_RUNS` of them.
     """
 
+    MAX_RUNS = 50
+
     def __init__(self, aggregated: DataFrame, keys: Sequence[str], location: str):
         self._schema = aggregated.schema
         self._keys = keys
@@ -39,9 +45,17 @@ class UpdatedTable:
         self.writer = (
             aggregated.writeStream.outputMode("update")
             .option("checkpointLocation", f"{location}/checkpoint")
-            .foreachBatch(lambda changed, batch: self._log.append(f"batch-{batch}", rows=changed))
+            .foreachBatch(self._apply)
         )
 
+    def _apply(self, changed: DataFrame, _: int) -> None:
+        self._log.append({"rows": changed})
+        if len(self._log.visible()) > self.MAX_RUNS:
+            self._log.append({"rows": self.read()}, snapshot=True)
+
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        return self._log.read_latest("rows", self._schema, self._keys)
+        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
+        rows = self._log.read("rows", self._schema)
+        latest = rows.groupBy(*self._keys).agg(F.max_by(values, "run").alias("latest"))
+        return latest.select(*self._keys, "latest.*")
