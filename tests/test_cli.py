@@ -57,11 +57,9 @@ def test_checking_commands(run, folder, tmp_path):
 @pytest.mark.parametrize(("options", "stored"), [([], "out/entries"), (["--per-effect"], "out")])
 def test_exported_tables_can_be_imported(spark, run, folder, tmp_path, options, stored):
     run("export-tables", folder, tmp_path / "tables", *options)
-    (table,) = (tmp_path / "tables").glob("*/part-*")
-    tables = write_files(tmp_path / "named", {"S1.tsv": table.read_text().splitlines()})
-    run("import-tables", tables, tmp_path / "out", tmp_path / "rejects", *options)
+    run("import-tables", tmp_path / "tables", tmp_path / "out", tmp_path / "rejects", *options)
     loaded = spark.read.parquet(str(tmp_path / stored))
-    assert loaded.where("sample_id = 'S1' AND ensg = 'G1'").count()
+    assert loaded.where("sample_id = 'toy' AND ensg = 'G1'").count()
 
 
 def test_a_named_query_on_imported_variants(run, folder, tmp_path):

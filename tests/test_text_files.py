@@ -5,7 +5,12 @@ import logging
 
 from tests.building import write_files
 from tests.comparing import rows_of
-from varloom.sources.text_files import read_lines, read_table_folder, read_vcf_folder
+from varloom.sources.text_files import (
+    read_lines,
+    read_table_folder,
+    read_vcf_folder,
+    write_lines_per_file,
+)
 
 
 def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, configured):
@@ -52,3 +57,16 @@ def test_compressed_files_and_windows_line_ends(spark, tmp_path):
 def test_flat_tables_are_named_after_their_samples(spark, tmp_path):
     lines = read_table_folder(spark, write_files(tmp_path, {"S.1.csv": ["POS"]}))
     assert rows_of(lines) == [("S.1.csv", 1, "POS", "S.1")]
+
+
+def test_files_in_subfolders_are_never_opened(spark, tmp_path):
+    # The second file is deliberately not the archive that its name promises.
+    folder = write_files(tmp_path, {"S.csv": ["POS"], "old/broken.csv.gz": ["plain text"]})
+    assert read_table_folder(spark, folder).count() == 1
+
+
+def test_written_files_read_back_line_for_line(spark, tmp_path):
+    long = spark.range(1, 50_000).selectExpr("'long.vcf' file_path", "id line_no", "hex(id) line")
+    lines = long.union(spark.sql("SELECT 'a=b %41+é.vcf', 1, ''"))
+    write_lines_per_file(lines, str(tmp_path / "out"))
+    assert rows_of(read_vcf_folder(spark, str(tmp_path / "out"))) == rows_of(lines)

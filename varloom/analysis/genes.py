@@ -95,8 +95,8 @@ def panel_matrix(
 ) -> DataFrame:
     """Every registered sample by every gene of a panel: the cell's sites and its worst effect.
 
-    A panel is a curated list that doesn't grow with the cohort, so each sample row unfolds into
-    its cells in place.
+    Each sample looks up the panel's genes, a page of about a thousand at a time, and unfolds
+    into its cells in place.
     """
     genes = panel_genes(panels, panel)
     impacts = f"array({', '.join(map(text.literal, V.IMPACTS))})"
@@ -112,9 +112,14 @@ def panel_matrix(
             ).alias("worst"),
         )
     )
-    grid = samples.select("sample_id", genes.agg(F.collect_list("gene")).scalar().alias("genes"))
+    page_count = genes.count() // 1000 + 1
+    pages = genes.groupBy(F.expr(f"pmod(xxhash64(gene), {page_count}) AS page")).agg(
+        F.collect_list("gene").alias("genes")
+    )
+    requests = samples.selectExpr("sample_id", f"explode(sequence(0L, {page_count - 1}L)) AS page")
     return (
-        grid.selectExpr("sample_id", "explode(genes) AS gene")
+        salted_lookup(requests, pages, ["page"], by=["sample_id"])
+        .selectExpr("sample_id", "explode(genes) AS gene")
         .join(found, ["sample_id", "gene"], "left")
         .selectExpr(
             "sample_id",

@@ -59,6 +59,13 @@ def vcf_effect_rows(
     return with_gene_key(effects, strip_dots)
 
 
+def first_of_gene(effects: DataFrame) -> DataFrame:
+    """For each sample and gene key, the `gene` and `ensg` of its first effect row."""
+    first = F.expr("min_by(struct(gene, ensg), struct(file_path, line_no, effect_no)) AS first")
+    grouped = effects.groupBy("sample_id", "gene_key").agg(first)
+    return grouped.select("sample_id", "gene_key", "first.*")
+
+
 def gene_rollup(effects: DataFrame) -> DataFrame:
     """Fold blocked effect rows into one record per sample, gene key and block.
 
@@ -84,7 +91,8 @@ def merge_blocks(records: DataFrame, **lists: str) -> DataFrame:
     """One row per sample and gene key, with `gene`, `ensg`, `effect` and `snv_count`.
 
     Each keyword adds a column that concatenates a list expression, such as `snvs.snv.pos`, in
-    source order. Only these values are shuffled and gathered, never the full effect rows.
+    source order. Only these values are shuffled and gathered, never the full effect rows. A
+    result row still grows with its gene, so jobs that go on should read the records themselves.
     """
     members = ["file_path", "block", "gene", "ensg", "effect"]
     members += [f"{values} AS {name}" for name, values in lists.items()]

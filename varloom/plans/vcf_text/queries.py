@@ -12,6 +12,7 @@ from varloom.sources.collections import read_table
 from varloom.sources.workspace import scratch_path
 
 _LINE = ("file_path", "line_no")
+_GENE_RECORD = ("sample_id", "gene", "file_path", "block")
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,9 +24,9 @@ def _sample_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vcf.attach_sample(_records(spark, sf_dir), samples)
 
 
-def _site_gene_records(spark: SparkSession, sf_dir: str, strip_dots: bool = False) -> DataFrame:
+def _site_gene_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     blocked = gene_records.in_blocks(vcf.sample_records(read_table(spark, sf_dir, "vcf_lines")))
-    effects = gene_records.vcf_effect_rows(blocked, strip_dots, schemas.SITE_FIELDS)
+    effects = gene_records.vcf_effect_rows(blocked, fields=schemas.SITE_FIELDS)
     return gene_records.gene_rollup(effects.drop("annotation"))
 
 
@@ -111,23 +112,21 @@ def gene_variant_ordinal(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gene_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each effect row's gene name, and the dot-free key that it can be grouped under."""
-    effects = gene_records.vcf_effect_rows(_records(spark, sf_dir), True, schemas.SITE_FIELDS)
+    effects = gene_records.vcf_effect_rows(_records(spark, sf_dir), strip_dots=True)
     return effects.select(*_LINE, "effect_no", "gene", "gene_key")
 
 
 def gene_group_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each sample and dot-free gene key, the gene name and id of its first effect row."""
-    merged = gene_records.merge_blocks(_site_gene_records(spark, sf_dir, strip_dots=True))
-    return merged.select("sample_id", "gene_key", "gene", "ensg")
+    effects = gene_records.vcf_effect_rows(_sample_records(spark, sf_dir), strip_dots=True)
+    return gene_records.first_of_gene(effects)
 
 
 def gene_effect_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each sample and gene, all its effects joined in file order."""
-    merged = gene_records.merge_blocks(_site_gene_records(spark, sf_dir))
-    return merged.select("sample_id", "gene", "effect")
+    """For each sample, gene and block of a file, the effects joined in file order."""
+    return _site_gene_records(spark, sf_dir).select(*_GENE_RECORD, "effect")
 
 
 def gene_variant_collect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each sample and gene, the sites of its effect rows in file order."""
-    merged = gene_records.merge_blocks(_site_gene_records(spark, sf_dir), snvs="snvs.snv")
-    return merged.select("sample_id", "gene", "snvs")
+    """For each sample, gene and block of a file, the sites of the effect rows in file order."""
+    return _site_gene_records(spark, sf_dir).selectExpr(*_GENE_RECORD, "snvs.snv AS snvs")

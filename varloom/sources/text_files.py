@@ -31,32 +31,36 @@ def read_lines(
     folder; a line's number is then its place in its split plus the size of the earlier splits.
     A file of zero bytes gives one row with a null line, so that it is still accounted for.
 
-    With `directly_in`, only that folder's own files are read, and `file_path` is their name.
-    `options` go to Spark's text reader.
+    With `directly_in`, only that folder's own files are read, and `file_path` is their name. A
+    subfolder that `write_lines_per_file` made counts as one such file. `options` go to Spark's
+    text reader.
     """
     prefix = f"{Folder(spark, directly_in).uri}/" if directly_in else ""
 
     def with_file_path(rows: DataFrame, uri: str) -> DataFrame:
-        named = rows.withColumn("file_path", _plain_path(uri, prefix))
-        return named.where("NOT contains(file_path, '/')") if directly_in else named
+        located = rows.withColumn("part", _plain_path(uri, prefix))
+        if not directly_in:
+            return located.withColumn("file_path", F.col("part"))
+        exported = F.regexp_extract("part", "^file_path=([^/]+)/part-[^/]*$", 1)
+        name = F.when(exported != "", _unescape(exported)).otherwise(F.col("part"))
+        return located.withColumn("file_path", name).where("NOT contains(file_path, '/')")
 
     scan = spark.read.options(**options).text([paths] if isinstance(paths, str) else list(paths))
     placed = with_file_path(scan, "_metadata.file_path").selectExpr(
         "file_path",
+        "part",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
         "value AS line",
     )
     staged = materialize(placed, "text")
+    split = ["file_path", "part", "split_start"]
     # The window has one row per split, so even a file of terabytes gives it only thousands.
-    splits = (
-        staged.groupBy("file_path", "split_start")
-        .agg(F.count("*").alias("size"), F.max("row_id").alias("last_row_id"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) AS last_no")
-    )
-    splits = materialize(splits, "splits")
-    lines = staged.join(splits, ["file_path", "split_start"]).selectExpr(
-        "file_path", "last_no - (last_row_id - row_id) AS line_no", "line"
+    last_no = "sum(size) OVER (PARTITION BY file_path ORDER BY part, split_start) AS last_no"
+    sizes = staged.groupBy(*split).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
+    splits = materialize(sizes.selectExpr("*", last_no), "splits")
+    lines = staged.join(splits, split).selectExpr(
+        "file_path", "last_no - (last_id - row_id) AS line_no", "line"
     )
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     empty_files = with_file_path(listed, "uri").join(splits, "file_path", "left_anti")
@@ -64,24 +68,29 @@ def read_lines(
     return lines.unionByName(materialize(placeholders, "empty-files"))
 
 
+def _unescape(escaped: Column) -> Column:
+    return F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def _plain_path(uri: str, prefix: str) -> Column:
     """A file's URI without percent-escapes and without a leading folder."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(F.regexp_replace(decoded, r"^(\w+):///", "$1:/"), F.lit(len(prefix) + 1))
+    path = F.regexp_replace(_unescape(F.col(uri)), r"^(\w+):///", "$1:/")
+    return F.substr(path, F.lit(len(prefix) + 1))
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the files directly in a folder whose names match a glob pattern; case matters."""
-    if hidden := Folder(spark, folder).names(f"[_.]{pattern}"):
-        _log.warning("Spark skips names that start with '_' or '.': %s", ", ".join(hidden))
+def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Read the files directly in a folder whose names have this suffix; case matters."""
+    if hidden := set(Folder(spark, folder).names(f"_*{suffix}")) - {"_SUCCESS"}:
+        _log.warning("Spark skips files whose names start with '_': %s", sorted(hidden))
     # Without recursion Spark would take subfolders named like `key=value` for partitions.
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    return read_lines(spark, glob_escape(folder), directly_in=folder, **options)
+    options = {"pathGlobFilter": f"{{*{suffix},part-*}}", "recursiveFileLookup": "true"}
+    lines = read_lines(spark, glob_escape(folder), directly_in=folder, **options)
+    return lines.where(F.col("file_path").endswith(suffix))
 
 
 def read_vcf_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the `.vcf` files directly in a folder."""
-    return read_folder(spark, folder, "*.vcf")
+    return read_folder(spark, folder, ".vcf")
 
 
 def read_table_folder(spark: SparkSession, folder: str) -> DataFrame:
