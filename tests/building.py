@@ -12,30 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from varloom import schemas
+from varloom.sources import tables
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
-_PLACE = "file_path string, line_no bigint"
-_VARIANT = ", ".join(f"{field.column} {field.sql_type}" for field in schemas.VARIANT_FIELDS)
-_ENTRY = f"sample_id string, gene string, ordinal int, ensg string, snv {schemas.VARIANT_TYPE}"
-
 TABLE_SCHEMAS = {
-    "vcf_lines": f"{_PLACE}, line string, modified_at timestamp",
-    "gtf_lines": f"{_PLACE}, line string",
-    "extract_lines": f"{_PLACE}, sample_id string, layout string, line string",
+    **tables.TABLE_SCHEMAS,
     "feature_docs": """feature_id bigint, seqname string, source string, feature_type string,
         start_pos string, end_pos string, score string, strand string, frame string,
-        attributes struct<gene_id: string, transcript_id: string, exon_number: int,
-            gene_name: string, gene_biotype: string, transcript_name: string,
-            protein_id: string>""",
-    "somatic_variants": f"variant_id bigint, sample_id string, {_VARIANT}, imported_at timestamp",
-    "sample_records": _ENTRY,
-    "record_updates": f"update_id bigint, {_ENTRY}, issued_at timestamp",
-    "sample_docs": "document_id bigint, body string",
-    "tumor_samples": "sample_id string, study string, patient_id bigint, visit int, tissue string",
-    "assay_labels": "variant_id bigint, assay string, outcome int, reported_at timestamp",
-    "gene_panels": "panel string, gene string",
+        attributes struct<gene_id: string, transcript_id: string, exon_number: int>""",
 }
 
 
@@ -97,7 +82,7 @@ def line_rows(files: Mapping[str, Iterable[str]], **values: object) -> list[dict
 
 def vcf_lines(spark: SparkSession, files: Mapping[str, Iterable[str]]) -> DataFrame:
     """A lines table that holds these files."""
-    return table(spark, "vcf_lines", line_rows(files, modified_at=NEW_YEAR))
+    return table(spark, "vcf_lines", line_rows(files))
 
 
 def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:

@@ -151,7 +151,7 @@ class _Maker(random.Random):
                 number += self.choice([1, 1, 1, 2, 5000, 20_000])
                 rows.append({"file_path": path, "line_no": number, "line": line})
         self.shuffle(rows)
-        return [{**row, "modified_at": NEW_YEAR} for row in rows]
+        return rows
 
     def features(self):
         rows = []

@@ -65,3 +65,10 @@ def test_exported_tables_can_be_imported(spark, run, folder, tmp_path, options,
 def test_a_named_query_on_imported_variants(run, folder, tmp_path):
     run("import-variants", folder, tmp_path / "tables" / "somatic_variants.parquet")
     assert "BETA.1,BETA1" in run("query", "gene_key_collisions", tmp_path / "tables")
+
+
+@pytest.mark.parametrize("command", ["scan", "lookup", "exon-lengths"])
+def test_a_mistyped_path_is_an_error(run, tmp_path, capsys, command):
+    with pytest.raises(SystemExit, match="1"):
+        run(command, tmp_path / "mistyped")
+    assert "mistyped" in capsys.readouterr().err

@@ -9,7 +9,7 @@ from varloom.jobs import by_gene
 from varloom.operators import entries, gtf, vcf
 from varloom.operators.partitioning import salted_lookup
 from varloom.plans.catalog import named_queries
-from varloom.sources.collections import read_table
+from varloom.sources.tables import read_table
 from varloom.sources.workspace import materialize
 
 QUERIES = named_queries()
@@ -95,3 +95,10 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark, co
     joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], by=["id"])
     assert joined.count() == 40_000
     assert largest_share(joined) < 0.4
+
+
+def test_the_copies_of_a_salted_lookup_count_towards_its_broadcast_size(spark, configured, plan_of):
+    configured({"spark.sql.autoBroadcastJoinThreshold": 100_000})
+    rows, lookup = spark.range(10**9), spark.range(1000)
+    assert "Broadcast" in plan_of(salted_lookup(rows, lookup, ["id"], by=["id"], salts=2))
+    assert "Broadcast" not in plan_of(salted_lookup(rows, lookup, ["id"], by=["id"], salts=32))

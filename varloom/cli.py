@@ -7,6 +7,7 @@ import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom import schemas
@@ -120,7 +121,7 @@ def export_tables(spark: SparkSession, args: Namespace) -> None:
 
 def export_documents(spark: SparkSession, args: Namespace) -> None:
     """Write a by-sample store as one nested document per sample."""
-    store = SampleStore(spark, args.store)
+    store = SampleStore.existing(spark, args.store)
     exports.export_sample_documents(store.entries(), store.samples(), args.target, args.format)
 
 
@@ -132,13 +133,13 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch the entries of a sample, of some genes, or of both."""
-    stored = SampleStore(spark, args.store).entries()
+    stored = SampleStore.existing(spark, args.store).entries()
     _deliver(entries.lookup(stored, args.sample, args.genes), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold all writes to a by-sample store into one sorted snapshot, which reads faster."""
-    SampleStore(spark, args.store).compact()
+    SampleStore.existing(spark, args.store).compact()
 
 
 def exon_lengths(spark: SparkSession, args: Namespace) -> None:
@@ -223,4 +224,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    args.command(build_session(), args)
+    try:
+        args.command(build_session(), args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

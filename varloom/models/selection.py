@@ -76,7 +76,7 @@ def _with_expectation(genes: DataFrame, hits: DataFrame) -> DataFrame:
         "nvl(sum(synonymous_count), 0) + 0.5D AS synonymous",
         "nvl(sum(damaging_count), 0) + 0.5D AS damaging",
     ).first()
-    neutral = genes.selectExpr("*", f"coding_bases * {totals.synonymous / totals.bases!r}D neutral")
+    neutral = genes.withColumn("neutral", F.col("coding_bases") * totals.synonymous / totals.bases)
     # How much genes differ in mutability, beyond Poisson noise, by the method of moments.
     excess = "avg((pow(synonymous_count - neutral, 2) - synonymous_count) / pow(neutral, 2))"
     prior = 1 / neutral.selectExpr(f"least(greatest({excess}, 0.01D), 1D)").first()[0]

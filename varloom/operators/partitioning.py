@@ -48,7 +48,9 @@ def salted_lookup(
     come straight from a shuffle and no later step counts on being partitioned by the keys.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(by)}), {salts:d}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0L, {salts - 1:d}L)) AS _salt")
+    # Unlike `explode`, `unpivot` shows in the size estimate that decides on a broadcast.
+    each_salt = [F.expr(f"{salt}L AS _salt{salt}") for salt in range(salts)]
+    copies = lookup.unpivot(lookup.columns, each_salt, "_copy", "_salt").drop("_copy")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.analysis import genes, quality, scores, tumors
-from varloom.plans.inputs import read_tables
+from varloom.sources.tables import read_tables
 
 
 def _inputs(spark: SparkSession, sf_dir: str, *others: str) -> list[DataFrame]:

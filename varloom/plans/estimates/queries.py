@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.analysis import lengths, quality, sketches, tumors
 from varloom.jobs.upkeep import extend_gene_summaries
 from varloom.models import clones, selection, signatures, subtypes, variant_scores
-from varloom.plans.inputs import read_tables
-from varloom.sources.collections import read_table
+from varloom.sources.tables import read_table, read_tables
 from varloom.sources.workspace import scratch_path
 
 

@@ -8,9 +8,9 @@ from varloom.jobs import exports, upkeep
 from varloom.operators import documents, flat_tables, vcf
 from varloom.operators.ordering import number_lines
 from varloom.operators.partitioning import spread
-from varloom.plans.inputs import read_tables, read_text_table
+from varloom.plans.inputs import read_text_table
 from varloom.schemas import EFFECT_LAYOUT, SITE
-from varloom.sources.collections import read_table
+from varloom.sources.tables import read_table, read_tables
 from varloom.sources.workspace import scratch_path
 
 

@@ -8,12 +8,8 @@ from varloom.analysis import gene_model, lengths
 from varloom.jobs import features as jobs
 from varloom.operators import gtf
 from varloom.plans.inputs import read_text_table
-from varloom.sources.collections import (
-    read_collection,
-    read_table,
-    table_location,
-    union_collections,
-)
+from varloom.sources.collections import read_collection, union_collections
+from varloom.sources.tables import read_table, table_location
 from varloom.sources.workspace import scratch_path
 
 

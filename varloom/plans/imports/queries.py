@@ -10,8 +10,9 @@ from varloom.jobs import by_gene, by_sample, variant_collection
 from varloom.operators.gene_records import merge_blocks
 from varloom.plans.inputs import starting_store
 from varloom.schemas import ENTRY_KEY, SITE
-from varloom.sources.collections import read_collection, read_table
+from varloom.sources.collections import read_collection
 from varloom.sources.sample_store import SampleStore
+from varloom.sources.tables import read_table
 from varloom.sources.workspace import scratch_path
 
 _ENTRY_SUMMARY = (

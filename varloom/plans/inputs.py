@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.operators.partitioning import spread
-from varloom.sources.collections import read_table
 from varloom.sources.sample_store import SampleStore
+from varloom.sources.tables import read_table
 from varloom.sources.workspace import scratch_path
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables of a folder, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
-
-
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A lines table, ready to be parsed on all cores."""
     return spread(read_table(spark, folder, name), "file_path", "line_no")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.analysis import placement, splicing
-from varloom.plans.inputs import read_tables
-from varloom.sources.collections import read_table
+from varloom.sources.tables import read_table, read_tables
 
 _VARIANTS_AND_MODEL = ("somatic_variants", "feature_docs")
 

@@ -9,14 +9,10 @@ from varloom.analysis import collection
 from varloom.jobs import by_sample, upkeep
 from varloom.operators import entries
 from varloom.operators.partitioning import spread
-from varloom.plans.inputs import read_tables, starting_store
+from varloom.plans.inputs import starting_store
 from varloom.schemas import ENTRY_KEY, SITE
-from varloom.sources.collections import (
-    append_collection,
-    read_collection,
-    read_table,
-    union_collections,
-)
+from varloom.sources.collections import append_collection, read_collection, union_collections
+from varloom.sources.tables import read_table, read_tables
 from varloom.sources.workspace import scratch_path
 
 _ENTRY_SITE = (*ENTRY_KEY, "ensg", *(f"snv.{name}" for name in SITE))

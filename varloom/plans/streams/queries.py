@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varloom.plans.inputs import starting_store
 from varloom.schemas import ENTRY_KEY, SITE
-from varloom.sources.collections import read_table
 from varloom.sources.sample_store import SampleStore
+from varloom.sources.tables import read_table
 from varloom.sources.workspace import scratch_path
 from varloom.streaming import monitors, stores
 from varloom.streaming.running import Feed, replay

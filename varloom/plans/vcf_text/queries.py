@@ -8,7 +8,7 @@ from varloom import schemas
 from varloom.jobs.upkeep import validate_vcf
 from varloom.operators import entries, gene_records, vcf
 from varloom.plans.inputs import read_text_table
-from varloom.sources.collections import read_table
+from varloom.sources.tables import read_table
 from varloom.sources.workspace import scratch_path
 
 _LINE = ("file_path", "line_no")

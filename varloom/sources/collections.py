@@ -38,16 +38,6 @@ def union_collections(*collections: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), collections)
 
 
-def table_location(folder: str, name: str) -> str:
-    """Where a named table lies in a folder of tables; it may be one file or a folder of files."""
-    return f"{folder}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Load a named table from a folder of tables."""
-    return read_collection(spark, table_location(folder, name))
-
-
 def write_with_quarantine(rows: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """Split rows by whether they have a `reason`, in one pass, and return both parts as stored.
 

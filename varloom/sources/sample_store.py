@@ -39,6 +39,14 @@ class SampleStore:
         self.location = location
         self._log = RunLog(spark, location)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> SampleStore:
+        """Open a store that must have been written to, so that a mistyped path is noticed."""
+        store = cls(spark, location)
+        if not store._log.visible():
+            raise FileNotFoundError(f"there is no by-sample store at {location}")
+        return store
+
     def entries(self) -> DataFrame:
         """The current entries, with the columns of `ENTRY_COLUMNS`."""
         runs = self._log.runs_of("entries")

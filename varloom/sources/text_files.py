@@ -80,7 +80,10 @@ def _plain_path(uri: str, prefix: str) -> Column:
 
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """Read the files directly in a folder whose names have this suffix; case matters."""
-    if hidden := set(Folder(spark, folder).names(f"_*{suffix}")) - {"_SUCCESS"}:
+    listing = Folder(spark, folder)
+    if not listing.exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    if hidden := set(listing.names(f"_*{suffix}")) - {"_SUCCESS"}:
         _log.warning("Spark skips files whose names start with '_': %s", sorted(hidden))
     # Without recursion Spark would take subfolders named like `key=value` for partitions.
     options = {"pathGlobFilter": f"{{*{suffix},part-*}}", "recursiveFileLookup": "true"}
