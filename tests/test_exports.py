@@ -14,6 +14,7 @@ from tests.toy_files import TOY_HEADER, TOY_RECORDS, TOY_VCF
 from varloom import schemas
 from varloom.jobs import exports, features, upkeep
 from varloom.operators import documents
+from varloom.operators.flat_tables import TableFormat
 
 
 def lines_in(folder: Path) -> list[str]:
@@ -33,8 +34,8 @@ def test_a_filtered_copy_keeps_the_header_and_the_order(spark, tmp_path):
 def test_a_long_table_is_written_by_several_tasks_in_order(spark, tmp_path):
     positions = range(40_000, 0, -1)
     files = {"long.vcf": [record(pos, "A", "B") for pos in positions], "none.vcf": ["#"]}
-    labels = ["POS", "ANN[*].GENE"]
-    exports.export_tables(vcf_lines(spark, files), str(tmp_path / "out"), labels, per_effect=True)
+    table = TableFormat(["POS", "ANN[*].GENE"], per_effect=True)
+    exports.export_tables(vcf_lines(spark, files), str(tmp_path / "out"), table)
     header = "POS\tANN[*].GENE"
     assert files_in(tmp_path / "out") == {
         "long.vcf": [header, *(f"{pos}\t{gene}" for pos in positions for gene in "AB")],

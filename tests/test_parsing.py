@@ -11,6 +11,7 @@ from tests.comparing import rows_of
 from tests.toy_files import TOY_GTF, TOY_SAMPLE, TOY_VCF
 from varloom.functions import text
 from varloom.operators import flat_tables, gtf, vcf
+from varloom.operators.flat_tables import TableFormat
 
 few_examples = settings(
     max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
@@ -101,11 +102,11 @@ def test_field_operators_chain_in_any_order(toy_records):
 
 def test_any_field_list_separator_and_marker(toy_records):
     labels = ["FILTER", "DB", "GEN[1].GT", "dbNSFP_SIFT_score", "ANN[*].RANK", "UNKNOWN"]
-    table = flat_tables.extract_fields(toy_records, labels, separator=";", empty="NA")
+    table = flat_tables.extract_fields(toy_records, TableFormat(labels, separator=";", empty="NA"))
     assert table.columns[2:] == labels
     assert rows_of(table)[0][2:] == ("PASS", "true", "0/1", "0.1;.", "1;NA", "NA")
     with pytest.raises(ValueError, match="COLOR"):
-        flat_tables.extract_fields(toy_records, ["ANN[*].COLOR"])
+        flat_tables.extract_fields(toy_records, TableFormat(["ANN[*].COLOR"]))
 
 
 def test_names_that_coincide_without_dots_are_refused(spark):

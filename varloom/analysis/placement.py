@@ -142,19 +142,14 @@ def check_annotations(variants: DataFrame, features: DataFrame) -> DataFrame:
         known = exons.selectExpr(*keys, f"false AS {status}").distinct()
         claims = salted_lookup(claims, known, keys, by=["variant_id"], how="left", salts=2)
     mismatch = " ".join(f"WHEN {status} IS NULL THEN '{status}'" for status in facts)
-    probes = (
-        claims.selectExpr(
-            "variant_id",
-            "sample_id",
-            "transcript_id",
-            "seqname",
-            "pos",
-            f"CASE {mismatch} END AS mismatch",
-            "cdna_pos IS NOT NULL AS claims_exon",
-        )
-        .repartition("variant_id")
+    probes = claims.selectExpr(
+        *("variant_id", "sample_id", "transcript_id", "seqname", "pos"),
+        f"CASE {mismatch} END AS mismatch",
+        "cdna_pos IS NOT NULL AS claims_exon",
     )
-    distinct = probes.groupBy(*probes.columns).agg(F.count("*").alias("n"))
+    # One shuffle by variant serves all the groupings below but the last.
+    by_variant = probes.repartition("variant_id")
+    distinct = by_variant.groupBy(*probes.columns).agg(F.count("*").alias("n"))
     status = "coalesce(mismatch, IF(claims_exon AND NOT covered, 'outside_exons', 'ok')) AS status"
     return (
         intervals.with_covered(distinct, exons, ["transcript_id", "seqname"], "pos")

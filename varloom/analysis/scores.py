@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.functions.text import literal
 from varloom.functions.variants import highest
 from varloom.operators.partitioning import fan_out
 from varloom.schemas import NUMERIC_SCORES, SITE
@@ -22,31 +23,29 @@ def site_scores(variants: DataFrame) -> DataFrame:
 def score_correlations(variants: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of scores, over the sites that have both."""
     names = sorted(NUMERIC_SCORES)
-    pairs = list(combinations(range(len(names)), 2))
-    firsts, seconds = (f"array({', '.join(map(str, side))})" for side in zip(*pairs))
-    each_pair = f"explode(sequence(0, {len(pairs) - 1})) AS pair"
+    pairs = ", ".join(f"struct({i}, {j})" for i, j in combinations(range(len(names)), 2))
+    each_pair = f"inline(array({pairs})) AS (i, j)"
+    # The 153 rows of a site are summed where they arise; only one row per pair is shuffled.
     values = (
         fan_out(site_scores(variants), *SITE)
         .selectExpr(f"array({', '.join(names)}) AS scores")
         .selectExpr("scores", each_pair)
-        .selectExpr("pair", f"scores[{firsts}[pair]] AS a", f"scores[{seconds}[pair]] AS b")
+        .selectExpr("i", "j", "scores[i] AS a", "scores[j] AS b")
         .dropna()
     )
     # One blank row per pair keeps a pair without sites in the result.
     blanks = variants.sparkSession.sql(f"SELECT {each_pair}, double(NULL), double(NULL)")
+    both_vary = "min(a) < max(a) AND min(b) < max(b)"
     coefficient = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    label = f"array({', '.join(map(repr, names))})"
-    return (
+    measured = (
         values.union(blanks)
-        .groupBy("pair")
+        .groupBy("i", "j")
         .agg(
             F.count("a").alias("site_count"),
-            F.expr(f"CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN {coefficient} END AS r"),
-        )
-        .selectExpr(
-            f"{label}[{firsts}[pair]] AS score_a",
-            f"{label}[{seconds}[pair]] AS score_b",
-            "site_count",
-            "r AS correlation",
+            F.expr(f"CASE WHEN {both_vary} THEN {coefficient} END AS correlation"),
         )
     )
+    name = f"array({', '.join(map(literal, names))})"
+    return measured.selectExpr(
+        f"{name}[i] AS score_a", f"{name}[j] AS score_b", "site_count", "correlation"
+    )

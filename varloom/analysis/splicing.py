@@ -25,6 +25,15 @@ EDGE_BASES = 3
 MIN_READS = 10
 """The RNA and the DNA depth below which their allele shares are not compared."""
 
+_READ_COUNTS = ("rna_ref_count", "rna_alt_count", "gen1_ad0", "gen1_ad1")
+_IS_DEEP = " AND ".join(
+    [
+        *(f"{count} >= 0" for count in _READ_COUNTS),
+        f"{V.read_total('rna_ref_count', 'rna_alt_count')} >= {MIN_READS}",
+        f"{V.read_total('gen1_ad0', 'gen1_ad1')} >= {MIN_READS}",
+    ]
+)
+
 
 def synonymous_splice_hits(variants: DataFrame) -> DataFrame:
     """Sample, site and `gene` of every annotation that is both synonymous and at a splice site."""
@@ -105,16 +114,6 @@ def _with_imbalance(rows: DataFrame) -> DataFrame:
     )
 
 
-_READ_COUNTS = ("rna_ref_count", "rna_alt_count", "gen1_ad0", "gen1_ad1")
-_IS_DEEP = " AND ".join(
-    [
-        *(f"{count} >= 0" for count in _READ_COUNTS),
-        f"{V.read_total('rna_ref_count', 'rna_alt_count')} >= {MIN_READS}",
-        f"{V.read_total('gen1_ad0', 'gen1_ad1')} >= {MIN_READS}",
-    ]
-)
-
-
 def rna_imbalance(variants: DataFrame) -> DataFrame:
     """A two-proportion test of each deep splice call: is it as common in RNA as in DNA?"""
     chosen = calls(
@@ -146,34 +145,8 @@ def discover_intron_retention(
     - `frameshift` means that the retained intron would shift the reading frame.
     - `finding` is the conclusion: supported, novel retention in a key gene.
     """
-    tested = variants.join(latest_labels(labels, "rna_splicing"), "variant_id")
-    # An assay on any stored copy of a call speaks for the call.
-    assays = calls(tested, label="label").drop("variant_id")
-    chosen = calls(
-        variants,
-        consensus=V.IS_CONSENSUS,
-        targets=f"""filter(arrays_zip(ann.gene, ann.featureid, ann.effect),
-            a -> {V.is_synonymous("a.effect")})""",
-        **{count: count for count in _READ_COUNTS},
-    )
-    carriers = materialize(chosen.where("consensus AND array_size(targets) > 0"), "carriers")
-    deep_z = f"CASE WHEN {_IS_DEEP} THEN z_score END"
-    evidence = (
-        _with_imbalance(carriers.join(assays, list(SAMPLE_SITE), "left"))
-        .groupBy(*SITE)
-        .agg(
-            F.count("*").alias("sample_count"),
-            F.count("label").alias("tested_samples"),
-            F.expr("count_if(label = 1) AS retained_samples"),
-            F.expr(f"try_divide(sum({deep_z}), sqrt(count({deep_z}))) AS rna_z_score"),
-        )
-    )
+    carriers = _synonymous_calls(variants)
     intron = ["chrom", "intron_start", "intron_end"]
-    known = (
-        gene_model.splicing_events(features)
-        .where("event = 'retained_intron'")
-        .selectExpr("seqname chrom", "start_pos intron_start", "end_pos intron_end", "true known")
-    )
     targets = (
         carriers.selectExpr(*SITE, "inline(targets) AS (gene, transcript_id, effect)")
         .join(exon_edges(features), ["transcript_id", "chrom", "pos"])
@@ -181,12 +154,15 @@ def discover_intron_retention(
         .groupBy(*SITE, "gene", "intron_start", "intron_end", "distance")
         .agg(F.count_distinct("transcript_id").alias("transcript_count"))
     )
+    evidence = _site_evidence(carriers, variants, labels)
+    retained = gene_model.splicing_events(features).where("event = 'retained_intron'")
+    known = retained.selectExpr("seqname", "start_pos", "end_pos", "true").toDF(*intron, "known")
     weighed = (
         targets.join(evidence, list(SITE))
         .join(known.distinct(), intron, "left")
         .selectExpr(
             *targets.columns,
-            *evidence.columns[len(SITE) :],
+            *evidence.drop(*SITE).columns,
             f"""CASE
                 WHEN 2 * retained_samples > tested_samples THEN 'confirmed'
                 WHEN 2 * retained_samples < tested_samples THEN 'refuted'
@@ -199,3 +175,33 @@ def discover_intron_retention(
     )
     finding = "novel AND key_gene AND evidence IN ('confirmed', 'rna_imbalance') AS finding"
     return with_panel_flag(weighed, panels).selectExpr("*", finding)
+
+
+def _synonymous_calls(variants: DataFrame) -> DataFrame:
+    """Consensus calls with their read counts and, in `targets`, their synonymous annotations."""
+    effects = "arrays_zip(ann.gene, ann.featureid, ann.effect)"
+    chosen = calls(
+        variants,
+        consensus=V.IS_CONSENSUS,
+        targets=f"filter({effects}, a -> {V.is_synonymous('a.effect')})",
+        **{count: count for count in _READ_COUNTS},
+    )
+    return materialize(chosen.where("consensus AND array_size(targets) > 0"), "synonymous-calls")
+
+
+def _site_evidence(carriers: DataFrame, variants: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per site: its carriers, their assay results, and their z-scores combined after Stouffer."""
+    # An assay on any stored copy of a call speaks for the call.
+    tested = variants.join(latest_labels(labels, "rna_splicing"), "variant_id")
+    assays = calls(tested, label="label").drop("variant_id")
+    deep_z = f"CASE WHEN {_IS_DEEP} THEN z_score END"
+    return (
+        _with_imbalance(carriers.join(assays, list(SAMPLE_SITE), "left"))
+        .groupBy(*SITE)
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.count("label").alias("tested_samples"),
+            F.expr("count_if(label = 1) AS retained_samples"),
+            F.expr(f"try_divide(sum({deep_z}), sqrt(count({deep_z}))) AS rna_z_score"),
+        )
+    )

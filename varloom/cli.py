@@ -15,6 +15,7 @@ from varloom.analysis import lengths
 from varloom.functions.variants import MIN_CALLERS
 from varloom.jobs import by_gene, by_sample, exports, features, upkeep, variant_collection
 from varloom.operators import entries, vcf
+from varloom.operators.flat_tables import TableFormat
 from varloom.plans.catalog import named_queries
 from varloom.session import build_session
 from varloom.sources.collections import read_collection
@@ -108,15 +109,8 @@ def filter_consensus(spark: SparkSession, args: Namespace) -> None:
 def export_tables(spark: SparkSession, args: Namespace) -> None:
     """Write each VCF file as a flat tab-separated table."""
     labels = args.fields or (schemas.EFFECT_LAYOUT if args.per_effect else schemas.VARIANT_LAYOUT)
-    exports.export_tables(
-        _vcf_lines(spark, args),
-        args.target,
-        labels,
-        args.separator,
-        args.empty,
-        args.per_effect,
-        args.min_callers,
-    )
+    table = TableFormat(labels, args.per_effect, args.separator, args.empty)
+    exports.export_tables(_vcf_lines(spark, args), args.target, table, args.min_callers)
 
 
 def export_documents(spark: SparkSession, args: Namespace) -> None:

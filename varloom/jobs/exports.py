@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions import text
 from varloom.functions.variants import IS_CONSENSUS, MIN_CALLERS
-from varloom.operators import documents, flat_tables, vcf
+from varloom.operators import documents, vcf
+from varloom.operators.flat_tables import VARIANT_TABLE, TableFormat, render_lines
 from varloom.operators.ordering import number_rows, position_block
-from varloom.schemas import EFFECT_LAYOUT, MISSING, SITE, VARIANT_LAYOUT
+from varloom.schemas import SITE
 from varloom.sources.collections import read_collection
 from varloom.sources.text_files import write_lines, write_lines_per_file
 from varloom.sources.workspace import materialize
@@ -40,33 +39,22 @@ def export_consensus_vcfs(
 def export_tables(
     lines: DataFrame,
     folder: str,
-    labels: Sequence[str] = VARIANT_LAYOUT,
-    separator: str = ",",
-    empty: str = MISSING,
-    per_effect: bool = False,
+    table: TableFormat = VARIANT_TABLE,
     min_callers: int | None = MIN_CALLERS,
 ) -> DataFrame:
-    """Write one flat table per VCF file: a header of `labels`, then the rows in source order.
+    """Write one flat table per VCF file: the header, then the rows in source order.
 
-    See `flat_tables.extract_fields` for the labels and options. Returns the rows as written,
-    in `line`, with their place in the source.
+    Returns the rows as written, in `line`, with their place in the source.
     """
     records = vcf.filter_consensus(vcf.records(lines), min_callers)
-    rendered = flat_tables.render_lines(records, labels, separator, empty, per_effect)
-    rows = materialize(rendered, "table-rows")
+    rows = materialize(render_lines(records, table), "table-rows")
     files = lines.where(vcf.IS_VCF_FILE).select("file_path").distinct()
-    # A header has no line number and therefore sorts first.
-    headers = files.withColumn("line", F.lit("\t".join(labels)))
-    table = rows.unionByName(headers, allowMissingColumns=True)
-    write_lines_per_file(table, folder, then_by=["effect_no"] if per_effect else [])
+    headers = files.withColumn("line", F.lit("\t".join(table.labels)))
+    tables = rows.unionByName(headers, allowMissingColumns=True)
+    write_lines_per_file(tables, folder, then_by=["effect_no"] if table.per_effect else [])
     return rows
 
 
-def export_effect_tables(lines: DataFrame, folder: str) -> DataFrame:
-    """Write one 69-field table per VCF file, with a row per annotation and no caller filter."""
-    return export_tables(lines, folder, EFFECT_LAYOUT, per_effect=True, min_callers=None)
-
-
 def export_cohort_vcf(variants: DataFrame, folder: str) -> DataFrame:
     """Write all consensus sites as one sorted, sites-only VCF with sample counts.
 

@@ -7,9 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from varloom.functions import text
 from varloom.sources.workspace import materialize
 
 FOLDS = 3
-_RIDGE = 0.002
+_RIDGE = 0.001
 _MODEL_SCHEMA = (
     "logistic boolean, intercept double, "
     "terms array<struct<name: string, expression: string, weight: double>>"
@@ -149,11 +148,9 @@ def _fit(
         return None
     if len(extremes) == 1:
         return LinearModel(features, [0.0] * len(features), float(extremes.pop()), logistic)
-    estimator = (
-        LogisticRegression(regParam=_RIDGE, maxIter=40, tol=1e-4)
-        if logistic
-        else LinearRegression(regParam=_RIDGE, solver="normal")
-    )
+    # Reweighted least squares needs a handful of passes, where a gradient method needs dozens.
+    family = "binomial" if logistic else "gaussian"
+    estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=10, tol=1e-2)
     fitted = estimator.fit(training.select(array_to_vector("inputs").alias("features"), "label"))
     return LinearModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic)
 

@@ -17,6 +17,15 @@ from varloom.operators.partitioning import fan_out, salted_lookup
 PIECE_ENTRIES = 5000
 """About how many entries go into one piece of a sample's document."""
 
+# Where an exported entry keeps the parts of its variant.
+_KNOWN_FIELDS = {
+    "snvs/": schemas.PLAIN_FIELDS,
+    "snvs/ANN[*]/": schemas.ANNOTATION_FIELDS,
+    "snvs/LOF[*]/": schemas.LOF_FIELDS,
+}
+_KNOWN_PATHS = [prefix + f.label for prefix, fields in _KNOWN_FIELDS.items() for f in fields]
+
+_DOCUMENTS_AT_ONCE = 64
 _ENTRY_LABEL = re.compile(r"#[0-9]+")
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 _FOUND_SCHEMA = (
@@ -83,6 +92,7 @@ def _refuse_constant(name: str) -> None:
 
 
 def _entries_below(node: dict, path: tuple[str, ...]) -> Iterator[tuple[str, str, dict]]:
+    """The gene, label and text values of each entry below an object."""
     for key, value in node.items():
         if not isinstance(value, dict):
             continue
@@ -103,6 +113,7 @@ def _text_values(node: dict, prefix: str) -> dict[str, str]:
 
 
 def _document_rows(document_id: int, body: str) -> list[tuple]:
+    """The rows of `_FOUND_SCHEMA` for one document."""
     try:
         document = json.loads(body, parse_constant=_refuse_constant)
         if not isinstance(document, dict):
@@ -123,8 +134,8 @@ def _find_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     types = (pa.int64(), string, string, string, pa.map_(string, string), string, string)
     names = [column.split()[0] for column in _FOUND_SCHEMA.split(", ")]
     for batch in batches:
-        for start in range(0, batch.num_rows, 64):
-            documents = zip(*batch.slice(start, 64).to_pydict().values())
+        for start in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
+            documents = zip(*batch.slice(start, _DOCUMENTS_AT_ONCE).to_pydict().values())
             if rows := [row for document in documents for row in _document_rows(*document)]:
                 yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
 
@@ -142,26 +153,34 @@ def find_entries(exports: DataFrame) -> DataFrame:
     return exports.select("document_id", "body").mapInArrow(_find_entries, _FOUND_SCHEMA)
 
 
-def to_long_table(found: DataFrame) -> DataFrame:
-    """Give found entries their `ordinal`, `ensg` and a typed variant record `snv`."""
+def _typed_members(prefix: str) -> dict[str, str]:
+    """The typed fields below one path, read from `_values`, the texts at `_KNOWN_PATHS`."""
+    return {
+        field.column: text.typed(
+            f"_values[{_KNOWN_PATHS.index(prefix + field.label)}]", field.sql_type
+        )
+        for field in _KNOWN_FIELDS[prefix]
+    }
+
 
-    def typed(prefix: str, fields: tuple[schemas.Field, ...]) -> dict[str, str]:
-        values = {f: f"get(_values, {paths.index(prefix + f.label)})" for f in fields}
-        return {f.column: text.typed(value, f.sql_type) for f, value in values.items()}
+def _list_of_one(members: dict[str, str]) -> str:
+    """A list that holds one struct of these members, or null if they are all missing."""
+    filled = " OR ".join(f"{value} IS NOT NULL" for value in members.values())
+    return f"CASE WHEN {filled} THEN array({text.named_struct(members)}) END"
 
-    def single(members: dict[str, str]) -> str:
-        filled = " OR ".join(f"{value} IS NOT NULL" for value in members.values())
-        return f"CASE WHEN {filled} THEN array({text.named_struct(members)}) END"
 
-    groups = {
-        "snvs/": schemas.PLAIN_FIELDS,
-        "snvs/ANN[*]/": schemas.ANNOTATION_FIELDS,
-        "snvs/LOF[*]/": schemas.LOF_FIELDS,
+def to_long_table(found: DataFrame) -> DataFrame:
+    """Give found entries their `ordinal`, `ensg` and a typed variant record `snv`.
+
+    `fields` stays, so that nothing is lost that the variant record has no place for.
+    """
+    record = {
+        **_typed_members("snvs/"),
+        "ann": _list_of_one(_typed_members("snvs/ANN[*]/")),
+        "lof": _list_of_one(_typed_members("snvs/LOF[*]/")),
     }
-    paths = [prefix + field.label for prefix, fields in groups.items() for field in fields]
-    plain, annotation, lof = (typed(prefix, fields) for prefix, fields in groups.items())
-    record = {**plain, "ann": single(annotation), "lof": single(lof)}
-    values = f"transform(array({', '.join(map(text.literal, paths))}), path -> fields[path])"
+    paths = ", ".join(map(text.literal, _KNOWN_PATHS))
+    values = f"transform(array({paths}), path -> fields[path])"
     return found.selectExpr("*", f"{values} AS _values").selectExpr(
         "document_id",
         "gene",

@@ -9,12 +9,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from varloom import schemas
-from varloom.functions import text
-from varloom.functions import vcf as vcf_sql
+from varloom.functions import text, vcf_fields
 from varloom.operators import vcf
 from varloom.operators.entries import LINE_HASH
 from varloom.operators.gene_records import with_gene_key
@@ -54,66 +54,71 @@ def with_plain_names(table: DataFrame) -> DataFrame:
     return table.toDF(*(plain.get(dot_free(name), name) for name in table.columns))
 
 
-def _cells(
-    records: DataFrame, labels: Sequence[str], separator: str, empty: str, per_effect: bool
-) -> tuple[DataFrame, list[str], list[str]]:
-    """The records made ready for extraction, their key columns, and the SQL of each cell."""
-    between, nothing = text.literal(separator), text.literal(empty)
-    raw = {"_lof": "LOF"} if per_effect else {"_lof": "LOF", "_ann": "ANN"}
-    cells = []
-    for index, label in enumerate(labels):
-        match = _LIST_LABEL.fullmatch(label)
-        if match is None:
-            raw[f"_cell{index}"] = label
-            cell = text.present(f"_cell{index}")
-            if separator != "," and label not in vcf_sql.FIXED_FIELDS:
-                cell = f"replace({cell}, ',', {between})"
-        elif match["key"] == "ANN" and per_effect:
-            cell = text.present(vcf_sql.annotation_text("_pieces", match["part"]))
-        else:
-            locate = vcf_sql.annotation_text if match["key"] == "ANN" else vcf_sql.lof_text
-            item = text.present(locate("parts", match["part"]))
-            entries = f"_{match['key'].lower()}_entries"
-            cell = f"array_join(transform({entries}, parts -> {item}), {between}, {nothing})"
-        cells.append(f"coalesce({cell}, {nothing})")
-
-    rows = vcf.with_field_text(records, raw)
-    rows = rows.selectExpr("*", f"{vcf_sql.lof_entries('_lof')} AS _lof_entries")
-    if per_effect:
-        return vcf.explode_annotation_pieces(rows), ["file_path", "line_no", "effect_no"], cells
-    rows = rows.selectExpr("*", f"{vcf_sql.annotation_entries('_ann')} AS _ann_entries")
-    return rows, ["file_path", "line_no"], cells
-
-
-def extract_fields(
-    records: DataFrame,
-    labels: Sequence[str] = schemas.VARIANT_LAYOUT,
-    separator: str = ",",
-    empty: str = MISSING,
-    per_effect: bool = False,
-) -> DataFrame:
-    """Project VCF records to one text column per label, in their source spelling.
+@dataclass(frozen=True)
+class TableFormat:
+    """The columns of a flat table and how their values are spelled."""
 
-    A label is a fixed field (`POS`), a flag (`DB`), a genotype value (`GEN[1].AD[0]`), a part of
-    all annotations or LOF entries (`ANN[*].GENE`), or any other INFO key. Lists are joined by
-    `separator` and missing values become `empty`. With `per_effect`, each annotation gets a row.
-    """
-    rows, keys, cells = _cells(records, labels, separator, empty, per_effect)
-    return rows.selectExpr(
-        *keys, *(f"{cell} AS {text.quoted(label)}" for cell, label in zip(cells, labels))
-    )
+    labels: Sequence[str]
+    """Fixed fields (`POS`), flags (`DB`), genotype values (`GEN[1].AD[0]`), parts of the
+    annotations or LOF entries (`ANN[*].GENE`), or any other INFO keys."""
+    per_effect: bool = False
+    """Whether each annotation gets a row of its own, instead of each record."""
+    separator: str = ","
+    """What joins the items of a list."""
+    empty: str = MISSING
+    """What stands for a missing value."""
 
 
-def render_lines(
-    records: DataFrame,
-    labels: Sequence[str] = schemas.VARIANT_LAYOUT,
-    separator: str = ",",
-    empty: str = MISSING,
-    per_effect: bool = False,
-) -> DataFrame:
+VARIANT_TABLE = TableFormat(schemas.VARIANT_LAYOUT)
+EFFECT_TABLE = TableFormat(schemas.EFFECT_LAYOUT, per_effect=True)
+
+
+def extract_fields(records: DataFrame, table: TableFormat = VARIANT_TABLE) -> DataFrame:
+    """Project VCF records to one text column per label, in their source spelling."""
+    cells = (f"{_cell(table, label)} AS {text.quoted(label)}" for label in table.labels)
+    return _select_cells(records, table, *cells)
+
+
+def render_lines(records: DataFrame, table: TableFormat = VARIANT_TABLE) -> DataFrame:
     """Like `extract_fields`, with the cells joined by tabs in the single column `line`."""
-    rows, keys, cells = _cells(records, labels, separator, empty, per_effect)
-    return rows.selectExpr(*keys, f"concat_ws('\t', {', '.join(cells)}) AS line")
+    cells = ", ".join(_cell(table, label) for label in table.labels)
+    return _select_cells(records, table, f"concat_ws('\t', {cells}) AS line")
+
+
+def _select_cells(records: DataFrame, table: TableFormat, *cells: str) -> DataFrame:
+    """Provide the columns that `_cell` reads; select the cells and each row's source."""
+    texts = {
+        f"_text{index}": label
+        for index, label in enumerate(table.labels)
+        if not _LIST_LABEL.fullmatch(label)
+    }
+    rows = vcf.with_field_text(records, {**texts, "_ann": "ANN", "_lof": "LOF"}).selectExpr(
+        "*",
+        f"{vcf_fields.annotation_entries('_ann')} AS _ANN_entries",
+        f"{vcf_fields.lof_entries('_lof')} AS _LOF_entries",
+    )
+    if table.per_effect:
+        effects = vcf.explode_annotation_pieces(rows)
+        return effects.selectExpr("file_path", "line_no", "effect_no", *cells)
+    return rows.selectExpr("file_path", "line_no", *cells)
+
+
+def _cell(table: TableFormat, label: str) -> str:
+    """The text of one column, as SQL."""
+    separator, empty = text.literal(table.separator), text.literal(table.empty)
+    match = _LIST_LABEL.fullmatch(label)
+    if match is None:
+        value = text.present(f"_text{table.labels.index(label)}")
+        if table.separator != "," and label not in vcf_fields.FIXED_FIELDS:
+            value = f"replace({value}, ',', {separator})"
+    elif match["key"] == "ANN" and table.per_effect:
+        value = text.present(vcf_fields.annotation_text("_pieces", match["part"]))
+    else:
+        locate = vcf_fields.annotation_text if match["key"] == "ANN" else vcf_fields.lof_text
+        item = text.present(locate("parts", match["part"]))
+        items = f"transform(_{match['key']}_entries, parts -> {item})"
+        value = f"array_join({items}, {separator}, {empty})"
+    return f"coalesce({value}, {empty})"
 
 
 def check_field_count(lines: DataFrame, width: str | int) -> DataFrame:
@@ -137,6 +142,9 @@ def read_by_position(
 
 
 def _variant_cell(label: str, fields: str = "_fields") -> str:
+    """A column's text in a line of the 68-field layout; null if the layout lacks the column."""
+    if label not in schemas.VARIANT_LAYOUT:
+        return "string(NULL)"
     return f"get({fields}, {schemas.VARIANT_LAYOUT.index(label)})"
 
 
@@ -148,35 +156,36 @@ def with_first_gene(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_entries(lines: DataFrame) -> DataFrame:
-    """Replace each complete `line` of the 68-field layout by a nested, typed variant record."""
+def _part_lists(prefix: str, parts: Sequence[Field]) -> str:
+    """For each part of an annotation or LOF entry, the list of its values in a line."""
+    return f"array({', '.join(text.items(_variant_cell(prefix + part.label)) for part in parts)})"
 
-    def lists(prefix: str, parts: Sequence[Field]) -> str:
-        return f"array({', '.join(text.items(_variant_cell(prefix + f.label)) for f in parts)})"
 
-    def zipped(columns: str, parts: Sequence[Field]) -> str:
-        count = f"array_max(transform({columns}, list -> array_size(list)))"
-        entry = {
-            part.column: text.typed(f"get({columns}[{index}], i)", part.sql_type)
-            for index, part in enumerate(parts)
-        }
-        return f"transform(sequence(0, {count} - 1), i -> {text.named_struct(entry)})"
+def _zip_parts(lists: str, parts: Sequence[Field]) -> str:
+    """The result of `_part_lists` as typed structs, as many as the longest list has items."""
+    count = f"array_max(transform({lists}, list -> array_size(list)))"
+    entry = {
+        part.column: text.typed(f"get({lists}[{index}], i)", part.sql_type)
+        for index, part in enumerate(parts)
+    }
+    return f"transform(sequence(0, {count} - 1), i -> {text.named_struct(entry)})"
+
 
+def to_entries(lines: DataFrame) -> DataFrame:
+    """Replace each complete `line` of the 68-field layout by a nested, typed variant record."""
     record = {
         field.column: text.typed(_variant_cell(field.label), field.sql_type)
-        if field.label in schemas.VARIANT_LAYOUT
-        else f"CAST(NULL AS {field.sql_type})"
         for field in schemas.PLAIN_FIELDS
     }
-    record["ann"] = zipped("_ann", schemas.ANNOTATION_FIELDS)
-    record["lof"] = zipped("_lof", schemas.LOF_FIELDS)
+    record["ann"] = _zip_parts("_ann", schemas.ANNOTATION_FIELDS)
+    record["lof"] = _zip_parts("_lof", schemas.LOF_FIELDS)
     kept = [name for name in lines.columns if name != "line"]
     return (
         lines.selectExpr(*kept, LINE_HASH, f"{text.TAB_FIELDS} AS _fields")
         .selectExpr(
             "*",
-            f"{lists('ANN[*]', schemas.ANNOTATION_FIELDS)} AS _ann",
-            f"{lists('LOF[*].', schemas.LOF_FIELDS)} AS _lof",
+            f"{_part_lists('ANN[*]', schemas.ANNOTATION_FIELDS)} AS _ann",
+            f"{_part_lists('LOF[*].', schemas.LOF_FIELDS)} AS _lof",
         )
         .selectExpr(
             *kept,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom import schemas
-from varloom.functions import text, vcf
+from varloom.functions import text, vcf_fields
 from varloom.functions.variants import MIN_CALLERS
 from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import Field
@@ -85,19 +85,17 @@ def sample_records(lines: DataFrame) -> DataFrame:
 def with_field_text(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Add, for each column name and field label, the field's text as it was written."""
     kept = [text.quoted(name) for name in rows.columns if name not in labels]
-    for helpers in vcf.HELPER_COLUMNS:
+    for helpers in vcf_fields.HELPER_COLUMNS:
         rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in helpers.items()))
-    texts = (f"{vcf.field_text(label)} AS {name}" for name, label in labels.items())
+    texts = (f"{vcf_fields.field_text(label)} AS {name}" for name, label in labels.items())
     return rows.selectExpr(*kept, *texts)
 
 
 def with_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add typed columns. Missing and unparsable values are null; flags are never null."""
     texts = with_field_text(rows, {field.column: field.label for field in fields})
-    kept = map(text.quoted, texts.columns[: -len(fields)])
-    return texts.selectExpr(
-        *kept, *(f"{vcf.typed_field(field.column, field)} AS {field.column}" for field in fields)
-    )
+    typed = {f.column: f"{vcf_fields.typed_field(f.column, f)} AS {f.column}" for f in fields}
+    return texts.selectExpr(*(typed.get(name, text.quoted(name)) for name in texts.columns))
 
 
 def with_site_fields(rows: DataFrame) -> DataFrame:
@@ -140,7 +138,7 @@ def with_variant_record(
 
 def with_first_gene(rows: DataFrame) -> DataFrame:
     """Add `gene`, that of the first annotation or '.', without parsing the other annotations."""
-    return rows.selectExpr("*", f"{vcf.FIRST_GENE} AS _gene").selectExpr(
+    return rows.selectExpr("*", f"{vcf_fields.FIRST_GENE} AS _gene").selectExpr(
         *rows.columns, f"coalesce({text.present('_gene')}, '{schemas.MISSING}') AS gene"
     )
 
@@ -150,17 +148,18 @@ def filter_consensus(rows: DataFrame, min_callers: int | None = MIN_CALLERS) ->
 
     A record whose count is missing or unparsable fails.
     """
-    counted = rows.withColumn("callers_count", F.expr(vcf.CALLERS_COUNT))
+    counted = rows.withColumn("callers_count", F.expr(vcf_fields.CALLERS_COUNT))
     return counted if min_callers is None else counted.where(f"callers_count >= {min_callers:d}")
 
 
 def explode_annotation_pieces(rows: DataFrame) -> DataFrame:
     """One row per annotation, with its place in `effect_no` and its text pieces in `_pieces`."""
     kept = [text.quoted(name) for name in rows.columns]
+    pieces = vcf_fields.pieces("_entry")
     return (
         with_field_text(rows, {"_ann": schemas.ANN.label})
         .selectExpr(*kept, f"posexplode_outer({text.items('_ann')}) AS (_place, _entry)")
-        .selectExpr(*kept, "nvl(_place + 1, 0) AS effect_no", f"{vcf.pieces('_entry')} AS _pieces")
+        .selectExpr(*kept, "nvl(_place + 1, 0) AS effect_no", f"{pieces} AS _pieces")
     )
 
 
@@ -169,22 +168,24 @@ def explode_effects(rows: DataFrame) -> DataFrame:
 
     A record without annotations stays, once, with `effect_no` 0 and null annotation fields.
     """
-    pieces = explode_annotation_pieces(rows)
-    return pieces.selectExpr("*", f"{vcf.annotation('_pieces')} AS annotation").drop("_pieces")
+    annotation = f"{vcf_fields.annotation('_pieces')} AS annotation"
+    return explode_annotation_pieces(rows).selectExpr("*", annotation).drop("_pieces")
 
 
 def explode_lof(rows: DataFrame) -> DataFrame:
     """One row per loss-of-function entry, with its place from 1 in `lof_no` and its fields."""
     parsed = with_lof(rows.where("line RLIKE 'LOF='"))
+    # From a plain `posexplode` the optimizer would infer a filter that parses LOF once more.
     entries = parsed.selectExpr(*rows.columns, "posexplode_outer(lof) AS (_place, _entry)")
-    return entries.where("_place >= 0").selectExpr(*rows.columns, "_place + 1 lof_no", "_entry.*")
+    numbered = entries.selectExpr(*rows.columns, "_place + 1 AS lof_no", "_entry.*")
+    return numbered.where("lof_no IS NOT NULL")
 
 
 def with_failure_reason(rows: DataFrame) -> DataFrame:
     """Add `reason`: the first thing that a record lacks for a clean import, or null."""
     labels = {"_pos": "POS", "_ref": "REF", "_callers": "CALLERS_COUNT", "_ann": "ANN"}
     parsed = with_field_text(rows, labels).selectExpr("*", f"size({text.TAB_FIELDS}) AS _width")
-    wrong_pieces = f"size({vcf.pieces('entry')}) <> {len(vcf.ANNOTATION_PIECES)}"
+    wrong_pieces = f"size({vcf_fields.pieces('entry')}) <> {len(vcf_fields.ANNOTATION_PIECES)}"
     reason = rf"""CASE
         WHEN _width < 8 THEN 'short'
         WHEN coalesce({text.integer("_pos")}, 0) < 1 THEN 'pos'

@@ -9,7 +9,7 @@ from varloom.operators import documents, flat_tables, vcf
 from varloom.operators.ordering import number_lines
 from varloom.operators.partitioning import spread
 from varloom.plans.inputs import read_text_table
-from varloom.schemas import EFFECT_LAYOUT, SITE
+from varloom.schemas import SITE
 from varloom.sources.tables import read_table, read_tables
 from varloom.sources.workspace import scratch_path
 
@@ -30,7 +30,7 @@ def extract_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sanitize_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 69 fields of every effect row, under column names without dots."""
     records = vcf.records(read_text_table(spark, sf_dir, "vcf_lines"))
-    effects = flat_tables.extract_fields(records, EFFECT_LAYOUT, per_effect=True)
+    effects = flat_tables.extract_fields(records, flat_tables.EFFECT_TABLE)
     return flat_tables.sanitize_columns(effects)
 
 
@@ -44,7 +44,8 @@ def variant_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def effect_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each VCF as a flat 69-field table with a line per effect; list the written lines."""
     lines = read_text_table(spark, sf_dir, "vcf_lines")
-    rows = exports.export_effect_tables(lines, scratch_path(spark, "effect-tables"))
+    folder = scratch_path(spark, "effect-tables")
+    rows = exports.export_tables(lines, folder, flat_tables.EFFECT_TABLE, min_callers=None)
     numbered = number_lines(rows, "row_no", order=["line_no", "effect_no"])
     return numbered.select("file_path", "row_no", "line")
 
