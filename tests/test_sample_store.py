@@ -1,6 +1,7 @@
 """The by-sample store: upserts, replacements, stopped runs and lookups."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -92,6 +93,22 @@ def test_compaction_keeps_entries_and_samples_and_reads_one_run(spark, store):
     assert contents(store.entries()) == [("7", "A.1", 1, 41), START[3]]
 
 
+def test_a_sample_is_fetched_from_one_shard_of_a_snapshot(spark, store):
+    store.compact(shards=16)
+    (own,) = {row[0] for row in store.entries("7").selectExpr("input_file_name()").collect()}
+    for path in Path(store.location).glob("snapshot/**/*.parquet"):
+        if str(path) not in own:
+            path.write_bytes(b"made unreadable for the test")
+    assert contents(store.entries("7")) == [START[2]]
+
+
+def test_a_store_without_entries_can_be_compacted(spark, tmp_path):
+    store = SampleStore(spark, str(tmp_path / "store"))
+    by_sample.load_vcf_lines(vcf_lines(spark, {"quiet.vcf": ["#"]}), store)
+    store.compact()
+    assert (contents(store.entries("quiet")), rows_of(store.samples())) == ([], [("quiet",)])
+
+
 def test_lookup(spark, store):
     entries = store.entries()
     assert contents(lookup(entries)) == START

@@ -127,13 +127,13 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch the entries of a sample, of some genes, or of both."""
-    stored = SampleStore.existing(spark, args.store).entries()
-    _deliver(entries.lookup(stored, args.sample, args.genes), args)
+    stored = SampleStore.existing(spark, args.store).entries(args.sample)
+    _deliver(entries.lookup(stored, genes=args.genes), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold all writes to a by-sample store into one sorted snapshot, which reads faster."""
-    SampleStore.existing(spark, args.store).compact()
+    SampleStore.existing(spark, args.store).compact(args.shards)
 
 
 def exon_lengths(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +170,7 @@ _ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "drop the samples' earlier entries"},
     "--strip-dots": {"action": "store_true", "help": "group gene names without their dots"},
     "--waves": {"type": int, "default": 8, "help": "in how many steps to commit"},
+    "--shards": {"type": int, "default": 64, "help": "into how many folders to sort the samples"},
     "--once": {"action": "store_true", "help": "stop when all present files are imported"},
     "--per-effect": {"action": "store_true", "help": "tables have a line per annotation"},
     "--fields": {"nargs": "+", "help": "labels such as POS, DB, GEN[1].AD[0] or ANN[*].GENE"},
@@ -201,7 +202,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     export_documents: ("store", "target", "--format"),
     apply_updates: ("updates", "store", "rejects"),
     lookup: ("store", "--sample", "--genes", *_RESULT),
-    compact: ("store",),
+    compact: ("store", "--shards"),
     exon_lengths: ("collection", "--format", "--biotype", "--below", "--feature-type"),
     query: ("name", "tables", *_RESULT),
 }

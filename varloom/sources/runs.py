@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varloom.sources.collections import append_collection
+from varloom.sources.collections import BATCH_ROWS
 from varloom.sources.filesystem import Folder
 
 
 class RunLog:
-    """The runs at one location."""
+    """The runs at one location. A table that has `partition_by` columns gets folders for them."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
         self.location = location.rstrip("/")
+        self._partition_by = partition_by
         self._spark = spark
         self._markers = Folder(spark, f"{self.location}/runs")
 
@@ -43,7 +44,9 @@ class RunLog:
         run = max(self._marked("started"), default=0) + 1
         self._markers.create_marker(f"{run}.started")
         for table, rows in tables.items():
-            append_collection(rows, f"{self.location}/{table}/run={run}")
+            folders = [name for name in self._partition_by if name in rows.columns]
+            writer = rows.write.partitionBy(folders).option("maxRecordsPerFile", BATCH_ROWS)
+            writer.parquet(f"{self.location}/{table}/run={run}")
         return run
 
     def complete(self, run: int, snapshot: bool = False) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.schemas import ENTRY_KEY, VARIANT_TYPE
@@ -26,6 +26,9 @@ ENTRY_COLUMNS = {
 _ENTRY_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in ENTRY_COLUMNS.items())
 _SAMPLE_SCHEMA = "sample_id string"
 
+# A snapshot has one folder per shard of samples; its path also records how many there are.
+_SHARDED_SCHEMA = f"{_ENTRY_SCHEMA}, shards int, shard bigint"
+
 
 class SampleStore:
     """Entries and a register of samples, kept as runs of Parquet files.
@@ -37,7 +40,7 @@ class SampleStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        self._log = RunLog(spark, location)
+        self._log = RunLog(spark, location, partition_by=["shards", "shard"])
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> SampleStore:
@@ -47,16 +50,25 @@ class SampleStore:
             raise FileNotFoundError(f"there is no by-sample store at {location}")
         return store
 
-    def entries(self) -> DataFrame:
-        """The current entries, with the columns of `ENTRY_COLUMNS`."""
-        runs = self._log.runs_of("entries")
-        replacements = self._log.runs_of("replaced_samples")
-        rows = self._log.read("entries", _ENTRY_SCHEMA, runs)
-        if later := [run for run in runs[1:] if run in replacements]:
+    def entries(self, sample_id: str | None = None) -> DataFrame:
+        """The current entries, of all samples or of one, with the columns of `ENTRY_COLUMNS`."""
+        writes, replacements = self._log.runs_of("entries"), self._log.runs_of("replaced_samples")
+        rows = self._log.read("entries", _ENTRY_SCHEMA, writes)
+        if snapshots := self._log.runs_of("snapshot"):
+            snapshot = self._log.read("snapshot", _SHARDED_SCHEMA, snapshots)
+            if sample_id is not None:
+                snapshot = snapshot.where(F.col("shard") == _shard(F.lit(sample_id)))
+            rows = rows.unionByName(snapshot.select(*ENTRY_COLUMNS, F.lit(0).alias("run")))
+        else:
+            # The very first write has nothing to supersede.
+            writes = writes[1:]
+        if later := [run for run in writes if run in replacements]:
             replaced = self._log.read("replaced_samples", _SAMPLE_SCHEMA, later)
             rows = _not_superseded(rows, replaced, ("sample_id",))
-        if later := [run for run in runs[1:] if run not in replacements]:
+        if later := [run for run in writes if run not in replacements]:
             rows = _not_superseded(rows, self._log.read("entries", _ENTRY_SCHEMA, later), ENTRY_KEY)
+        if sample_id is not None:
+            rows = rows.where(F.col("sample_id") == sample_id)
         return rows.drop("run")
 
     def samples(self) -> DataFrame:
@@ -90,13 +102,22 @@ class SampleStore:
         samples = samples.select("sample_id").distinct()
         self._log.append({"entries": _conform(entries), "replaced_samples": samples})
 
-    def compact(self) -> None:
-        """Write the current state as a snapshot, sorted so that lookups skip most of it.
+    def compact(self, shards: int = 64) -> None:
+        """Write the current state as a sorted snapshot, of which a sample's lookup opens one shard.
 
         Earlier runs are no longer read afterwards; their folders may be deleted at leisure.
         """
-        entries = self.entries().orderBy(*ENTRY_KEY)
-        self._log.append({"entries": entries, "registered_samples": self.samples()}, snapshot=True)
+        counted = self.entries().withColumn("shards", F.lit(shards))
+        sharded = counted.withColumn("shard", _shard(F.col("sample_id")))
+        tables = {
+            "snapshot": sharded.orderBy("shards", "shard", *ENTRY_KEY),
+            "registered_samples": self.samples(),
+        }
+        self._log.append(tables, snapshot=True)
+
+
+def _shard(sample_id: Column) -> Column:
+    return F.pmod(F.xxhash64(sample_id), F.col("shards"))
 
 
 def _conform(entries: DataFrame) -> DataFrame:

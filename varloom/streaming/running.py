@@ -64,7 +64,7 @@ class Feed:
     def deliver(self, number: int, deliveries: int) -> None:
         """Hand over one of the parts that together make up the table."""
         part = F.pmod(F.xxhash64(*self._keys), F.lit(deliveries))
-        append_collection(self._table.where(part == number), self._inbox, batch_rows=0)
+        append_collection(self._table.where(part == number), self._inbox)
 
 
 def replay(feeds: Sequence[Feed], *writers: DataStreamWriter, deliveries: int = 2) -> None:
