@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from varloom.plans import estimates
 from varloom.plans.catalog import with_definitions
 
 
@@ -16,8 +18,8 @@ def run_sql(tables: str | Path, statement: str) -> pa.Table:
     """Run a statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(tables).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+            parts = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{parts}')")
         return pa.table(connection.sql(statement))
 
 
@@ -26,6 +28,11 @@ def ask(tables: str | Path, statement: str) -> list[tuple]:
     return rows_of(run_sql(tables, with_definitions(statement)))
 
 
+def ground_truth(tables: str | Path, name: str) -> list[tuple]:
+    """The exact rows behind an estimate, from the SQL file of that name beside the estimates."""
+    return ask(tables, files(estimates).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """All rows as tuples, in an order that depends only on their values."""
     if isinstance(table, DataFrame):

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests import building
-from tests.comparing import ask, rows_of
+from tests.comparing import ask, ground_truth, rows_of
 from varloom.analysis import quality, tumors
 from varloom.jobs.upkeep import extend_gene_summaries
 from varloom.plans.estimates import queries
@@ -18,11 +18,7 @@ def tables(request):
 
 
 def test_gene_counts_are_close(spark, tables):
-    exact = ask(
-        tables,
-        """SELECT gene, count(DISTINCT variant_id), count(DISTINCT (chrom, pos, ref, alt)),
-            count(DISTINCT sample_id) FROM annotations WHERE gene IS NOT NULL GROUP BY gene""",
-    )
+    exact = ground_truth(tables, "exact_gene_counts")
     found = rows_of(queries.approx_gene_site_counts(spark, tables))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     for estimate, truth in zip(found, exact):
@@ -41,11 +37,7 @@ def test_gene_summaries_of_separate_imports_merge(spark, tmp_path):
 
 
 def test_percentiles_are_within_their_rank_error(spark, tables):
-    groups = ask(
-        tables,
-        """SELECT source, feature_type, list(length ORDER BY length)
-        FROM stored_features WHERE length >= 0 GROUP BY ALL""",
-    )
+    groups = ground_truth(tables, "sorted_lengths")
     lengths = {(source, kind): values for source, kind, values in groups}
     found = rows_of(queries.approx_length_quantiles(spark, tables))
     assert [row[:3] for row in found] == [(*key, p) for key in lengths for p in (1, 25, 50, 75, 99)]
@@ -86,11 +78,7 @@ def test_large_samples_are_related_through_their_sketches(spark):
 
 
 def test_the_lab_draw_is_balanced_and_repeatable(spark, tables):
-    strata = ask(
-        tables,
-        """SELECT coalesce(ann[1].impact, '.'), callers_count >= 2 IS TRUE,
-            list(variant_id ORDER BY variant_id) FROM somatic_variants GROUP BY ALL""",
-    )
+    strata = ground_truth(tables, "strata")
     found = rows_of(queries.review_sample(spark, tables))
     drawn = defaultdict(list)
     for variant_id, impact, consensus, size, weight in found:

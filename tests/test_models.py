@@ -9,7 +9,7 @@ import pytest
 
 from tests import building
 from tests.building import NEW_YEAR
-from tests.comparing import ask, rows_of
+from tests.comparing import ask, ground_truth, rows_of
 from varloom.models import selection, signatures, subtypes, variant_scores
 from varloom.models.regression import LinearModel
 from varloom.plans.estimates import queries
@@ -52,28 +52,15 @@ def test_imputed_damage_on_held_out_sites(spark, labelled_tables):
 
 def test_odd_rows_get_their_label_and_a_probability(spark, odd_tables):
     calls = rows_of(queries.call_confidence_model(spark, odd_tables))
-    assert [row[:-1] for row in calls] == ask(
-        odd_tables,
-        """SELECT variant_id, label FROM somatic_variants
-        LEFT JOIN (FROM latest_labels WHERE assay = 'resequencing') USING (variant_id)""",
-    )
+    assert [row[:-1] for row in calls] == ground_truth(odd_tables, "resequencing_labels")
     splices = rows_of(queries.splice_damage_model(spark, odd_tables))
-    assert [row[:-1] for row in splices] == ask(
-        odd_tables,
-        """SELECT variant_id, bool_or(is_synonymous), label FROM annotations
-        LEFT JOIN (FROM latest_labels WHERE assay = 'rna_splicing') USING (variant_id)
-        WHERE is_splice GROUP BY ALL""",
-    )
+    assert [row[:-1] for row in splices] == ground_truth(odd_tables, "splicing_labels")
     assert all(0 <= row[-1] <= 1 for row in calls + splices)
 
 
 def test_odd_sites_get_a_finite_damage_score(spark, odd_tables):
     sites = rows_of(queries.damage_score_imputation(spark, odd_tables))
-    assert [row[:-1] for row in sites] == ask(
-        odd_tables,
-        """SELECT chrom, pos, ref, alt, max(value) FILTER (score = 'dbnsfp_cadd_phred')
-        FROM site_scores GROUP BY ALL HAVING bool_or(score NOT LIKE '%cadd%')""",
-    )
+    assert [row[:-1] for row in sites] == ground_truth(odd_tables, "observed_damage")
     assert all(math.isfinite(row[-1]) for row in sites)
 
 
@@ -130,14 +117,7 @@ def test_a_sites_own_score_never_predicts_it(spark):
 def test_signatures_explain_the_counts(spark, request, dataset, least_cosine):
     tables = request.getfixturevalue(dataset)
     rows = rows_of(queries.mutational_signatures(spark, tables))
-    assert [row[:3] for row in rows if row[2]] == ask(
-        tables,
-        """SELECT sample_id,
-            if(r IN ('C', 'T'), r || '>' || a, translate(r || '>' || a, 'ACGT', 'TGCA')),
-            count(DISTINCT (chrom, pos, ref, alt))
-        FROM (SELECT *, upper(ref) AS r, upper(alt) AS a FROM somatic_variants)
-        WHERE r <> a AND r IN ('A', 'C', 'G', 'T') AND a IN ('A', 'C', 'G', 'T') GROUP BY ALL""",
-    )
+    assert [row[:3] for row in rows if row[2]] == ground_truth(tables, "substitution_counts")
     counts, exposures, weights, fitted = (
         np.array([row[column] for row in rows]).reshape(len(rows) // 6, 6, -1)
         for column in range(2, 6)
@@ -224,10 +204,38 @@ def test_selection_finds_the_planted_gene_but_not_the_long_or_the_mutable_one(sp
     assert neutral.expected_patients.sum() == pytest.approx(neutral.patient_count.sum(), rel=0.1)
 
 
+def negative_binomial_tail(seen, mean, shape):
+    share = mean / (mean + shape)
+    term, below = (1 - share) ** shape, 0
+    for count in range(seen):
+        below += term
+        term *= share * (shape + count) / (count + 1)
+    return 1 - below
+
+
 @pytest.mark.parametrize("dataset", ["odd_tables", "sample_tables"])
-def test_selection_adjusts_for_the_number_of_genes(spark, request, dataset):
-    genes = queries.driver_gene_discovery(spark, request.getfixturevalue(dataset)).toPandas()
-    assert genes.gene_id.is_unique and genes.p_value.between(0, 1).all()
+def test_selection_against_brute_force(spark, request, dataset):
+    tables = request.getfixturevalue(dataset)
+    genes = queries.driver_gene_discovery(spark, tables).toPandas().set_index("gene_id")
+    columns = ["patient", "gene_id", "damaging", "synonymous"]
+    hits = pd.DataFrame(ground_truth(tables, "patient_gene_hits"), columns=columns)
+    hits = hits[hits.gene_id.isin(genes.index)].assign(hit=lambda rows: rows.damaging > 0)
+    counts = hits.groupby("gene_id").sum(numeric_only=True).reindex(genes.index, fill_value=0)
+    found = genes[["damaging_count", "synonymous_count", "patient_count"]]
+    assert genes.index.is_unique and (found.to_numpy() == counts.to_numpy()).all()
+
+    damaging, synonymous = counts.damaging.sum() + 0.5, counts.synonymous.sum() + 0.5
+    neutral = synonymous * genes.coding_bases / genes.coding_bases.sum()
+    excess = ((counts.synonymous - neutral) ** 2 - counts.synonymous) / neutral**2
+    prior = 1 / excess.mean().clip(0.01, 1)
+    shapes = prior + counts.synonymous
+    background = damaging / synonymous * neutral * shapes / (prior + neutral)
+    burdens = hits.groupby("patient").damaging.sum() / damaging
+    expected = (1 - np.exp(-np.outer(background, burdens))).sum(axis=1)
+    assert genes.expected_patients.to_numpy() == pytest.approx(expected, rel=0.005)
+    tails = list(map(negative_binomial_tail, genes.patient_count, expected, shapes))
+    assert genes.p_value.tolist() == pytest.approx(tails, rel=0.1)
+
     rates = genes.p_value * len(genes) / genes.p_value.rank(method="max")
-    expected = [min(1, rates[genes.p_value >= p].min()) for p in genes.p_value]
-    assert genes.q_value.tolist() == pytest.approx(expected)
+    adjusted = [min(1, rates[genes.p_value >= p].min()) for p in genes.p_value]
+    assert genes.q_value.tolist() == pytest.approx(adjusted)

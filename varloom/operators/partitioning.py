@@ -24,7 +24,10 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session is set to shuffle into; one per core if nobody chose."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    # A cluster that allocates executors on demand has hardly any cores yet when a job is planned.
+    least = 1 if context.master.startswith("local") else 200
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or max(context.defaultParallelism, least))
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
