@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators import flat_tables, gene_records, vcf
-from varloom.sources.collections import append_collection
+from varloom.operators.partitioning import salted_lookup
+from varloom.sources.collections import append_collection, union_collections
 from varloom.sources.filesystem import require_outside
 from varloom.sources.runs import RunLog
 from varloom.sources.text_files import read_vcf_folder
@@ -66,7 +67,7 @@ def load_resumably(
     """
     log = RunLog(lines.sparkSession, location)
     done = log.read("files", _FILES_SCHEMA)
-    pending = vcf.sample_ids(lines.join(done, "file_path", "left_anti"))
+    pending = vcf.sample_ids(lines).join(done, "file_path", "left_anti")
     pending = pending.withColumn("wave", F.pmod(F.xxhash64("sample_id"), F.lit(waves)))
     for (wave,) in sorted(pending.select("wave").distinct().collect()):
         files = pending.where(F.col("wave") == wave).drop("wave")
@@ -100,15 +101,12 @@ def load_effect_tables(lines: DataFrame, location: str, rejects: str) -> None:
     line with the wrong number of fields.
     """
     files = materialize(flat_tables.check_effect_headers(lines), "table-headers")
-    accepted = lines.select("sample_id", "file_path", "line_no", "line").join(
-        files.where("reason IS NULL").selectExpr("file_path", "size(names) AS width"), "file_path"
-    )
-    checked = flat_tables.check_field_count(accepted, "width").drop("width")
-    refused = files.where("reason IS NOT NULL").drop("names")
-    set_aside = checked.where("reason IS NOT NULL").unionByName(refused, allowMissingColumns=True)
+    names = files.where("reason IS NULL").drop("reason")
+    lines = lines.select("sample_id", "file_path", "line_no", "line")
+    named = salted_lookup(lines, names, ["file_path"], by=["line_no"])
+    checked = flat_tables.check_field_count(named, "size(names)")
+    set_aside = union_collections(checked, files).where("reason IS NOT NULL").drop("names")
     append_collection(set_aside, rejects)
 
-    # The names join the lines only after the shuffle, which they would otherwise dominate.
     blocked = gene_records.in_blocks(checked.where("reason IS NULL").drop("reason"))
-    effects = flat_tables.effect_rows(blocked.join(files.drop("reason"), "file_path"))
-    append_collection(gene_records.gene_rollup(effects), location)
+    append_collection(gene_records.gene_rollup(flat_tables.effect_rows(blocked)), location)

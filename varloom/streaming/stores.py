@@ -10,6 +10,8 @@ from varloom.analysis import lengths
 from varloom.functions.variants import MIN_CALLERS
 from varloom.jobs.by_sample import apply_updates
 from varloom.operators import entries, gtf, vcf
+from varloom.operators.partitioning import salted_lookup
+from varloom.schemas import ENTRY_KEY
 from varloom.sources.filesystem import require_outside
 from varloom.sources.sample_store import SampleStore
 from varloom.sources.text_files import glob_escape, read_lines
@@ -28,9 +30,10 @@ def merge_vcf_files(lines: DataFrame, location: str, min_callers: int | None = M
     """
     store = SampleStore(lines.sparkSession, location)
     files = vcf.sample_ids(lines)
-    stored = store.entries().join(files, "sample_id", "left_semi")
+    stored = salted_lookup(store.entries(), files, ["sample_id"], by=ENTRY_KEY, how="left_semi")
+    stored = salted_lookup(stored, files, ["file_path"], by=ENTRY_KEY, how="left_anti")
     # Entries that came from no file keep their order, ahead of all others.
-    earlier = stored.join(files, "file_path", "left_anti").selectExpr(
+    earlier = stored.selectExpr(
         "sample_id",
         "gene",
         "nvl(file_path, '') AS file_path",
