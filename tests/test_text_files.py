@@ -3,6 +3,8 @@
 import gzip
 import logging
 
+import pytest
+
 from tests.building import write_files
 from tests.comparing import rows_of
 from varloom.sources.text_files import (
@@ -41,6 +43,11 @@ def test_a_folder_without_vcf_files_has_no_lines(spark, tmp_path):
     assert rows_of(read_vcf_folder(spark, write_files(tmp_path, {"notes.txt": ["x"]}))) == []
 
 
+def test_a_file_is_not_taken_for_an_empty_folder(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_vcf_folder(spark, f"{write_files(tmp_path, {'a.vcf': ['x']})}/a.vcf")
+
+
 def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         read_vcf_folder(spark, write_files(tmp_path, {"_hidden.vcf": ["x"], "seen.vcf": ["x"]}))

@@ -62,9 +62,12 @@ def nearest_splice_sites(variants: DataFrame, features: DataFrame) -> DataFrame:
         "struct(site, side) AS above",
     )
     stretches = materialize(stretches, "stretches")
-    extents = stretches.groupBy("seqname").agg(F.expr("min(end_pos) lo"), F.expr("max(end_pos) hi"))
+    extents = stretches.groupBy("seqname").agg(
+        F.min("end_pos").alias("lo"), F.max("end_pos").alias("hi")
+    )
     positions = variants.selectExpr("variant_id", "chrom AS seqname", "pos")
     bounded = salted_lookup(positions, extents, ["seqname"], by=["variant_id"], how="left")
+    # A variant beyond the outermost site looks up that site's stretch.
     probes = bounded.selectExpr(*positions.columns, "least(greatest(pos, lo), hi) AS clamped")
     found = (
         intervals.range_join(probes, stretches, ["seqname"], "clamped")

@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-    ranked = both_ways.selectExpr("*", f"xxhash64({seed}, a) rank_a", f"xxhash64({seed}, b) rank_b")
+    ranked = both_ways.selectExpr("*", *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"))
     roots = ranked.mapInArrow(_local_roots, "node string, root string")
     return roots.groupBy("node").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS component"))
 

@@ -95,7 +95,7 @@ def frequent_sets(cells: DataFrame, basket_count: int, min_count: int, max_size:
     """
     items = frequent_items(cells, min_count)
     pairs = pair_counts(cells, items, basket_count).where(f"together >= {min_count:d}")
-    levels = [materialize(pairs.selectExpr("array(item_a, item_b) items", "together"), "pairs")]
+    levels = [materialize(pairs.selectExpr("array(item_a, item_b) AS items", "together"), "pairs")]
     bitmaps = _bitmaps(cells.join(items, "item", "left_semi"))
     for size in range(3, max_size + 1):
         counted = _count_sets(_extend(levels[-1], levels[0]), bitmaps, size)
@@ -118,7 +118,8 @@ def _extend(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     steps = pairs.selectExpr("items[0] AS last", "items[1] AS next")
     grown = sets.selectExpr("items AS base", "element_at(items, -1) AS last").join(steps, "last")
     siblings = grown.selectExpr("*", "concat(slice(base, 1, size(base) - 1), array(next)) AS items")
-    return siblings.join(sets, "items", "left_semi").selectExpr("concat(base, array(next)) items")
+    supported = siblings.join(sets, "items", "left_semi")
+    return supported.selectExpr("concat(base, array(next)) AS items")
 
 
 def _count_sets(candidates: DataFrame, bitmaps: DataFrame, size: int) -> DataFrame:

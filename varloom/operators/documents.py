@@ -43,7 +43,7 @@ def to_sample_documents(
     `piece_entries` entries gets several rows, told apart by `piece`, that together hold each
     entry once, so no task has to build a hypermutated tumor alone.
     """
-    sizes = entries.groupBy("sample_id").agg(F.expr(f"ceil(count(*) / {piece_entries:d}) pieces"))
+    sizes = entries.groupBy("sample_id").agg(F.ceil(F.count("*") / piece_entries).alias("pieces"))
     run_of_ordinals = f"ordinal DIV {max(1, piece_entries // 10)}"
     large = sizes.where("pieces > 1")
     sized = salted_lookup(entries, large, ["sample_id"], by=["gene", "ordinal"], how="left")

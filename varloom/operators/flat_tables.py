@@ -214,7 +214,9 @@ def read_by_header(lines: DataFrame, fields: Sequence[Field] = TABLE_FIELDS) ->
     # An absent name gets the place just past the last field, which reads as null.
     place = "size(names) - int(array_position(reverse(names), name))"
     layouts = headers(lines).selectExpr(
-        "file_path", "size(names) AS _width", f"transform(array({wanted}), name -> {place}) _places"
+        "file_path",
+        "size(names) AS _width",
+        f"transform(array({wanted}), name -> {place}) AS _places",
     )
     described = salted_lookup(lines, materialize(layouts, "layouts"), ["file_path"], by=["line_no"])
     complete = check_field_count(described, "_width").where("reason IS NULL")

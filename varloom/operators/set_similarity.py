@@ -61,9 +61,12 @@ class SimilarSets:
         """
         leaders = (
             self._prefixes.groupBy(*self._items)
-            .agg(F.count("*").alias("sets"), F.expr("min_by((set_id, size), xxhash64(set_id)) one"))
+            .agg(
+                F.count("*").alias("sets"),
+                F.expr("min_by(struct(set_id, size), xxhash64(set_id)) AS leader"),
+            )
             .where(F.col("sets") > crowd)
-            .selectExpr(*self._items, "one.set_id AS set_a", "one.size AS size_a")
+            .selectExpr(*self._items, "leader.set_id AS set_a", "leader.size AS size_a")
         )
         if leaders.isEmpty():
             unsettled = self._prefixes.withColumn("settled", F.lit(False))

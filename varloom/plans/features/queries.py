@@ -47,10 +47,9 @@ def import_gtf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import GTF text into a feature collection; list what is stored."""
     location = scratch_path(spark, "features")
     jobs.append_features(gtf.parse_features(_lines(spark, sf_dir)), location)
+    pairs = "transform(sort_array(map_entries(attributes)), pair -> pair.key || '=' || pair.value)"
     return read_collection(spark, location).selectExpr(
-        *("file_path", "line_no", *gtf.POSITIONAL_FIELDS),
-        "transform(sort_array(map_entries(attributes)), e -> e.key || '=' || e.value) attributes",
-        "exon_number",
+        "file_path", "line_no", *gtf.POSITIONAL_FIELDS, f"{pairs} AS attributes", "exon_number"
     )
 
 

@@ -26,6 +26,10 @@ class Folder:
         """Whether anything is at the location."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether the location exists and is not a plain file."""
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def holds(self, other: Folder) -> bool:
         """Whether another folder is this one or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri}/")

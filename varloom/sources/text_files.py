@@ -81,7 +81,7 @@ def _plain_path(uri: str, prefix: str) -> Column:
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """Read the files directly in a folder whose names have this suffix; case matters."""
     listing = Folder(spark, folder)
-    if not listing.exists():
+    if not listing.is_folder():
         raise FileNotFoundError(f"there is no folder {folder}")
     if hidden := set(listing.names(f"_*{suffix}")) - {"_SUCCESS"}:
         _log.warning("Spark skips files whose names start with '_': %s", sorted(hidden))
