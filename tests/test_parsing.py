@@ -14,7 +14,7 @@ from varloom.operators import flat_tables, gtf, vcf
 from varloom.operators.flat_tables import TableFormat
 
 few_examples = settings(
-    max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
 
 
