@@ -156,7 +156,7 @@ def test_a_variant_table_loads_as_the_records_it_came_from(spark, tmp_path):
 
 
 def test_effect_tables_report_what_they_refuse(spark, tmp_path):
-    header = "POS\tANN[*].GENE\tANN[*].GENEID\tANN[*].EFFECT\tGEN[0].DP"
+    header = "\t".join(["POS", "ANN[*].GENE", "ANN[*].GENEID", "ANN[*].EFFECT", "GEN[0].DP"])
     files = {
         "good.csv": [header, '5\tA.1\tG\t"e\t.', "6\tA1"],
         "twice.csv": [header + "\tP.OS"],
