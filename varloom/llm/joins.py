@@ -1,0 +1,94 @@
+"""Joins that spread hot keys and leave rows without a partner out of the shuffle.
+
+Two kinds of table are broadcast, and neither grows with the data: a Bloom filter of at most
+2**20 rows, and a list of at most 1,024 hot keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from varloom.operators.partitioning import shuffle_partitions
+
+BLOOM_WORD_BITS = 20
+"""The top bits of a hash choose one of a Bloom filter's 64-bit words."""
+
+BLOOM_SHIFTS = (0, 6, 12)
+"""Three groups of six low bits choose the bits within that word."""
+
+HOT_KEYS = 1024
+"""A key outside the most frequent 1,024 holds less than a thousandth of the rows."""
+
+
+def bloom_filter(rows: DataFrame, hashed: Column) -> DataFrame:
+    """The non-empty words (`_word`, `_bits`) of a Bloom filter over a column of 64-bit hashes."""
+    word, bits = _bloom_place(hashed)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows that may match a row of `wanted` and those that cannot.
+
+    All columns of `wanted` are keys. The more rows it has, the more rows land on the first side
+    in vain, so an exact join must follow.
+    """
+    hashed = F.xxhash64(*wanted.columns)
+    word, bits = _bloom_place(hashed)
+    probed = rows.join(F.broadcast(bloom_filter(wanted, hashed)), word == F.col("_word"), "left")
+    found = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(found).select(rows.columns), probed.where(~found).select(rows.columns)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that match a row of `wanted` in its columns, and a few others."""
+    return split_by_keys(rows, wanted)[0]
+
+
+def _bloom_place(hashed: Column) -> tuple[Column, Column]:
+    bits = F.lit(0).cast("long")
+    for shift in BLOOM_SHIFTS:
+        bits = bits.bitwiseOR(single_bit(F.shiftright(hashed, shift)))
+    return F.shiftrightunsigned(hashed, 64 - BLOOM_WORD_BITS), bits
+
+
+def single_bit(hashed: Column) -> Column:
+    """A bigint in which only the bit is set that the low six bits of a hash choose."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+
+
+class HotKeys:
+    """The most frequent keys of a table, each with the number of tasks to deal its rows to."""
+
+    def __init__(self, counts: DataFrame, rows_per_salt: int = 128):
+        """`counts` has the key columns and their `count`, as `groupBy(...).count()` gives."""
+        self.keys = [name for name in counts.columns if name != "count"]
+        most = shuffle_partitions(counts.sparkSession)
+        salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most))
+        self._salts = F.broadcast(
+            counts.where(F.col("count") > rows_per_salt)
+            .orderBy(F.desc("count"), *self.keys)
+            .limit(HOT_KEYS)
+            .select(*self.keys, salts.alias("_salts"))
+        )
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> HotKeys:
+        """Count a table's keys and keep the hot ones."""
+        return cls(rows.groupBy(*keys).count())
+
+    def salted(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Add `_salt`, which deals a hot key's rows out by the columns `by` and is 0 otherwise."""
+        return self._with_salt(rows, F.pmod(F.xxhash64(*self.keys, *by), F.expr("nvl(_salts, 1)")))
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join that deals out a hot key's `rows` and copies its `other` rows."""
+        copies = self._with_salt(other, F.expr("explode(sequence(0L, nvl(_salts, 1) - 1))"))
+        return self.salted(rows, by).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(self._salts, self.keys, "left").select(*rows.columns, salt.alias("_salt"))
