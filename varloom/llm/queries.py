@@ -2,11 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from varloom.llm import neighbours
+from varloom.llm.decontamination import flag_contaminated
+from varloom.llm.html_extraction import extract_main_text
 from varloom.llm.jaccard_join import similarity_classes
 from varloom.llm.line_dedup import dedup_lines
-from varloom.sources.tables import read_table
+from varloom.llm.packing import pack_documents
+from varloom.llm.secret_scan import PATTERNS, RANDOM, fit_secret_model, labelled_samples
+from varloom.llm.sharding import shard_documents
+from varloom.llm.toxicity import SeverityModel, fit_severity_model
+from varloom.llm.url_filter import ALLOW, BLOCK, filter_urls
+from varloom.sources.tables import read_table, read_tables
+
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
+
+def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
+    """A model of the folder's labels: 0 is clean, 1 toxic, and 2 toxic and also of low quality."""
+    docs, labels = read_tables(spark, folder, "documents", "labels")
+    grades = labels.selectExpr("doc_id", "toxic * IF(quality = 0, 2, 1) AS grade")
+    return fit_severity_model(docs, grades)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity, its grade, and whether it is rejected as toxic."""
+    graded = severity_model(spark, folder).grade(read_table(spark, folder, "documents"))
+    return graded.select("doc_id", "is_toxic", "expected_severity", "severity_grade")
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens that mirror the corpus."""
+    return pack_documents(read_table(spark, folder, "documents")).select(*piece_report())
+
+
+def piece_report() -> list[Column | str]:
+    """The columns that account for a packed piece, with a checksum in place of its ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return ["doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"]
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,7 +55,59 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of eight shards of equal row counts, near its copies."""
+    return shard_documents(read_table(spark, folder, "documents"), shards=8).selectExpr(
+        "doc_id",
+        "n_bytes + 1 AS size",
+        "text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS int) AS grown_shard",
+    )
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds half of a benchmark item or more, and of which one most."""
+    docs, benchmark = read_tables(spark, folder, "documents", "benchmark")
+    flagged = flag_contaminated(docs.select("doc_id", "text"), benchmark)
+    return flagged.select("doc_id", "contaminated", "coverage", "item_id")
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where("vec_id % 100 = 0"), embeddings, k=10)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the patterns' spans, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    scanned = fit_secret_model(labelled_samples(docs)).scan(docs)
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    by_pattern = listed.format(f"filter(secrets, s -> s.kind <> '{RANDOM}')")
+    return scanned.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        f"sha2({by_pattern}, 256) AS base_sha256",
+        f"{listed.format('secrets')} AS spans",
+    )
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class under links of 85% Jaccard similarity on four-word shingles."""
     docs = read_table(spark, folder, "documents")
     return similarity_classes(docs, shingle_words=4, threshold=0.85)
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict: that of the longest of `URL_RULES` that fits, or else the models'."""
+    judged = filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.drop("url")

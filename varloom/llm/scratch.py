@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.sources.workspace import scratch_path, short_lived
+from varloom.sources.filesystem import TemporaryFolder
+from varloom.sources.workspace import scratch_path, shared_folder, short_lived
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,3 +39,19 @@ def written_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return spark.read.schema(result.schema).parquet(path)
 
     return run
+
+
+def run_in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Write each stage's result as Parquet for the next to read, and release it once that is done."""
+    spark = rows.sparkSession
+    previous = None
+    for stage in stages:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with tidy(spark):
+            result = stage(rows)
+            result.write.parquet(f"{folder.location}/rows")
+        rows = spark.read.schema(result.schema).parquet(f"{folder.location}/rows")
+        if previous:
+            previous.remove()
+        previous = folder
+    return rows
