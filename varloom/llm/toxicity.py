@@ -112,9 +112,9 @@ def fit_severity_model(
             present.groupBy("feature")
             .agg(F.count("*").alias("texts"), ((toxic_share - usual) / (1 - usual)).alias("lift"))
             .where("texts > 1 AND lift > 0")
-            .orderBy(F.desc(F.col("lift") * F.sqrt("texts")), "feature")
+            .withColumn("evidence", F.expr("lift * texts / (texts + 10)"))
+            .orderBy(F.desc(F.col("evidence") * F.log("texts")), "feature")
             .limit(max_features)
-            .selectExpr("feature", "lift * texts / (texts + 10) AS evidence")
         )
         telling = materialize(telling, "telling-features")
         features = telling.toArrow().sort_by("feature")
