@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from varloom.analysis.genes import cohort_size, mutated_genes
 from varloom.operators.cooccurrence import frequent_items
+from varloom.operators.partitioning import salted_lookup
 from varloom.sources.workspace import checkpoint, materialize
 
 _PROFILES_PER_TASK = 50_000
@@ -28,7 +29,7 @@ def sample_subtypes(
     """
     cells = mutated_genes(variants).toDF("sample_id", "item")
     genes = frequent_items(cells, math.ceil(min_share * cohort_size(variants)))
-    carried = cells.join(genes, "item", "left_semi")
+    carried = salted_lookup(cells, genes, ["item"], by=["sample_id"], how="left_semi")
     everyone = variants.select("sample_id").distinct()
     samples = materialize(
         carried.unionByName(everyone, allowMissingColumns=True)
@@ -39,7 +40,7 @@ def sample_subtypes(
     profiles = samples.groupBy("genes").agg(F.count("*").alias("weight"))
     assigned = _cluster(profiles, genes, subtypes, seed)
     distances = _with_distances(_use_every_subtype(assigned, subtypes))
-    return samples.join(distances, "genes").selectExpr(
+    return salted_lookup(samples, distances, ["genes"], by=["sample_id"]).selectExpr(
         "sample_id", "bigint(size(genes)) AS gene_count", "subtype", "squared_distance"
     )
 

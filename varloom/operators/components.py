@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.operators.partitioning import salted_lookup
 from varloom.sources.workspace import materialize
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
@@ -31,11 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for depth in count():
         merged = materialize(_merge_locally(edges, depth), "merged-nodes")
         merges.append(merged)
-        remaining = (
-            edges.join(merged.toDF("a", "merged_a"), "a")
-            .join(merged.toDF("b", "merged_b"), "b")
-            .where("merged_a <> merged_b")
-            .selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
+        for end, other in ("ab", "ba"):
+            edges = salted_lookup(edges, merged.toDF(end, f"merged_{end}"), [end], by=[other])
+        remaining = edges.where("merged_a <> merged_b").selectExpr(
+            "least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b"
         )
         edges = materialize(remaining.distinct(), "edges")
         if edges.isEmpty():
@@ -43,11 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     while merges:
-        components = (
-            merges.pop()
-            .join(components.toDF("component", "final"), "component", "left")
-            .selectExpr("node", "coalesce(final, component) AS component")
-        )
+        later = components.toDF("component", "final")
+        renamed = salted_lookup(merges.pop(), later, ["component"], by=["node"], how="left")
+        components = renamed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 

@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.operators.partitioning import fan_out
+from varloom.operators.hot_keys import HotKeys
+from varloom.operators.partitioning import fan_out, salted_lookup
 from varloom.sources.workspace import materialize
 
 _PAIR_SCHEMA = "item_a string, item_b string, count_a bigint, count_b bigint, together bigint"
@@ -40,7 +41,7 @@ def pair_counts(
     """
     tiles = max(1, math.ceil(items.count() / tile_items))
     blocks = max(1, math.ceil(basket_count / block_baskets))
-    filled = cells.join(items, "item").selectExpr(
+    filled = salted_lookup(cells, items, ["item"], by=["basket"]).selectExpr(
         "item", "item_count", "basket", f"pmod(xxhash64(basket), {blocks}) AS block"
     )
     # Block 0 learns of every item, so that it can report the pairs that never meet.
@@ -96,7 +97,7 @@ def frequent_sets(cells: DataFrame, basket_count: int, min_count: int, max_size:
     items = frequent_items(cells, min_count)
     pairs = pair_counts(cells, items, basket_count).where(f"together >= {min_count:d}")
     levels = [materialize(pairs.selectExpr("array(item_a, item_b) AS items", "together"), "pairs")]
-    bitmaps = _bitmaps(cells.join(items, "item", "left_semi"))
+    bitmaps = _bitmaps(salted_lookup(cells, items, ["item"], by=["basket"], how="left_semi"))
     for size in range(3, max_size + 1):
         counted = _count_sets(_extend(levels[-1], levels[0]), bitmaps, size)
         levels.append(materialize(counted.where(f"together >= {min_count:d}"), "item-sets"))
@@ -116,7 +117,8 @@ def _bitmaps(cells: DataFrame) -> DataFrame:
 def _extend(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Append each item that is frequent both with a set's last item and with its other items."""
     steps = pairs.selectExpr("items[0] AS last", "items[1] AS next")
-    grown = sets.selectExpr("items AS base", "element_at(items, -1) AS last").join(steps, "last")
+    ends = sets.selectExpr("items AS base", "element_at(items, -1) AS last")
+    grown = HotKeys.of(ends, "last").join(ends, steps, by=["base"])
     siblings = grown.selectExpr("*", "concat(slice(base, 1, size(base) - 1), array(next)) AS items")
     supported = siblings.join(sets, "items", "left_semi")
     return supported.selectExpr("concat(base, array(next)) AS items")
@@ -124,7 +126,8 @@ def _extend(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _count_sets(candidates: DataFrame, bitmaps: DataFrame, size: int) -> DataFrame:
     first = fan_out(candidates, "items").selectExpr("items", "items[0] AS item")
-    common = first.join(bitmaps, "item").selectExpr("items", "word", "bits AS common")
+    spread = HotKeys.of(first, "item").join(first, bitmaps, by=["items"])
+    common = spread.selectExpr("items", "word", "bits AS common")
     for place in range(1, size):
         common = (
             common.selectExpr("*", f"items[{place}] AS item")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.operators.hot_keys import HotKeys
 from varloom.operators.ordering import position_block, previous_max
 
 SIZE = "(end_pos - start_pos + 1)"
@@ -76,10 +77,11 @@ def range_join(
     """Pair each probe with every interval of equal keys that it shares a position with.
 
     A probe is the position in column `first`, or the short span from `first` to `last`. Apart
-    from the keys, the two sides must have different column names. `intervals` is read twice.
+    from the keys, the two sides must have different column names. Both are read several times.
 
     This is an equi-join on grid cells. Each interval uses the finest grid on which it spans at
     most about 64 cells, so no length makes it explode, and probes visit only the grids in use.
+    The probes of a crowded cell are dealt out to several tasks.
     """
     return _grid_join(probes, intervals, keys, first, last, "inner")
 
@@ -111,7 +113,9 @@ def _grid_join(
         .selectExpr(*probes.columns, "explode_outer(_grids) AS _grid")
         .selectExpr("*", _cells(first, last) if last else f"shiftright({first}, _grid) AS _cell")
     )
-    conditions = [f"probe.{key} = target.{key}" for key in (*keys, "_grid", "_cell")]
+    crowded = HotKeys.of(left, *keys, "_grid", "_cell")
+    left, right = crowded.salted(left, by=probes.columns), crowded.copied(right)
+    conditions = [f"probe.{key} = target.{key}" for key in (*crowded.keys, "_salt")]
     conditions.append(f"{first} <= end_pos AND {last or first} >= start_pos")
     if last:
         # A pair may meet in several cells; it counts in the one where the overlap begins.

@@ -161,7 +161,7 @@ class SimilarSets:
         )
         similarity = "shared / (size_a + size_b - shared) AS similarity"
         return (
-            candidates.join(items_b, "set_b")
+            salted_join(candidates, items_b, ["set_b"])
             .join(items_a, items_a.columns)
             .groupBy(*_PAIR)
             .agg(F.count("*").alias("shared"))
