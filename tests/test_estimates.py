@@ -57,7 +57,7 @@ def test_related_samples(spark, tables):
     assert found == pytest.approx({pair: truth[pair] for pair in found}, abs=0.1)
 
 
-def test_large_samples_are_related_through_their_sketches(spark):
+def test_tiny_huge_and_equal_samples_are_related_alike(spark):
     spans = {
         "a": range(0, 20_000),
         "a-copy": range(0, 20_000),
@@ -65,6 +65,9 @@ def test_large_samples_are_related_through_their_sketches(spark):
         "a-far": range(18_000, 38_000),
         "b": range(50_000, 51_000),
         "b-grown": range(50_000, 52_000),
+        "c": range(60_000, 60_001),
+        "c-copy": range(60_000, 60_001),
+        "d": range(70_000, 70_001),
     }
     rows = [{"sample_id": name, "pos": pos} for name, span in spans.items() for pos in span]
     found = rows_of(tumors.related_samples(building.variants(spark, rows)))
@@ -73,6 +76,7 @@ def test_large_samples_are_related_through_their_sketches(spark):
         ("a", "a-part"): 0.45,
         ("a-copy", "a-part"): 0.45,
         ("b", "b-grown"): 0.5,
+        ("c", "c-copy"): 1,
     }
     assert {(a, b): value for a, b, value in found} == pytest.approx(expected, abs=0.06)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from varloom.analysis.collection import with_patient
 from varloom.functions.variants import IS_CONSENSUS
+from varloom.operators import minhash
 from varloom.operators.partitioning import salted_lookup
 from varloom.operators.set_similarity import SimilarSets
 from varloom.schemas import SITE
-from varloom.sources.workspace import materialize
 
 SAME_TUMOR = Fraction(1, 2)
 """The share of their sites from which two samples are taken to hold one tumor."""
@@ -137,32 +137,8 @@ def identity_groups(
     return salted_lookup(members, groups, ["tumor"], by=["sample_id"]).drop("tumor")
 
 
-def related_samples(
-    variants: DataFrame, threshold: Fraction = Fraction(3, 10), sketch_sites: int = 256
-) -> DataFrame:
-    """Pairs of samples whose estimated similarity reaches `threshold`, at a bounded cost each.
-
-    A large sample is represented by the sites whose hash falls into a fixed share of the hash
-    range, between `sketch_sites` and 16 times as many. All samples of a size class use the same
-    share, so the similarity of their sketches estimates their own; small samples stay whole.
-    Classes are a factor of four apart and each sample also joins the class below, which
-    covers every pair whose sizes allow a similarity of a quarter.
-    """
-    if threshold < Fraction(1, 4):
-        raise ValueError("the size classes need a threshold of at least 1/4")
-    hashed = variants.selectExpr("sample_id", f"xxhash64({', '.join(SITE)}) AS site").distinct()
-    sizes = hashed.groupBy("sample_id").agg(
-        F.expr(f"int(greatest(floor(log(4, count(*) / {sketch_sites:d})), 0)) AS size_class")
-    )
-    large = materialize(sizes.where("size_class > 0"), "large-samples")
-    sketches = (
-        salted_lookup(hashed, large, ["sample_id"], by=["site"], how="left")
-        .fillna(0, "size_class")
-        .selectExpr("*", "explode(sequence(greatest(size_class - 1, 0), size_class)) AS level")
-        .where("site & (shiftleft(1L, 2 * level) - 1) = 0")
-        .selectExpr("concat(lpad(level, 2, '0'), sample_id) AS set_id", "level", "site")
-    )
-    pairs = SimilarSets(sketches, ["level", "site"], threshold).pairs()
-    return pairs.groupBy(
-        F.expr("substring(set_a, 3) AS sample_a"), F.expr("substring(set_b, 3) AS sample_b")
-    ).agg(F.expr("min_by(similarity, int(left(set_a, 2))) AS similarity_estimate"))
+def related_samples(variants: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Pairs of samples whose similarity, estimated by MinHash, reaches `threshold`."""
+    members = variants.selectExpr("sample_id AS set_id", *SITE)
+    pairs = minhash.similar_pairs(members, SITE, threshold)
+    return pairs.toDF("sample_a", "sample_b", "similarity_estimate")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions import text
+from varloom.operators.ordering import running_sum
 from varloom.sources.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 FOLDS = 3
 _RIDGE = 0.001
 _MODEL_SCHEMA = (
@@ -25,7 +29,7 @@ _MODEL_SCHEMA = (
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights for named SQL expressions; a missing or absurdly large input counts as 0."""
+    """Weights for named SQL expressions; a null, NaN or infinite input counts as 0."""
 
     features: Mapping[str, str]
     weights: Sequence[float]
@@ -99,12 +103,16 @@ def cross_fit(
     group: Sequence[str],
     logistic: bool,
     folds: int = FOLDS,
+    max_passes: int = 25,
+    tolerance: float = 1e-2,
 ) -> CrossFit:
     """Learn the column `label`, which may be null, and predict it for all rows.
 
     Labelled rows with equal `group` columns share a fold, and a fold is predicted from the other
     folds' labels only. A logistic model that lacks either outcome predicts 0.5. A linear one
     without any label outside the fold falls back to the mean of the other rows' labels.
+
+    A fit ends when no weight moves by more than `tolerance`, or with a warning after `max_passes`.
     """
     fold = f"IF(label IS NULL, {folds:d}, pmod(xxhash64({', '.join(group)}), {folds:d})) AS fold"
     table = materialize(rows.selectExpr(*kept, "label", fold, _inputs(features)), "model-inputs")
@@ -115,7 +123,8 @@ def cross_fit(
     @inheritable_thread_target(rows.sparkSession)
     def fit_without(held_out: int) -> LinearModel | None:
         others = [span for span in spans if span.fold != held_out]
-        return _fit(labelled.where(f"fold <> {held_out}"), others, features, logistic)
+        training = labelled.where(f"fold <> {held_out}")
+        return _fit(training, others, features, logistic, max_passes, tolerance)
 
     # The unlabelled rows form one more fold, whose model thus learns from every label.
     with ThreadPoolExecutor(folds + 1) as pool:
@@ -136,11 +145,16 @@ def cross_fit(
 
 def _inputs(features: Mapping[str, str]) -> str:
     values = ", ".join(f"double({sql})" for sql in features.values())
-    return f"transform(array({values}), value -> IF(abs(value) < 1e12, value, 0D)) AS inputs"
+    return f"transform(array({values}), value -> nvl({text.finite('value')}, 0D)) AS inputs"
 
 
 def _fit(
-    training: DataFrame, spans: Sequence[Row], features: Mapping[str, str], logistic: bool
+    training: DataFrame,
+    spans: Sequence[Row],
+    features: Mapping[str, str],
+    logistic: bool,
+    max_passes: int,
+    tolerance: float,
 ) -> LinearModel | None:
     """Fit one model, or none if the labels, whose extremes are in `spans`, cannot teach one."""
     extremes = {value for span in spans for value in (span.low, span.high)}
@@ -150,15 +164,20 @@ def _fit(
         return LinearModel(features, [0.0] * len(features), float(extremes.pop()), logistic)
     # Reweighted least squares needs a handful of passes, where a gradient method needs dozens.
     family = "binomial" if logistic else "gaussian"
-    estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=10, tol=1e-2)
+    estimator = GeneralizedLinearRegression(
+        family=family, regParam=_RIDGE, maxIter=max_passes, tol=tolerance
+    )
     fitted = estimator.fit(training.select(array_to_vector("inputs").alias("features"), "label"))
+    if logistic and fitted.summary.numIterations >= max_passes:
+        _log.warning("the regression has not converged within %d passes", max_passes)
     return LinearModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic)
 
 
 def _area_under_roc(labelled: DataFrame) -> DataFrame:
-    """The area under the ROC curve, from a histogram of at most 1,001 probability steps."""
-    steps = labelled.groupBy(F.round("prediction", 3).alias("step")).agg(
+    """The exact area under the ROC curve; tied predictions count half."""
+    steps = labelled.groupBy("prediction").agg(
         F.expr("double(count_if(label = 1)) AS yes"), F.expr("double(count_if(label = 0)) AS no")
     )
-    ranked = steps.selectExpr("*", "sum(no) OVER (ORDER BY step) - no / 2 AS beaten")
-    return ranked.selectExpr("try_divide(sum(yes * beaten), sum(yes) * sum(no))")
+    blocks = ["floor(4096 * prediction)"]
+    ranked = running_sum(steps, "no", keys=[], blocks=blocks, order=["prediction"], name="up_to")
+    return ranked.selectExpr("try_divide(sum(yes * (up_to - no / 2)), sum(yes) * sum(no))")

@@ -10,12 +10,17 @@ from varloom.analysis.gene_model import gene_footprints
 from varloom.functions import variants as V
 from varloom.operators.intervals import SIZE
 from varloom.operators.ordering import previous_max, running_sum
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import SITE
 from varloom.sources.workspace import materialize
 
 
 def selection_test(
-    variants: DataFrame, features: DataFrame, samples: DataFrame, max_q: float = 0.1
+    variants: DataFrame,
+    features: DataFrame,
+    samples: DataFrame,
+    max_q: float = 0.1,
+    dispersion_range: tuple[float, float] = (0.01, 1.0),
 ) -> DataFrame:
     """Test every coding gene for an excess of patients with a damaging consensus variant.
 
@@ -25,6 +30,9 @@ def selection_test(
     follows from that and from their own burden, so a hypermutated tumor is expected to hit
     everything. The patients found are compared with a negative binomial around the expected
     number; `q_value` is the Benjamini-Hochberg rate and `significant` means at most `max_q`.
+
+    The prior's variance, relative to its squared mean, is estimated from all genes and held within
+    `dispersion_range`, because in a small cohort the estimate can even be negative.
     """
     coding = gene_footprints(features, "CDS")
     sizes = coding.groupBy("gene_id").agg(F.expr(f"sum({SIZE}) AS coding_bases"))
@@ -36,7 +44,7 @@ def selection_test(
         F.expr("count_if(damaging > 0) AS patient_count"),
     )
     genes = materialize(sizes.join(observed, "gene_id", "left").fillna(0), "gene-counts")
-    tested = _with_p_value(_with_expectation(genes, hits)).select(
+    tested = _with_p_value(_with_expectation(genes, hits, *dispersion_range)).select(
         "gene_id",
         "gene",
         "coding_bases",
@@ -69,7 +77,7 @@ def _hits(variants: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def _with_expectation(genes: DataFrame, hits: DataFrame) -> DataFrame:
+def _with_expectation(genes: DataFrame, hits: DataFrame, least: float, most: float) -> DataFrame:
     """Add `expected_patients` and the `shape` that says how certain the gene's background is."""
     totals = genes.selectExpr(
         "double(nvl(sum(coding_bases), 1)) AS bases",
@@ -79,7 +87,7 @@ def _with_expectation(genes: DataFrame, hits: DataFrame) -> DataFrame:
     neutral = genes.withColumn("neutral", F.col("coding_bases") * totals.synonymous / totals.bases)
     # How much genes differ in mutability, beyond Poisson noise, by the method of moments.
     excess = "avg((pow(synonymous_count - neutral, 2) - synonymous_count) / pow(neutral, 2))"
-    prior = 1 / neutral.selectExpr(f"least(greatest({excess}, 0.01D), 1D)").first()[0]
+    prior = 1 / min(max(neutral.selectExpr(excess).first()[0] or 0.0, least), most)
 
     # Patients of about equal burden form a class; four per doubling make at most 256 classes.
     burdens = hits.groupBy("patient").agg(F.sum("damaging").alias("burden")).where("burden > 0")
@@ -123,4 +131,5 @@ def _with_q_value(genes: DataFrame) -> DataFrame:
         scaled, "-rate", keys=[], blocks=["-floor(1024 * p_value)"], order=["-p_value"], name="cap"
     )
     rates = capped.selectExpr("p_value", "least(rate, -cap, 1D) AS q_value")
-    return genes.join(rates, "p_value").select(*genes.columns, "q_value")
+    rated = salted_lookup(genes, rates, ["p_value"], by=["gene_id"])
+    return rated.select(*genes.columns, "q_value")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -26,6 +27,8 @@ _FIRST_GUESS = np.array(
 )
 _LEAST_WEIGHT = 1e-6
 
+_log = logging.getLogger(__name__)
+
 
 def substitution_counts(variants: DataFrame) -> DataFrame:
     """Each sample's `counts` of distinct single-base sites, in the order of `SUBSTITUTIONS`."""
@@ -37,14 +40,15 @@ def substitution_counts(variants: DataFrame) -> DataFrame:
 
 
 def mutational_signatures(
-    variants: DataFrame, max_passes: int = 25, tolerance: float = 1e-3
+    variants: DataFrame, max_passes: int = 100, tolerance: float = 1e-3
 ) -> DataFrame:
     """Six rows per sample with its counts, its `exposures`, the `weights` and the `fitted` count.
 
     Three signatures are learned by non-negative matrix factorization with alternating least
     squares. In each pass the tasks solve their own samples' exposures and Spark sums the 28
     numbers from which the next signatures follow. Samples are scaled to equal length for this,
-    so that a hypermutated tumor doesn't become a signature of its own.
+    so that a hypermutated tumor doesn't become a signature of its own. The fit ends when a pass
+    lowers the error by less than the share `tolerance`, or with a warning after `max_passes`.
     """
     samples = materialize(substitution_counts(variants), "substitution-counts")
     signatures, error = _FIRST_GUESS, np.inf
@@ -58,6 +62,8 @@ def mutational_signatures(
         gram, targets = np.hsplit(products, [len(signatures)])
         signatures = np.maximum(_non_negative_solve(gram, targets.T).T, _LEAST_WEIGHT)
         signatures /= signatures.sum(axis=1, keepdims=True)
+    else:
+        _log.warning("the signatures have not converged within %d passes", max_passes)
 
     exposed = samples.mapInArrow(
         partial(_with_exposures, signatures),

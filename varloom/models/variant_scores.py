@@ -11,7 +11,7 @@ from varloom.models.regression import CrossFit, cross_fit
 from varloom.schemas import NUMERIC_SCORES, SITE
 
 
-def _log_reads(count: str) -> str:
+def _log_count(count: str) -> str:
     return f"log1p(greatest({count}, 0))"
 
 
@@ -19,7 +19,7 @@ _TUMOR_SHARE = V.alt_share("gen1_ad0", "gen1_ad1")
 _RNA_SHARE = V.alt_share("rna_ref_count", "rna_alt_count")
 
 CALL_FEATURES = {
-    "callers": "least(nvl(callers_count, 0), 3)",
+    "callers": _log_count("callers_count"),
     "callers_unknown": "callers_count IS NULL",
     "seurat": "seurat",
     "mutect": "mutect",
@@ -27,12 +27,12 @@ CALL_FEATURES = {
     "in_population": "in_1000g OR nhlbi",
     "in_dbsnp": "db",
     "in_cosmic": "cosmic OR cosmic_c OR cosmic_nc",
-    "tumor_alt_reads": _log_reads("gen1_ad1"),
-    "tumor_depth": _log_reads(f"nvl(gen1_dp, {V.read_total('gen1_ad0', 'gen1_ad1')})"),
+    "tumor_alt_reads": _log_count("gen1_ad1"),
+    "tumor_depth": _log_count(f"nvl(gen1_dp, {V.read_total('gen1_ad0', 'gen1_ad1')})"),
     "tumor_share": _TUMOR_SHARE,
     "tumor_share_unknown": f"{_TUMOR_SHARE} IS NULL",
-    "normal_alt_reads": _log_reads("gen0_ad1"),
-    "rna_alt_reads": _log_reads("rna_alt_count"),
+    "normal_alt_reads": _log_count("gen0_ad1"),
+    "rna_alt_reads": _log_count("rna_alt_count"),
     "rna_share": _RNA_SHARE,
     "rna_unknown": f"{_RNA_SHARE} IS NULL",
 }
@@ -50,7 +50,7 @@ SPLICE_FEATURES = {
     "rna_share": _RNA_SHARE,
     "rna_excess": f"{_RNA_SHARE} - {_TUMOR_SHARE}",
     "rna_positive_excess": f"greatest({_RNA_SHARE} - {_TUMOR_SHARE}, 0)",
-    "rna_depth": _log_reads(V.read_total("rna_ref_count", "rna_alt_count")),
+    "rna_depth": _log_count(V.read_total("rna_ref_count", "rna_alt_count")),
     "rna_unknown": f"{_RNA_SHARE} IS NULL",
 }
 
