@@ -107,3 +107,24 @@ def test_only_confirmed_and_unknown_retention_is_a_finding(spark):
         (251, "confirmed", False, False),
         (351, "refuted", True, False),
     ]
+
+
+def test_the_lab_outweighs_the_callers(spark):
+    features = model(spark, *(feature("exon", start, start + 50, "G", "T") for start in (100, 201)))
+    ann = [{"gene": "KEY", "featureid": "T", "effect": "synonymous_variant"}]
+    rows = [{"pos": pos, "callers_count": n, "ann": ann} for pos, n in ((150, 1), (201, 3))]
+    results = [(1, "rna_splicing", 1), (2, "rna_splicing", 1), (2, "resequencing", 0)]
+    labels = [
+        {"variant_id": n, "assay": assay, "outcome": outcome, "reported_at": building.NEW_YEAR}
+        for n, assay, outcome in results
+    ]
+    found = splicing.discover_intron_retention(
+        building.variants(spark, rows),
+        features,
+        building.table(spark, "assay_labels", labels),
+        building.table(spark, "gene_panels", [{"panel": "key_genes", "gene": "KEY"}]),
+    )
+    assert rows_of(found.select("pos", "consensus_samples", "evidence", "finding")) == [
+        (150, 0, "confirmed", True),
+        (201, 1, "artifact", False),
+    ]

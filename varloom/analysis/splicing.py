@@ -16,6 +16,7 @@ from varloom.analysis.collection import (
 )
 from varloom.functions import variants as V
 from varloom.operators import vcf
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import MISSING, SITE
 from varloom.sources.workspace import materialize
 
@@ -83,8 +84,9 @@ def edge_candidates(vcf_lines: DataFrame, features: DataFrame, panels: DataFrame
     )
     key = ["file_path", "line_no", "transcript_id", "intron_start", "intron_end"]
     details = ["chrom", "pos", "distance", "rna_alt_freq"]
+    place = ["transcript_id", "chrom", "pos"]
     candidates = (
-        effects.join(exon_edges(features), ["transcript_id", "chrom", "pos"])
+        salted_lookup(effects, exon_edges(features), place, by=["file_path", "line_no"])
         .groupBy(*key, *details)
         .agg(F.expr("min_by(annotation.gene, effect_no) AS gene"))
     )
@@ -136,11 +138,14 @@ def discover_intron_retention(
 ) -> DataFrame:
     """Weigh the evidence that a synonymous site at an exon's edge makes its intron stay.
 
-    One row per site, gene and adjacent intron, over the tumors with a consensus call there.
+    One row per site, gene and adjacent intron, over all tumors with a call there. Of those,
+    `consensus_samples` were found by several callers, and resequencing showed `real_samples` to be
+    real and `artifact_samples` not to be. An artifact's RNA says nothing and is left out.
 
-    - `evidence` is 'confirmed' if most of the tested tumors' RNA assays show retention, and
-      'refuted' if most don't. Failing that, it is 'rna_imbalance' if the tumors' combined
-      z-score of RNA against DNA reaches `min_z` in either direction, and otherwise 'none'.
+    - `evidence` is 'artifact' if resequencing refuted a call and confirmed none. Otherwise it is
+      'confirmed' if most of the tested tumors' RNA assays show retention, and 'refuted' if most
+      don't. Failing that, it is 'rna_imbalance' if the combined z-score of RNA against DNA reaches
+      `min_z` in either direction and callers or resequencing vouch for a call, and else 'none'.
     - `novel` means that no transcript of the gene model already retains the intron.
     - `frameshift` means that the retained intron would shift the reading frame.
     - `finding` is the conclusion: supported, novel retention in a key gene.
@@ -149,6 +154,7 @@ def discover_intron_retention(
     intron = ["chrom", "intron_start", "intron_end"]
     targets = (
         carriers.selectExpr(*SITE, "inline(targets) AS (gene, transcript_id, effect)")
+        .distinct()
         .join(exon_edges(features), ["transcript_id", "chrom", "pos"])
         .fillna(MISSING, "gene")
         .groupBy(*SITE, "gene", "intron_start", "intron_end", "distance")
@@ -164,9 +170,11 @@ def discover_intron_retention(
             *targets.columns,
             *evidence.drop(*SITE).columns,
             f"""CASE
+                WHEN artifact_samples > 0 AND real_samples = 0 THEN 'artifact'
                 WHEN 2 * retained_samples > tested_samples THEN 'confirmed'
                 WHEN 2 * retained_samples < tested_samples THEN 'refuted'
-                WHEN abs(rna_z_score) >= {min_z:f} THEN 'rna_imbalance'
+                WHEN abs(rna_z_score) >= {min_z:f} AND consensus_samples + real_samples > 0
+                    THEN 'rna_imbalance'
                 ELSE 'none'
             END AS evidence""",
             "known IS NULL AS novel",
@@ -178,7 +186,7 @@ def discover_intron_retention(
 
 
 def _synonymous_calls(variants: DataFrame) -> DataFrame:
-    """Consensus calls with their read counts and, in `targets`, their synonymous annotations."""
+    """Calls with their read counts and, in `targets`, their synonymous annotations."""
     effects = "arrays_zip(ann.gene, ann.featureid, ann.effect)"
     chosen = calls(
         variants,
@@ -186,22 +194,28 @@ def _synonymous_calls(variants: DataFrame) -> DataFrame:
         targets=f"filter({effects}, a -> {V.is_synonymous('a.effect')})",
         **{count: count for count in _READ_COUNTS},
     )
-    return materialize(chosen.where("consensus AND array_size(targets) > 0"), "synonymous-calls")
+    return materialize(chosen.where("array_size(targets) > 0"), "synonymous-calls")
 
 
 def _site_evidence(carriers: DataFrame, variants: DataFrame, labels: DataFrame) -> DataFrame:
     """Per site: its carriers, their assay results, and their z-scores combined after Stouffer."""
-    # An assay on any stored copy of a call speaks for the call.
-    tested = variants.join(latest_labels(labels, "rna_splicing"), "variant_id")
-    assays = calls(tested, label="label").drop("variant_id")
-    deep_z = f"CASE WHEN {_IS_DEEP} THEN z_score END"
+    for name, assay in (("is_real", "resequencing"), ("retains", "rna_splicing")):
+        # An assay on any stored copy of a call speaks for the call.
+        tested = variants.join(latest_labels(labels, assay), "variant_id")
+        results = calls(tested, **{name: "label = 1"}).drop("variant_id")
+        carriers = carriers.join(results, list(SAMPLE_SITE), "left")
+    stands = "is_real IS NOT FALSE"
+    deep_z = f"CASE WHEN {stands} AND {_IS_DEEP} THEN z_score END"
     return (
-        _with_imbalance(carriers.join(assays, list(SAMPLE_SITE), "left"))
+        _with_imbalance(carriers)
         .groupBy(*SITE)
         .agg(
             F.count("*").alias("sample_count"),
-            F.count("label").alias("tested_samples"),
-            F.expr("count_if(label = 1) AS retained_samples"),
+            F.expr("count_if(consensus) AS consensus_samples"),
+            F.expr("count_if(is_real) AS real_samples"),
+            F.expr("count_if(NOT is_real) AS artifact_samples"),
+            F.expr(f"count_if({stands} AND retains IS NOT NULL) AS tested_samples"),
+            F.expr(f"count_if({stands} AND retains) AS retained_samples"),
             F.expr(f"try_divide(sum({deep_z}), sqrt(count({deep_z}))) AS rna_z_score"),
         )
     )

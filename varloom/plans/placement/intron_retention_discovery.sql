@@ -1,16 +1,22 @@
 WITH synonymous AS (
     SELECT * FROM annotations
-    WHERE is_synonymous AND callers_count >= 2 AND variant_id IN (SELECT variant_id FROM calls)
+    WHERE is_synonymous AND variant_id IN (SELECT variant_id FROM calls)
 ), assays AS (
-    SELECT sample_id, chrom, pos, ref, alt, arg_max(label, variant_id) AS label
+    SELECT sample_id, chrom, pos, ref, alt,
+           arg_max(label, variant_id) FILTER (assay = 'rna_splicing') AS label,
+           arg_max(label, variant_id) FILTER (assay = 'resequencing') AS resequenced
     FROM somatic_variants JOIN latest_labels USING (variant_id)
-    WHERE assay = 'rna_splicing'
     GROUP BY ALL
 ), evidence AS (
-    SELECT chrom, pos, ref, alt, count(*) AS sample_count, count(label) AS tested_samples,
-           count(*) FILTER (label = 1) AS retained_samples,
-           sum(z_score) / sqrt(count(z_score)) AS rna_z_score
-    FROM (SELECT DISTINCT variant_id, sample_id, chrom, pos, ref, alt FROM synonymous)
+    SELECT chrom, pos, ref, alt, count(*) AS sample_count,
+           count(*) FILTER (callers_count >= 2) AS consensus_samples,
+           count(*) FILTER (resequenced = 1) AS real_samples,
+           count(*) FILTER (resequenced = 0) AS artifact_samples,
+           count(label) FILTER (resequenced IS DISTINCT FROM 0) AS tested_samples,
+           count(*) FILTER (label = 1 AND resequenced IS DISTINCT FROM 0) AS retained_samples,
+           sum(z_score) FILTER (resequenced IS DISTINCT FROM 0)
+               / sqrt(count(z_score) FILTER (resequenced IS DISTINCT FROM 0)) AS rna_z_score
+    FROM (SELECT DISTINCT variant_id, sample_id, chrom, pos, ref, alt, callers_count FROM synonymous)
     LEFT JOIN assays USING (sample_id, chrom, pos, ref, alt)
     LEFT JOIN imbalances USING (variant_id)
     GROUP BY ALL
@@ -27,11 +33,14 @@ WITH synonymous AS (
     FROM introns i JOIN exons e USING (gene_id, seqname, strand)
     WHERE e.start_pos <= i.start_pos AND i.end_pos <= e.end_pos
 ), weighed AS (
-    SELECT t.*, sample_count, tested_samples, retained_samples, rna_z_score,
+    SELECT t.*, sample_count, consensus_samples, real_samples, artifact_samples,
+           tested_samples, retained_samples, rna_z_score,
            CASE
+               WHEN artifact_samples > 0 AND real_samples = 0 THEN 'artifact'
                WHEN retained_samples > tested_samples / 2 THEN 'confirmed'
                WHEN retained_samples < tested_samples / 2 THEN 'refuted'
-               WHEN abs(rna_z_score) >= 3 THEN 'rna_imbalance'
+               WHEN abs(rna_z_score) >= 3 AND (consensus_samples > 0 OR real_samples > 0)
+                   THEN 'rna_imbalance'
                ELSE 'none'
            END AS evidence,
            retained.chrom IS NULL AS novel,
