@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom import schemas
 from varloom.functions import text
 from varloom.operators.partitioning import fan_out, salted_lookup
+from varloom.sources.collections import union_collections
+from varloom.sources.workspace import materialize
 
 PIECE_ENTRIES = 5000
 """About how many entries go into one piece of a sample's document."""
@@ -25,13 +22,7 @@ _KNOWN_FIELDS = {
 }
 _KNOWN_PATHS = [prefix + f.label for prefix, fields in _KNOWN_FIELDS.items() for f in fields]
 
-_DOCUMENTS_AT_ONCE = 64
-_ENTRY_LABEL = re.compile(r"#[0-9]+")
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
-_FOUND_SCHEMA = (
-    "document_id bigint, sample_id string, gene string, label string, "
-    "fields map<string,string>, reason string, body string"
-)
+_MEMBERS = "try_cast({} AS map<string, variant>)"
 
 
 def to_sample_documents(
@@ -87,70 +78,91 @@ def outline(documents: DataFrame) -> DataFrame:
     )
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _entries_below(node: dict, path: tuple[str, ...]) -> Iterator[tuple[str, str, dict]]:
-    """The gene, label and text values of each entry below an object."""
-    for key, value in node.items():
-        if not isinstance(value, dict):
-            continue
-        if path and _ENTRY_LABEL.fullmatch(key):
-            yield ".".join(path), key, _text_values(value, "")
-        else:
-            yield from _entries_below(value, (*path, key))
-
-
-def _text_values(node: dict, prefix: str) -> dict[str, str]:
-    found = {}
-    for key, value in node.items():
-        if isinstance(value, str):
-            found[prefix + key] = value
-        elif isinstance(value, dict):
-            found.update(_text_values(value, f"{prefix}{key}/"))
-    return found
-
-
-def _document_rows(document_id: int, body: str) -> list[tuple]:
-    """The rows of `_FOUND_SCHEMA` for one document."""
-    try:
-        document = json.loads(body, parse_constant=_refuse_constant)
-        if not isinstance(document, dict):
-            raise ValueError("not an object")
-        if _SURROGATE_ESCAPE.search(body):
-            # Half of a surrogate pair is valid JSON but has no UTF-8 form.
-            document = json.loads(json.dumps(document, ensure_ascii=False).encode(errors="replace"))
-        sample_id = document.get("Sample_ID")
-        sample_id = sample_id if isinstance(sample_id, str) else None
-        entries = _entries_below(document, ())
-        return [(document_id, sample_id, *entry, None, None) for entry in entries]
-    except (ValueError, RecursionError):
-        return [(document_id, None, None, None, None, "invalid_json", body)]
-
-
-def _find_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    string = pa.string()
-    types = (pa.int64(), string, string, string, pa.map_(string, string), string, string)
-    names = [column.split()[0] for column in _FOUND_SCHEMA.split(", ")]
-    for batch in batches:
-        for start in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
-            documents = zip(*batch.slice(start, _DOCUMENTS_AT_ONCE).to_pydict().values())
-            if rows := [row for document in documents for row in _document_rows(*document)]:
-                yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
-
-
 def find_entries(exports: DataFrame) -> DataFrame:
     """One row per entry in exported JSON documents (`document_id`, `body`).
 
-    An entry is an object under a label such as `#3`; the keys above it, joined by dots, spell
+    An entry is an object under a `label` such as `#3`; the keys above it, joined by dots, spell
     its `gene`. `fields` maps the '/'-joined path of each text value to the value. A body that is
     not one complete JSON object gives a single row with a `reason` and the `body` instead.
 
-    Gene names are keys and nest to any depth, which no JSON schema can describe, and Spark's
-    JSON readers tolerate trailing text. So this one step walks each document in Python.
+    Gene names are keys and nest to any depth, which no schema can describe. So the documents are
+    parsed as variants and opened level by level, until no object is left.
     """
-    return exports.select("document_id", "body").mapInArrow(_find_entries, _FOUND_SCHEMA)
+    # Otherwise a repeated key would make a whole document invalid; this way its last value counts.
+    exports.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores text after a complete value, but not within the brackets of a list.
+    alone = """try_cast(try_parse_json('[' || body || ', "end"]') AS array<variant>)"""
+    whole = "size(parsed) = 2 AND try_cast(parsed[1] AS string) = 'end'"
+    documents = materialize(
+        exports.selectExpr("document_id", "body", f"{alone} AS parsed")
+        .selectExpr("*", f"IF({whole}, {_MEMBERS.format('parsed[0]')}, NULL) AS members")
+        .selectExpr(
+            "document_id",
+            f"{_text_of('members.Sample_ID')} AS sample_id",
+            "string(NULL) AS gene",
+            "members",
+            "IF(members IS NULL, body, NULL) AS body",
+        ),
+        "documents",
+    )
+    invalid = documents.where("members IS NULL").selectExpr(
+        "document_id", "'invalid_json' AS reason", "body"
+    )
+    return union_collections(_with_fields(_descend(documents)), invalid)
+
+
+def _text_of(value: str) -> str:
+    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+
+
+def _descend(level: DataFrame) -> DataFrame:
+    """The entries, with their `gene`, `label` and `members`, below the objects of one level."""
+    found = []
+    while not found or not level.isEmpty():
+        children = level.selectExpr("document_id", "sample_id", "gene", "explode(members)")
+        is_entry = r"gene IS NOT NULL AND key RLIKE r'^#[0-9]+\z'"
+        objects = children.selectExpr(
+            "document_id",
+            "sample_id",
+            f"IF({is_entry}, gene, concat_ws('.', gene, key)) AS gene",
+            f"IF({is_entry}, key, NULL) AS label",
+            f"{_MEMBERS.format('value')} AS members",
+        )
+        objects = materialize(objects, "objects").where("members IS NOT NULL")
+        found.append(objects.where("label IS NOT NULL"))
+        level = objects.where("label IS NULL")
+    return union_collections(*found)
+
+
+def _with_fields(entries: DataFrame) -> DataFrame:
+    """Replace each entry's `members` by `fields`, opening its objects within the row."""
+    kept = entries.drop("members").columns
+    opened = f"""flatten(transform(objects, o -> transform(map_entries(o.members),
+        m -> named_struct('path', o.path || m.key, 'value', m.value,
+            'members', {_MEMBERS.format("m.value")}))))"""
+    leaves = f"""transform(filter(opened, m -> m.members IS NULL),
+        m -> named_struct('path', m.path, 'text', {_text_of("m.value")}))"""
+    inner = """transform(filter(opened, m -> m.members IS NOT NULL),
+        m -> named_struct('path', m.path || '/', 'members', m.members))"""
+    rows = entries.selectExpr(
+        *kept,
+        "CAST(array() AS array<struct<path: string, text: string>>) AS texts",
+        "array(struct('' AS path, members)) AS objects",
+    )
+    while True:
+        rows = rows.selectExpr("*", f"{opened} AS opened").selectExpr(
+            *kept,
+            f"texts || filter({leaves}, m -> m.text IS NOT NULL) AS texts",
+            f"{inner} AS objects",
+        )
+        rows = materialize(rows, "entry-fields")
+        if rows.where("size(objects) > 0").isEmpty():
+            break
+    # A key with a slash can spell the path of another value.
+    once = "transform(paths, path -> texts[array_position(texts.path, path) - 1])"
+    return rows.selectExpr("*", "array_distinct(texts.path) AS paths").selectExpr(
+        *kept, f"map_from_entries(IF(size(paths) = size(texts), texts, {once})) AS fields"
+    )
 
 
 def _typed_members(prefix: str) -> dict[str, str]:
