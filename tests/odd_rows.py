@@ -346,6 +346,7 @@ class _Maker(random.Random):
         return [
             {
                 "sample_id": sample_id,
+                "study": {"chain0": "TUSQ", "copy1": "tusq", "copy2": "TUSQ "}.get(sample_id),
                 "patient_id": self.maybe(self.randint(1, 3)),
                 "visit": self.maybe(self.choice([1, 2, 3, 7, 9])),
             }

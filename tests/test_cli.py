@@ -34,6 +34,7 @@ def test_by_sample_commands(spark, run, folder, tmp_path, odd_tables):
     run("watch", folder, store, tmp_path / "checkpoint", "--once")
     run("apply-updates", f"{odd_tables}/record_updates.parquet", store, tmp_path / "rejects")
     run("compact", store)
+    assert run("gene-index", store, "--genes", "ALPHA").count(TOY_SAMPLE) == 1
     run("export-documents", store, tmp_path / "documents")
     documents = spark.read.parquet(str(tmp_path / "documents"))
     assert set(documents.where(documents.sample_id == TOY_SAMPLE).first().genes) == {".", "ALPHA"}
@@ -41,9 +42,9 @@ def test_by_sample_commands(spark, run, folder, tmp_path, odd_tables):
 
 def test_by_gene_commands(spark, run, folder, tmp_path):
     run("import-by-gene", folder, tmp_path / "genes", "--format", "json", "--strip-dots")
-    assert spark.read.json(str(tmp_path / "genes")).count() == 3
+    assert run("gene-records", tmp_path / "genes", "--format", "json").count(TOY_SAMPLE) == 3
     run("resume-by-gene", folder, tmp_path / "waves", "--output", tmp_path / "account")
-    assert tuple(spark.read.parquet(str(tmp_path / "account")).first())[2:] == (6, 8, 4)
+    assert tuple(spark.read.parquet(str(tmp_path / "account")).first())[-3:] == (6, 8, 4)
 
 
 def test_checking_commands(run, folder, tmp_path):
@@ -54,10 +55,13 @@ def test_checking_commands(run, folder, tmp_path):
     assert copy.read_text().count("CALLERS_COUNT") == 1
 
 
-@pytest.mark.parametrize(("options", "stored"), [([], "out/entries"), (["--per-effect"], "out")])
+@pytest.mark.parametrize(
+    ("options", "stored"), [([], "out/entries"), (["--per-effect"], "out/records")]
+)
 def test_exported_tables_can_be_imported(spark, run, folder, tmp_path, options, stored):
     run("export-tables", folder, tmp_path / "tables", *options)
-    run("import-tables", tmp_path / "tables", tmp_path / "out", tmp_path / "rejects", *options)
+    places = (tmp_path / name for name in ("tables", "out", "rejects"))
+    run("import-tables", *places, "--exported", *options)
     loaded = spark.read.parquet(str(tmp_path / stored))
     assert loaded.where("sample_id = 'toy' AND ensg = 'G1'").count()
 

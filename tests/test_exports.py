@@ -1,6 +1,7 @@
 """What the exports and the upkeep jobs leave on disk."""
 
 import json
+import re
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -12,9 +13,10 @@ from tests.building import record, snapshot, vcf_lines
 from tests.comparing import ask, rows_of
 from tests.toy_files import TOY_HEADER, TOY_RECORDS, TOY_VCF
 from varloom import schemas
-from varloom.jobs import exports, features, upkeep
-from varloom.operators import documents
-from varloom.operators.flat_tables import TableFormat
+from varloom.jobs import exports, features, upkeep, withdrawal
+from varloom.operators import documents, vcf
+from varloom.operators.flat_tables import TableFormat, extract_fields
+from varloom.sources.runs import RunLog
 
 
 def lines_in(folder: Path) -> list[str]:
@@ -140,3 +142,72 @@ def test_the_combined_collection_has_the_columns_of_both_layouts(spark, sample_t
     assert len(combined.columns) == len(lines.columns) - 1 + 70
     flags = combined.groupBy("layout").agg({"cosmic": "count"})
     assert [count > 0 for _, count in rows_of(flags)] == [False, True]
+
+
+def test_documents_of_any_depth_and_with_repeated_keys(spark):
+    entry = '{"a": {"b": {"c": {"d": "deep"}}, "n": 1}, "k": "first", "k": "last", "l": ["x"]}'
+    rows = [{"document_id": 1, "body": f'{{"A": {{"1": {{"2": {{"#7": {entry}}}}}}}}}'}]
+    (found,) = documents.find_entries(building.table(spark, "sample_docs", rows)).collect()
+    assert (found.gene, found.label) == ("A.1.2", "#7")
+    assert found.fields == {"k": "last", "a/b/c/d": "deep"}
+
+
+def test_own_fields_are_served_or_refused_by_name(spark):
+    line = "1\t5\t.\tC\tT\t.\t.\tSOMATIC;ANN=T|e|LOW|A,T|e|LOW|B\tGT:DP\t0/0:7\t0/1\t1/1:x"
+    records = vcf.records(vcf_lines(spark, {"a.vcf": [line]}))
+    labels = ["SOMATIC", "GERMLINE", "ANN[1].GENE", "ANN[2].GENE", "GEN[*].DP"]
+    table = TableFormat(labels, flags=labels[:2])
+    assert extract_fields(records, table).first()[2:] == ("true", "false", "B", ".", "7,.,x")
+    for label in ("ANN[0].NOTHING", "GEN[x].DP", "AD[0]"):
+        with pytest.raises(ValueError, match=re.escape(label)):
+            extract_fields(records, TableFormat([label]))
+
+
+def test_the_mutation_annotation_table(spark, tmp_path):
+    ann = [{"allele": "ca", "gene": "A", "effect": "frameshift_variant"}]
+    rows = [
+        {"pos": 10, "ref": "c", "alt": "T,CA,<DEL>", "callers_count": 2, "ann": ann, "gen1_ad1": 4},
+        {"pos": 20, "ref": "GATTC", "alt": "GC", "callers_count": 3},
+        {"pos": 30, "callers_count": 1},
+    ]
+    exports.export_maf(building.variants(spark, rows), str(tmp_path))
+    header, *lines = (line.split("\t") for line in lines_in(tmp_path / "table"))
+    assert header[:4] == ["Hugo_Symbol", "Chromosome", "Start_Position", "End_Position"]
+    assert [" ".join(line[:8]) for line in lines] == [
+        "Unknown 1 10 10 Targeted_Region SNP C T",
+        "A 1 10 11 Frame_Shift_Ins INS - A",
+        "Unknown 1 21 23 Targeted_Region DEL ATT -",
+    ]
+    assert lines[0][8:] == ["S", "", "", "", "4"]
+    skipped = spark.read.parquet(str(tmp_path / "skipped"))
+    assert rows_of(skipped.select("allele_no", "allele", "reason")) == [(3, "<DEL>", "not_dna")]
+
+
+def test_a_withdrawal_is_repeatable_and_writes_no_withdrawn_row(spark, tmp_path, monkeypatch):
+    register = [("out", "X", 1), ("relapse", "Y", 1), ("unlinked", "X", None), ("in", "x", None)]
+    samples = [sample for sample, *_ in register] + ["X_unregistered"]
+    (tmp_path / "in").mkdir()
+    tables = building.write_tables(
+        tmp_path / "in",
+        tumor_samples=[dict(zip(("sample_id", "study", "patient_id"), row)) for row in register],
+        somatic_variants=building.variant_rows({"sample_id": sample} for sample in samples),
+        sample_records=[{"sample_id": sample, "gene": "A", "ordinal": 1} for sample in samples],
+        assay_labels=[{"variant_id": number} for number in (1, 1, 4, 99)],
+    )
+    target = str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(RunLog, "complete", None)
+        withdrawal.withdraw_study(spark, tables, "X", target)
+    account = withdrawal.withdraw_study(spark, tables, "X", target)
+
+    labels = account.where("collection = 'assay_labels'").drop("collection")
+    assert rows_of(labels) == [(".", 1, 1), ("in", 1, 1), ("out", 2, 0)]
+    for name in ("tumor_samples", "somatic_variants", "sample_records"):
+        in_any_run = spark.read.parquet(f"{target}/{name}").drop("run").distinct()
+        original = spark.read.parquet(f"{tables}/{name}.parquet")
+        assert rows_of(in_any_run) == rows_of(original.where(original.sample_id.isin(samples[3:])))
+    before = snapshot(tmp_path)
+    withdrawal.withdraw_study(spark, tables, "X", target)
+    assert snapshot(tmp_path) == before
+    with pytest.raises(ValueError, match="another study"):
+        withdrawal.withdraw_study(spark, tables, "Y", target)

@@ -1,5 +1,7 @@
 """The import jobs, from real files to what they store."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +13,9 @@ from varloom import schemas
 from varloom.analysis import gene_model, splicing
 from varloom.jobs import by_gene, by_sample, features, upkeep, variant_collection
 from varloom.operators import flat_tables, gtf, vcf
-from varloom.operators.gene_records import BLOCK_LINES, merge_blocks
+from varloom.plans.imports import queries
+from varloom.sources.gene_collection import GeneCollection
+from varloom.sources.runs import RunLog
 from varloom.sources.sample_store import SampleStore
 
 
@@ -77,8 +81,8 @@ def test_a_target_inside_the_input_is_refused(spark, toy_folder, job):
 
 
 def test_import_by_gene(spark, toy_folder, tmp_path):
-    by_gene.import_vcf_by_gene(spark, toy_folder, str(tmp_path / "genes"))
-    stored = {row.gene: row for row in spark.read.parquet(str(tmp_path / "genes")).collect()}
+    genes = by_gene.import_vcf_by_gene(spark, toy_folder, str(tmp_path / "genes"))
+    stored = {row.gene: row for row in genes.whole_records().collect()}
     counts = {gene: row.snv_count for gene, row in stored.items()}
     assert counts == {"ALPHA": 4, "BETA.1": 1, "BETA1": 1, ".": 2}
     assert stored["."].effect == ".,."
@@ -90,44 +94,79 @@ def test_import_by_gene(spark, toy_folder, tmp_path):
 
 
 def test_import_by_gene_can_merge_dotted_names(spark, toy_folder, tmp_path):
-    by_gene.import_vcf_by_gene(spark, toy_folder, str(tmp_path / "genes"), strip_dots=True)
-    beta = spark.read.parquet(str(tmp_path / "genes")).where("gene_key = 'BETA1'")
+    genes = by_gene.import_vcf_by_gene(spark, toy_folder, str(tmp_path / "genes"), strip_dots=True)
+    beta = genes.whole_records(TOY_SAMPLE, ["BETA1"])
     assert rows_of(beta.select("gene", "ensg", "snv_count")) == [("BETA.1", "G2", 2)]
 
 
-def test_a_huge_gene_is_stored_in_bounded_records(spark, tmp_path):
-    positions = list(range(3 * BLOCK_LINES, 0, -1))
-    lines = vcf_lines(spark, {"hot.vcf": [record(pos, "HOT") for pos in positions]})
-    by_gene.load_vcf_lines(lines, str(tmp_path / "genes"))
-    stored = spark.read.parquet(str(tmp_path / "genes"))
-    assert stored.selectExpr("max(size(snvs))").first()[0] <= BLOCK_LINES
-    (merged,) = merge_blocks(stored, positions="snvs.snv.pos").collect()
-    assert merged.positions == positions
+@pytest.mark.parametrize("stretch", [1, 2000])
+def test_a_gene_is_one_record_whatever_its_files_and_line_numbers(spark, tmp_path, stretch):
+    positions = list(range(3000, 0, -1))
+    files = {
+        name: [command_line("S"), *(record(pos, "HOT") for pos in part)]
+        for name, part in (("b.vcf", positions[1700:]), ("a.vcf", positions[:1700]))
+    }
+    lines = vcf_lines(spark, files).selectExpr("file_path", f"line_no * {stretch} line_no", "line")
+    genes = GeneCollection(spark, str(tmp_path / "genes"))
+    genes.append(by_gene.vcf_effects(lines, vcf.sample_ids(lines)))
+    assert rows_of(genes.records().drop("import_id")) == [("S", "HOT", "HOT", "id-HOT", 3000)]
+    assert rows_of(genes.effects().select("snv_no", "snv.pos")) == list(enumerate(positions, 1))
+    assert genes.whole_records(positions="snv.pos").first().positions == positions
+
+
+def test_imports_by_gene_append_and_take_connector_options(spark, toy_folder, tmp_path):
+    for _ in range(2):
+        genes = by_gene.import_vcf_by_gene(spark, toy_folder, f"{tmp_path}/out", compression="gzip")
+    assert [len(row.snvs) for row in genes.whole_records(gene_keys=["ALPHA"]).collect()] == [4, 4]
+    assert all(path.endswith(".gz.parquet") for path in genes.records().inputFiles())
 
 
-@pytest.mark.parametrize("stop_at", [1, 2, 3])
-def test_a_stopped_import_resumes(spark, tmp_path, stop_at):
+@pytest.mark.parametrize("stop_with", [0, 1, 2])
+def test_a_stopped_import_resumes_without_opening_finished_files(spark, tmp_path, stop_with):
     files = {f"s{n}.vcf": ["#", *(record(pos, "A", "B") for pos in range(n))] for n in range(12)}
-    lines, location = vcf_lines(spark, files), str(tmp_path / "genes")
+    folder, location = write_files(tmp_path / "in", files), str(tmp_path / "genes")
 
-    def stop(run):
-        if run == stop_at:
+    def stop(waves_left):
+        if waves_left == stop_with:
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        by_gene.load_resumably(lines, location, waves=3, before_commit=stop)
-    assert by_gene.account_for_files(spark, location).count() < len(files)
+        by_gene.import_resumably(spark, folder, location, waves=3, before_commit=stop)
+    finished = {row.file_path for row in by_gene.account_for_files(spark, location).collect()}
+    assert len(finished) < len(files)
     written = []
-    by_gene.load_resumably(lines, location, waves=3, before_commit=written.append)
-    assert len(written) == 3 - (stop_at - 1)
-    assert set(rows_of(by_gene.account_for_files(spark, location))) == {
+    with mock.patch.object(by_gene, "read_files", wraps=by_gene.read_files) as reader:
+        by_gene.import_resumably(spark, folder, location, waves=3, before_commit=written.append)
+    opened = {name for call in reader.call_args_list for name in call.args[2]}
+    assert opened == set(files) - finished
+    assert len(written) == stop_with + 1
+    assert set(rows_of(by_gene.account_for_files(spark, location).drop("source"))) == {
         (f"s{n}.vcf", f"s{n}", n, 2 * n, 2 if n else 0) for n in range(12)
     }
     before = snapshot(location)
-    by_gene.load_resumably(lines, location, waves=3)
+    by_gene.import_resumably(spark, folder, location, waves=3)
     assert snapshot(location) == before
 
 
+def test_a_file_is_known_by_its_folder_and_must_not_change(spark, tmp_path):
+    location = str(tmp_path / "genes")
+    for sample in ("S1", "S2"):
+        folder = write_files(tmp_path / sample, {"tumor.vcf": [command_line(sample), record(1)]})
+        by_gene.import_resumably(spark, folder, location)
+    account = by_gene.account_for_files(spark, location)
+    assert rows_of(account.select("sample_id", "record_count")) == [("S1", 1), ("S2", 1)]
+    write_files(tmp_path / "S2", {"tumor.vcf": [command_line("S2")]})
+    with pytest.raises(ValueError, match="tumor.vcf .* has changed"):
+        by_gene.import_resumably(spark, folder, location)
+
+
+def test_the_recovery_drill_stops_even_with_one_sample(spark, tmp_path):
+    tables = building.write_tables(tmp_path, vcf_lines=building.line_rows({"S.vcf": [record(1)]}))
+    with mock.patch.object(RunLog, "complete", autospec=True, side_effect=RunLog.complete) as done:
+        assert rows_of(queries.import_vcf_resume(spark, tables)) == [("S.vcf", "S", 1, 1, 1)]
+    assert [call.args[1] for call in done.call_args_list] == [2]
+
+
 def test_imported_variants_feed_the_analyses(spark, toy_folder, tmp_path):
     location = str(tmp_path / "variants")
     for _ in range(2):
@@ -165,8 +204,9 @@ def test_effect_tables_report_what_they_refuse(spark, tmp_path):
     rows = building.line_rows(files, sample_id="S")
     rows.append({"file_path": "headless.csv", "line_no": 2, "sample_id": "S", "line": header})
     lines = building.table(spark, "extract_lines", rows)
-    by_gene.load_effect_tables(lines, str(tmp_path / "genes"), str(tmp_path / "rejects"))
-    (stored,) = spark.read.parquet(str(tmp_path / "genes")).collect()
+    genes = GeneCollection(spark, str(tmp_path / "genes"))
+    by_gene.load_effect_tables(lines, genes, str(tmp_path / "rejects"))
+    (stored,) = genes.whole_records().collect()
     assert stored.snvs[0].snv == {
         "POS": "5",
         "ANN[*]GENE": "A.1",

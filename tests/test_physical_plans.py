@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from varloom.jobs import by_gene
 from varloom.operators import entries, gtf, vcf
-from varloom.operators.partitioning import salted_lookup
+from varloom.operators.gene_records import number_effects
+from varloom.operators.hot_keys import HotKeys
+from varloom.operators.intervals import range_join
+from varloom.operators.partitioning import salted_join, salted_lookup
 from varloom.plans.catalog import named_queries
 from varloom.sources.tables import read_table
 from varloom.sources.workspace import materialize
@@ -44,11 +46,20 @@ def test_parsing_needs_neither_a_shuffle_nor_python(spark, sample_tables, plan_o
         assert "Python" not in plan
 
 
-def test_the_import_by_gene_shuffles_once_and_not_by_gene(spark, sample_tables, plan_of):
+def test_one_huge_gene_record_is_numbered_by_many_tasks(spark):
+    columns = ("'S' sample_id", "'G' gene_key", "'f' file_path", "id line_no", "1 effect_no")
+    numbered = number_effects(materialize(spark.range(500_000).selectExpr(*columns), "effects"))
+    assert largest_share(numbered.where("snv_no > 0")) < 0.3
+
+
+def test_the_import_by_sample_picks_its_records_out_of_the_text_once(spark, sample_tables, plan_of):
     lines = read_table(spark, sample_tables, "vcf_lines")
-    (shuffle,) = shuffles(plan_of(by_gene.vcf_gene_records(lines, vcf.sample_ids(lines))))
-    assert "block" in shuffle
-    assert "gene" not in shuffle
+    assert "vcf_lines" not in plan_of(entries.vcf_entries(lines, vcf.sample_ids(lines)))
+
+
+@pytest.mark.parametrize("name", ["sample_document_flatten", "collection_schema_scan"])
+def test_documents_are_read_without_python(spark, sample_tables, plan_of, name):
+    assert not re.search("Python|Arrow", plan_of(QUERIES[name](spark, sample_tables)))
 
 
 @pytest.mark.parametrize(
@@ -102,3 +113,23 @@ def test_the_copies_of_a_salted_lookup_count_towards_its_broadcast_size(spark, c
     rows, lookup = spark.range(10**9), spark.range(1000)
     assert "Broadcast" in plan_of(salted_lookup(rows, lookup, ["id"], by=["id"], salts=2))
     assert "Broadcast" not in plan_of(salted_lookup(rows, lookup, ["id"], by=["id"], salts=32))
+
+
+def test_only_hot_keys_are_copied_and_they_join_like_any_other(spark):
+    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, -1, id % 700) AS key", "id")
+    lookup = spark.range(-1, 500).selectExpr("id AS key", "id * 2 AS value")
+    hot = HotKeys.of(rows, "key")
+    assert hot.copied(lookup).count() == 500 + 8
+    for how in ("inner", "left"):
+        salted, plain = hot.join(rows, lookup, ["id"], how), rows.join(lookup, "key", how)
+        assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_a_crowded_cell_and_a_huge_set_are_spread_without_broadcasts(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    probes = spark.range(40_000).selectExpr("'1' AS chrom", "7L AS pos", "id")
+    exons = spark.range(1).selectExpr("'1' AS chrom", "1L AS start_pos", "9L AS end_pos")
+    assert largest_share(range_join(probes, exons, ["chrom"], "pos")) < 0.4
+    candidates = spark.range(20).selectExpr("id AS set_a", "'huge' AS set_b")
+    items = spark.range(20_000).selectExpr("'huge' AS set_b", "id AS item")
+    assert largest_share(salted_join(candidates, items, ["set_b"])) < 0.4

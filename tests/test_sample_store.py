@@ -1,7 +1,6 @@
 """The by-sample store: upserts, replacements, stopped runs and lookups."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
@@ -12,6 +11,7 @@ from varloom.jobs import by_sample
 from varloom.operators.entries import lookup
 from varloom.sources.runs import RunLog
 from varloom.sources.sample_store import SampleStore
+from varloom.streaming.stores import merge_vcf_files
 
 
 def entry(sample_id, gene, ordinal, pos):
@@ -74,10 +74,10 @@ def test_updates_apply_once_and_never_backwards(spark, store, tmp_path):
     by_sample.apply_updates(updates, store, str(tmp_path / "rejects"))
     assert contents(store.entries()) == [("007", "A", 1, 11), *START[1:]]
     assert {tuple(row.snv.dbnsfp_sift_score) for row in store.entries().collect()} == {(0.5, None)}
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejects")).select("update_id")) == [(2,)]
 
     before = snapshot(store.location)
-    by_sample.apply_updates(updates, store)
+    by_sample.apply_updates(updates.union(updates), store, str(tmp_path / "rejects"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects")).select("update_id")) == [(2,)]
     late = building.table(spark, "record_updates", [update(3, 4, "007", "A", 1, 12)])
     by_sample.apply_updates(late, store)
     assert snapshot(store.location) == before
@@ -93,13 +93,57 @@ def test_compaction_keeps_entries_and_samples_and_reads_one_run(spark, store):
     assert contents(store.entries()) == [("7", "A.1", 1, 41), START[3]]
 
 
-def test_a_sample_is_fetched_from_one_shard_of_a_snapshot(spark, store):
-    store.compact(shards=16)
-    (own,) = {row[0] for row in store.entries("7").selectExpr("input_file_name()").collect()}
-    for path in Path(store.location).glob("snapshot/**/*.parquet"):
-        if str(path) not in own:
-            path.write_bytes(b"made unreadable for the test")
-    assert contents(store.entries("7")) == [START[2]]
+@pytest.mark.parametrize(("key", "value"), [("sample", "S3"), ("gene", "G5")])
+def test_a_lookup_or_an_upsert_opens_only_its_own_shard(spark, tmp_path, key, value):
+    grid = [(f"S{sample}", f"G{gene}", 1, gene) for sample in range(12) for gene in range(12)]
+    SampleStore(spark, str(tmp_path), shards=(3, 3)).put(
+        building.table(spark, "sample_records", [entry(*values) for values in grid])
+    )
+    store = SampleStore.existing(spark, str(tmp_path))
+    changes = [update(n, 1, f"S{n}", f"G{n}", 1, n) for n in range(12)]
+    by_sample.apply_updates(building.table(spark, "record_updates", changes), store)
+    own = f"{key}_shard={spark.sql(f'SELECT pmod(xxhash64({value!r}), 3)').first()[0]}"
+    others = [path for path in tmp_path.glob("entries/**/*.parquet") if own not in path.parts]
+    for path in others:
+        path.write_bytes(b"made unreadable for the test")
+
+    assert len(others) > 6
+    if key == "gene":
+        assert contents(store.entries(genes=[value])) == sorted(grid[5::12])
+    else:
+        change = building.table(spark, "record_updates", [update(99, 2, value, "NEW", 1, 7)])
+        by_sample.apply_updates(change, store)
+        assert contents(store.entries(value)) == [*sorted(grid[36:48]), (value, "NEW", 1, 7)]
+
+
+def test_the_index_follows_every_write_and_the_runs_stay_few(spark, store):
+    store = SampleStore(spark, store.location, max_runs=2)
+    for step in range(5):
+        if step % 2:
+            lines = vcf_lines(spark, {"007.vcf": [record(step, f"G{step}")]})
+            by_sample.load_vcf_lines(lines, store, replace=True)
+        else:
+            changes = [update(step, step, sample, "A.1", 1, step) for sample in ("007", "7")]
+            by_sample.apply_updates(building.table(spark, "record_updates", changes), store)
+        summary = "gene, sample_id, count(*), count(update_id), min(snv.pos), max(snv.pos)"
+        expected = spark.sql(f"SELECT {summary} FROM {{e}} GROUP BY ALL", e=store.entries())
+        assert rows_of(store.gene_index()) == rows_of(expected)
+        assert len(RunLog(spark, store.location).visible()) <= 2
+    assert rows_of(store.gene_index(["G3"])) == [("G3", "007", 1, 0, 3, 3)]
+
+
+def test_updates_keep_their_places_when_files_arrive_and_arrive_again(spark, tmp_path):
+    records = [record(pos, "A") for pos in (10, 20, 30)]
+    first = vcf_lines(spark, {"a.vcf": [command_line("S"), *records]})
+    second = vcf_lines(spark, {"b.vcf": [command_line("S"), record(40, "A")]})
+    merge_vcf_files(first, str(tmp_path))
+    store = SampleStore(spark, str(tmp_path))
+    changes = [update(1, 1, "S", "A", 3, 31), update(2, 1, "S", "A", 4, 35)]
+    by_sample.apply_updates(building.table(spark, "record_updates", changes), store)
+    for arrival in (second, first):
+        merge_vcf_files(arrival, str(tmp_path))
+        stored = rows_of(store.entries().select("ordinal", "snv.pos"))
+        assert stored == list(enumerate([10, 20, 31, 35, 40], 1))
 
 
 def test_a_store_without_entries_can_be_compacted(spark, tmp_path):

@@ -69,6 +69,17 @@ def test_a_late_file_renumbers_its_sample(spark, tmp_path, crash_after_writing):
     assert rows_of(store.entries().select("ordinal", "snv.pos")) == [(1, 1), (2, 2)]
 
 
+def test_the_watcher_stops_at_a_file_that_it_cannot_see(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.vcf": ["#"]})
+    places = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    writer = stores.watch_vcf_folder(spark, folder, *places)
+    write_files(tmp_path / "in", {"_b.vcf": ["#"]})
+    with pytest.raises(StreamingQueryException, match="_b.vcf"):
+        process_available(writer)
+    with pytest.raises(ValueError, match="_b.vcf"):
+        stores.watch_vcf_folder(spark, folder, *places)
+
+
 def test_late_and_replayed_updates_never_undo_newer_ones(spark, tmp_path, crash_after_writing):
     def update(update_id, hour):
         key = {"sample_id": "S", "gene": "A", "ordinal": 1}

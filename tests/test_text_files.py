@@ -1,7 +1,6 @@
 """Reading text files as numbered lines."""
 
 import gzip
-import logging
 
 import pytest
 
@@ -19,6 +18,7 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, configured):
     files = {name: [f"{name} {'x' * (n % 40)}" for n in range(1500)] for name in ("a.vcf", "b.vcf")}
     configured({"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 10})
     lines = read_vcf_folder(spark, write_files(tmp_path, files))
+    configured({"spark.sql.files.maxPartitionBytes": 7000})
     assert rows_of(lines) == [
         (name, number, line) for name in files for number, line in enumerate(files[name], 1)
     ]
@@ -26,7 +26,8 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, configured):
 
 def test_only_vcf_files_directly_in_the_folder_are_read(spark, tmp_path):
     wanted = ["0.vcf", "a b+c%41.vcf", "é[1].vcf"]
-    ignored = ["notes.txt", "upper.VCF", "packed.vcf.bak", "sub/nested.vcf", "run=1/nested.vcf"]
+    ignored = ["notes.txt", "upper.VCF", "packed.vcf.bak", "sub.vcf/nested.vcf", "run=1/nested.vcf"]
+    ignored += ["file_path=exported.vcf/part-0", "_notes.txt"]
     folder = write_files(tmp_path / "in [put]", {name: ["line"] for name in wanted + ignored})
     assert rows_of(read_vcf_folder(spark, folder)) == [(name, 1, "line") for name in wanted]
 
@@ -48,10 +49,16 @@ def test_a_file_is_not_taken_for_an_empty_folder(spark, tmp_path):
         read_vcf_folder(spark, f"{write_files(tmp_path, {'a.vcf': ['x']})}/a.vcf")
 
 
-def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
-    with caplog.at_level(logging.WARNING):
-        read_vcf_folder(spark, write_files(tmp_path, {"_hidden.vcf": ["x"], "seen.vcf": ["x"]}))
-    assert "_hidden.vcf" in caplog.text
+@pytest.mark.parametrize("name", ["_b.vcf", ".c.vcf"])
+def test_a_file_that_spark_would_hide_stops_the_job(spark, tmp_path, name):
+    with pytest.raises(ValueError, match=name):
+        read_vcf_folder(spark, write_files(tmp_path, {name: ["x"], "seen.vcf": ["x"]}))
+
+
+def test_no_text_is_copied(spark, tmp_path):
+    lines = read_vcf_folder(spark, write_files(tmp_path, {"a.vcf": ["x"]}))
+    written = [spark.read.parquet(path) for path in lines.inputFiles()]
+    assert written and not any("x" in row for table in written for row in table.collect())
 
 
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
@@ -76,4 +83,4 @@ def test_written_files_read_back_line_for_line(spark, tmp_path):
     long = spark.range(1, 50_000).selectExpr("'long.vcf' file_path", "id line_no", "hex(id) line")
     lines = long.union(spark.sql("SELECT 'a=b %41+é.vcf', 1, ''"))
     write_lines_per_file(lines, str(tmp_path / "out"))
-    assert rows_of(read_vcf_folder(spark, str(tmp_path / "out"))) == rows_of(lines)
+    assert rows_of(read_vcf_folder(spark, str(tmp_path / "out"), exported=True)) == rows_of(lines)

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from varloom.analysis import gene_model
 from varloom.analysis.collection import annotations, calls
+from varloom.functions import text
 from varloom.functions.variants import IS_CONSENSUS
 from varloom.operators import intervals
 from varloom.operators.histograms import with_cumulative
 from varloom.operators.ordering import position_block, previous_max
 from varloom.operators.partitioning import salted_lookup
+from varloom.schemas import SITE, TRANSCRIPT
 from varloom.sources.workspace import materialize
 
+REGIONS = ("splice_site", "coding", "exon", "intron", "outside")
+"""The parts of a gene by precedence. A splice site is two positions at either end of an intron."""
+
 
 def exon_overlaps(variants: DataFrame, features: DataFrame) -> DataFrame:
     """One row per stored variant and exon that share a position, with `overlap_bases`."""
@@ -161,3 +166,47 @@ def check_annotations(variants: DataFrame, features: DataFrame) -> DataFrame:
         .groupBy("sample_id", "status")
         .agg(F.sum("n").alias("annotation_count"), F.count("*").alias("variant_count"))
     )
+
+
+def release_impact(variants: DataFrame, stored: DataFrame, release: DataFrame) -> DataFrame:
+    """Each site's `old_region` and `new_region` in the genes that hold it in either model.
+
+    A gene with exons in the release has only the release's features afterwards. A site's region is
+    the first of `REGIONS` that any transcript of the gene gives it.
+    """
+    regions = materialize(_regions(stored, release), "gene-regions")
+    sites = variants.groupBy(*SITE).agg(F.count_distinct("sample_id").alias("sample_count"))
+    names = f"array({', '.join(map(text.literal, REGIONS))})"
+    placed = intervals.range_join(sites, regions, ["chrom"], "pos")
+    grouped = placed.groupBy(*SITE, "gene_id", "sample_count").agg(
+        *(
+            F.expr(f"{names}[min(IF(in_{side}, region, {len(REGIONS) - 1}))] AS {side}_region")
+            for side in ("old", "new")
+        )
+    )
+    return grouped.select(*SITE, "gene_id", "old_region", "new_region", "sample_count")
+
+
+def _regions(stored: DataFrame, release: DataFrame) -> DataFrame:
+    """Each gene's distinct intervals, with their place in `REGIONS` and the models they are in."""
+
+    def parts(features: DataFrame, is_stored: bool) -> DataFrame:
+        found = gene_model.transcript_parts(features, "exon", "CDS")
+        named = found.where("gene_id <> '' AND transcript_id <> ''")
+        return named.withColumn("in_old", F.lit(is_stored))
+
+    both = materialize(parts(stored, True).union(parts(release, False)), "both-models")
+    exons, transcript = both.where("feature_type = 'exon'"), ["in_old", *TRANSCRIPT]
+    gene = ("in_old", "gene_id", "seqname AS chrom")
+    gaps = intervals.gaps(intervals.with_reach(exons, transcript), transcript).selectExpr(
+        *gene,
+        """stack(3, 0, start_pos, least(start_pos + 1, end_pos),
+            0, greatest(end_pos - 1, start_pos), end_pos,
+            3, start_pos, end_pos) AS (region, start_pos, end_pos)""",
+    )
+    exonic = both.selectExpr(*gene, "IF(feature_type = 'CDS', 1, 2)", "start_pos", "end_pos")
+    spans = gaps.union(exonic)
+    released = exons.where("NOT in_old").selectExpr("gene_id", "true AS released").distinct()
+    marked = salted_lookup(spans.distinct(), released, ["gene_id"], by=["start_pos"], how="left")
+    sided = marked.selectExpr(*spans.columns, "in_old = (released IS NULL) AS in_new")
+    return sided.where("in_old OR in_new")

@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom import schemas
 from varloom.analysis import lengths
 from varloom.functions.variants import MIN_CALLERS
-from varloom.jobs import by_gene, by_sample, exports, features, upkeep, variant_collection
-from varloom.operators import entries, vcf
+from varloom.jobs import (
+    by_gene,
+    by_sample,
+    exports,
+    features,
+    upkeep,
+    variant_collection,
+    withdrawal,
+)
+from varloom.operators import vcf
 from varloom.operators.flat_tables import TableFormat
 from varloom.plans.catalog import named_queries
 from varloom.session import build_session
 from varloom.sources.collections import read_collection
 from varloom.sources.filesystem import require_outside
-from varloom.sources.sample_store import SampleStore
+from varloom.sources.gene_collection import GeneCollection
+from varloom.sources.sample_store import DEFAULT_SHARDS, SampleStore
 from varloom.sources.text_files import read_lines, read_table_folder, read_vcf_folder
 from varloom.streaming.running import process_available, start
 from varloom.streaming.stores import watch_vcf_folder
@@ -35,44 +44,51 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _vcf_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     require_outside(spark, args.folder, args.target)
-    return read_vcf_folder(spark, args.folder)
+    return read_vcf_folder(spark, args.folder, args.exported)
 
 
 def import_gtf(spark: SparkSession, args: Namespace) -> None:
     """Append the features of GTF files to a feature collection."""
-    features.import_gtf(spark, args.files, args.target, args.format)
+    features.import_gtf(spark, args.files, args.target, args.format, **dict(args.option))
 
 
 def import_by_sample(spark: SparkSession, args: Namespace) -> None:
     """File the consensus variants of a VCF folder under sample, gene and running number."""
-    by_sample.import_vcf_by_sample(spark, args.folder, args.store, args.min_callers, args.replace)
+    by_sample.import_vcf_by_sample(
+        spark, args.folder, args.store, args.min_callers, args.replace, args.exported, args.shards
+    )
 
 
 def import_by_gene(spark: SparkSession, args: Namespace) -> None:
     """Append every predicted effect of a VCF folder to a collection of gene records."""
-    by_gene.import_vcf_by_gene(
-        spark, args.folder, args.target, args.format, strip_dots=args.strip_dots
-    )
+    choices = {"strip_dots": args.strip_dots, "exported": args.exported, **dict(args.option)}
+    by_gene.import_vcf_by_gene(spark, args.folder, args.target, args.format, **choices)
+
+
+def gene_records(spark: SparkSession, args: Namespace) -> None:
+    """Fetch whole gene records, with all their effect rows in order, by sample, genes or both."""
+    collection = GeneCollection(spark, args.collection, args.format, **dict(args.option))
+    _deliver(collection.whole_records(args.sample, args.genes), args)
 
 
 def resume_by_gene(spark: SparkSession, args: Namespace) -> None:
     """Import by gene only those files that earlier runs didn't complete; account for all."""
-    by_gene.load_resumably(_vcf_lines(spark, args), args.target, args.waves)
+    by_gene.import_resumably(spark, args.folder, args.target, args.waves)
     _deliver(by_gene.account_for_files(spark, args.target), args)
 
 
 def import_variants(spark: SparkSession, args: Namespace) -> None:
     """Append the records of a VCF folder to the variant collection that the analyses read."""
-    variant_collection.import_vcf_variants(spark, args.folder, args.target)
+    variant_collection.import_vcf_variants(spark, args.folder, args.target, args.exported)
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
     """Load flat tables named after their samples: by sample, or with --per-effect by gene."""
     for target in (args.target, args.rejects):
         require_outside(spark, args.folder, target)
-    lines = read_table_folder(spark, args.folder)
+    lines = read_table_folder(spark, args.folder, args.exported)
     if args.per_effect:
-        by_gene.load_effect_tables(lines, args.target, args.rejects)
+        by_gene.load_effect_tables(lines, GeneCollection(spark, args.target), args.rejects)
     else:
         by_sample.load_variant_tables(lines, SampleStore(spark, args.target), args.rejects)
 
@@ -88,7 +104,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def scan(spark: SparkSession, args: Namespace) -> None:
     """List the VCF files of a folder with their sample ids and line counts."""
-    _deliver(vcf.list_files(read_vcf_folder(spark, args.folder)), args)
+    _deliver(vcf.list_files(read_vcf_folder(spark, args.folder, args.exported)), args)
 
 
 def validate_vcf(spark: SparkSession, args: Namespace) -> None:
@@ -109,10 +125,15 @@ def filter_consensus(spark: SparkSession, args: Namespace) -> None:
 def export_tables(spark: SparkSession, args: Namespace) -> None:
     """Write each VCF file as a flat tab-separated table."""
     labels = args.fields or (schemas.EFFECT_LAYOUT if args.per_effect else schemas.VARIANT_LAYOUT)
-    table = TableFormat(labels, args.per_effect, args.separator, args.empty)
+    table = TableFormat(labels, args.per_effect, args.separator, args.empty, args.flags)
     exports.export_tables(_vcf_lines(spark, args), args.target, table, args.min_callers)
 
 
+def export_maf(spark: SparkSession, args: Namespace) -> None:
+    """Write the consensus calls of a variant collection as a mutation annotation table."""
+    exports.export_maf(read_collection(spark, args.collection), args.target)
+
+
 def export_documents(spark: SparkSession, args: Namespace) -> None:
     """Write a by-sample store as one nested document per sample."""
     store = SampleStore.existing(spark, args.store)
@@ -127,13 +148,22 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch the entries of a sample, of some genes, or of both."""
-    stored = SampleStore.existing(spark, args.store).entries(args.sample)
-    _deliver(entries.lookup(stored, genes=args.genes), args)
+    _deliver(SampleStore.existing(spark, args.store).entries(args.sample, args.genes), args)
+
+
+def gene_index(spark: SparkSession, args: Namespace) -> None:
+    """Tell which samples have entries for some genes, without opening the entries."""
+    _deliver(SampleStore.existing(spark, args.store).gene_index(args.genes), args)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Write successors of the personal tables without a study. The old ones are not deleted."""
+    _deliver(withdrawal.withdraw_study(spark, args.tables, args.study, args.target), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold all writes to a by-sample store into one sorted snapshot, which reads faster."""
-    SampleStore.existing(spark, args.store).compact(args.shards)
+    SampleStore.existing(spark, args.store).compact()
 
 
 def exon_lengths(spark: SparkSession, args: Namespace) -> None:
@@ -152,12 +182,18 @@ def _caller_count(text: str) -> int | None:
     return None if text == "any" else int(text)
 
 
+def _option(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _ARGUMENTS = {
     "files": {"nargs": "+", "help": "GTF files, folders or glob patterns"},
     "folder": {"help": "the input folder; nothing is written into it"},
     "target": {"help": "where to write"},
     "store": {"help": "the location of a by-sample store"},
-    "collection": {"help": "the location of a feature collection"},
+    "collection": {"help": "the location of a collection"},
+    "study": {"help": "the name of the withdrawn study"},
     "checkpoint": {"help": "a shared folder for the stream's progress"},
     "updates": {"help": "the location of the entry writes"},
     "rejects": {"help": "the collection that gets what is set aside"},
@@ -170,7 +206,15 @@ _ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "drop the samples' earlier entries"},
     "--strip-dots": {"action": "store_true", "help": "group gene names without their dots"},
     "--waves": {"type": int, "default": 8, "help": "in how many steps to commit"},
-    "--shards": {"type": int, "default": 64, "help": "into how many folders to sort the samples"},
+    "--shards": {
+        "type": int,
+        "nargs": 2,
+        "default": DEFAULT_SHARDS,
+        "help": "into how many folders a new store sorts the samples, and within those the genes",
+    },
+    "--option": {"type": _option, "action": "append", "default": [], "help": "connector KEY=VALUE"},
+    "--exported": {"action": "store_true", "help": "also read the subfolders that an export made"},
+    "--flags": {"nargs": "+", "default": (), "help": "further INFO keys that are flags"},
     "--once": {"action": "store_true", "help": "stop when all present files are imported"},
     "--per-effect": {"action": "store_true", "help": "tables have a line per annotation"},
     "--fields": {"nargs": "+", "help": "labels such as POS, DB, GEN[1].AD[0] or ANN[*].GENE"},
@@ -184,26 +228,30 @@ _ARGUMENTS = {
 }
 _RESULT = ("--output", "--format", "--rows")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
-    import_gtf: ("files", "target", "--format"),
-    import_by_sample: ("folder", "store", "--min-callers", "--replace"),
-    import_by_gene: ("folder", "target", "--format", "--strip-dots"),
+    import_gtf: ("files", "target", "--format", "--option"),
+    import_by_sample: ("folder", "store", "--min-callers", "--replace", "--exported", "--shards"),
+    import_by_gene: ("folder", "target", "--format", "--option", "--strip-dots", "--exported"),
     resume_by_gene: ("folder", "target", "--waves", *_RESULT),
-    import_variants: ("folder", "target"),
-    import_tables: ("folder", "target", "rejects", "--per-effect"),
+    gene_records: ("collection", "--sample", "--genes", "--option", *_RESULT),
+    import_variants: ("folder", "target", "--exported"),
+    import_tables: ("folder", "target", "rejects", "--per-effect", "--exported"),
     watch: ("folder", "store", "checkpoint", "--once"),
-    scan: ("folder", *_RESULT),
-    validate_vcf: ("folder", "target", *_RESULT),
+    scan: ("folder", "--exported", *_RESULT),
+    validate_vcf: ("folder", "target", "--exported", *_RESULT),
     validate_gtf: ("files", "target", *_RESULT),
-    filter_consensus: ("folder", "target", "--min-callers"),
+    filter_consensus: ("folder", "target", "--min-callers", "--exported"),
     export_tables: (
-        *("folder", "target", "--fields", "--separator", "--empty"),
-        *("--per-effect", "--min-callers"),
+        *("folder", "target", "--fields", "--flags", "--separator", "--empty"),
+        *("--per-effect", "--min-callers", "--exported"),
     ),
+    export_maf: ("collection", "target"),
     export_documents: ("store", "target", "--format"),
     apply_updates: ("updates", "store", "rejects"),
     lookup: ("store", "--sample", "--genes", *_RESULT),
-    compact: ("store", "--shards"),
-    exon_lengths: ("collection", "--format", "--biotype", "--below", "--feature-type"),
+    gene_index: ("store", "--genes", *_RESULT),
+    compact: ("store",),
+    withdraw: ("tables", "study", "target", *_RESULT),
+    exon_lengths: ("collection", "--format", "--option", "--biotype", "--below", "--feature-type"),
     query: ("name", "tables", *_RESULT),
 }
 

@@ -7,7 +7,7 @@ written.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from varloom.functions import text
 from varloom.schemas import (
@@ -16,6 +16,7 @@ from varloom.schemas import (
     INFO_FIELDS,
     LOF,
     LOF_FIELDS,
+    MISSING,
     SCORE_PREFIX,
     Field,
 )
@@ -46,7 +47,8 @@ ANNOTATION_PIECES = (
 FLAGS = frozenset(field.label for field in INFO_FIELDS if field.sql_type == "boolean")
 
 _INFO_INDEX = FIXED_FIELDS.index("INFO")
-_GENOTYPE_LABEL = re.compile(r"GEN\[(?P<genotype>\d+)\]\.(?P<key>\w+)(?:\[(?P<item>\d+)\])?")
+_FORMAT_INDEX = FIXED_FIELDS.index("FORMAT")
+_GENOTYPE_LABEL = re.compile(r"GEN\[(?P<genotype>\d+|\*)\]\.(?P<key>\w+)(?:\[(?P<item>\d+)\])?")
 
 _IS_SCORE = f"startswith(entry, '{SCORE_PREFIX}')"
 
@@ -84,7 +86,10 @@ def info_value(key: str) -> str:
 
 def info_flag(key: str) -> str:
     """Whether INFO has this key, with or without a value."""
-    return f"_info RLIKE {text.literal(f';{re.escape(key)}[=;]')}"
+    if key == ANN.label:
+        return f"exists(_entries, entry -> {_has_key(key)})"
+    entries = "_scores" if key.startswith(SCORE_PREFIX) else "_info"
+    return f"{entries} RLIKE {text.literal(f';{re.escape(key)}[=;]')}"
 
 
 def info_search(key: str, value_start: str) -> str:
@@ -102,22 +107,31 @@ CALLERS_COUNT = f"try_cast({info_search('CALLERS_COUNT', '([+-]?[0-9]+)(?=;)')}
 FIRST_GENE = info_search(ANN.label, r"[^;,|]*+\|" * ANNOTATION_PIECES.index("GENE") + "([^;,|]*+)")
 
 
-def genotype_value(genotype: int, key: str) -> str:
-    """The value that the record's own FORMAT pairs with this key in one genotype."""
-    format_index = FIXED_FIELDS.index("FORMAT")
-    place = text.last_index(f"split(get(_fields, {format_index}), ':')", text.literal(key))
-    return f"get(split(get(_fields, {format_index + 1 + genotype}), ':'), {place})"
+def genotype_value(genotype: str, key: str, item: str | None = None) -> str:
+    """The value, or one `item` of it, that the record's FORMAT pairs with a key in a genotype."""
+    place = text.last_index(f"split(get(_fields, {_FORMAT_INDEX}), ':')", text.literal(key))
+    value = f"get(split({genotype}, ':'), {place})"
+    return value if item is None else f"get(split({value}, ','), {item})"
+
 
+def field_text(label: str, flags: Collection[str] = ()) -> str:
+    """The text of a fixed field, a flag, a value such as `GEN[1].AD[0]`, or any INFO key.
 
-def field_text(label: str) -> str:
-    """The text of a fixed field, a flag, a value such as `GEN[1].AD[0]`, or any INFO key."""
+    `flags` names further INFO keys that are flags. `GEN[*].DP` lists the values of all genotypes.
+    """
     if label in FIXED_FIELDS:
         return f"get(_fields, {FIXED_FIELDS.index(label)})"
-    if label in FLAGS:
-        return f"IF({info_flag(label)}, 'true', 'false')"
     if match := _GENOTYPE_LABEL.fullmatch(label):
-        value = genotype_value(int(match["genotype"]), match["key"])
-        return value if match["item"] is None else f"get(split({value}, ','), {match['item']})"
+        number, key, item = match.groups()
+        if number != "*":
+            return genotype_value(f"get(_fields, {_FORMAT_INDEX + 1 + int(number)})", key, item)
+        genotypes = f"slice(_fields, {_FORMAT_INDEX + 2}, size(_fields))"
+        values = f"transform({genotypes}, g -> {text.present(genotype_value('g', key, item))})"
+        return f"array_join({values}, ',', '{MISSING}')"
+    if "[" in label or "]" in label:
+        raise ValueError(f"the field {label} is not supported")
+    if label in FLAGS or label in flags:
+        return f"IF({info_flag(label)}, 'true', 'false')"
     return info_value(label)
 
 

@@ -4,96 +4,143 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators import flat_tables, gene_records, vcf
 from varloom.operators.partitioning import salted_lookup
 from varloom.sources.collections import append_collection, union_collections
-from varloom.sources.filesystem import require_outside
+from varloom.sources.filesystem import Folder, require_outside
+from varloom.sources.gene_collection import GeneCollection
 from varloom.sources.runs import RunLog
-from varloom.sources.text_files import read_vcf_folder
+from varloom.sources.text_files import list_folder, read_files, read_vcf_folder
 from varloom.sources.workspace import materialize
 
-_FILES_SCHEMA = "file_path string, sample_id string"
-_SOURCE_LINES_SCHEMA = "gene string, snvs array<struct<file_path: string, line_no: bigint>>"
+_FILES_SCHEMA = "source string, file_path string, size bigint, sample_id string"
+_SOURCE_LINES_SCHEMA = "gene string, file_path string, line_no bigint"
 
 
-def vcf_gene_records(
+def vcf_effects(
     lines: DataFrame, samples: DataFrame, min_callers: int | None = None, strip_dots: bool = False
 ) -> DataFrame:
-    """The gene records of the VCF files that `samples` lists."""
+    """The effect rows of the VCF files that `samples` lists."""
     records = vcf.filter_consensus(vcf.records(lines), min_callers).drop("callers_count")
-    blocked = gene_records.in_blocks(vcf.attach_sample(records, samples))
-    return gene_records.gene_rollup(gene_records.vcf_effect_rows(blocked, strip_dots))
+    return gene_records.vcf_effect_rows(vcf.attach_sample(records, samples), strip_dots)
 
 
-def load_vcf_lines(
-    lines: DataFrame,
+def import_vcf_by_gene(
+    spark: SparkSession,
+    folder: str,
     location: str,
     format: str = "parquet",
     min_callers: int | None = None,
     strip_dots: bool = False,
-) -> None:
-    """Append the gene records of VCF files to a collection; by default no record is filtered."""
-    records = vcf_gene_records(lines, vcf.sample_ids(lines), min_callers, strip_dots)
-    append_collection(records, location, format)
+    exported: bool = False,
+    **options: str,
+) -> GeneCollection:
+    """Append the gene records of the `.vcf` files directly in a folder to a collection.
 
+    By default no VCF record is filtered. `options` go to the connector.
+    """
+    require_outside(spark, folder, location)
+    lines = read_vcf_folder(spark, folder, exported)
+    collection = GeneCollection(spark, location, format, **options)
+    collection.append(vcf_effects(lines, vcf.sample_ids(lines), min_callers, strip_dots))
+    return collection
 
-def import_vcf_by_gene(
+
+def import_resumably(
     spark: SparkSession,
     folder: str,
     location: str,
-    format: str = "parquet",
-    min_callers: int | None = None,
-    strip_dots: bool = False,
+    waves: int = 8,
+    before_commit: Callable[[int], None] | None = None,
 ) -> None:
-    """Append the gene records of the `.vcf` files directly in a folder to a collection."""
+    """Store the gene records of each VCF file exactly once, however often the job is restarted.
+
+    The pending files are imported in waves of whole samples. A wave writes its records and the
+    list of its files as one run, so a stop loses at most the wave in progress, and finished files
+    are never opened again. A file is known by its folder and name; if its size has changed since
+    it was stored, the job refuses to go on. `before_commit` is called, with the number of waves
+    still to come, once a run is written; if it raises, that run stays invisible.
+    """
     require_outside(spark, folder, location)
-    load_vcf_lines(read_vcf_folder(spark, folder), location, format, min_callers, strip_dots)
+    sizes = list_folder(spark, folder, ".vcf")
+    listed = pa.table(
+        {"file_path": pa.array(sizes, pa.string()), "size": pa.array(sizes.values(), pa.int64())}
+    )
+
+    def read(files: DataFrame) -> DataFrame:
+        return read_files(spark, folder, [name for (name,) in files.select("file_path").collect()])
+
+    offered = spark.createDataFrame(listed).withColumn("source", F.lit(Folder(spark, folder).uri))
+    _load_in_waves(offered, read, RunLog(spark, location), waves, before_commit)
 
 
 def load_resumably(
     lines: DataFrame,
     location: str,
+    source: str,
     waves: int = 8,
     before_commit: Callable[[int], None] | None = None,
 ) -> None:
-    """Store the gene records of each VCF file exactly once, however often the job is restarted.
+    """Like `import_resumably` for a lines table, whose name `source` takes the folder's place."""
 
-    The pending files are imported in waves of whole samples. A wave writes its records and the
-    list of its files as one run, so a stop loses at most the wave in progress. `before_commit`
-    is called with the number of each written run; if it raises, that run stays invisible.
-    """
+    def read(files: DataFrame) -> DataFrame:
+        names = files.select("file_path")
+        return salted_lookup(lines, names, ["file_path"], by=["line_no"], how="left_semi")
+
+    sizes = lines.where(vcf.IS_VCF_FILE).groupBy("file_path")
+    offered = sizes.agg(F.expr("nvl(sum(octet_length(line) + 1), 0) AS size"))
     log = RunLog(lines.sparkSession, location)
-    done = log.read("files", _FILES_SCHEMA)
-    pending = vcf.sample_ids(lines).join(done, "file_path", "left_anti")
-    pending = pending.withColumn("wave", F.pmod(F.xxhash64("sample_id"), F.lit(waves)))
-    for (wave,) in sorted(pending.select("wave").distinct().collect()):
-        files = pending.where(F.col("wave") == wave).drop("wave")
-        run = log.write({"gene_records": vcf_gene_records(lines, files), "files": files})
+    _load_in_waves(offered.withColumn("source", F.lit(source)), read, log, waves, before_commit)
+
+
+def _load_in_waves(
+    offered: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    log: RunLog,
+    waves: int,
+    before_commit: Callable[[int], None] | None,
+) -> None:
+    done = log.read("files", _FILES_SCHEMA).selectExpr("source", "file_path", "size AS stored_size")
+    compared = materialize(offered.join(done, ["source", "file_path"], "left"), "offered-files")
+    if changed := compared.where("size <> stored_size").first():
+        raise ValueError(f"{changed.file_path} in {changed.source} has changed since it was stored")
+    pending = compared.where("stored_size IS NULL").drop("stored_size")
+    pending = pending.join(vcf.sample_ids(read(pending)), "file_path")
+    wave = F.pmod(F.xxhash64("sample_id"), F.lit(waves))
+    remaining = sorted(number for (number,) in pending.select(wave).distinct().collect())
+    while remaining:
+        files = pending.where(wave == remaining.pop(0))
+        effects = vcf_effects(read(files), files.select("file_path", "sample_id"))
+        numbered = gene_records.number_effects(effects)
+        run = log.write({"effects": numbered, "files": files})
+        written = log.read("effects", numbered.schema, [run])
+        log.add(run, {"records": gene_records.summarize(written)})
         if before_commit is not None:
-            before_commit(run)
+            before_commit(len(remaining))
         log.complete(run)
 
 
 def account_for_files(spark: SparkSession, location: str) -> DataFrame:
-    """For each file that `load_resumably` completed: its stored lines, effect rows and genes."""
+    """For each file that a resumable import completed: its stored lines, effect rows and genes."""
     log = RunLog(spark, location)
     counts = (
-        log.read("gene_records", _SOURCE_LINES_SCHEMA)
-        .selectExpr("gene", "inline(snvs)")
-        .groupBy("file_path")
+        log.read("effects", _SOURCE_LINES_SCHEMA)
+        .groupBy("run", "file_path")
         .agg(
             F.count_distinct("line_no").alias("record_count"),
             F.count("*").alias("effect_count"),
             F.count_distinct("gene").alias("gene_count"),
         )
     )
-    return log.read("files", _FILES_SCHEMA).drop("run").join(counts, "file_path", "left").fillna(0)
+    files = log.read("files", _FILES_SCHEMA).join(counts, ["run", "file_path"], "left")
+    return files.drop("run", "size").fillna(0)
 
 
-def load_effect_tables(lines: DataFrame, location: str, rejects: str) -> None:
+def load_effect_tables(lines: DataFrame, collection: GeneCollection, rejects: str) -> None:
     """Append gene records from one-effect-per-line tables, whose lines carry their `sample_id`.
 
     Each file is read by its own header, values stay text, and genes are grouped without their
@@ -107,6 +154,4 @@ def load_effect_tables(lines: DataFrame, location: str, rejects: str) -> None:
     checked = flat_tables.check_field_count(named, "size(names)")
     set_aside = union_collections(checked, files).where("reason IS NOT NULL").drop("names")
     append_collection(set_aside, rejects)
-
-    blocked = gene_records.in_blocks(checked.where("reason IS NULL").drop("reason"))
-    append_collection(gene_records.gene_rollup(flat_tables.effect_rows(blocked)), location)
+    collection.append(flat_tables.effect_rows(checked.where("reason IS NULL").drop("reason")))

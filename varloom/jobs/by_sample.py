@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.functions.variants import MIN_CALLERS
 from varloom.operators import entries, flat_tables, vcf
 from varloom.schemas import VARIANT_LAYOUT
-from varloom.sources.collections import append_collection
-from varloom.sources.filesystem import require_outside
-from varloom.sources.sample_store import SampleStore
+from varloom.sources.collections import append_collection, read_collection
+from varloom.sources.filesystem import Folder, require_outside
+from varloom.sources.sample_store import DEFAULT_SHARDS, SOURCE_COLUMNS, SampleStore
 from varloom.sources.text_files import read_vcf_folder
+from varloom.sources.workspace import materialize
 
 
 def load_vcf_lines(
@@ -36,11 +39,13 @@ def import_vcf_by_sample(
     location: str,
     min_callers: int | None = MIN_CALLERS,
     replace: bool = False,
+    exported: bool = False,
+    shards: Sequence[int] = DEFAULT_SHARDS,
 ) -> SampleStore:
     """Import the `.vcf` files directly in a folder into the by-sample store at a location."""
     require_outside(spark, folder, location)
-    store = SampleStore(spark, location)
-    load_vcf_lines(read_vcf_folder(spark, folder), store, min_callers, replace)
+    store = SampleStore(spark, location, shards)
+    load_vcf_lines(read_vcf_folder(spark, folder, exported), store, min_callers, replace)
     return store
 
 
@@ -61,10 +66,22 @@ def apply_updates(updates: DataFrame, store: SampleStore, rejects: str | None =
     """Let the latest update of each entry replace or create it.
 
     An entry remembers the update that set it, so an older or repeated update changes nothing,
-    whenever it arrives. Updates without a variant are appended to `rejects`, if that is given.
+    whenever it arrives. It also keeps its source line, and thus its place when files arrive later.
+    Updates without a variant go to the collection `rejects`, if that is given, each only once.
     """
     if rejects is not None:
-        append_collection(updates.where("snv IS NULL").drop("snv"), rejects)
-    pending = entries.newer_than_stored(updates.where("snv IS NOT NULL"), store.entries())
+        _set_aside(updates.where("snv IS NULL").drop("snv").dropDuplicates(["update_id"]), rejects)
+    winners = entries.winning_updates(updates)
+    pending = entries.newer_than_stored(winners, store.entries_near(updates), SOURCE_COLUMNS)
+    pending = materialize(pending, "updates")
     if not pending.isEmpty():
-        store.put(entries.winning_updates(pending))
+        store.put(pending)
+
+
+def _set_aside(rejected: DataFrame, location: str) -> None:
+    if Folder(rejected.sparkSession, location).exists():
+        known = read_collection(rejected.sparkSession, location, schema="update_id bigint")
+        rejected = rejected.join(known, "update_id", "left_anti")
+        if rejected.isEmpty():
+            return
+    append_collection(rejected, location)

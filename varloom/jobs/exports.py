@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.analysis.collection import calls
 from varloom.functions import text
 from varloom.functions.variants import IS_CONSENSUS, MIN_CALLERS
-from varloom.operators import documents, vcf
+from varloom.operators import documents, maf, vcf
 from varloom.operators.flat_tables import VARIANT_TABLE, TableFormat, render_lines
 from varloom.operators.ordering import number_rows, position_block
 from varloom.schemas import SITE
@@ -76,6 +77,27 @@ def export_cohort_vcf(variants: DataFrame, folder: str) -> DataFrame:
     return numbered.select("record_no", "line")
 
 
+def export_maf(variants: DataFrame, folder: str) -> DataFrame:
+    """Write the consensus calls as one sorted MAF table, a line per sample and allele.
+
+    The parts in `<folder>/table`, read in name order, make up the file. Alleles that the format
+    cannot hold go to the collection `<folder>/skipped` with a `reason`. Returns the written rows.
+    """
+    chosen = calls(variants, consensus=IS_CONSENSUS, **maf.CALL_VALUES).where("consensus")
+    alleles = materialize(maf.split_alleles(chosen.drop("consensus")), "alleles")
+    alleles.where("reason IS NOT NULL").write.parquet(f"{folder}/skipped")
+    rows = maf.to_maf(alleles.where("reason IS NULL"))
+    cells = ", ".join(f"nvl(string({name}), '')" for name in maf.HEADER)
+    lines = rows.selectExpr("*", f"concat_ws('\t', {cells}) AS line")
+    header = variants.sparkSession.range(1).select(F.lit("\t".join(maf.HEADER.values())))
+    write_lines(
+        lines.unionByName(header.toDF("line"), allowMissingColumns=True),
+        f"{folder}/table",
+        ["chromosome", "start_position", "variant_id", "allele_no"],
+    )
+    return rows
+
+
 def export_sample_documents(
     entries: DataFrame, samples: DataFrame, location: str, format: str = "parquet"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.analysis import gene_model, lengths
+from varloom.analysis import gene_model, lengths, placement
 from varloom.operators import gtf
 from varloom.sources.collections import (
     BATCH_ROWS,
@@ -15,13 +15,18 @@ from varloom.sources.collections import (
     write_with_quarantine,
 )
 from varloom.sources.text_files import read_lines
+from varloom.sources.workspace import materialize
 
 
 def append_features(
-    features: DataFrame, location: str, format: str = "parquet", batch_rows: int = BATCH_ROWS
+    features: DataFrame,
+    location: str,
+    format: str = "parquet",
+    batch_rows: int = BATCH_ROWS,
+    **options: str,
 ) -> None:
     """Append parsed or earlier stored features to a collection in one schema, without a shuffle."""
-    append_collection(gtf.conform_features(features), location, format, batch_rows)
+    append_collection(gtf.conform_features(features), location, format, batch_rows, **options)
 
 
 def import_gtf(
@@ -30,9 +35,14 @@ def import_gtf(
     location: str,
     format: str = "parquet",
     batch_rows: int = BATCH_ROWS,
+    **options: str,
 ) -> None:
-    """Append one feature per record of GTF files, plain or compressed, to a collection."""
-    append_features(gtf.parse_features(read_lines(spark, paths)), location, format, batch_rows)
+    """Append one feature per record of GTF files, plain or compressed, to a collection.
+
+    `options` go to the connector.
+    """
+    parsed = gtf.parse_features(read_lines(spark, paths))
+    append_features(parsed, location, format, batch_rows, **options)
 
 
 def validate_gtf(lines: DataFrame, location: str) -> DataFrame:
@@ -62,9 +72,10 @@ def report_exon_lengths(
     below: int = lengths.SHORT_BELOW,
     feature_type: str | None = None,
     preview_rows: int = 20,
+    **options: str,
 ) -> DataFrame:
     """Print some of a stored collection's short features, and describe the lengths of them all."""
-    features = read_features(spark, location, format)
+    features = read_features(spark, location, format, **options)
     short = lengths.short_features(features, biotype, below, feature_type)
     if preview_rows:
         short.show(preview_rows)
@@ -79,3 +90,12 @@ def merge_release(exons: DataFrame, release: DataFrame, location: str) -> DataFr
     compared = gene_model.compare_release(exons, gene_model.transcript_parts(release, "exon"))
     compared.where("survives").select(*gene_model.EXON).write.parquet(location)
     return gene_model.merge_report(compared)
+
+
+def report_release_impact(
+    variants: DataFrame, stored: DataFrame, release: DataFrame, location: str
+) -> DataFrame:
+    """Place all sites in the old and the new gene model; write those whose region changes."""
+    impact = materialize(placement.release_impact(variants, stored, release), "release-impact")
+    impact.where("old_region <> new_region").write.parquet(location)
+    return impact

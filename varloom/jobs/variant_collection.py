@@ -39,7 +39,9 @@ def load_vcf_lines(lines: DataFrame, location: str, imported_at: datetime | None
     append_collection(rows, location)
 
 
-def import_vcf_variants(spark: SparkSession, folder: str, location: str) -> None:
+def import_vcf_variants(
+    spark: SparkSession, folder: str, location: str, exported: bool = False
+) -> None:
     """Append the records of the `.vcf` files directly in a folder to the variant collection."""
     require_outside(spark, folder, location)
-    load_vcf_lines(read_vcf_folder(spark, folder), location)
+    load_vcf_lines(read_vcf_folder(spark, folder, exported), location)

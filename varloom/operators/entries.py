@@ -11,6 +11,7 @@ from varloom.functions.variants import MIN_CALLERS
 from varloom.operators import vcf
 from varloom.operators.ordering import LINE_BLOCK, number_rows
 from varloom.schemas import ENTRY_KEY
+from varloom.sources.workspace import materialize
 
 LINE_HASH = "xxhash64(file_path, line_no, line) AS line_hash"
 
@@ -23,13 +24,13 @@ def filed_records(
     return vcf.attach_sample(vcf.with_first_gene(kept), samples)
 
 
-def with_gene_ordinal(rows: DataFrame) -> DataFrame:
+def with_gene_ordinal(rows: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Add `ordinal`, which numbers each sample's rows for a gene from 1 in source order."""
     numbered = number_rows(
         rows,
         keys=["sample_id", "gene"],
         blocks=["file_path", LINE_BLOCK],
-        order=["line_no"],
+        order=["line_no", *then_by],
         name="ordinal",
     )
     return numbered.withColumn("ordinal", F.expr("int(ordinal)"))
@@ -51,10 +52,12 @@ def vcf_entries(
 ) -> DataFrame:
     """The numbered entries of VCF files.
 
-    Records go through the shuffle as text, which is smaller than their typed form, and are
-    parsed in full only afterwards.
+    The kept records are picked out once and written, since numbering reads its rows twice. They
+    go through the shuffle as text, which is smaller than their typed form, and are parsed in full
+    only afterwards.
     """
-    return to_entries(with_gene_ordinal(filed_records(lines, samples, min_callers)))
+    filed = materialize(filed_records(lines, samples, min_callers), "filed-records")
+    return to_entries(with_gene_ordinal(filed))
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -65,13 +68,11 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return ranked.where("_rank = 1").drop("_rank")
 
 
-def newer_than_stored(updates: DataFrame, entries: DataFrame) -> DataFrame:
-    """The updates that were issued after whatever write last set their entry."""
-    same_key = " AND ".join(f"pending.{key} = stored.{key}" for key in ENTRY_KEY)
-    outdated = """(stored.issued_at > pending.issued_at
-        OR (stored.issued_at = pending.issued_at AND stored.update_id >= pending.update_id))"""
-    written = entries.where("update_id IS NOT NULL").alias("stored")
-    return updates.alias("pending").join(written, F.expr(f"{same_key} AND {outdated}"), "left_anti")
+def newer_than_stored(updates: DataFrame, entries: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The updates issued after whatever last set their entry, with its `carried` columns."""
+    stored = entries.selectExpr(*ENTRY_KEY, *carried, "(issued_at, update_id) AS _written")
+    newer = "_written IS NULL OR _written < (issued_at, update_id)"
+    return updates.join(stored, list(ENTRY_KEY), "left").where(newer).drop("_written")
 
 
 def lookup(
@@ -89,7 +90,8 @@ def lookup(
     if genes is None:
         return entries
     if isinstance(genes, DataFrame):
-        return entries.join(genes, "gene", "left_semi").select(*entries.columns)
+        # Below a semi join Spark would read the whole variant record, whatever is selected later.
+        return entries.join(genes.select("gene").distinct(), "gene").select(*entries.columns)
     return entries.where(F.col("gene").isin([genes] if isinstance(genes, str) else list(genes)))
 
 

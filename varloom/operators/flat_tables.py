@@ -32,7 +32,7 @@ TABLE_FIELDS = (
 # The dot-free columns without which a table of effects cannot be grouped by gene.
 _REQUIRED_FOR_GENES = ("POS", "ANN[*]GENE", "ANN[*]GENEID", "ANN[*]EFFECT")
 
-_LIST_LABEL = re.compile(r"(?P<key>ANN|LOF)\[\*\]\.?(?P<part>\w+)")
+_LIST_LABEL = re.compile(r"(?P<key>ANN|LOF)\[(?P<entry>\*|[0-9]{1,9})\]\.?(?P<part>\w+)")
 
 
 def dot_free(name: str) -> str:
@@ -59,14 +59,17 @@ class TableFormat:
     """The columns of a flat table and how their values are spelled."""
 
     labels: Sequence[str]
-    """Fixed fields (`POS`), flags (`DB`), genotype values (`GEN[1].AD[0]`), parts of the
-    annotations or LOF entries (`ANN[*].GENE`), or any other INFO keys."""
+    """Fixed fields (`POS`), flags (`DB`), genotype values (`GEN[1].AD[0]`, `GEN[*].DP`), parts of
+    annotations or LOF entries (`ANN[*].GENE`, `LOF[0].PERC`), or any other INFO keys. Any other
+    label with a bracket is refused."""
     per_effect: bool = False
     """Whether each annotation gets a row of its own, instead of each record."""
     separator: str = ","
     """What joins the items of a list."""
     empty: str = MISSING
     """What stands for a missing value."""
+    flags: Sequence[str] = ()
+    """Further INFO keys that are flags, and so give 'true' or 'false'."""
 
 
 VARIANT_TABLE = TableFormat(schemas.VARIANT_LAYOUT)
@@ -92,7 +95,8 @@ def _select_cells(records: DataFrame, table: TableFormat, *cells: str) -> DataFr
         for index, label in enumerate(table.labels)
         if not _LIST_LABEL.fullmatch(label)
     }
-    rows = vcf.with_field_text(records, {**texts, "_ann": "ANN", "_lof": "LOF"}).selectExpr(
+    texts |= {"_ann": "ANN", "_lof": "LOF"}
+    rows = vcf.with_field_text(records, texts, table.flags).selectExpr(
         "*",
         f"{vcf_fields.annotation_entries('_ann')} AS _ANN_entries",
         f"{vcf_fields.lof_entries('_lof')} AS _LOF_entries",
@@ -111,12 +115,22 @@ def _cell(table: TableFormat, label: str) -> str:
         value = text.present(f"_text{table.labels.index(label)}")
         if table.separator != "," and label not in vcf_fields.FIXED_FIELDS:
             value = f"replace({value}, ',', {separator})"
+        return f"coalesce({value}, {empty})"
+
+    def part_of(entry: str) -> str:
+        locate = vcf_fields.annotation_text if match["key"] == "ANN" else vcf_fields.lof_text
+        try:
+            return text.present(locate(entry, match["part"]))
+        except ValueError as error:
+            raise ValueError(f"the field {label} is not supported: {error}") from None
+
+    entries = f"_{match['key']}_entries"
+    if match["entry"] != "*":
+        value = part_of(f"get({entries}, {match['entry']})")
     elif match["key"] == "ANN" and table.per_effect:
-        value = text.present(vcf_fields.annotation_text("_pieces", match["part"]))
+        value = part_of("_pieces")
     else:
-        locate = vcf_fields.annotation_text if match["key"] == "ANN" else vcf_fields.lof_text
-        item = text.present(locate("parts", match["part"]))
-        items = f"transform(_{match['key']}_entries, parts -> {item})"
+        items = f"transform({entries}, parts -> {part_of('parts')})"
         value = f"array_join({items}, {separator}, {empty})"
     return f"coalesce({value}, {empty})"
 
@@ -244,7 +258,9 @@ def check_effect_headers(lines: DataFrame) -> DataFrame:
 def effect_rows(lines: DataFrame) -> DataFrame:
     """Complete lines with their file's `names` as effect rows; `snv` maps names to text."""
     kept = [name for name in lines.columns if name not in ("line", "names")]
-    rows = lines.selectExpr(*kept, f"map_from_arrays(names, {text.TAB_FIELDS}) AS snv").selectExpr(
+    # Spark may evaluate this ahead of the filter on complete lines, so it must fit any line.
+    pairs = f"arrays_zip(names, slice({text.TAB_FIELDS}, 1, size(names)))"
+    rows = lines.selectExpr(*kept, f"map_from_entries({pairs}) AS snv").selectExpr(
         "*",
         "1 AS effect_no",
         "snv['ANN[*]GENE'] AS gene",

@@ -3,9 +3,8 @@
 An *effect row* has `sample_id`, `gene_key`, `gene`, `ensg`, `effect`, its place in the source
 (`file_path`, `line_no`, `effect_no`) and its values in `snv`.
 
-A stored record covers one block of a file's lines, so its size is bounded however mutated the
-gene is. An ordinary tumor's file is a single block and gives one record per gene.
-`merge_blocks` joins the light parts of a gene's records when one row per gene is wanted.
+A record is stored as one small row, beside its effect rows numbered from 1, so nothing that is
+stored grows with a gene. `gather` folds the rows into lists for those who want a record whole.
 """
 
 from __future__ import annotations
@@ -17,23 +16,10 @@ from pyspark.sql import functions as F
 
 from varloom import schemas
 from varloom.operators import vcf
-from varloom.operators.partitioning import fan_out
+from varloom.operators.ordering import LINE_BLOCK, number_rows
 
-BLOCK_LINES = 1024
-
-_SOURCE_ORDER = """(a, b) -> CASE
-    WHEN a.line_no = b.line_no THEN a.effect_no - b.effect_no
-    WHEN a.line_no < b.line_no THEN -1 ELSE 1 END"""
-
-
-def in_blocks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add `block` and bring each block of a file together.
-
-    This is the only shuffle of an import by gene. It moves text lines, before they multiply
-    into wide effect rows, and its key does not involve the gene, so no gene can skew it.
-    """
-    blocked = lines.selectExpr("*", f"line_no DIV {block_lines:d} AS block")
-    return fan_out(blocked, "file_path", "block")
+RECORD_KEY = ("sample_id", "gene_key")
+SOURCE_ORDER = ("file_path", "line_no", "effect_no")
 
 
 def with_gene_key(rows: DataFrame, strip_dots: bool = False) -> DataFrame:
@@ -66,48 +52,42 @@ def first_of_gene(effects: DataFrame) -> DataFrame:
     return grouped.select("sample_id", "gene_key", "first.*")
 
 
-def gene_rollup(effects: DataFrame) -> DataFrame:
-    """Fold blocked effect rows into one record per sample, gene key and block.
+def number_effects(effects: DataFrame) -> DataFrame:
+    """Add `snv_no`, which numbers each record's effect rows from 1 across all its files."""
+    blocks = ["file_path", LINE_BLOCK]
+    return number_rows(effects, keys=RECORD_KEY, blocks=blocks, order=SOURCE_ORDER, name="snv_no")
 
-    `snvs` lists the rows in source order, `effect` joins their effects, and `gene` and `ensg`
-    are those of the first row.
-    """
-    keys = ("sample_id", "gene_key", "file_path", "block")
-    row = f"struct(file_path, {', '.join(name for name in effects.columns if name not in keys)})"
-    grouped = effects.groupBy(*keys).agg(
-        F.expr(f"array_sort(collect_list({row}), {_SOURCE_ORDER}) AS snvs")
-    )
-    return grouped.selectExpr(
-        *keys,
-        "snvs[0].gene AS gene",
-        "snvs[0].ensg AS ensg",
-        f"array_join(snvs.effect, ',', '{schemas.MISSING}') AS effect",
-        "size(snvs) AS snv_count",
-        "snvs",
+
+def summarize(numbered: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """One row per record: the `gene` and `ensg` of its first effect row, and its `snv_count`."""
+    return numbered.groupBy(*keys).agg(
+        F.min_by("gene", "snv_no").alias("gene"),
+        F.min_by("ensg", "snv_no").alias("ensg"),
+        F.count("*").alias("snv_count"),
     )
 
 
-def merge_blocks(records: DataFrame, **lists: str) -> DataFrame:
-    """One row per sample and gene key, with `gene`, `ensg`, `effect` and `snv_count`.
+def gather(
+    effects: DataFrame,
+    keys: Sequence[str] = RECORD_KEY,
+    order: Sequence[str] = SOURCE_ORDER,
+    **lists: str,
+) -> DataFrame:
+    """One row per record with its effects joined in `effect` and one ordered list per keyword.
 
-    Each keyword adds a column that concatenates a list expression, such as `snvs.snv.pos`, in
-    source order. Only these values are shuffled and gathered, never the full effect rows. A
-    result row still grows with its gene, so jobs that go on should read the records themselves.
+    A keyword gives an SQL expression over an effect row. Only these values are shuffled, but a
+    result row grows with its gene, so list no more than is needed.
     """
-    members = ["file_path", "block", "gene", "ensg", "effect"]
-    members += [f"{values} AS {name}" for name, values in lists.items()]
-    light = records.selectExpr(
-        "sample_id", "gene_key", "snv_count", f"struct({', '.join(members)}) AS part"
-    )
-    grouped = light.groupBy("sample_id", "gene_key").agg(
-        F.expr("sort_array(collect_list(part)) AS parts"), F.sum("snv_count").alias("snv_count")
-    )
-    return grouped.selectExpr(
-        "sample_id",
-        "gene_key",
-        "parts[0].gene AS gene",
-        "parts[0].ensg AS ensg",
-        "array_join(parts.effect, ',') AS effect",
-        *(f"flatten(parts.{name}) AS {name}" for name in lists),
-        "snv_count",
+    members = [f"struct({', '.join(order)}) AS place", "effect"]
+    members += [f"{value} AS {name}" for name, value in lists.items()]
+    by_place = "(a, b) -> CASE WHEN a.place < b.place THEN -1 ELSE int(a.place > b.place) END"
+    ordered = f"array_sort(collect_list(struct({', '.join(members)})), {by_place}) AS rows"
+    return (
+        effects.groupBy(*keys)
+        .agg(F.expr(ordered))
+        .selectExpr(
+            *keys,
+            f"array_join(rows.effect, ',', '{schemas.MISSING}') AS effect",
+            *(f"rows.{name} AS {name}" for name in lists),
+        )
     )

@@ -6,7 +6,7 @@ from `line` and can be chained in any order. Nothing here shuffles a record.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,12 +82,14 @@ def sample_records(lines: DataFrame) -> DataFrame:
     return attach_sample(records(lines), sample_ids(lines))
 
 
-def with_field_text(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+def with_field_text(
+    rows: DataFrame, labels: Mapping[str, str], flags: Collection[str] = ()
+) -> DataFrame:
     """Add, for each column name and field label, the field's text as it was written."""
     kept = [text.quoted(name) for name in rows.columns if name not in labels]
     for helpers in vcf_fields.HELPER_COLUMNS:
         rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in helpers.items()))
-    texts = (f"{vcf_fields.field_text(label)} AS {name}" for name, label in labels.items())
+    texts = (f"{vcf_fields.field_text(label, flags)} AS {name}" for name, label in labels.items())
     return rows.selectExpr(*kept, *texts)
 
 

@@ -13,6 +13,17 @@ from varloom.schemas import SITE
 from varloom.sources.tables import read_table, read_tables
 from varloom.sources.workspace import scratch_path
 
+_CUSTOM_FIELDS = {
+    "qual": "QUAL",
+    "filter": "FILTER",
+    "somatic": "SOMATIC",
+    "dbx": "DBX",
+    "note": "NOTE",
+    "prior_callers_count": "PRIOR_CALLERS_COUNT",
+    "first_gene": "ANN[0].GENE",
+    "depths": "GEN[*].DP",
+}
+
 
 def caller_consensus_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a copy of each VCF with only the variants of several callers; list those records."""
@@ -27,6 +38,13 @@ def extract_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flat_tables.with_plain_names(flat_tables.extract_fields(records))
 
 
+def vcf_custom_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fields beyond the two layouts, among them undeclared flags, as text for every VCF record."""
+    table = flat_tables.TableFormat(list(_CUSTOM_FIELDS.values()), flags=["SOMATIC", "DBX"])
+    records = vcf.records(read_text_table(spark, sf_dir, "vcf_lines"))
+    return flat_tables.extract_fields(records, table).toDF("file_path", "line_no", *_CUSTOM_FIELDS)
+
+
 def sanitize_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 69 fields of every effect row, under column names without dots."""
     records = vcf.records(read_text_table(spark, sf_dir, "vcf_lines"))
@@ -73,6 +91,12 @@ def cohort_vcf_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports.export_cohort_vcf(variants, scratch_path(spark, "cohort-vcf"))
 
 
+def cohort_maf_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the cohort's consensus calls as a mutation annotation table; list its rows."""
+    variants = read_table(spark, sf_dir, "somatic_variants")
+    return exports.export_maf(variants, scratch_path(spark, "cohort-maf"))
+
+
 def sample_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a nested document per sample; outline its genes and numbered entries."""
     entries, samples = read_tables(spark, sf_dir, "sample_records", "tumor_samples")

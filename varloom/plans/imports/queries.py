@@ -7,10 +7,11 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.jobs import by_gene, by_sample, variant_collection
-from varloom.operators.gene_records import merge_blocks
-from varloom.plans.inputs import starting_store
+from varloom.operators import vcf
+from varloom.plans.inputs import read_text_table, starting_store
 from varloom.schemas import ENTRY_KEY, SITE
 from varloom.sources.collections import read_collection
+from varloom.sources.gene_collection import GeneCollection
 from varloom.sources.sample_store import SampleStore
 from varloom.sources.tables import read_table
 from varloom.sources.workspace import scratch_path
@@ -41,9 +42,12 @@ def import_vcf_by_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def import_vcf_by_gene(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every predicted effect under its sample and gene; list the gene records."""
-    location = scratch_path(spark, "gene-records")
-    by_gene.load_vcf_lines(read_table(spark, sf_dir, "vcf_lines"), location)
-    return merge_blocks(read_collection(spark, location), positions="snvs.snv.pos").drop("gene_key")
+    collection = GeneCollection(spark, scratch_path(spark, "gene-records"))
+    samples = vcf.sample_ids(read_table(spark, sf_dir, "vcf_lines"))
+    collection.append(by_gene.vcf_effects(read_text_table(spark, sf_dir, "vcf_lines"), samples))
+    return collection.whole_records(positions="snv.pos").select(
+        "sample_id", "gene", "ensg", "effect", "positions", "snv_count"
+    )
 
 
 def import_variant_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,11 +69,10 @@ def import_variant_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def import_effect_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load one-effect-per-line tables by header name as gene records; list the records."""
-    location = scratch_path(spark, "gene-records")
+    collection = GeneCollection(spark, scratch_path(spark, "gene-records"))
     lines = read_table(spark, sf_dir, "extract_lines").where("layout = 'effect'")
-    by_gene.load_effect_tables(lines, location, scratch_path(spark, "rejects"))
-    positions = "transform(snvs.snv, snv -> snv['POS'])"
-    return merge_blocks(read_collection(spark, location), positions=positions).selectExpr(
+    by_gene.load_effect_tables(lines, collection, scratch_path(spark, "rejects"))
+    return collection.whole_records(positions="snv['POS']").selectExpr(
         *("sample_id", "gene_key", "gene", "ensg", "effect"),
         "array_join(positions, ',') AS positions",
         "snv_count",
@@ -91,11 +94,11 @@ def import_vcf_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: stop an import by gene midway, restart it, and account for each file."""
     lines, location = read_table(spark, sf_dir, "vcf_lines"), scratch_path(spark, "gene-store")
 
-    def stop_after_first_wave(run: int) -> None:
-        if run > 1:
+    def stop_in_last_wave(waves_left: int) -> None:
+        if not waves_left:
             raise _PlannedStop
 
     with suppress(_PlannedStop):
-        by_gene.load_resumably(lines, location, waves=2, before_commit=stop_after_first_wave)
-    by_gene.load_resumably(lines, location, waves=2)
-    return by_gene.account_for_files(spark, location)
+        by_gene.load_resumably(lines, location, sf_dir, waves=2, before_commit=stop_in_last_wave)
+    by_gene.load_resumably(lines, location, sf_dir, waves=2)
+    return by_gene.account_for_files(spark, location).drop("source")

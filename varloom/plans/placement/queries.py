@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.analysis import placement, splicing
+from varloom.jobs import features
+from varloom.operators import gtf
 from varloom.sources.tables import read_table, read_tables
+from varloom.sources.workspace import scratch_path
 
 _VARIANTS_AND_MODEL = ("somatic_variants", "feature_docs")
 
@@ -57,3 +60,10 @@ def sample_mutation_burden(spark: SparkSession, sf_dir: str) -> DataFrame:
 def annotation_model_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per sample, whether the annotations agree with the stored gene model."""
     return placement.check_annotations(*read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL))
+
+
+def release_variant_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stored site's region in each gene before and after a new release of the gene model."""
+    variants, stored, lines = read_tables(spark, sf_dir, *_VARIANTS_AND_MODEL, "gtf_lines")
+    moved = scratch_path(spark, "moved-sites")
+    return features.report_release_impact(variants, stored, gtf.parse_features(lines), moved)

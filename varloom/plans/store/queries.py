@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.analysis import collection
-from varloom.jobs import by_sample, upkeep
+from varloom.jobs import by_sample, upkeep, withdrawal
 from varloom.operators import entries
 from varloom.operators.partitioning import spread
 from varloom.plans.inputs import starting_store
 from varloom.schemas import ENTRY_KEY, SITE
 from varloom.sources.collections import append_collection, read_collection, union_collections
-from varloom.sources.tables import read_table, read_tables
-from varloom.sources.workspace import scratch_path
+from varloom.sources.filesystem import TemporaryFolder
+from varloom.sources.tables import read_table, read_tables, table_location
+from varloom.sources.workspace import scratch_path, shared_folder
 
 _ENTRY_SITE = (*ENTRY_KEY, "ensg", *(f"snv.{name}" for name in SITE))
 
@@ -40,17 +41,38 @@ def sample_gene_lookup(
     panel: str = "key_genes",
 ) -> DataFrame:
     """Fetch a sample's entries, a gene's entries, and the sample's entries in a panel's genes."""
-    stored, panels = read_tables(spark, sf_dir, "sample_records", "gene_panels")
+    store = starting_store(spark, sf_dir)
+    listed = collection.panel_genes(read_table(spark, sf_dir, "gene_panels"), panel)
     answers = {
-        "sample": entries.lookup(stored, sample_id=sample_id),
-        "gene": entries.lookup(stored, genes=gene),
-        "both": entries.lookup(stored, sample_id, collection.panel_genes(panels, panel)),
+        "sample": store.entries(sample_id=sample_id),
+        "gene": store.entries(genes=[gene]),
+        "both": entries.lookup(store.entries(sample_id), genes=listed),
     }
     return union_collections(
         *(rows.select(F.lit(name).alias("request"), *_ENTRY_SITE) for name, rows in answers.items())
     )
 
 
+def store_gene_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The store's index from genes to samples after a re-import and a batch of entry writes."""
+    store = starting_store(spark, sf_dir)
+    by_sample.load_vcf_lines(read_table(spark, sf_dir, "vcf_lines"), store, replace=True)
+    by_sample.apply_updates(read_table(spark, sf_dir, "record_updates"), store)
+    return store.gene_index()
+
+
+def study_withdrawal(spark: SparkSession, sf_dir: str, study: str = "TUSQ") -> DataFrame:
+    """Erase a study's patients from copies of the five personal tables; account for every row."""
+    copies = TemporaryFolder(spark, shared_folder(spark))
+    for name in withdrawal.PERSONAL_TABLES:
+        whole = read_collection(spark, table_location(sf_dir, name))
+        append_collection(whole, table_location(copies.location, name))
+    successors = scratch_path(spark, "after-withdrawal")
+    account = withdrawal.withdraw_study(spark, copies.location, study, successors)
+    copies.remove()
+    return account
+
+
 def gene_variant_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored variants per sample and gene, and where lost writes left gaps in the numbering."""
     return entries.gene_counts(read_table(spark, sf_dir, "sample_records"))

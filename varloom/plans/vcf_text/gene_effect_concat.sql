@@ -1,4 +1,4 @@
-SELECT sample_id, coalesce(gene, '.') AS gene, file_path, line_no // 1024 AS block,
+SELECT sample_id, coalesce(gene, '.') AS gene,
        string_agg(coalesce(effect, '.'), ',' ORDER BY file_path, line_no, effect_no) AS effect
 FROM vcf_effects
-GROUP BY 1, 2, 3, 4
+GROUP BY 1, 2

@@ -1,5 +1,5 @@
-SELECT v.sample_id, coalesce(gene, '.') AS gene, file_path, line_no // 1024 AS block,
+SELECT v.sample_id, coalesce(gene, '.') AS gene,
        list(struct_pack(chrom := v.chrom, pos := v.pos, id := id, ref := ref, alt := alt)
             ORDER BY file_path, line_no, effect_no) AS snvs
 FROM vcf_effects JOIN vcf_variants v USING (file_path, line_no)
-GROUP BY 1, 2, 3, 4
+GROUP BY 1, 2

@@ -12,7 +12,6 @@ from varloom.sources.tables import read_table
 from varloom.sources.workspace import scratch_path
 
 _LINE = ("file_path", "line_no")
-_GENE_RECORD = ("sample_id", "gene", "file_path", "block")
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,10 +23,10 @@ def _sample_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vcf.attach_sample(_records(spark, sf_dir), samples)
 
 
-def _site_gene_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    blocked = gene_records.in_blocks(vcf.sample_records(read_table(spark, sf_dir, "vcf_lines")))
-    effects = gene_records.vcf_effect_rows(blocked, fields=schemas.SITE_FIELDS)
-    return gene_records.gene_rollup(effects.drop("annotation"))
+def _gene_lists(spark: SparkSession, sf_dir: str, **lists: str) -> DataFrame:
+    records = _sample_records(spark, sf_dir)
+    effects = gene_records.vcf_effect_rows(records, fields=schemas.SITE_FIELDS)
+    return gene_records.gather(effects, ["sample_id", "gene"], **lists)
 
 
 def vcf_directory_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,10 +122,10 @@ def gene_group_first(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gene_effect_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each sample, gene and block of a file, the effects joined in file order."""
-    return _site_gene_records(spark, sf_dir).select(*_GENE_RECORD, "effect")
+    """For each sample and gene, the effects joined in file order."""
+    return _gene_lists(spark, sf_dir)
 
 
 def gene_variant_collect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each sample, gene and block of a file, the sites of the effect rows in file order."""
-    return _site_gene_records(spark, sf_dir).selectExpr(*_GENE_RECORD, "snvs.snv AS snvs")
+    """For each sample and gene, the sites of the effect rows in file order."""
+    return _gene_lists(spark, sf_dir, snvs="snv").drop("effect")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import SparkSession
 
+_FILE_SIZE = re.compile(r"; isDirectory=false; length=(\d+);")
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store. It need not exist yet."""
@@ -38,13 +41,24 @@ class Folder:
         """The names directly in the folder that match a glob pattern, in ascending order."""
         if not self.exists():
             return []
-        # Joined in the JVM, because every single name would cost several calls into it.
-        listed = self._fs.listStatus(self._path)
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
-        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        names = self._names(self._fs.listStatus(self._path))
         return sorted(name for name in names if fnmatchcase(name, pattern))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each file directly in the folder, by name. Subfolders are left out."""
+        listed = self._fs.listStatus(self._path)
+        sizes = map(_FILE_SIZE.search, self._texts(listed))
+        return {name: int(size[1]) for name, size in zip(self._names(listed), sizes) if size}
+
+    def _names(self, statuses: object) -> list[str]:
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return [path.rpartition("/")[2] for path in self._texts(paths)]
+
+    def _texts(self, array: object) -> list[str]:
+        # Joined in the JVM, because every single item would cost several calls into it.
+        joined = self._class("scala.Predef").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
+
     def create_marker(self, name: str) -> None:
         """Create an empty file, and the folder if need be. Fail if the file exists."""
         self._fs.create(self._path.suffix(f"/{name}"), False).close()

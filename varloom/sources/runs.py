@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varloom.sources.collections import BATCH_ROWS
@@ -43,11 +42,15 @@ class RunLog:
         """Write rows to tables as a new run that stays invisible until `complete`."""
         run = max(self._marked("started"), default=0) + 1
         self._markers.create_marker(f"{run}.started")
+        self.add(run, tables)
+        return run
+
+    def add(self, run: int, tables: Mapping[str, DataFrame]) -> None:
+        """Write further tables for a run that is not complete yet."""
         for table, rows in tables.items():
             folders = [name for name in self._partition_by if name in rows.columns]
             writer = rows.write.partitionBy(folders).option("maxRecordsPerFile", BATCH_ROWS)
             writer.parquet(f"{self.location}/{table}/run={run}")
-        return run
 
     def complete(self, run: int, snapshot: bool = False) -> None:
         """Make a written run visible; as a `snapshot` it takes the place of all earlier ones."""
@@ -68,9 +71,12 @@ class RunLog:
     ) -> DataFrame:
         """The rows of the given runs, or of all visible ones, with their number in `run`."""
         runs = self.runs_of(table) if runs is None else runs
+        columns = schema if isinstance(schema, str) else schema.toDDL()
+        # Declared, because a run that wrote no row has no file to find the column in.
+        schema = f"{columns}, run int"
         if not runs:
             # The limit tells the optimizer that there is nothing to read or join.
-            return self._spark.createDataFrame([], schema).limit(0).withColumn("run", F.lit(0))
+            return self._spark.createDataFrame([], schema).limit(0)
         base = f"{self.location}/{table}"
         reader = self._spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/run={run}" for run in runs))

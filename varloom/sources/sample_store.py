@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import ENTRY_KEY, VARIANT_TYPE
+from varloom.sources.filesystem import Folder
 from varloom.sources.runs import RunLog
+from varloom.sources.workspace import materialize
 
 ENTRY_COLUMNS = {
     "sample_id": "string",
@@ -23,24 +28,47 @@ ENTRY_COLUMNS = {
     "update_id": "bigint",
     "issued_at": "timestamp",
 }
-_ENTRY_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in ENTRY_COLUMNS.items())
-_SAMPLE_SCHEMA = "sample_id string"
+SOURCE_COLUMNS = ("file_path", "line_no", "line_hash")
+
+DEFAULT_SHARDS = (4, 2)
+"""Into how many folders a new store sorts the samples, and within those the genes."""
 
-# A snapshot has one folder per shard of samples; its path also records how many there are.
-_SHARDED_SCHEMA = f"{_ENTRY_SCHEMA}, shards int, shard bigint"
+_FOLDERS = {"sample_id": "sample_shard", "gene": "gene_shard"}
+_SAMPLE_SCHEMA = "sample_id string"
+_TABLES = {
+    "entries": (", ".join(f"{name} {kind}" for name, kind in ENTRY_COLUMNS.items()), ENTRY_KEY),
+    "gene_index": (
+        """gene string, sample_id string, entry_count bigint, updated_count bigint,
+        min_pos bigint, max_pos bigint""",
+        ("gene", "sample_id"),
+    ),
+}
 
 
 class SampleStore:
-    """Entries and a register of samples, kept as runs of Parquet files.
+    """Entries, an index from genes to samples, and a register of samples, as runs of Parquet files.
 
-    A write adds one run with the changed entries only, so its size follows the change and not
-    the store, and it takes effect entirely or not at all. A read hides what later runs have
-    superseded. After many writes, `compact` writes a snapshot that needs no such filtering.
+    A write adds one run with the changed entries and index rows only, and takes effect entirely or
+    not at all. A read hides what later runs have superseded. Every run is sorted into folders by
+    hashes of sample and gene, so a lookup or an upsert opens only the folders that concern it.
+    Choose `shards` so that a folder stays within some dozens of gigabytes; the first write fixes
+    them. Beyond `max_runs` runs, a write folds them all into one.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        shards: Sequence[int] = DEFAULT_SHARDS,
+        max_runs: int = 16,
+    ):
         self.location = location
-        self._log = RunLog(spark, location, partition_by=["shards", "shard"])
+        self._max_runs = max_runs
+        self._log = RunLog(spark, location, partition_by=list(_FOLDERS.values()))
+        self._layout = Folder(spark, f"{self._log.location}/shards")
+        for recorded in self._layout.names():
+            shards = map(int, recorded.split("x"))
+        self._shards = dict(zip(_FOLDERS, shards, strict=True))
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> SampleStore:
@@ -50,74 +78,127 @@ class SampleStore:
             raise FileNotFoundError(f"there is no by-sample store at {location}")
         return store
 
-    def entries(self, sample_id: str | None = None) -> DataFrame:
-        """The current entries, of all samples or of one, with the columns of `ENTRY_COLUMNS`."""
-        writes, replacements = self._log.runs_of("entries"), self._log.runs_of("replaced_samples")
-        rows = self._log.read("entries", _ENTRY_SCHEMA, writes)
-        if snapshots := self._log.runs_of("snapshot"):
-            snapshot = self._log.read("snapshot", _SHARDED_SCHEMA, snapshots)
-            if sample_id is not None:
-                snapshot = snapshot.where(F.col("shard") == _shard(F.lit(sample_id)))
-            rows = rows.unionByName(snapshot.select(*ENTRY_COLUMNS, F.lit(0).alias("run")))
-        else:
-            # The very first write has nothing to supersede.
-            writes = writes[1:]
-        if later := [run for run in writes if run in replacements]:
-            replaced = self._log.read("replaced_samples", _SAMPLE_SCHEMA, later)
-            rows = _not_superseded(rows, replaced, ("sample_id",))
-        if later := [run for run in writes if run not in replacements]:
-            rows = _not_superseded(rows, self._log.read("entries", _ENTRY_SCHEMA, later), ENTRY_KEY)
-        if sample_id is not None:
-            rows = rows.where(F.col("sample_id") == sample_id)
-        return rows.drop("run")
+    def entries(
+        self, sample_id: str | None = None, genes: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The current entries, with the columns of `ENTRY_COLUMNS`: all, or those asked for."""
+        return self._lookup("entries", sample_id, genes)
+
+    def entries_near(self, samples: DataFrame) -> DataFrame:
+        """The current entries of the shards that hold any `sample_id` of a table."""
+        return self._current("entries", self._shards_of(samples)).drop("run")
+
+    def gene_index(self, genes: Sequence[str] | None = None) -> DataFrame:
+        """For each gene and sample with entries: how many, how many updated, and their span."""
+        return self._lookup("gene_index", None, genes)
 
     def samples(self) -> DataFrame:
         """Every sample that was ever written or registered, including those without entries."""
-        entries, registered, replaced = (
-            self._log.read(table, _SAMPLE_SCHEMA)
-            for table in ("entries", "registered_samples", "replaced_samples")
+        indexed, registered, replaced = (
+            self._log.read(table, _SAMPLE_SCHEMA).select("sample_id")
+            for table in ("gene_index", "registered_samples", "replaced_samples")
         )
-        return entries.union(registered).union(replaced).select("sample_id").distinct()
+        return indexed.union(registered).union(replaced).distinct()
 
     def put(self, entries: DataFrame) -> None:
         """Set entries, one row per key, replacing or creating them. All others stay."""
-        self._log.append({"entries": _conform(entries)})
+        self._write(entries, {})
 
     def upsert_import(self, entries: DataFrame, samples: DataFrame) -> None:
         """Set imported entries and register their samples, writing only what is new.
 
         An entry is skipped if its key already holds the same source line, so repeating an
-        import writes nothing.
+        import writes nothing and undoes no update.
         """
         samples = samples.select("sample_id").distinct()
         if self._log.visible():
-            entries = entries.join(self.entries(), [*ENTRY_KEY, "line_hash"], "left_anti")
+            new = entries.join(self.entries_near(samples), [*ENTRY_KEY, "line_hash"], "left_anti")
+            entries = materialize(new, "new-entries")
             samples = samples.join(self.samples(), "sample_id", "left_anti")
-            if samples.isEmpty() and entries.isEmpty():
+            if entries.isEmpty() and samples.isEmpty():
                 return
-        self._log.append({"entries": _conform(entries), "registered_samples": samples})
+        self._write(entries, {"registered_samples": samples})
 
     def replace_samples(self, entries: DataFrame, samples: DataFrame) -> None:
         """Give the listed samples exactly these entries; a sample with none becomes empty."""
-        samples = samples.select("sample_id").distinct()
-        self._log.append({"entries": _conform(entries), "replaced_samples": samples})
-
-    def compact(self, shards: int = 64) -> None:
-        """Write the current state as a sorted snapshot, of which a sample's lookup opens one shard.
-
-        Earlier runs are no longer read afterwards; their folders may be deleted at leisure.
-        """
-        counted = self.entries().withColumn("shards", F.lit(shards))
-        sharded = counted.withColumn("shard", _shard(F.col("sample_id")))
-        tables = {
-            "snapshot": sharded.orderBy("shards", "shard", *ENTRY_KEY),
-            "registered_samples": self.samples(),
-        }
-        self._log.append(tables, snapshot=True)
-
-
-def _shard(sample_id: Column) -> Column:
-    return F.pmod(F.xxhash64(sample_id), F.col("shards"))
+        self._write(entries, {"replaced_samples": samples.select("sample_id").distinct()})
+
+    def compact(self) -> None:
+        """Write the current state as one run. Earlier ones may be deleted at leisure afterwards."""
+        self._write(self.entries(), {"registered_samples": self.samples()}, snapshot=True)
+
+    def _write(
+        self, entries: DataFrame, samples: Mapping[str, DataFrame], snapshot: bool = False
+    ) -> None:
+        if not self._layout.names():
+            self._layout.create_marker("x".join(map(str, self._shards.values())))
+        earlier = [] if snapshot else self._log.visible()
+        sharded = self._sharded(_conform(entries), ["sample_id", "gene"], "ordinal")
+        run = self._log.write({"entries": sharded, **samples})
+
+        touched = self._current("entries", runs=[run])
+        if earlier and "replaced_samples" not in samples:
+            touched = self._current("entries", self._shards_of(touched), [*earlier, run])
+        index = touched.groupBy("gene", "sample_id").agg(
+            F.count("*").alias("entry_count"),
+            F.count("update_id").alias("updated_count"),
+            F.min("snv.pos").alias("min_pos"),
+            F.max("snv.pos").alias("max_pos"),
+            F.max("run").alias("run"),
+        )
+        changed = index.where(F.col("run") == run).drop("run")
+        self._log.add(run, {"gene_index": self._sharded(changed, ["gene"], "sample_id")})
+        self._log.complete(run, snapshot)
+        if len(earlier) >= self._max_runs:
+            self.compact()
+
+    def _shard(self, key: str, value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(self._shards[key]))
+
+    def _sharded(self, rows: DataFrame, keys: Sequence[str], then_by: str) -> DataFrame:
+        """Rows sorted for their folders. Spark splits a folder that is too large for one task."""
+        folders = {_FOLDERS[key]: self._shard(key, F.col(key)) for key in keys}
+        dealt = rows.withColumns(folders).hint("rebalance", *folders)
+        return dealt.sortWithinPartitions(*folders, *keys, then_by)
+
+    def _shards_of(self, samples: DataFrame) -> Column:
+        shards = samples.select(self._shard("sample_id", F.col("sample_id"))).distinct().collect()
+        return F.col("sample_shard").isin([shard for (shard,) in shards])
+
+    def _lookup(self, table: str, sample_id: str | None, genes: Sequence[str] | None) -> DataFrame:
+        wanted = F.lit(True)
+        for key, values in (("sample_id", sample_id), ("gene", genes)):
+            if values is not None:
+                values = [values] if isinstance(values, str) else list(values)
+                shards = [self._shard(key, F.lit(value)) for value in values]
+                wanted &= F.col(key).isin(values) & F.col(_FOLDERS[key]).isin(shards)
+        return self._current(table, wanted).drop("run")
+
+    def _current(
+        self, table: str, wanted: Column | str = "true", runs: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The wanted rows that no later run has superseded, each with its `run`."""
+        schema, keys = _TABLES[table]
+        schema += ", sample_shard bigint, gene_shard bigint"
+        runs = self._log.visible() if runs is None else runs
+        replacements = self._log.runs_of("replaced_samples")
+
+        def read(chosen: Sequence[int]) -> DataFrame:
+            rows = self._log.read(table, schema, chosen)
+            return rows.where(wanted).drop(*_FOLDERS.values())
+
+        rows = read(runs)
+        # The first run has nothing to supersede.
+        if later := [run for run in runs[1:] if run in replacements]:
+            replaced = self._log.read("replaced_samples", _SAMPLE_SCHEMA, later)
+            last = replaced.groupBy("sample_id").agg(F.max("run").alias("replaced"))
+            dated = salted_lookup(rows, last, ["sample_id"], by=keys, how="left")
+            rows = dated.where("run >= nvl(replaced, 0)").select(rows.columns)
+        if later := [run for run in runs[1:] if run not in replacements]:
+            same_key = " AND ".join(f"stored.{key} = newer.{key}" for key in keys)
+            superseded = F.expr(f"{same_key} AND stored.run < newer.run")
+            rows = rows.alias("stored").join(read(later).alias("newer"), superseded, "left_anti")
+        return rows
 
 
 def _conform(entries: DataFrame) -> DataFrame:
@@ -129,9 +210,3 @@ def _conform(entries: DataFrame) -> DataFrame:
             for name, sql_type in ENTRY_COLUMNS.items()
         )
     )
-
-
-def _not_superseded(rows: DataFrame, writes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    same_key = " AND ".join(f"stored.{key} = newer.{key}" for key in keys)
-    superseded = F.expr(f"{same_key} AND stored.run < newer.run")
-    return rows.alias("stored").join(writes.alias("newer"), superseded, "left_anti")

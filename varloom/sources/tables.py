@@ -19,7 +19,7 @@ TABLE_SCHEMAS = {
     "sample_records": _ENTRY,
     "record_updates": f"update_id bigint, {_ENTRY}, issued_at timestamp",
     "sample_docs": "document_id bigint, body string",
-    "tumor_samples": "sample_id string, patient_id bigint, visit int",
+    "tumor_samples": "sample_id string, study string, patient_id bigint, visit int",
     "assay_labels": "variant_id bigint, assay string, outcome int, reported_at timestamp",
     "gene_panels": "panel string, gene string",
 }

@@ -6,9 +6,8 @@ line number. All parsers start from such a table, whether it was read here or st
 
 from __future__ import annotations
 
-import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,55 +18,59 @@ from varloom.operators.partitioning import shuffle_partitions
 from varloom.sources.filesystem import Folder
 from varloom.sources.workspace import materialize
 
-_log = logging.getLogger(__name__)
-
 
 def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], directly_in: str | None = None, **options: str
+    spark: SparkSession, paths: str | Sequence[str], directly_in: str | None = None
 ) -> DataFrame:
     """Read files, folders or glob patterns as a lines table, numbered from 1 in each file.
 
-    Large files are read in parallel splits. The text is read once, into a table in the shared
-    folder; a line's number is then its place in its split plus the size of the earlier splits.
-    A file of zero bytes gives one row with a null line, so that it is still accounted for.
+    Large files are read in parallel splits, and no text is copied. A first pass counts each split's
+    lines; a line's number is then its place in its split plus the size of the earlier splits. The
+    files must not change while the table is in use. A file of zero bytes gives one row with a null
+    line, so that it is still accounted for.
 
-    With `directly_in`, only that folder's own files are read, and `file_path` is their name. A
-    subfolder that `write_lines_per_file` made counts as one such file. `options` go to Spark's
-    text reader.
+    With `directly_in`, the paths lie in that folder and `file_path` is their name. A subfolder
+    that `write_lines_per_file` made then counts as the file that it stands for.
     """
     prefix = f"{Folder(spark, directly_in).uri}/" if directly_in else ""
 
-    def with_file_path(rows: DataFrame, uri: str) -> DataFrame:
-        located = rows.withColumn("part", _plain_path(uri, prefix))
-        if not directly_in:
-            return located.withColumn("file_path", F.col("part"))
-        exported = F.regexp_extract("part", "^file_path=([^/]+)/part-[^/]*$", 1)
-        name = F.when(exported != "", _unescape(exported)).otherwise(F.col("part"))
-        return located.withColumn("file_path", name).where("NOT contains(file_path, '/')")
-
-    scan = spark.read.options(**options).text([paths] if isinstance(paths, str) else list(paths))
-    placed = with_file_path(scan, "_metadata.file_path").selectExpr(
-        "file_path",
-        "part",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line",
+    def file_path(uri: str) -> Column:
+        path = _plain_path(uri, prefix)
+        exported = F.regexp_extract(path, "^file_path=([^/]+)/part-[^/]*$", 1)
+        return F.when(exported != "", _unescape(exported)).otherwise(path).alias("file_path")
+
+    scan = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    placed = _with_fixed_splits(
+        scan.selectExpr(
+            "_metadata.file_path AS part",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS row_id",
+            "value AS line",
+        )
     )
-    staged = materialize(placed, "text")
-    split = ["file_path", "part", "split_start"]
+    split = ["part", "split_start"]
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
     # The window has one row per split, so even a file of terabytes gives it only thousands.
-    last_no = "sum(size) OVER (PARTITION BY file_path ORDER BY part, split_start) AS last_no"
-    sizes = staged.groupBy(*split).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
-    splits = materialize(sizes.selectExpr("*", last_no), "splits")
-    lines = staged.join(splits, split).selectExpr(
-        "file_path", "last_no - (last_id - row_id) AS line_no", "line"
+    last_no = "sum(size) OVER (PARTITION BY file_path ORDER BY part, split_start)"
+    splits = sizes.select("*", file_path("part")).selectExpr(
+        *split, "file_path", f"{last_no} - last_id AS shift"
     )
+    splits = materialize(splits, "splits")
+    lines = placed.join(splits, split).selectExpr("file_path", "row_id + shift AS line_no", "line")
+
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty_files = with_file_path(listed, "uri").join(splits, "file_path", "left_anti")
+    empty_files = listed.select(file_path("uri")).join(splits, "file_path", "left_anti")
     placeholders = empty_files.selectExpr("file_path", "0L AS line_no", "string(NULL) AS line")
     return lines.unionByName(materialize(placeholders, "empty-files"))
 
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan a scan once for all passes. Spark would cut the files anew if the cluster grew."""
+    session, planned = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    fixed = session._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False)
+    return DataFrame(fixed, session)
+
+
 def _unescape(escaped: Column) -> Column:
     return F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
@@ -78,27 +81,48 @@ def _plain_path(uri: str, prefix: str) -> Column:
     return F.substr(path, F.lit(len(prefix) + 1))
 
 
-def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """Read the files directly in a folder whose names have this suffix; case matters."""
+def list_folder(spark: SparkSession, folder: str, suffix: str = "") -> dict[str, int]:
+    """The size of each file directly in a folder whose name has this suffix; case matters.
+
+    Spark cannot read a file whose name starts with '_' or '.', so such a file stops the job.
+    """
     listing = Folder(spark, folder)
     if not listing.is_folder():
         raise FileNotFoundError(f"there is no folder {folder}")
-    if hidden := set(listing.names(f"_*{suffix}")) - {"_SUCCESS"}:
-        _log.warning("Spark skips files whose names start with '_': %s", sorted(hidden))
-    # Without recursion Spark would take subfolders named like `key=value` for partitions.
-    options = {"pathGlobFilter": f"{{*{suffix},part-*}}", "recursiveFileLookup": "true"}
-    lines = read_lines(spark, glob_escape(folder), directly_in=folder, **options)
-    return lines.where(F.col("file_path").endswith(suffix))
+    sizes = {name: size for name, size in listing.file_sizes().items() if name.endswith(suffix)}
+    sizes.pop("_SUCCESS", None)
+    if hidden := sorted(name for name in sizes if name.startswith(("_", "."))):
+        raise ValueError(f"rename these files in {folder}, which Spark would skip: {hidden}")
+    return sizes
+
+
+def read_files(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """Read the named files of a folder."""
+    base = Folder(spark, folder).uri
+    return read_lines(spark, [glob_escape(f"{base}/{name}") for name in names], directly_in=folder)
+
+
+def read_folder(
+    spark: SparkSession, folder: str, suffix: str = "", exported: bool = False
+) -> DataFrame:
+    """Read the files that `list_folder` finds. Subfolders are not even listed.
+
+    With `exported`, the subfolders that an export of this library made are read as files too.
+    """
+    names = list(list_folder(spark, folder, suffix))
+    if exported:
+        names += Folder(spark, folder).names(f"file_path=*{suffix}")
+    return read_files(spark, folder, sorted(set(names)))
 
 
-def read_vcf_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_vcf_folder(spark: SparkSession, folder: str, exported: bool = False) -> DataFrame:
     """Read the `.vcf` files directly in a folder."""
-    return read_folder(spark, folder, ".vcf")
+    return read_folder(spark, folder, ".vcf", exported)
 
 
-def read_table_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_table_folder(spark: SparkSession, folder: str, exported: bool = False) -> DataFrame:
     """Read the flat tables in a folder; a file's name without its suffix is its `sample_id`."""
-    return read_folder(spark, folder).withColumn(
+    return read_folder(spark, folder, exported=exported).withColumn(
         "sample_id", F.regexp_replace("file_path", r"\.[^.]*$", "")
     )
 

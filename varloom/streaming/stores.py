@@ -10,42 +10,58 @@ from varloom.analysis import lengths
 from varloom.functions.variants import MIN_CALLERS
 from varloom.jobs.by_sample import apply_updates
 from varloom.operators import entries, gtf, vcf
+from varloom.operators.ordering import previous_max
 from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import ENTRY_KEY
-from varloom.sources.filesystem import require_outside
-from varloom.sources.sample_store import SampleStore
-from varloom.sources.text_files import glob_escape, read_lines
-from varloom.sources.workspace import short_lived
+from varloom.sources.filesystem import Folder, require_outside
+from varloom.sources.sample_store import SOURCE_COLUMNS, SampleStore
+from varloom.sources.text_files import glob_escape, list_folder, read_files
+from varloom.sources.workspace import materialize, short_lived
 from varloom.streaming.sinks import AppendedTable, UpdatedTable
 
-_PARSED = ("ensg", "snv", "lof_geneid", "line_hash")
+_VALUES = ("ensg", "snv", "lof_geneid", *SOURCE_COLUMNS)
+_WRITE = ("update_id", "issued_at")
 
 
 def merge_vcf_files(lines: DataFrame, location: str, min_callers: int | None = MIN_CALLERS) -> None:
     """Add whole VCF files to a store and renumber the samples they belong to.
 
     Ordinals follow file path and line number, not arrival. Stored entries remember both, so only
-    the new files are parsed and only their samples are rewritten. A file that arrives again
-    replaces its own entries, which makes a replayed batch harmless.
+    the new files are parsed and only their samples are rewritten. An entry that came from no file
+    stays behind the one before it. A file that arrives again replaces its own entries, except that
+    an unchanged line keeps its update, which makes a replayed batch harmless.
     """
     store = SampleStore(lines.sparkSession, location)
     files = vcf.sample_ids(lines)
-    stored = salted_lookup(store.entries(), files, ["sample_id"], by=ENTRY_KEY, how="left_semi")
-    stored = salted_lookup(stored, files, ["file_path"], by=ENTRY_KEY, how="left_anti")
-    # Entries that came from no file keep their order, ahead of all others.
-    earlier = stored.selectExpr(
+    stored = store.entries_near(files)
+    stored = salted_lookup(stored, files, ["sample_id"], by=ENTRY_KEY, how="left_semi")
+    kept = f"struct({', '.join(_VALUES + _WRITE)}) AS kept"
+
+    updated = stored.where("update_id IS NOT NULL").selectExpr("line_hash", kept)
+    arrived = entries.filed_records(lines, files, min_callers).selectExpr("*", entries.LINE_HASH)
+    arrived = arrived.join(updated, "line_hash", "left").drop("line_hash")
+
+    source = "IF(file_path IS NULL, NULL, struct(file_path, line_no))"
+    earlier = previous_max(
+        stored.selectExpr(*ENTRY_KEY, "file_path", f"{source} AS source", kept),
+        "source",
+        keys=["sample_id", "gene"],
+        blocks=["shiftright(ordinal, 14)"],
+        order=["ordinal"],
+        name="before",
+    )
+    earlier = salted_lookup(earlier, files, ["file_path"], by=ENTRY_KEY, how="anti").selectExpr(
         "sample_id",
         "gene",
-        "nvl(file_path, '') AS file_path",
-        "nvl(line_no, ordinal) AS line_no",
-        "update_id",
-        "issued_at",
-        f"struct({', '.join(_PARSED)}) AS kept",
+        "coalesce(source.file_path, before.file_path, '') AS file_path",
+        "coalesce(source.line_no, before.line_no, ordinal) AS line_no",
+        "ordinal AS former",
+        "kept",
     )
-    arrived = entries.filed_records(lines, files, min_callers)
-    numbered = entries.with_gene_ordinal(arrived.unionByName(earlier, allowMissingColumns=True))
-    merged = entries.to_entries(numbered).withColumns(
-        {name: F.expr(f"IF(kept IS NULL, {name}, kept.{name})") for name in _PARSED}
+    rows = materialize(arrived.unionByName(earlier, allowMissingColumns=True), "merged-samples")
+    merged = entries.to_entries(entries.with_gene_ordinal(rows, then_by=["former"])).withColumns(
+        {name: F.expr(f"IF(kept IS NULL, {name}, kept.{name})") for name in _VALUES}
+        | {name: F.col(f"kept.{name}") for name in _WRITE}
     )
     store.replace_samples(merged, files)
 
@@ -66,21 +82,26 @@ def watch_vcf_folder(
     """Keep a store current as complete `.vcf` files are moved into a folder.
 
     The stream carries only file names, at most `files_per_batch` at a time; their text is then
-    read in parallel splits. No file is skipped for an old modification time.
+    read in parallel splits. No file is skipped for an old modification time. A file whose name
+    Spark would hide stops the stream, at its start or with the next batch.
     """
     require_outside(spark, folder, location)
     require_outside(spark, folder, checkpoint)
+    list_folder(spark, folder, ".vcf")
+    prefix = f"{Folder(spark, folder).uri}/"
 
     def merge(batch: DataFrame, _: int) -> None:
-        if paths := [glob_escape(row.path) for row in batch.collect()]:
+        list_folder(spark, folder, ".vcf")
+        paths = (row.path.removeprefix(prefix) for row in batch.collect())
+        if names := [path for path in paths if "/" not in path]:
             with short_lived(spark):
-                merge_vcf_files(read_lines(spark, paths, directly_in=folder), location)
+                merge_vcf_files(read_files(spark, folder, names), location)
 
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(pathGlobFilter="*.vcf", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(folder)
+        .load(glob_escape(folder))
     )
     writer = arrivals.select("path").writeStream
     return writer.option("checkpointLocation", checkpoint).foreachBatch(merge)
@@ -88,9 +109,12 @@ def watch_vcf_folder(
 
 def record_upsert(updates: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
     """Apply a stream of entry writes; late and redelivered ones never undo newer ones."""
-    return updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, _: apply_updates(batch, SampleStore(batch.sparkSession, location))
-    )
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with short_lived(batch.sparkSession):
+            apply_updates(batch, SampleStore(batch.sparkSession, location))
+
+    return updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
 def feature_import(lines: DataFrame, location: str) -> AppendedTable:
