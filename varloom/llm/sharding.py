@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.llm.documents import id_of, keyed_texts, unwrapped, wrapped
-from varloom.llm.joins import HotKeys
+from varloom.llm.joins import HotKeys, narrowed
 from varloom.llm.scratch import written_result
 from varloom.operators.ordering import number_rows
 from varloom.sources.workspace import materialize
@@ -106,7 +106,8 @@ def _links_to_first(holders: DataFrame) -> DataFrame:
     """A link from each `node` with a `key` (`a`) to the first node with that key (`b`)."""
     keys = holders.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("b"))
     shared = materialize(keys.where("count > 1"), "shared-keys")
-    met = HotKeys(shared.select("key", "count")).join(holders, shared, by=["node"])
+    sharers = narrowed(holders, shared.select("key"))
+    met = HotKeys(shared.select("key", "count")).join(sharers, shared, by=["node"])
     return met.where("node <> b").selectExpr("node AS a", "b")
 
 
