@@ -7,7 +7,10 @@ from fractions import Fraction
 import pytest
 
 from tests.llm import corpora
+from varloom.llm import line_dedup
+from varloom.llm.documents import keyed_texts
 from varloom.llm.line_dedup import dedup_lines
+from varloom.sources.tables import read_table
 
 
 def brute_force(rows, threshold):
@@ -30,8 +33,8 @@ def test_every_later_match_goes_and_nothing_else(spark, threshold, rarity_bits):
     # The sizes straddle the length bands; two families are large enough to crowd their buckets.
     for size in (1, 2, 4, 5, 9, 12, 24, 50, 56, 105, 120, 240, 260, 700):
         original = corpora.words(chance, size)
-        copies = 200 if size in (9, 50) else 14
-        lines += [corpora.edited(chance, original, chance.randint(0, size // 4 + 1)) for _ in range(copies)]
+        for _ in range(200 if size in (9, 50) else 14):
+            lines.append(corpora.edited(chance, original, chance.randint(0, size // 4 + 1)))
     chance.shuffle(lines)
     rows = [(i, "\n".join(map(" ".join, lines[i : i + 4]))) for i in range(0, len(lines), 4)]
     found = dedup_lines(corpora.documents(spark, rows), threshold, rarity_bits)
@@ -57,5 +60,13 @@ def test_odd_rows(spark):
     assert corpora.keeps_clashing_columns(found)
 
 
+def test_the_text_is_split_once_and_the_rarity_table_is_never_a_column(spark, sample_tables):
+    lines = line_dedup._distinct_lines(keyed_texts(read_table(spark, sample_tables, "documents")))
+    described = line_dedup._describe(lines, 10, Fraction(4, 5))
+    described.collect()
+    plan = described._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan and "rarity#" not in plan and "Python" not in plan
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(corpora.documents(spark, [])).collect() == []

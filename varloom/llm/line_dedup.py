@@ -1,17 +1,17 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-Only built-in Spark functions run on the executors.
+Only built-in Spark functions run on the executors. Tokens are compared by their 64-bit hashes.
 
-1. Tokens are counted over the whole corpus, and each line's tokens are ordered by rarity.
-2. Lines with equal token sets collapse into the first of them.
+1. Lines with the same tokens in the same order collapse into the first of them.
+2. Tokens are counted over the whole corpus, and each line's tokens are ordered by rarity.
 3. Two similar lines share a token among their rarest few, their *prefixes*. Lines meet in
    *buckets* of a prefix token and a length band, and must pass the length and positional filters.
    A parity sketch, which can only understate a difference, rejects most of the rest.
-4. What is left is verified on the tokens themselves, and the later line of a match is removed.
+4. What is left is verified on the whole token sets, and the later line of a match is removed.
 
-A line needs just one earlier match. So in a crowded bucket each line is first tried against its
-predecessor only, and lines removed that way are never paired with each other: a group of near
-copies costs work in proportion to its size, not to its square.
+A line needs just one earlier match. So lines that crowd a bucket are first tried against its
+leader and their predecessors only, and lines removed that way are never paired with each other: a
+group of near copies costs work in proportion to its size, not to its square.
 """
 
 from __future__ import annotations
@@ -22,13 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.llm.documents import exact_share, keyed_texts, unwrapped, valid_text, wrapped
-from varloom.llm.joins import HotKeys, narrowed, single_bit
+from varloom.llm.joins import HotKeys, narrowed, single_bit, split_by_keys
 from varloom.llm.scratch import written_result
 from varloom.operators.partitioning import fan_out
 from varloom.sources.workspace import materialize
 
-CROWDED = 64
-"""The number of lines from which a bucket is searched by predecessor first."""
+CROWDED = 32
+"""From this many lines with the same last indexed bucket on, they form a crowd."""
+
+_LINE = ("id", "variant", "number")
+_COMPARED = (*_LINE, "size", "rest", "s0", "s1", "s2", "s3")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20) -> DataFrame:
@@ -66,17 +69,22 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20)
 @written_result
 def _kept_lines(texts: DataFrame, share: Fraction, rarity_bits: int) -> DataFrame:
     """For each `doc`, the numbers of the lines with tokens that match no earlier line."""
-    lines = _lines(texts)
-    sets = _distinct_sets(lines, _rarity_table(lines, rarity_bits), rarity_bits, share)
-    sets = materialize(sets, "line-sets")
+    sets = materialize(_describe(_distinct_lines(texts), rarity_bits, share), "line-sets")
 
-    followers = _verified(_predecessor_pairs(sets, share), texts, share)
-    settled = materialize(narrowed(sets, followers).join(followers, "line"), "settled-lines")
-    unsettled = sets.join(followers, "line", "left_anti")
+    crowds = _crowds(sets, share)
+    followers = _verified(_likely_pairs(crowds, share), texts, share)
+    settled = materialize(crowds.join(followers, "line"), "settled-lines")
+    unsettled = _without(sets, followers)
     pairs = _pairs_among(unsettled, share).union(_pairs_across(settled, unsettled, share))
 
-    kept = unsettled.select("line").join(_verified(pairs, texts, share), "line", "left_anti")
-    return kept.groupBy(_doc_of("line")).agg(F.collect_list("line.number").alias("kept"))
+    kept = _without(sets.select("line"), followers.union(_verified(pairs, texts, share)))
+    numbers = fan_out(kept.select(_doc_of("line"), "line.number"), "doc")
+    return numbers.groupBy("doc").agg(F.collect_list("number").alias("kept"))
+
+
+def _without(sets: DataFrame, lines: DataFrame) -> DataFrame:
+    suspects, others = split_by_keys(sets, lines)
+    return suspects.join(lines, "line", "left_anti").union(others)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -90,57 +98,53 @@ def _doc_of(line: str) -> Column:
 
 
 def _tokens() -> Column:
+    """The hashes of the distinct tokens of a line's `text`, in the order of their appearance."""
     # Splitting at one plain character is much cheaper than splitting at a character class.
-    spaced = F.expr(r"replace(replace(lower(text), '\t', ' '), '\r', ' ')")
-    return F.array_remove(F.split(spaced, " "), "")
+    pieces = r"split(replace(replace(lower(text), '\t', ' '), '\r', ' '), ' ')"
+    hashes = f"array_distinct(transform({pieces}, piece -> xxhash64(piece)))"
+    return F.expr(f"array_remove({hashes}, xxhash64('')) AS tokens")
 
 
-def _rarity_table(lines: DataFrame, bits: int) -> bytes:
-    """For each hash slot one byte, the rounded logarithm of how often its tokens occur."""
-    slot = F.shiftrightunsigned(F.xxhash64("token"), 64 - bits).alias("slot")
-    counts = lines.select(F.explode(_tokens()).alias("token")).groupBy(slot).count()
-    entry = F.expr("shiftleft(slot, 7) + floor(2 * log2(count))")
-    table = bytearray(1 << bits)
-    for _, entries in counts.groupBy(F.col("slot") % 1024).agg(F.collect_list(entry)).collect():
-        for packed in entries:
-            table[packed >> 7] = packed & 127
-    return bytes(table)
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The first `line` with each non-empty list of `tokens`, and the number of its `copies`."""
+    lines = _lines(texts).where(F.col("text").rlike("[^ \t\r]")).select("line", _tokens())
+    equal = lines.groupBy(F.xxhash64("tokens"), F.hash("tokens"))
+    first = F.min(F.struct("line", "tokens")).alias("first")
+    return equal.agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
 
-def _distinct_sets(lines: DataFrame, rarity: bytes, bits: int, share: Fraction) -> DataFrame:
-    """The first `line` of each token set, with its `size`, `prefix` and `sketch`."""
+def _rarity_table(lines: DataFrame, bits: int) -> Column:
+    """For each hash slot, in the top byte of a bigint, the logarithm of its tokens' count.
+
+    As a scalar subquery the table, whose size is fixed, reaches every task without a join, and it
+    is counted from the same shuffle of the lines that it is then applied to.
+    """
+    tokens = lines.select("copies", F.explode("tokens").alias("token"))
+    counts = tokens.groupBy(F.expr(f"token >>> {64 - bits}")).sum("copies")
+    every_slot = lines.sparkSession.range(0, 1 << bits, numPartitions=1).selectExpr("id", "1 AS n")
+    counts = every_slot.union(counts).groupBy("id").agg(F.max("n").alias("count"))
+    in_order = "sort_array(collect_list(shiftleft(id, 8) + floor(2 * log2(count))))"
+    return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry, 56))").scalar()
+
 
-    def code(hashed: Column) -> Column:
-        """A token's hash under its rarity, so that sorting the codes puts rare tokens first."""
-        slot = F.shiftrightunsigned(hashed, 64 - bits).cast("int")
-        level = F.ascii(F.substring(F.lit(rarity), slot + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+def _describe(lines: DataFrame, bits: int, share: Fraction) -> DataFrame:
+    """Each `line` with the `size`, `prefix` and `sketch` of its tokens."""
+    # A token's code is its hash under its rarity, so sorting the codes puts rare tokens first.
+    codes = f"sort_array(transform(tokens, t -> nvl(rarity[int(t >>> {64 - bits})] | t >>> 8, 0L)))"
+    prefix = F.slice(F.expr(codes), 1, F.col("size") - _smallest_partner(share) + 1)
 
     def parity(word: Column) -> Column:
-        own = F.filter("codes", lambda c: F.shiftright(c, 6) % F.col("words") == word)
-        chosen = F.when(F.col("words") == 1, F.col("codes")).otherwise(own)
-        return F.aggregate(chosen, F.lit(0).cast("long"), lambda s, c: s.bitwiseXOR(single_bit(c)))
-
-    codes = F.transform(F.transform(_tokens(), lambda token: F.xxhash64(token)), code)
-    coded = (
-        lines.where(F.col("text").rlike("[^ \t\r]"))
-        .select("line", F.sort_array(F.array_distinct(codes)).alias("codes"))
-        .withColumn("size", F.size("codes").cast("long"))
-        .withColumn("words", _sketch_words(_band(F.col("size"))))
-    )
-    prefix_length = F.col("size") - _smallest_partner(share) + 1
-    described = coded.select(
-        F.xxhash64("codes").alias("digest"),
-        F.hash("codes").alias("second_digest"),
-        "size",
-        F.struct(
-            "line",
-            F.transform(F.slice("codes", 1, prefix_length), lambda c: F.hash(c)).alias("prefix"),
-            F.transform(F.sequence(F.lit(0), F.col("words") - 1), parity).alias("sketch"),
-        ).alias("first"),
+        own = F.filter("tokens", lambda t: F.shiftright(t, 6).bitwiseAND(F.col("last")) == word)
+        chosen = F.when(F.col("last") == 0, F.col("tokens")).otherwise(own)
+        return F.aggregate(chosen, F.lit(0).cast("long"), lambda s, t: s.bitwiseXOR(single_bit(t)))
+
+    return (
+        lines.withColumn("size", F.size("tokens").cast("long"))
+        .withColumn("last", _sketch_words(_band(F.col("size"))) - 1)
+        .withColumn("sketch", F.transform(F.sequence(F.lit(0), "last"), parity))
+        .withColumn("rarity", _rarity_table(lines, bits))
+        .select("line", "copies", "size", prefix.alias("prefix"), "sketch")
     )
-    firsts = described.groupBy("digest", "second_digest", "size").agg(F.min("first").alias("first"))
-    return firsts.select("first.*", "size")
 
 
 def _band(size: Column) -> Column:
@@ -170,18 +174,19 @@ def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
     """
     stored = [F.expr(f"nvl(get(sketch, {word}), 0) AS s{word}") for word in range(4)]
     longest = F.least("size", _largest_partner(share))
-    bands = F.sequence(_band(_smallest_partner(share)), _band(longest))
+    bands = F.sequence("lowest_band", _band(longest))
     return (
-        sets.select("line", "size", "prefix", *stored)
+        sets.select("line.*", "copies", "size", "prefix", *stored)
+        .withColumn("lowest_band", _band(_smallest_partner(share)))
         .select("*", F.posexplode("prefix").alias("position", "token"))
         .withColumn("rest", F.col("size") - F.col("position"))
         .withColumn("band", F.explode(bands))
         .withColumn("words", _sketch_words(F.col("band")))
         .selectExpr(
             "hash(token, band) AS bucket",
-            "line",
-            "size",
-            "rest",
+            "copies",
+            # Columns that cannot be null make the join's inner loop much shorter.
+            *(f"nvl({name}, 0) AS {name}" for name in (*_LINE, "size", "rest")),
             "CASE words WHEN 1 THEN s0 ^ s1 ^ s2 ^ s3 WHEN 2 THEN s0 ^ s2 ELSE s0 END AS s0",
             "CASE words WHEN 1 THEN 0 WHEN 2 THEN s1 ^ s3 ELSE s1 END AS s1",
             "IF(words = 4, s2, 0) AS s2",
@@ -195,9 +200,6 @@ def _indexed(share: Fraction) -> Column:
     return _largest_partner(share) >= F.col("size")
 
 
-_COMPARED = ("line", "size", "rest", "s0", "s1", "s2", "s3")
-
-
 def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in _COMPARED})
 
@@ -209,21 +211,48 @@ def _filtered_pairs(met: DataFrame, share: Fraction) -> DataFrame:
     length = f"least(size, other_size) * {bottom} >= greatest(size, other_size) * {top}"
     position = f"least(rest, other_rest) * {top + bottom} >= (size + other_size) * {top}"
     sketch = f"({differing}) * {top + bottom}L <= (size + other_size) * {bottom - top}"
-    return met.where(f"{sketch} AND {length} AND {position} AND line <> other_line").selectExpr(
-        "least(line, other_line) AS earlier", "greatest(line, other_line) AS later"
+    unequal = " OR ".join(f"{name} <> other_{name}" for name in _LINE)
+    both = _line_key(), _line_key("other_")
+    return met.where(f"{position} AND {length} AND {sketch} AND ({unequal})").select(
+        F.least(*both).alias("earlier"), F.greatest(*both).alias("later")
     )
 
 
+def _line_key(side: str = "") -> Column:
+    return F.struct(*(F.col(side + name).alias(name) for name in _LINE))
+
+
+@written_result
+def _crowds(sets: DataFrame, share: Fraction) -> DataFrame:
+    """The lines that share their last indexed bucket with many; their own words come before it."""
+    top, bottom = share.numerator, share.denominator
+    token = F.expr(f"prefix[int(size * {bottom - top} DIV {bottom + top})]")
+    keyed = sets.withColumn("bucket", F.hash(token, _band(F.col("size"))))
+    crowded = keyed.groupBy("bucket").count().where(F.col("count") >= CROWDED)
+    return narrowed(keyed, crowded.select("bucket")).drop("bucket")
+
+
 @written_result
+def _likely_pairs(crowds: DataFrame, share: Fraction) -> DataFrame:
+    return _predecessor_pairs(crowds, share).union(_leader_pairs(crowds, share)).distinct()
+
+
 def _predecessor_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Each line of a crowded bucket with the one before it, where they may be similar."""
+    """Each line with the one before it in each of its buckets, where they may be similar."""
     postings = _postings(sets, share).where(_indexed(share))
-    counts = postings.groupBy("bucket").count()
-    crowded = materialize(counts.where(F.col("count") >= CROWDED), "crowded-buckets")
-    members = HotKeys(crowded).salted(narrowed(postings, crowded.select("bucket")), by=["line"])
-    before = Window.partitionBy("bucket", "_salt").orderBy("line")
+    members = HotKeys.of(postings, "bucket").salted(postings, by=_LINE)
+    before = Window.partitionBy("bucket", "_salt").orderBy(*_LINE)
     met = members.withColumns({f"other_{name}": F.lag(name).over(before) for name in _COMPARED})
-    return _filtered_pairs(met, share).distinct()
+    return _filtered_pairs(met, share)
+
+
+def _leader_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each line with the most copied line of each of its buckets, which is likely the original."""
+    postings = _postings(sets, share).where(_indexed(share))
+    leader = F.max(F.struct("copies", *_COMPARED)).alias("leader")
+    leaders = postings.where("copies > 1").groupBy("bucket").agg(leader)
+    others = _as_other(leaders.select("bucket", "leader.*").drop("copies"))
+    return _filtered_pairs(HotKeys.of(postings, "bucket").join(postings, others, by=_LINE), share)
 
 
 @written_result
@@ -241,8 +270,8 @@ def _pairs_across(settled: DataFrame, unsettled: DataFrame, share: Fraction) ->
     """All pairs of a removed line and a later, undecided one that may be similar."""
     removed = _postings(settled, share)
     undecided = _as_other(narrowed(_postings(unsettled, share), removed.select("bucket")))
-    met = HotKeys.of(removed, "bucket").join(removed, undecided, by=["line"])
-    return _filtered_pairs(met.where("line < other_line"), share).distinct()
+    met = HotKeys.of(removed, "bucket").join(removed, undecided, by=_LINE)
+    return _filtered_pairs(met.where(_line_key() < _line_key("other_")), share).distinct()
 
 
 @written_result
@@ -250,7 +279,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
     """The distinct later lines, as `line`, of the pairs whose tokens are truly similar."""
     wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("line"))
     lines = narrowed(_lines(narrowed(texts, wanted.select(_doc_of("line")))), wanted)
-    sets = materialize(lines, "paired-lines").select("line", F.array_distinct(_tokens()))
+    sets = materialize(lines.select("line", _tokens()), "paired-lines")
     with_later = pairs.join(sets.toDF("later", "a"), "later")
     both = HotKeys.of(pairs, "earlier").join(with_later, sets.toDF("earlier", "b"), by=["later"])
     similar = both.where(
