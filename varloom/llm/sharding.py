@@ -8,9 +8,11 @@ room; the largest gains go first. Documents without links fill the room that is
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from varloom.llm.documents import id_of, keyed_texts, unwrapped, wrapped
@@ -56,7 +58,8 @@ def balance_labels(nodes: DataFrame, links: DataFrame, shards: int, passes: int
     """A `shard` and `slot` for each `node`, with little `weight` on links (`a`, `b`) across shards.
 
     Linked nodes with the same `group` start in one shard. Of the placements that `passes` rounds of
-    moves go through, that with the lightest cut is kept.
+    moves go through, that with the lightest cut is kept. Quotas are set from one collected row
+    per pair of shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -65,20 +68,22 @@ def balance_labels(nodes: DataFrame, links: DataFrame, shards: int, passes: int
     both_ways = links.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
     edges = materialize(both_ways, "edges")
     degrees = materialize(edges.groupBy("other").count(), "degrees")
+    hubs = HotKeys(degrees)
 
     linked = nodes.join(degrees.selectExpr("other AS node"), "node")
     start = linked.select("node", F.pmod(F.xxhash64("group"), F.lit(shards)).alias("shard"))
     placement = _fitted(start, capacity).drop("slot")
-    best, lightest = None, None
+    best, lightest = None, math.inf
     for number in range(passes + 1):
-        wishes = _wishes(materialize(placement, "placement"), edges, HotKeys(degrees))
-        cut, gain = wishes.agg(F.sum("cut"), F.max("gain")).first()
-        if best is None or cut < lightest:
-            best, lightest = wishes, cut
-        if not gain:
+        wishes = _wishes(materialize(placement, "placement"), edges, hubs, number % 2 == 0)
+        totals = F.count("*").alias("nodes"), F.sum("cut").alias("cut"), F.max("gain").alias("gain")
+        routes = wishes.groupBy("shard", "target").agg(*totals).collect()
+        if (cut := sum(route.cut for route in routes)) < lightest:
+            best, lightest = wishes.select("node", "shard"), cut
+        if not any(route.gain for route in routes):
             break
-        placement = _moved(wishes, capacity, followers=number % 2 == 0)
-    return _fitted(nodes.select("node").join(best.select("node", "shard"), "node", "left"), capacity)
+        placement = _moved(wishes, _quotas(routes, capacity))
+    return _fitted(nodes.select("node").join(best, "node", "left"), capacity)
 
 
 @written_result
@@ -111,59 +116,66 @@ def _links_to_first(holders: DataFrame) -> DataFrame:
     return met.where("node <> b").selectExpr("node AS a", "b")
 
 
-def _wishes(placement: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Each node's `shard`, its `cut` weight, its best `target` and the `gain` of going there.
+def _wishes(placement: DataFrame, edges: DataFrame, hubs: HotKeys, followers: bool) -> DataFrame:
+    """Each node's `shard`, its `cut` weight, the most it can `gain`, and the `target` it asks for.
 
-    A node `follows` if one of its neighbours in the target sorts before it.
+    A node follows if one of its neighbours in its best shard sorts before it. Followers and the
+    others take turns, or two linked nodes would only ever trade places.
     """
     pulls = (
         hubs.join(edges, placement.toDF("other", "target"), by=["node"])
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("pull"), F.expr("bool_or(other < node) AS follows"))
     )
-    summed = pulls.join(placement, "node").groupBy("node", "shard")
-    wishes = summed.agg(
-        F.sum("pull").alias("all"),
-        F.expr("sum(IF(target = shard, pull, 0)) AS own"),
-        F.expr("max(struct(pull, target = shard, xxhash64(node, target), target, follows)) AS best"),
-    ).selectExpr(
-        "node", "shard", "all - own AS cut", "best.target", "best.pull - own AS gain", "best.follows"
+    strongest = "max(struct(pull, target = shard, xxhash64(node, target), target, follows)) AS best"
+    own = "sum(IF(target = shard, pull, 0)) AS own"
+    wishes = (
+        pulls.join(placement, "node")
+        .groupBy("node", "shard")
+        .agg(F.sum("pull").alias("total"), F.expr(own), F.expr(strongest))
+        .selectExpr(
+            "node",
+            "shard",
+            "total - own AS cut",
+            "best.pull - own AS gain",
+            f"IF(best.follows = {followers}, best.target, shard) AS target",
+        )
     )
     return materialize(wishes, "wishes")
 
 
-def _moved(wishes: DataFrame, capacity: list[int], followers: bool) -> DataFrame:
-    """The placement after all moves that the quotas admit.
+def _quotas(routes: list[Row], capacity: list[int]) -> list[list[int]]:
+    """How many may move from each shard to each: as many as come back, and more into free room."""
+    wanted = Counter({(route.shard, route.target): route.nodes for route in routes})
+    room = list(capacity)
+    for (shard, _), nodes in wanted.items():
+        room[shard] -= nodes
+    quotas = [[0] * len(capacity) for _ in capacity]
+    for (shard, target), nodes in sorted(wanted.items()):
+        swapped = min(nodes, wanted[target, shard])
+        added = min(nodes - swapped, room[target])
+        room[target] -= added
+        quotas[shard][target] = swapped + added
+    return quotas
 
-    Followers and the others take turns, or two linked nodes would only ever trade places.
-    """
-    may_move = (F.col("gain") > 0) & (F.col("follows") == followers)
-    asked = wishes.select("shard", F.when(may_move, F.col("target")).alias("target"))
-    flows = asked.groupBy("shard", "target").agg(F.count("*").alias("wanted"))
-    room = (_of_shard(capacity) - F.sum("wanted")).alias("room")
-    queue = Window.partitionBy("target").orderBy("shard")
-    quotas = (
-        flows.join(flows.toDF("target", "shard", "returning"), ["shard", "target"], "left")
-        .join(flows.groupBy("shard").agg(room).toDF("target", "room"), "target")
-        .withColumn("surplus", F.expr("greatest(wanted - nvl(returning, 0), 0)"))
-        .withColumn("too_many", F.sum("surplus").over(queue) - F.col("room"))
-        .selectExpr("shard", "target", "wanted - least(surplus, greatest(too_many, 0)) AS quota")
-    )
+
+def _moved(wishes: DataFrame, quotas: list[list[int]]) -> DataFrame:
+    """The placement after the moves that the quotas admit, the largest gains first."""
     ranked = number_rows(
-        wishes.where(may_move),
+        wishes.where("target <> shard"),
         keys=["shard", "target"],
         blocks=["-floor(4 * log2(gain))", _NODE_BLOCK],
         order=["node"],
         name="rank",
     )
-    routes = HotKeys(flows.withColumnRenamed("wanted", "count"))
-    moved = routes.join(ranked, quotas, by=["node"])
-    decided = moved.selectExpr("node", "IF(rank <= quota, target, shard) AS shard")
-    return decided.union(wishes.where(~may_move).select("node", "shard"))
+    quota = F.get(_longs(sum(quotas, [])), F.col("shard") * len(quotas) + F.col("target"))
+    decided = F.when(F.col("rank") <= quota, F.col("target")).otherwise(F.col("shard"))
+    staying = wishes.where("target = shard").select("node", "shard")
+    return staying.union(ranked.select("node", decided))
 
 
 def _fitted(placement: DataFrame, capacity: list[int]) -> DataFrame:
-    """Number each shard's nodes. Those beyond its capacity, or with a null shard, fill free room."""
+    """Number each shard's nodes. Those beyond its capacity or without a shard fill free room."""
     nowhere = len(capacity)
     placement = materialize(placement.fillna({"shard": nowhere}), "placement")
     counts = dict(placement.groupBy("shard").count().collect())
@@ -172,7 +184,9 @@ def _fitted(placement: DataFrame, capacity: list[int]) -> DataFrame:
     spilled = [0, *accumulate(counts.get(shard, 0) - load for shard, load in enumerate(loads))]
     filled = [0, *accumulate(limit - load for limit, load in zip(capacity, loads))]
 
-    ranked = number_rows(placement, keys=["shard"], blocks=[_NODE_BLOCK], order=["node"], name="rank")
+    ranked = number_rows(
+        placement, keys=["shard"], blocks=[_NODE_BLOCK], order=["node"], name="rank"
+    )
     beyond = F.col("rank") - 1 - _of_shard(limits)
     refuge = F.size(F.filter(_longs(filled[1:]), lambda end: end <= F.col("spill")))
     stays = F.col("spill").isNull()
@@ -185,7 +199,7 @@ def _fitted(placement: DataFrame, capacity: list[int]) -> DataFrame:
 
 
 def _longs(values: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+    return F.from_json(F.lit(str(values)), "array<bigint>")
 
 
 def _of_shard(values: list[int]) -> Column:
