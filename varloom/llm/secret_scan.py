@@ -124,9 +124,7 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(ids), "doc_id", "semi")
     unsuspicious = F.regexp_replace("text", "|".join(p for p, _, _ in PATTERNS.values()), " ")
     words = texts.select(F.regexp_extract_all(unsuspicious, F.lit("[A-Za-z0-9]+"), 0).alias("w"))
-    pairs = words.where("size(w) > 1").selectExpr(
-        "inline(arrays_zip(slice(w, 1, size(w) - 1), slice(w, 2, size(w)))) AS (a, b)"
-    )
+    pairs = words.selectExpr("inline(arrays_zip(w, slice(w, 2, size(w)))) AS (a, b)").dropna()
     styled = pairs.distinct().selectExpr(
         "*", "pmod(hash(a, b), 6) AS style", "base64(unhex(md5(a || ' ' || b))) AS digest"
     )
