@@ -31,7 +31,7 @@ def items(spark, rows):
     return spark.createDataFrame(rows, "item_id bigint, text string")
 
 
-@settings(derandomize=True, deadline=None, max_examples=300, suppress_health_check=list(HealthCheck))
+@settings(derandomize=True, deadline=None, max_examples=300, suppress_health_check=[*HealthCheck])
 @given(*[st.lists(st.sampled_from([1, 1, 1, 2, 3]), max_size=70)] * 2, st.integers(1, 5))
 def test_running_karp_rabin_marks_the_same_tiles(pattern, text, min_match):
     found = greedy_tiles(np.array(pattern, np.uint64), np.array(text, np.uint64), min_match)

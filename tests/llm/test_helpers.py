@@ -1,4 +1,4 @@
-"""Word hashing, the skew-safe joins and the release of intermediate tables."""
+"""Word hashing, the Bloom filter and the release of intermediate tables."""
 
 import re
 from itertools import pairwise
@@ -7,9 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from varloom.llm.joins import HotKeys, split_by_keys
+from varloom.llm.bloom import split_by_keys
 from varloom.llm.scratch import written_result
 from varloom.llm.words import Words, slices
 from varloom.sources.workspace import materialize
@@ -27,7 +26,8 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
 
 def test_long_words_differ_by_the_order_of_their_chunks():
     a, b, c = "aaaaaaaa", "bbbbbbbb", "cccccccc"
-    assert len(set(Words.between_spaces(pa.array([f"{a}{b}{c} {a}{c}{b} {b}{a}{c}"])).hashes())) == 3
+    words = Words.between_spaces(pa.array([f"{a}{b}{c} {a}{c}{b} {b}{a}{c}"]))
+    assert len(set(words.hashes())) == 3
 
 
 def test_slices_cover_every_row_once():
@@ -35,16 +35,6 @@ def test_slices_cover_every_row_once():
     assert [t for rows in slices(texts, 6) for t in texts[rows].to_pylist()] == texts.to_pylist()
 
 
-def test_a_hot_key_is_dealt_out_and_joins_like_any_other(spark):
-    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, -1, id % 700) AS key", "id")
-    lookup = spark.range(-1, 500).selectExpr("id AS key", "id * 2 AS value")
-    hot = HotKeys.of(rows, "key")
-    assert hot.salted(rows, ["id"]).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 600
-    for how in ("inner", "left"):
-        salted, plain = hot.join(rows, lookup, ["id"], how), rows.join(lookup, "key", how)
-        assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
-
-
 def test_the_bloom_split_misses_no_match(spark):
     suspects, others = split_by_keys(spark.range(20_000), spark.range(0, 20_000, 10))
     assert suspects.where("id % 10 = 0").count() == 2000

@@ -20,7 +20,8 @@ LAYOUTS = {
         <form><label>{short}</label><input><button>Go</button></form><footer>{long}</footer>""",
     "classes": """<div class="page has-sidebar"><div class="top-menu">{menu}</div>
         <div class='cookie-notice'>{long}</div><div class=story><h1>{title}</h1>{first}
-        <div class="ad">{short}</div>{rest}</div><div id="sidebar"><p>{short}</p>{menu}</div></div>""",
+        <div class="ad">{short}</div>{rest}</div>
+        <div id="sidebar"><p>{short}</p>{menu}</div></div>""",
     "unlabelled": """<div class=a1>{menu}</div><div class=a2>{short} <a href=/ok>OK</a></div>
         <div class=a3><div class=a4><h1>{title}</h1>{first}{rest}</div>
         <div class=a5><h3>{short}</h3>{menu}</div></div><div class=a6>{short}{menu}</div>""",
@@ -59,7 +60,7 @@ def test_the_article_comes_back_from_every_layout(layout):
     [
         ("plain  text\n", "plain text"),
         ("<p>a &amp;amp; b&nbsp;&#233; &lt;i&gt; 1 < 2", "a &amp; b é <i> 1 < 2"),
-        ("<P>un<B>bro</b>ken<br>line<p title='>'>next<!-- <p>not this -->", "unbroken line\n\nnext"),
+        ("<P>un<B>bro</b>ken<br>line<p title='>'>next<!-- <p>no -->", "unbroken line\n\nnext"),
         ("<script>var t = '</p>';</script><style>p {}</style><p>kept<script>open", "kept"),
         ("<p>shown</p><p hidden>no</p><p style='display: none'>no</p></div></b>", "shown"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
@@ -91,7 +92,7 @@ def test_every_sample_page_gives_its_article(spark, large_tables):
 
 def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + "deep", "<p><b>word " * 50_000
-    rows = [(1, None), (2, ""), (3, deep), (4, long), (5, "<p>twice"), (5, "<p>twice"), (None, "<<")]
+    rows = [(1, None), (2, ""), (3, deep), (4, long), *[(5, "<p>twice")] * 2, (None, "<<")]
     table = spark.createDataFrame(rows, "page_id bigint, html string").selectExpr("*", "0 AS text")
     found = extract_main_text(corpora.with_clashing_columns(table)).collect()
     expected = ["", "", "deep", "\n\n".join(["word"] * 50_000), "twice", "twice", "<<"]

@@ -52,7 +52,8 @@ def test_classes_equal_those_of_all_pairs(spark, width, threshold):
         family = [corpora.words(chance, size)]
         # Copies of copies form chains, whose links no single leader can find.
         for _ in range(200 if size == 90 else 15):
-            family.append(corpora.edited(chance, chance.choice(family), chance.randint(0, size // 25 + 1)))
+            parent = chance.choice(family)
+            family.append(corpora.edited(chance, parent, chance.randint(0, size // 25 + 1)))
         texts += family
     texts += [passage + corpora.words(chance, chance.randint(4, 60)) for _ in range(60)]
     chance.shuffle(texts)

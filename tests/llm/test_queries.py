@@ -1,6 +1,7 @@
 """The named corpus queries against their SQL, and the whole pipeline on planted cases."""
 
 import random
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -43,7 +44,7 @@ def test_each_stage_catches_its_case_and_clean_documents_are_packed_whole(spark,
     planted = {
         200: f"{clean[0]} again\n{' '.join(own_line)}",
         201: clean[1],
-        202: clean[2].replace(" ", "\n", 1)[:-1].replace(clean[2][250:260], clean[2][250:260] + "\n"),
+        202: textwrap.fill(f"{clean[2]} rewrapped", 150),
         203: " ".join([*host, *item[15:], *item[:15]]),
     }
     labels = [(i, 1, int(i in rude)) for i in [*range(40), *range(100, 120)]]

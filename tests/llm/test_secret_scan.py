@@ -51,7 +51,11 @@ def test_patterns_by_hand(spark, model):
 
 def test_the_report_equals_a_plain_search(spark, sample_tables):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", f"(?ai){assign}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    kinds = [
+        ("assign", f"(?ai){assign}", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     texts = dict(read_table(spark, sample_tables, "documents").select("doc_id", "text").collect())
     report = queries.secret_scan(spark, sample_tables).collect()
     assert sorted(row.doc_id for row in report) == sorted(texts)

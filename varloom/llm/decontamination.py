@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.llm import documents
+from varloom.llm.bloom import BLOOM_SHIFTS, BLOOM_WORD_BITS, bloom_filter
 from varloom.llm.documents import DOC_TYPE
-from varloom.llm.joins import BLOOM_SHIFTS, BLOOM_WORD_BITS, HotKeys, bloom_filter
 from varloom.llm.scratch import written_result
 from varloom.llm.tiling import greedy_tiles
 from varloom.llm.words import Words, list_array, slices, window_hashes
+from varloom.operators.hot_keys import HotKeys
 from varloom.sources.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.llm.joins import split_by_keys
+from varloom.llm.bloom import split_by_keys
 
 DOC_TYPE = "struct<id: bigint, variant: bigint>"
 

@@ -126,8 +126,9 @@ def _content(elements: list[Element], density: list[float], sums: list[float]) -
         rival = article is None and sums[number] >= RIVAL_SHARE * sums[best]
         if dense[number] and (alike or rival):
             chosen.add(number)
-    parent = elements[best].parent
-    chosen.update(n for n, e in enumerate(elements[:best]) if e.tag == "h1" and e.parent == parent > 0)
+    for number, element in enumerate(elements[:best]):
+        if element.tag == "h1" and element.parent == elements[best].parent:
+            chosen.add(number)
 
     content = [0 in chosen]
     for number, element in enumerate(elements[1:], 1):

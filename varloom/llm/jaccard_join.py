@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.llm import documents
+from varloom.llm.bloom import narrowed, split_by_keys
 from varloom.llm.documents import DOC_TYPE
-from varloom.llm.joins import HotKeys, narrowed, split_by_keys
 from varloom.llm.partenum import PARTS, SKETCH_WORDS, PartEnum, parity_sketch
 from varloom.llm.scratch import written_result
 from varloom.llm.words import list_array, mix, slices
 from varloom.operators.components import connected_components
+from varloom.operators.hot_keys import HotKeys
 from varloom.operators.partitioning import fan_out
 from varloom.sources.workspace import materialize
 
@@ -143,9 +144,9 @@ def _prefix_postings(candidates: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
-def _may_link(share: Fraction, *distances: str) -> str:
+def _may_link(share: Fraction, differing: str = "0") -> str:
     """SQL: whether two sets can be similar although they differ in at least so many shingles."""
-    least = f"greatest(abs(size - other_size), apart, other_apart{''.join(distances)})"
+    least = f"greatest(abs(size - other_size), apart, other_apart, {differing})"
     top, bottom = share.numerator, share.denominator
     return f"{least} * {bottom + top} <= (size + other_size) * {bottom - top}"
 
@@ -193,9 +194,9 @@ def _pairs_across_classes(
 
     renamed = {name: f"other_{name}" for name in members.columns if name != "signature"}
     met = hot.join(members, members.where("outside").withColumnsRenamed(renamed), by=["doc"])
-    differing = " + ".join(f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH_WORDS))
+    differing = (f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(SKETCH_WORDS))
     return (
-        met.where(_may_link(scheme.share, f", {differing}"))
+        met.where(_may_link(scheme.share, " + ".join(differing)))
         .where("class <> other_class AND (NOT outside OR doc < other_doc)")
         .select("doc", "other_doc")
         .distinct()
@@ -270,7 +271,7 @@ def _band_signatures(scheme: PartEnum, batches: Batches) -> Batches:
         )
         known = rows.select(["doc", "copies"]).take(list(owners))
         yield pa.record_batch(
-            [*known.columns, pa.array(sizes), pa.array(bands), pa.array(reaches), list_array(lists)],
+            [*known.columns, *map(pa.array, (sizes, bands, reaches)), list_array(lists)],
             names=["doc", "copies", "size", "band", "reach", "signatures"],
         )
 

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.llm.documents import exact_share, keyed_texts, unwrapped, valid_text, wrapped
-from varloom.llm.joins import HotKeys, narrowed, single_bit, split_by_keys
+from varloom.llm.bloom import narrowed, single_bit, split_by_keys
 from varloom.llm.scratch import written_result
+from varloom.operators.hot_keys import HotKeys
 from varloom.operators.partitioning import fan_out
 from varloom.sources.workspace import materialize
 

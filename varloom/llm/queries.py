@@ -40,7 +40,7 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens that mirror the corpus."""
+    """Where each document's pieces lie in sequences of 1,024 tokens that mirror the corpus."""
     return pack_documents(read_table(spark, folder, "documents")).select(*piece_report())
 
 
@@ -92,10 +92,11 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scanned = fit_secret_model(labelled_samples(docs)).scan(docs)
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    count = "bigint(size(filter(secrets, s -> s.kind = '{0}'))) AS n_{0}"
     by_pattern = listed.format(f"filter(secrets, s -> s.kind <> '{RANDOM}')")
     return scanned.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        *map(count.format, PATTERNS),
         f"sha2({by_pattern}, 256) AS base_sha256",
         f"{listed.format('secrets')} AS spans",
     )

@@ -121,21 +121,23 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     keys, are the random strings.
     """
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_docs)
-    texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(ids), "doc_id", "semi")
+    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    texts = chosen.select(valid_text().alias("text"))
     unsuspicious = F.regexp_replace("text", "|".join(p for p, _, _ in PATTERNS.values()), " ")
     words = texts.select(F.regexp_extract_all(unsuspicious, F.lit("[A-Za-z0-9]+"), 0).alias("w"))
     pairs = words.selectExpr("inline(arrays_zip(w, slice(w, 2, size(w)))) AS (a, b)").dropna()
-    styled = pairs.distinct().selectExpr(
-        "*", "pmod(hash(a, b), 6) AS style", "base64(unhex(md5(a || ' ' || b))) AS digest"
-    )
-    return styled.selectExpr(
-        """stack(2,
-            elt(style + 1, a, lower(a) || initcap(b), initcap(a) || initcap(b), lower(a || '_' || b),
-                upper(a || '_' || b), lower(a || IF(length(a) % 2 = 0, '-', '/') || b)), false,
-            CASE style WHEN 0 THEN left(md5(digest), 22) WHEN 1 THEN upper(translate(digest, '+/=', ''))
-                WHEN 2 THEN translate(digest, '+/=', '-_') ELSE rtrim('=', digest) END, true
-        ) AS (sample, is_secret)"""
-    )
+    identifier = """elt(pmod(hash(a, b), 6) + 1,
+        a, lower(a) || initcap(b), initcap(a) || initcap(b), lower(a || '_' || b),
+        upper(a || '_' || b), lower(a || IF(length(a) % 2 = 0, '-', '/') || b))"""
+    random = """CASE pmod(hash(a, b), 6)
+        WHEN 0 THEN left(md5(digest), 22)
+        WHEN 1 THEN upper(translate(digest, '+/=', ''))
+        WHEN 2 THEN translate(digest, '+/=', '-_')
+        ELSE replace(digest, '=')
+    END"""
+    digests = pairs.distinct().selectExpr("*", "base64(unhex(md5(a || ' ' || b))) AS digest")
+    stacked = f"stack(2, {identifier}, false, {random}, true) AS (sample, is_secret)"
+    return digests.selectExpr(stacked)
 
 
 def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:

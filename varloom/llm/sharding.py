@@ -15,9 +15,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from varloom.llm.bloom import narrowed
 from varloom.llm.documents import id_of, keyed_texts, unwrapped, wrapped
-from varloom.llm.joins import HotKeys, narrowed
 from varloom.llm.scratch import written_result
+from varloom.operators.hot_keys import HotKeys
 from varloom.operators.ordering import number_rows
 from varloom.sources.workspace import materialize
 
@@ -191,10 +192,11 @@ def _fitted(placement: DataFrame, capacity: list[int]) -> DataFrame:
     refuge = F.size(F.filter(_longs(filled[1:]), lambda end: end <= F.col("spill")))
     stays = F.col("spill").isNull()
     late_slot = _of_shard(loads) + F.col("spill") - _of_shard(filled)
+    slot = F.when(stays, F.col("rank") - 1).otherwise(late_slot)
     return (
         ranked.withColumn("spill", F.when(beyond >= 0, beyond + _of_shard(spilled)))
         .withColumn("shard", F.when(stays, F.col("shard")).otherwise(refuge).cast("int"))
-        .select("node", "shard", F.when(stays, F.col("rank") - 1).otherwise(late_slot).alias("slot"))
+        .select("node", "shard", slot.alias("slot"))
     )
 
 

@@ -42,7 +42,11 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
 
 
 def _maximal_matches(
-    pattern: np.ndarray, free_pattern: np.ndarray, text: np.ndarray, free_text: np.ndarray, least: int
+    pattern: np.ndarray,
+    free_pattern: np.ndarray,
+    text: np.ndarray,
+    free_text: np.ndarray,
+    least: int,
 ) -> list[Match]:
     """A heap of the unmarked common runs of `least` tokens or more, as (-length, start, start)."""
     starts = defaultdict(list)
@@ -51,7 +55,8 @@ def _maximal_matches(
     matches = []
     for t, hashed in _free_windows(text, free_text, least):
         for p in starts.get(hashed, ()):
-            if p and t and free_pattern[p - 1] and free_text[t - 1] and pattern[p - 1] == text[t - 1]:
+            free_before = p and t and free_pattern[p - 1] and free_text[t - 1]
+            if free_before and pattern[p - 1] == text[t - 1]:
                 continue
             room = min(len(pattern) - p, len(text) - t)
             here, there = slice(p, p + room), slice(t, t + room)

@@ -26,7 +26,7 @@ from varloom.llm.words import Words, list_array, mix, slices
 from varloom.sources.workspace import materialize
 
 STEM_BYTES = 5
-"""A word's first bytes are a feature of their own, which covers inflections never seen in labels."""
+"""A word's first bytes are a feature of their own, which covers unseen inflections."""
 
 _STEPS = 400
 
