@@ -40,11 +40,14 @@ def test_four_grades_are_told_apart_on_held_out_texts(spark):
     assert all(row.is_toxic == (row.doc_id % 4 > 0) for row in held_out)
 
 
-def test_held_out_accuracy_on_the_sample_tables(spark, large_tables):
+@pytest.mark.parametrize("top_grades", [1, 3])
+def test_held_out_accuracy_on_the_sample_tables(spark, large_tables, top_grades):
     docs, labels = read_tables(spark, large_tables, "documents", "labels")
     unseen = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     labelled = docs.join(labels, "doc_id")
-    model = fit_severity_model(docs, labelled.where(~unseen).selectExpr("doc_id", "toxic AS grade"))
+    seen = labelled.where(~unseen).selectExpr("doc_id", "toxic AS grade")
+    model = fit_severity_model(docs, seen, top_grades=top_grades)
+    assert len(model.thresholds) == top_grades and (np.diff(model.thresholds) > 0).all()
     # Half of the garbled texts that are labelled toxic have lost every offending word.
     graded = model.grade(labelled.where(unseen).where("quality = 1 OR toxic = 0"))
     rejected = dict(graded.groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int"))).collect())

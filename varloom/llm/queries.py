@@ -27,10 +27,9 @@ URL_RULES = {
 
 
 def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
-    """A model of the folder's labels: 0 is clean, 1 toxic, and 2 toxic and also of low quality."""
+    """A model of the folder's labels: grade 0 is clean, and 1 to 3 are ever more toxic."""
     docs, labels = read_tables(spark, folder, "documents", "labels")
-    grades = labels.selectExpr("doc_id", "toxic * IF(quality = 0, 2, 1) AS grade")
-    return fit_severity_model(docs, grades)
+    return fit_severity_model(docs, labels.selectExpr("doc_id", "toxic AS grade"), top_grades=3)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

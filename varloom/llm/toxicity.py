@@ -80,6 +80,7 @@ def fit_severity_model(
     sample_rows: int = 50_000,
     max_features: int = 2048,
     penalty: float = 0.025,
+    top_grades: int = 1,
 ) -> SeverityModel:
     """Fit a model to the documents that `grades` gives a `grade` from 0 (clean) up, by `doc_id`.
 
@@ -89,6 +90,9 @@ def fit_severity_model(
     log-likelihood, and counts the more for a feature the less that tells by itself. Null ids and
     null or negative grades are ignored, and of several grades for one text the highest holds.
     Unless there are both clean and toxic examples, the model finds nothing toxic.
+
+    Labels often say only yes or no. `top_grades` divides the highest labelled grade into that many
+    equally large ones, by how much offending language a first fit finds in each text.
     """
     chosen = (
         grades.where("doc_id IS NOT NULL AND grade >= 0")
@@ -124,7 +128,13 @@ def fit_severity_model(
     rows = np.searchsorted(labels["row"].to_numpy(), entries["row"].to_numpy())
     columns = np.searchsorted(features["feature"].to_numpy(), entries["feature"].to_numpy())
     penalties = penalty / features["evidence"].to_numpy() ** 2
-    weights, thresholds = fit_cumulative_link(rows, columns, labels["grade"].to_numpy(), penalties)
+    given = labels["grade"].to_numpy()
+    weights, thresholds = fit_cumulative_link(rows, columns, given, penalties)
+    if top_grades > 1:
+        scores, at_top = np.bincount(rows, weights[columns], len(given)), given == given.max()
+        cuts = np.quantile(scores[at_top], np.arange(1, top_grades) / top_grades)
+        finer = given + at_top * np.searchsorted(cuts, scores)
+        weights, thresholds = fit_cumulative_link(rows, columns, finer, penalties)
     return SeverityModel(features["feature"].to_numpy(), weights, thresholds)
 
 
