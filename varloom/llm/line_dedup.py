@@ -21,8 +21,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varloom.llm.documents import exact_share, keyed_texts, unwrapped, valid_text, wrapped
-from varloom.llm.bloom import narrowed, single_bit, split_by_keys
+from varloom.llm.bloom import narrowed, single_bit
+from varloom.llm.documents import doc_key, exact_share, unwrapped, wrapped
 from varloom.llm.scratch import written_result
 from varloom.operators.hot_keys import HotKeys
 from varloom.operators.partitioning import fan_out
@@ -49,12 +49,11 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20)
     ties between equal ids. Rows equal in id and text are one document and get the same result.
     Texts and lines of any length are used whole. An empty table gives an empty one.
     """
-    kept = _kept_lines(keyed_texts(docs), exact_share(threshold), rarity_bits)
-    lines = F.split(valid_text("row.text"), "\n")
-    rows = (
-        wrapped(docs)
-        .join(kept, "doc", "left")
-        .select("row", F.expr("nvl(kept, array()) AS kept"), lines.alias("lines"))
+    texts = docs.select(doc_key(), F.col("text").cast("string"))
+    kept = _kept_lines(texts, exact_share(threshold), rarity_bits)
+    rows = wrapped(docs).join(kept, "doc", "left")
+    rows = rows.selectExpr(
+        "row", "nvl(kept, array()) AS kept", r"split(nvl(row.text, ''), '\n') AS lines"
     )
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     gone = F.filter(F.array_except(numbers, "kept"), lambda i: F.get("lines", i).rlike("[^ \t\r]"))
@@ -75,17 +74,17 @@ def _kept_lines(texts: DataFrame, share: Fraction, rarity_bits: int) -> DataFram
     crowds = _crowds(sets, share)
     followers = _verified(_likely_pairs(crowds, share), texts, share)
     settled = materialize(crowds.join(followers, "line"), "settled-lines")
-    unsettled = _without(sets, followers)
-    pairs = _pairs_among(unsettled, share).union(_pairs_across(settled, unsettled, share))
+    among = _pairs_among(sets.join(followers, "line", "left_anti"), share)
+    matched = _verified(among.union(_pairs_across(settled, sets, share)), texts, share)
 
-    kept = _without(sets.select("line"), followers.union(_verified(pairs, texts, share)))
-    numbers = fan_out(kept.select(_doc_of("line"), "line.number"), "doc")
-    return numbers.groupBy("doc").agg(F.collect_list("number").alias("kept"))
-
-
-def _without(sets: DataFrame, lines: DataFrame) -> DataFrame:
-    suspects, others = split_by_keys(sets, lines)
-    return suspects.join(lines, "line", "left_anti").union(others)
+    removed = followers.union(matched).selectExpr("line", "false")
+    marks = sets.selectExpr("line", "true AS is_first").union(removed)
+    numbers = "collect_list(number) FILTER (WHERE {})".format
+    return (
+        fan_out(marks.select(_doc_of("line"), "line.number", "is_first"), "doc")
+        .groupBy("doc")
+        .agg(F.expr(f"array_except({numbers('is_first')}, {numbers('NOT is_first')}) AS kept"))
+    )
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -108,10 +107,10 @@ def _tokens() -> Column:
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """The first `line` with each non-empty list of `tokens`, and the number of its `copies`."""
-    lines = _lines(texts).where(F.col("text").rlike("[^ \t\r]")).select("line", _tokens())
-    equal = lines.groupBy(F.xxhash64("tokens"), F.hash("tokens"))
+    equal = _lines(texts).select("line", _tokens()).groupBy(F.xxhash64("tokens"), F.hash("tokens"))
     first = F.min(F.struct("line", "tokens")).alias("first")
-    return equal.agg(first, F.count("*").alias("copies")).select("first.*", "copies")
+    firsts = equal.agg(first, F.count("*").alias("copies")).select("first.*", "copies")
+    return firsts.where("size(tokens) > 0")
 
 
 def _rarity_table(lines: DataFrame, bits: int) -> Column:
@@ -129,22 +128,28 @@ def _rarity_table(lines: DataFrame, bits: int) -> Column:
 
 
 def _describe(lines: DataFrame, bits: int, share: Fraction) -> DataFrame:
-    """Each `line` with the `size`, `prefix` and `sketch` of its tokens."""
+    """Each `line` with the `size` and `prefix` of its tokens, and their parities `p0` to `p3`."""
     # A token's code is its hash under its rarity, so sorting the codes puts rare tokens first.
     codes = f"sort_array(transform(tokens, t -> nvl(rarity[int(t >>> {64 - bits})] | t >>> 8, 0L)))"
     prefix = F.slice(F.expr(codes), 1, F.col("size") - _smallest_partner(share) + 1)
 
-    def parity(word: Column) -> Column:
-        own = F.filter("tokens", lambda t: F.shiftright(t, 6).bitwiseAND(F.col("last")) == word)
-        chosen = F.when(F.col("last") == 0, F.col("tokens")).otherwise(own)
-        return F.aggregate(chosen, F.lit(0).cast("long"), lambda s, t: s.bitwiseXOR(single_bit(t)))
+    def parity(ones: int) -> Column:
+        """One bit flipped for each token that has these `ones` among its bits 6 and 7."""
+
+        def flip(bits: Column, token: Column) -> Column:
+            flipped = bits.bitwiseXOR(single_bit(token))
+            counts = token.bitwiseAND(ones << 6) == ones << 6
+            return F.when(counts, flipped).otherwise(bits) if ones else flipped
+
+        zero = F.lit(0).cast("long")
+        return F.when(F.col("words") > ones, F.aggregate("tokens", zero, flip)).otherwise(zero)
 
     return (
         lines.withColumn("size", F.size("tokens").cast("long"))
-        .withColumn("last", _sketch_words(_band(F.col("size"))) - 1)
-        .withColumn("sketch", F.transform(F.sequence(F.lit(0), "last"), parity))
+        .withColumn("words", _sketch_words(_band(F.col("size"))))
+        .withColumns({f"p{ones}": parity(ones) for ones in range(4)})
         .withColumn("rarity", _rarity_table(lines, bits))
-        .select("line", "copies", "size", prefix.alias("prefix"), "sketch")
+        .select("line", "copies", "size", prefix.alias("prefix"), "p0", "p1", "p2", "p3")
     )
 
 
@@ -162,43 +167,45 @@ def _smallest_partner(share: Fraction) -> Column:
     return F.expr(f"(size * {share.numerator} - 1) DIV {share.denominator} + 1")
 
 
-def _largest_partner(share: Fraction) -> Column:
-    """The positional filter, solved for the size of a line that shares only the `rest` tokens."""
-    return F.expr(f"rest * {share.numerator + share.denominator} DIV {share.numerator} - size")
+def _least_overlap(sizes: str, share: Fraction) -> Column:
+    """How many tokens two similar lines share at least, given the sum of their sizes."""
+    top, bottom = share.numerator, share.denominator
+    return F.expr(f"(({sizes}) * {top} - 1) DIV {top + bottom} + 1")
 
 
 def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
     """One row for each `bucket` in which a line may meet a partner that is no longer than it.
 
-    `rest` counts the line's tokens from the bucket's token on, and `s0` to `s3` hold its sketch,
-    folded to the width of the bucket's band.
+    `rest` counts the line's tokens from the bucket's token on. `s0` to `s3` are its sketch: the
+    parities of as many disjoint classes of tokens as the bucket's band calls for.
     """
-    stored = [F.expr(f"nvl(get(sketch, {word}), 0) AS s{word}") for word in range(4)]
-    longest = F.least("size", _largest_partner(share))
-    bands = F.sequence("lowest_band", _band(longest))
+    bands = F.sequence(_band(_smallest_partner(share)), _band(F.col("size")))
+    smallest = F.greatest(_smallest_partner(share), F.ceil(F.pow(2, F.col("band") - 0.5)))
+    reaching = F.col("size") - _least_overlap("size + smallest", share) + 1
     return (
-        sets.select("line.*", "copies", "size", "prefix", *stored)
-        .withColumn("lowest_band", _band(_smallest_partner(share)))
-        .select("*", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("rest", F.col("size") - F.col("position"))
-        .withColumn("band", F.explode(bands))
-        .withColumn("words", _sketch_words(F.col("band")))
+        sets.withColumn("band", F.explode(bands))
+        .withColumns({"words": _sketch_words(F.col("band")), "smallest": smallest})
+        .withColumn("prefix", F.slice("prefix", 1, reaching))
         .selectExpr(
-            "hash(token, band) AS bucket",
-            "copies",
-            # Columns that cannot be null make the join's inner loop much shorter.
-            *(f"nvl({name}, 0) AS {name}" for name in (*_LINE, "size", "rest")),
-            "CASE words WHEN 1 THEN s0 ^ s1 ^ s2 ^ s3 WHEN 2 THEN s0 ^ s2 ELSE s0 END AS s0",
-            "CASE words WHEN 1 THEN 0 WHEN 2 THEN s1 ^ s3 ELSE s1 END AS s1",
-            "IF(words = 4, s2, 0) AS s2",
-            "IF(words = 4, s3, 0) AS s3",
+            "line.*",
+            *("copies", "size", "band", "prefix"),
+            "CASE words WHEN 1 THEN p0 WHEN 2 THEN p0 ^ p1 ELSE p0 ^ p1 ^ p2 ^ p3 END AS s0",
+            "CASE words WHEN 1 THEN 0 WHEN 2 THEN p1 ELSE p1 ^ p3 END AS s1",
+            "IF(words = 4, p2 ^ p3, 0) AS s2",
+            "IF(words = 4, p3, 0) AS s3",
         )
+        .select("*", F.posexplode_outer("prefix").alias("position", "token"))
+        .withColumn("rest", F.col("size") - F.col("position"))
+        # Columns that cannot be null make the join's inner loop much shorter.
+        .fillna(0, _COMPARED)
+        .select(F.hash("token", "band").alias("bucket"), "copies", *_COMPARED)
     )
 
 
 def _indexed(share: Fraction) -> Column:
     """Whether a posting comes early enough in its line to meet a partner that is no shorter."""
-    return _largest_partner(share) >= F.col("size")
+    top, bottom = share.numerator, share.denominator
+    return F.expr(f"rest * {top + bottom} >= size * {2 * top}")
 
 
 def _as_other(postings: DataFrame) -> DataFrame:
@@ -225,12 +232,15 @@ def _line_key(side: str = "") -> Column:
 
 @written_result
 def _crowds(sets: DataFrame, share: Fraction) -> DataFrame:
-    """The lines that share their last indexed bucket with many; their own words come before it."""
-    top, bottom = share.numerator, share.denominator
-    token = F.expr(f"prefix[int(size * {bottom - top} DIV {bottom + top})]")
-    keyed = sets.withColumn("bucket", F.hash(token, _band(F.col("size"))))
-    crowded = keyed.groupBy("bucket").count().where(F.col("count") >= CROWDED)
-    return narrowed(keyed, crowded.select("bucket")).drop("bucket")
+    """The lines whose prefix holds a token with which the index of a whole crowd ends.
+
+    Near copies differ in their rarest tokens, but most agree in the last one that is indexed.
+    """
+    last = F.get("prefix", (F.col("size") - _least_overlap("2 * size", share)).cast("int"))
+    counts = sets.groupBy(last.alias("token"), _band(F.col("size"))).count()
+    crowded = counts.where(F.col("count") >= CROWDED).select("token")
+    members = narrowed(sets.select("line", F.explode("prefix").alias("token")), crowded)
+    return narrowed(sets, members.select("line"))
 
 
 @written_result
@@ -267,10 +277,11 @@ def _pairs_among(sets: DataFrame, share: Fraction) -> DataFrame:
 
 
 @written_result
-def _pairs_across(settled: DataFrame, unsettled: DataFrame, share: Fraction) -> DataFrame:
+def _pairs_across(settled: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """All pairs of a removed line and a later, undecided one that may be similar."""
     removed = _postings(settled, share)
-    undecided = _as_other(narrowed(_postings(unsettled, share), removed.select("bucket")))
+    near = narrowed(_postings(sets, share), removed.select("bucket"))
+    undecided = _as_other(near.join(settled.select("line.*"), list(_LINE), "left_anti"))
     met = HotKeys.of(removed, "bucket").join(removed, undecided, by=_LINE)
     return _filtered_pairs(met.where(_line_key() < _line_key("other_")), share).distinct()
 
