@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.operators import vcf
+from varloom.operators.hot_keys import HotKeys
 from varloom.operators.partitioning import salted_lookup
 from varloom.schemas import SITE
 from varloom.sources.workspace import materialize
@@ -179,16 +180,18 @@ def reconcile(vcf_lines: DataFrame, variants: DataFrame) -> DataFrame:
     samples = vcf.sample_ids(vcf_lines)
     records = vcf.attach_sample(vcf.records(vcf_lines), samples)
     delivered = vcf.with_site_fields(records).selectExpr(*SAMPLE_SITE, "true AS is_delivered")
-    stored = variants.join(samples, "sample_id", "left_semi").selectExpr(*SAMPLE_SITE, "false")
+    stored = salted_lookup(variants, samples, ["sample_id"], by=SITE, how="left_semi")
     sites = (
         delivered.dropna()
-        .union(stored)
+        .union(stored.selectExpr(*SAMPLE_SITE, "false"))
         .groupBy(*SAMPLE_SITE)
         .agg(F.expr("any(is_delivered) AS delivered"), F.expr("any(NOT is_delivered) AS stored"))
     )
+    sites = materialize(sites, "compared-sites")
     known = variants.selectExpr(*SITE, "true AS known").distinct()
     counts = (
-        salted_lookup(sites, known, SITE, by=["sample_id"], how="left", salts=2)
+        HotKeys.of(sites, *SITE)
+        .join(sites, known, by=["sample_id"], how="left")
         .groupBy("sample_id")
         .agg(
             F.expr("count_if(delivered AND stored) AS shared_sites"),
