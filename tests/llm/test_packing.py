@@ -3,7 +3,6 @@
 import os
 import random
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm import corpora
 from varloom.llm.packing import TOKEN, RoundRobin, assemble_sequences, pack_documents
-from varloom.llm.tokenizing import BatchEncoder, default_tokenizer_file
+from varloom.llm.tokenizing import BatchEncoder, Vocabulary, default_tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -36,12 +35,14 @@ def sequence_lengths(pieces):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(name):
     chance = random.Random(2)
-    bits = [*"ab Z9 \n\t.,:!?'sé\xa0\x85\u2003\u3000я漢😀<", "  ", "'ll", "\n\n", "<|endoftext|>", " the"]
+    bits = [*"ab Z9 \n\t.,:!?'sé\xa0\x85\u2003\u3000я漢😀<"]
+    bits += ["  ", "'ll", "\n\n", "<|endoftext|>", " the"]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 25))) for _ in range(6000)]
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    found = BatchEncoder(definition, np.dtype("<u4")).encode(pa.array(texts))
-    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert list(map(unpacked, found)) == [encoding.ids for encoding in expected]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder = BatchEncoder(Vocabulary(path, largest_id=1 << 20))
+    for batch in ([""], texts[:3000], texts[2000:]):
+        expected = Tokenizer.from_file(path).encode_batch(batch, add_special_tokens=False)
+        assert list(map(unpacked, encoder.encode(pa.array(batch)))) == [e.ids for e in expected]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -68,7 +69,8 @@ def test_the_closed_form_equals_a_run_with_deficit_counters(seed):
 def test_windows_hold_the_mixture_and_documents_come_back_whole(spark, token_ids):
     chance = random.Random(4)
     sources = ["web", "web", "books", "code", "forum", "news"]
-    rows = [(i, " ".join(corpora.words(chance, chance.randint(0, 300))), sources[i % 6]) for i in range(240)]
+    texts = (" ".join(corpora.words(chance, chance.randint(0, 300))) for _ in range(240))
+    rows = [(i, text, sources[i % 6]) for i, text in enumerate(texts)]
     options = {"window": 256, "proportions": {"books": 0.4, "web": 0.125}, "max_queues": 1}
     packed = pack_documents(corpora.documents(spark, rows), **options)
     pieces = sorted(packed.collect())

@@ -13,21 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from varloom.llm.documents import doc_key, id_of, valid_text
-from varloom.llm.tokenizing import BatchEncoder, default_tokenizer_file
+from varloom.llm.scratch import written_result
+from varloom.llm.tokenizing import BatchEncoder, Vocabulary, default_tokenizer_file
 from varloom.llm.words import joined_bytes, ranges, slices
 from varloom.operators.ordering import running_sum
 from varloom.operators.partitioning import fan_out
-from varloom.sources.workspace import materialize
 
 TOKEN = 1 << 16
 """The credit that one token costs. Credit is counted in integers, so all tasks agree on it."""
@@ -94,16 +92,8 @@ def pack_documents(
     proportions = dict(proportions or {})
     if window < 1 or min(proportions.values(), default=0) < 0 or sum(proportions.values()) > 1.0001:
         raise ValueError("the window must be positive, and proportions must be shares of 1")
-    definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    dtype = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-
-    texts = docs.select(doc_key(), valid_text("source").alias("source"), valid_text().alias("text"))
-    encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(definition), dtype, end_id)
-    encoded = texts.select(
-        id_of("doc").alias("doc_id"), "source", F.xxhash64(F.lit(seed), "doc").alias("draw"), "text"
-    ).mapInArrow(encode, "doc_id bigint, source string, draw bigint, doc_tokens bigint, ids binary")
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    vocabulary = Vocabulary(tokenizer_file or default_tokenizer_file(), end_id)
+    encoded = _token_ids(docs, vocabulary, end_id, seed)
 
     sources, schedule = _plan_queues(encoded, proportions, window, max_queues)
     queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
@@ -116,18 +106,30 @@ def pack_documents(
         name="queue_end",
     )
     placed = fan_out(encoded, "row").join(ends.select("row", "queue", "queue_end"), "row")
-    return placed.mapInArrow(partial(_cut_pieces, schedule, dtype), PIECE_SCHEMA)
+    return placed.mapInArrow(partial(_cut_pieces, schedule, vocabulary.dtype), PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
     """For each `sequence_id`, its number of `tokens`, its `doc_ids`, and its padded `ids`."""
-    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), ordered.alias("p"))
-    joined = F.aggregate("p.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), ordered)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     padded = F.rpad(joined, F.lit(4 * window), F.lit(pad_id.to_bytes(4, "little")))
     return sequences.select(
-        "sequence_id", "tokens", F.col("p.doc_id").alias("doc_ids"), padded.alias("ids")
+        "sequence_id", "tokens", F.col("pieces.doc_id").alias("doc_ids"), padded.alias("ids")
+    )
+
+
+@written_result
+def _token_ids(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
+    """Each document's `ids`, its `draw` that orders its queue, and a unique `row` number."""
+    texts = docs.select(doc_key(), valid_text("source").alias("source"), valid_text().alias("text"))
+    draw = F.xxhash64(F.lit(seed), "doc").alias("draw")
+    encoded = texts.select(id_of("doc").alias("doc_id"), "source", draw, "text").mapInArrow(
+        partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary), end_id),
+        "doc_id bigint, source string, draw bigint, doc_tokens bigint, ids binary",
     )
+    return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
 def _plan_queues(
@@ -148,12 +150,13 @@ def _plan_queues(
 
 
 def _encode(
-    definition: Broadcast, dtype: np.dtype, end_id: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    dtype = vocabulary.value.dtype
     encoder, end = None, np.array([end_id], dtype).tobytes()
     for batch in batches:
-        encoder = encoder or BatchEncoder(definition.value, dtype)
-        for rows in slices(batch["text"], 4 << 20):
+        encoder = encoder or BatchEncoder(vocabulary.value)
+        for rows in slices(batch["text"]):
             ids = [text_ids + end for text_ids in encoder.encode(batch["text"][rows])]
             counts = pa.array([len(each) // dtype.itemsize for each in ids])
             described = batch[rows].drop_columns("text").append_column("doc_tokens", counts)
@@ -171,7 +174,9 @@ def _cut_pieces(
                 yield _pieces(waiting[rows], schedule, queue, dtype)
 
 
-def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, queue: int, dtype: np.dtype) -> pa.RecordBatch:
+def _pieces(
+    docs: pa.RecordBatch, schedule: RoundRobin, queue: int, dtype: np.dtype
+) -> pa.RecordBatch:
     """Cut documents of one queue wherever a turn or a window ends."""
     counts = docs["doc_tokens"].to_numpy()
     firsts = np.cumsum(counts) - counts

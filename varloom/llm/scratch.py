@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
 
@@ -11,19 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.sources.filesystem import TemporaryFolder
 from varloom.sources.workspace import scratch_path, shared_folder, short_lived
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_THRIFTY_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
 def tidy(spark: SparkSession) -> Iterator[None]:
-    """Release a block's shuffle files after each action and its written tables when it ends."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Release a block's shuffle files after each action and its written tables when it ends.
+
+    Within the block, Python also gets its rows in small batches.
+    """
+    earlier = {key: spark.conf.get(key) for key in _THRIFTY_SETTINGS}
+    _apply(spark, _THRIFTY_SETTINGS)
     try:
         with short_lived(spark):
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        _apply(spark, earlier)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
 
 
 def written_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -42,7 +53,7 @@ def written_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def run_in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """Write each stage's result as Parquet for the next to read, and release it once that is done."""
+    """Write each stage's result as Parquet for the next to read, and release it afterwards."""
     spark = rows.sparkSession
     previous = None
     for stage in stages:

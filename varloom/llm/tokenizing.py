@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 import string
-from itertools import batched, chain, pairwise
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from varloom.llm.words import joined_bytes
@@ -16,6 +18,8 @@ from varloom.llm.words import joined_bytes
 CACHED_WORDS = 600_000
 """A task starts its cache anew when it holds more words than this."""
 
+_WORDS_AT_ONCE = 500
+
 # A byte-level BPE never merges across the start of a space that precedes a word, or across the end
 # of a letter that precedes a stop. The lead bytes C2 and E1 to E3 may begin white space.
 _LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
@@ -30,69 +34,96 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class Vocabulary:
+    """What tasks need of a tokenizer file, worked out once."""
+
+    def __init__(self, path: str, largest_id: int = 0):
+        self.definition = Path(path).read_bytes()
+        self.by_words = _splits_into_words(json.loads(self.definition))
+        ids = Tokenizer.from_buffer(self.definition).get_vocab()
+        self.token_bytes = np.zeros(max(ids.values()) + 1, dtype=np.int32)
+        self.token_bytes[list(ids.values())] = list(map(len, ids))
+        self.dtype = np.dtype("<u2" if max(largest_id, *ids.values()) < 1 << 16 else "<u4")
+
+
 class BatchEncoder:
     """Gives the ids that the `tokenizers` library gives for whole texts, several times faster."""
 
-    def __init__(self, definition: str, dtype: np.dtype):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._tokenizer = Tokenizer.from_buffer(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._dtype = dtype
-        self._known: dict[bytes, bytes] = {}
-        self._by_words = _splits_into_words(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = self._ids = _binary([])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids, without special tokens, as the bytes of an array of `dtype`."""
-        if not self._by_words:
-            return self._encode_each(texts.to_pylist())
+        """Each text's ids, without special tokens, as bytes in the vocabulary's `dtype`."""
+        if not self._vocabulary.by_words:
+            return [ids.tobytes() for ids in self._encode_each(texts.to_pylist())]
         data, offsets = joined_bytes(texts)
         is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        ids, word_offsets = joined_bytes(encoded.take(words.indices))
+        words = _cut(data, cuts).dictionary_encode()
+        ids, word_offsets = joined_bytes(self._ids_of(words.dictionary).take(words.indices))
         return [ids[a:b] for a, b in pairwise(word_offsets[np.searchsorted(cuts, offsets)])]
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        spaced, others = [], []
-        for word in words:
-            if word not in self._known:
-                safe_start = len(word) > 1 and word[0] == 0x20 and _WORD_START[word[1]]
-                (spaced if safe_start else others).append(word)
-        self._known.update(zip(others, self._encode_each([word.decode() for word in others])))
-        # Words that start at a safe cut can be encoded end to end, which saves most of the calls.
-        for group in batched(spaced, 500):
-            (ids,) = self._encode_each([b"".join(group).decode()])
-            token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, self._dtype)])
-            ends = np.searchsorted(token_ends, np.cumsum([0, *map(len, group)]), side="right")
-            parts = pairwise((ends * self._dtype.itemsize).tolist())
-            self._known.update(zip(group, (ids[a:b] for a, b in parts)))
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-            for group in batched(texts, 500)
-        )
-        return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > CACHED_WORDS:
+            self._words = self._ids = _binary([])
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        spaced = _starts_safely(words)
+        for chosen, encode in ((spaced, self._encode_joined), (~spaced, self._encode_apart)):
+            new = np.flatnonzero(chosen & (places < 0))
+            places[new] = np.arange(len(new)) + len(self._words)
+            groups = map(words.take, np.split(new, range(_WORDS_AT_ONCE, len(new), _WORDS_AT_ONCE)))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, *map(encode, groups)])
+        return self._ids.take(places)
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.large_string()).to_pylist()
+        return _binary([ids.tobytes() for ids in self._encode_each(texts)])
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Words that start at a safe cut are encoded end to end, which saves most of the calls."""
+        data, offsets = joined_bytes(words)
+        (ids,) = self._encode_each([data.decode()])
+        token_ends = np.cumsum(self._vocabulary.token_bytes[ids])
+        return _cut(ids.tobytes(), ids.itemsize * np.searchsorted(token_ends, offsets, "right"))
+
+    def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, self._vocabulary.dtype) for encoding in encodings]
+
+
+def _binary(values: list[bytes]) -> pa.Array:
+    return pa.array(values, pa.large_binary())
+
+
+def _cut(data: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def _starts_safely(words: pa.Array) -> np.ndarray:
+    """For each word, whether it begins with a safe cut whatever comes before it."""
+    data, offsets = joined_bytes(words)
+    return _spaces_before_words(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+
+
+def _spaces_before_words(data: bytes) -> np.ndarray:
+    found = np.zeros(len(data) + 1, dtype=bool)
+    word_start = np.frombuffer(data.translate(_WORD_START), dtype=bool)
+    found[:-2] = (np.frombuffer(data, np.uint8)[:-1] == 0x20) & word_start[1:]
+    return found
 
 
 def _safe_cuts(data: bytes) -> np.ndarray:
     """For each place before, between and after the bytes, whether no token can span it."""
-    letter, stop, word_start = (
-        np.frombuffer(data.translate(table), dtype=bool) for table in (_LETTER, _STOP, _WORD_START)
-    )
-    cuts = np.zeros(len(data) + 1, dtype=bool)
-    cuts[1:-1] = letter[:-1] & stop[1:]
-    cuts[:-2] |= (np.frombuffer(data, np.uint8)[:-1] == 0x20) & word_start[1:]
+    letter, stop = (np.frombuffer(data.translate(table), dtype=bool) for table in (_LETTER, _STOP))
+    cuts = _spaces_before_words(data)
+    cuts[1:-1] |= letter[:-1] & stop[1:]
     return cuts
 
 
