@@ -161,6 +161,9 @@ def _encode(
             counts = pa.array([len(each) // dtype.itemsize for each in ids])
             described = batch[rows].drop_columns("text").append_column("doc_tokens", counts)
             yield described.append_column("ids", pa.array(ids))
+    # The worker outlives the task, and Arrow would hold on to the cache's memory.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def _cut_pieces(

@@ -50,6 +50,8 @@ class BatchEncoder:
     """Gives the ids that the `tokenizers` library gives for whole texts, several times faster."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs a task on every core; a thread pool in each would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_buffer(vocabulary.definition)
         self._tokenizer.no_truncation()
