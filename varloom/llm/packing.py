@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,7 +125,7 @@ def _token_ids(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int)
     texts = docs.select(doc_key(), valid_text("source").alias("source"), valid_text().alias("text"))
     draw = F.xxhash64(F.lit(seed), "doc").alias("draw")
     encoded = texts.select(id_of("doc").alias("doc_id"), "source", draw, "text").mapInArrow(
-        partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary), end_id),
+        partial(_encode, vocabulary, end_id),
         "doc_id bigint, source string, draw bigint, doc_tokens bigint, ids binary",
     )
     return encoded.withColumn("row", F.monotonically_increasing_id())
@@ -150,12 +149,12 @@ def _plan_queues(
 
 
 def _encode(
-    vocabulary: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    dtype = vocabulary.value.dtype
+    dtype = vocabulary.dtype
     encoder, end = None, np.array([end_id], dtype).tobytes()
     for batch in batches:
-        encoder = encoder or BatchEncoder(vocabulary.value)
+        encoder = encoder or BatchEncoder(vocabulary)
         for rows in slices(batch["text"]):
             ids = [text_ids + end for text_ids in encoder.encode(batch["text"][rows])]
             counts = pa.array([len(each) // dtype.itemsize for each in ids])

@@ -63,7 +63,6 @@ class SecretModel:
         Each row is scanned by itself, a column `secrets` is replaced, others pass through, and an
         empty table gives an empty one.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
         token = f"{_TOKEN_CHARACTER}{{{min_length:d},}}"
         anything = "|".join([token, *(pattern for pattern, _, _ in PATTERNS.values())])
         span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -73,7 +72,7 @@ class SecretModel:
             for rows in slices(texts):
                 suspect = pc.match_substring_regex(texts[rows], anything)
                 for text in pc.if_else(suspect, texts[rows], "").to_pylist():
-                    found.append(model.value._spans(text, token, min_randomness) if text else [])
+                    found.append(self._spans(text, token, min_randomness) if text else [])
             return pa.array(found, pa.list_(span_type))
 
         spans = F.arrow_udf(find, "array<struct<kind: string, start: bigint, end: bigint>>")
