@@ -52,6 +52,12 @@ def test_the_threshold_is_inclusive_and_a_removed_line_still_counts(spark):
     ]
 
 
+def test_a_document_of_many_lines(spark):
+    rows = [(1, "\n".join(f"a b c d e f g h i{n // 3} j{n // 3} k{n % 97}" for n in range(400)))]
+    found = dedup_lines(corpora.documents(spark, rows), rarity_bits=8)
+    assert dict(found.select("doc_id", "text").collect()) == brute_force(rows, 0.8)
+
+
 def test_odd_rows(spark):
     rows = [*corpora.odd_rows(), (None, "ONE", "web")]
     found = dedup_lines(corpora.with_clashing_columns(corpora.documents(spark, rows))).collect()

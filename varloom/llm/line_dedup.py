@@ -51,7 +51,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20)
     """
     texts = docs.select(doc_key(), F.col("text").cast("string"))
     kept = _kept_lines(texts, exact_share(threshold), rarity_bits)
-    rows = wrapped(docs).join(kept, "doc", "left")
+    rows = wrapped(docs).join(kept.hint("shuffle_hash"), "doc", "left")
     rows = rows.selectExpr(
         "row", "nvl(kept, array()) AS kept", r"split(nvl(row.text, ''), '\n') AS lines"
     )
@@ -77,13 +77,16 @@ def _kept_lines(texts: DataFrame, share: Fraction, rarity_bits: int) -> DataFram
     among = _pairs_among(sets.join(followers, "line", "left_anti"), share)
     matched = _verified(among.union(_pairs_across(settled, sets, share)), texts, share)
 
-    removed = followers.union(matched).selectExpr("line", "false")
-    marks = sets.selectExpr("line", "true AS is_first").union(removed)
-    numbers = "collect_list(number) FILTER (WHERE {})".format
+    # A removed line occurs twice among these, so its bit is set and cleared again.
+    marks = sets.select("line").union(followers.union(matched).distinct())
+    words = fan_out(marks.select(_doc_of("line"), "line.number"), "doc").groupBy(
+        "doc", F.expr("number & -64 AS base")
+    )
+    numbers = "filter(sequence(base, base + len(bin(bits)) - 1), n -> getbit(bits, n - base) = 1)"
     return (
-        fan_out(marks.select(_doc_of("line"), "line.number", "is_first"), "doc")
+        words.agg(F.bit_xor(single_bit(F.col("number"))).alias("bits"))
         .groupBy("doc")
-        .agg(F.expr(f"array_except({numbers('is_first')}, {numbers('NOT is_first')}) AS kept"))
+        .agg(F.expr(f"flatten(collect_list({numbers})) AS kept"))
     )
 
 
@@ -177,18 +180,21 @@ def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
     """One row for each `bucket` in which a line may meet a partner that is no longer than it.
 
     `rest` counts the line's tokens from the bucket's token on. `s0` to `s3` are its sketch: the
-    parities of as many disjoint classes of tokens as the bucket's band calls for.
+    parities of as many disjoint classes of tokens as the bucket's band calls for. A posting is
+    `indexed` if it may also meet a partner that is no shorter.
     """
-    bands = F.sequence(_band(_smallest_partner(share)), _band(F.col("size")))
+    own = _band(F.col("size"))
+    bands = F.sequence(_band(_smallest_partner(share)), own)
     smallest = F.greatest(_smallest_partner(share), F.ceil(F.pow(2, F.col("band") - 0.5)))
     reaching = F.col("size") - _least_overlap("size + smallest", share) + 1
     return (
         sets.withColumn("band", F.explode(bands))
         .withColumns({"words": _sketch_words(F.col("band")), "smallest": smallest})
         .withColumn("prefix", F.slice("prefix", 1, reaching))
+        .withColumn("own_overlap", F.when(F.col("band") == own, _least_overlap("2 * size", share)))
         .selectExpr(
             "line.*",
-            *("copies", "size", "band", "prefix"),
+            *("copies", "size", "band", "prefix", "own_overlap"),
             "CASE words WHEN 1 THEN p0 WHEN 2 THEN p0 ^ p1 ELSE p0 ^ p1 ^ p2 ^ p3 END AS s0",
             "CASE words WHEN 1 THEN 0 WHEN 2 THEN p1 ELSE p1 ^ p3 END AS s1",
             "IF(words = 4, p2 ^ p3, 0) AS s2",
@@ -196,18 +202,13 @@ def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
         )
         .select("*", F.posexplode_outer("prefix").alias("position", "token"))
         .withColumn("rest", F.col("size") - F.col("position"))
+        .withColumn("indexed", F.expr("(rest >= own_overlap) IS TRUE"))
         # Columns that cannot be null make the join's inner loop much shorter.
         .fillna(0, _COMPARED)
-        .select(F.hash("token", "band").alias("bucket"), "copies", *_COMPARED)
+        .select(F.hash("token", "band").alias("bucket"), "copies", "indexed", *_COMPARED)
     )
 
 
-def _indexed(share: Fraction) -> Column:
-    """Whether a posting comes early enough in its line to meet a partner that is no shorter."""
-    top, bottom = share.numerator, share.denominator
-    return F.expr(f"rest * {top + bottom} >= size * {2 * top}")
-
-
 def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in _COMPARED})
 
@@ -239,8 +240,8 @@ def _crowds(sets: DataFrame, share: Fraction) -> DataFrame:
     last = F.get("prefix", (F.col("size") - _least_overlap("2 * size", share)).cast("int"))
     counts = sets.groupBy(last.alias("token"), _band(F.col("size"))).count()
     crowded = counts.where(F.col("count") >= CROWDED).select("token")
-    members = narrowed(sets.select("line", F.explode("prefix").alias("token")), crowded)
-    return narrowed(sets, members.select("line"))
+    members = narrowed(sets.withColumn("token", F.explode("prefix")), crowded)
+    return members.drop("token").dropDuplicates(["line"])
 
 
 @written_result
@@ -250,7 +251,7 @@ def _likely_pairs(crowds: DataFrame, share: Fraction) -> DataFrame:
 
 def _predecessor_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
     """Each line with the one before it in each of its buckets, where they may be similar."""
-    postings = _postings(sets, share).where(_indexed(share))
+    postings = _postings(sets, share).where("indexed")
     members = HotKeys.of(postings, "bucket").salted(postings, by=_LINE)
     before = Window.partitionBy("bucket", "_salt").orderBy(*_LINE)
     met = members.withColumns({f"other_{name}": F.lag(name).over(before) for name in _COMPARED})
@@ -259,7 +260,7 @@ def _predecessor_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
 
 def _leader_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
     """Each line with the most copied line of each of its buckets, which is likely the original."""
-    postings = _postings(sets, share).where(_indexed(share))
+    postings = _postings(sets, share).where("indexed")
     leader = F.max(F.struct("copies", *_COMPARED)).alias("leader")
     leaders = postings.where("copies > 1").groupBy("bucket").agg(leader)
     others = _as_other(leaders.select("bucket", "leader.*").drop("copies"))
@@ -271,9 +272,11 @@ def _pairs_among(sets: DataFrame, share: Fraction) -> DataFrame:
     """All pairs of these lines that may be similar."""
     postings = fan_out(_postings(sets, share), "bucket")
     # A plain filter would be pushed below the shuffle, and the two sides could no longer share it.
-    once_if_indexed = F.explode(F.when(_indexed(share), F.array(F.lit(True))))
-    index = _as_other(postings.withColumn("indexed", once_if_indexed))
-    return _filtered_pairs(postings.join(index.hint("merge"), "bucket"), share).distinct()
+    once_if_indexed = F.explode(F.when(F.col("indexed"), F.array(F.lit(True))))
+    index = _as_other(postings.withColumn("once", once_if_indexed))
+    met = postings.join(index.drop("indexed").hint("merge"), "bucket")
+    longer_first = met.where("size > other_size OR size = other_size AND indexed")
+    return _filtered_pairs(longer_first, share).distinct()
 
 
 @written_result
@@ -283,7 +286,7 @@ def _pairs_across(settled: DataFrame, sets: DataFrame, share: Fraction) -> DataF
     near = narrowed(_postings(sets, share), removed.select("bucket"))
     undecided = _as_other(near.join(settled.select("line.*"), list(_LINE), "left_anti"))
     met = HotKeys.of(removed, "bucket").join(removed, undecided, by=_LINE)
-    return _filtered_pairs(met.where(_line_key() < _line_key("other_")), share).distinct()
+    return _filtered_pairs(met.where("id <= other_id"), share).distinct()
 
 
 @written_result
