@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from varloom.llm.bloom import narrowed, single_bit
 from varloom.llm.documents import doc_key, exact_share, unwrapped, wrapped
-from varloom.llm.scratch import written_result
+from varloom.llm.scratch import configured, written_result
 from varloom.operators.hot_keys import HotKeys
 from varloom.operators.partitioning import fan_out
 from varloom.sources.workspace import materialize
@@ -31,6 +31,12 @@ from varloom.sources.workspace import materialize
 CROWDED = 32
 """From this many lines with the same last indexed bucket on, they form a crowd."""
 
+# All rarity slots fit the aggregate's fast hash table, and hashes gain nothing from a dictionary.
+_SETTINGS_FOR_HASHES = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "parquet.enable.dictionary": "false",
+}
+
 _LINE = ("id", "variant", "number")
 _COMPARED = (*_LINE, "size", "rest", "s0", "s1", "s2", "s3")
 
@@ -69,7 +75,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20)
 @written_result
 def _kept_lines(texts: DataFrame, share: Fraction, rarity_bits: int) -> DataFrame:
     """For each `doc`, the numbers of the lines with tokens that match no earlier line."""
-    sets = materialize(_describe(_distinct_lines(texts), rarity_bits, share), "line-sets")
+    with configured(texts.sparkSession, _SETTINGS_FOR_HASHES):
+        sets = materialize(_describe(_distinct_lines(texts), rarity_bits, share), "line-sets")
 
     crowds = _crowds(sets, share)
     followers = _verified(_likely_pairs(crowds, share), texts, share)
@@ -117,7 +124,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _rarity_table(lines: DataFrame, bits: int) -> Column:
-    """For each hash slot, in the top byte of a bigint, the logarithm of its tokens' count.
+    """For each slot, the mask that turns its hashes' top byte into the logarithm of their count.
 
     As a scalar subquery the table, whose size is fixed, reaches every task without a join, and it
     is counted from the same shuffle of the lines that it is then applied to.
@@ -127,13 +134,14 @@ def _rarity_table(lines: DataFrame, bits: int) -> Column:
     every_slot = lines.sparkSession.range(0, 1 << bits, numPartitions=1).selectExpr("id", "1 AS n")
     counts = every_slot.union(counts).groupBy("id").agg(F.max("n").alias("count"))
     in_order = "sort_array(collect_list(shiftleft(id, 8) + floor(2 * log2(count))))"
-    return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry, 56))").scalar()
+    mask = f"shiftleft(entry ^ shiftright(entry, {bits}), 56)"
+    return counts.selectExpr(f"transform({in_order}, entry -> {mask})").scalar()
 
 
 def _describe(lines: DataFrame, bits: int, share: Fraction) -> DataFrame:
     """Each `line` with the `size` and `prefix` of its tokens, and their parities `p0` to `p3`."""
-    # A token's code is its hash under its rarity, so sorting the codes puts rare tokens first.
-    codes = f"sort_array(transform(tokens, t -> nvl(rarity[int(t >>> {64 - bits})] | t >>> 8, 0L)))"
+    # A token's code is its hash with its rarity as the top byte, so rare tokens sort first.
+    codes = f"sort_array(transform(tokens, t -> nvl(t ^ rarity[int(t >>> {64 - bits})], 0L)))"
     prefix = F.slice(F.expr(codes), 1, F.col("size") - _smallest_partner(share) + 1)
 
     def parity(ones: int) -> Column:

@@ -23,18 +23,24 @@ def tidy(spark: SparkSession) -> Iterator[None]:
 
     Within the block, Python also gets its rows in small batches.
     """
-    earlier = {key: spark.conf.get(key) for key in _THRIFTY_SETTINGS}
-    _apply(spark, _THRIFTY_SETTINGS)
-    try:
-        with short_lived(spark):
-            yield
-    finally:
-        _apply(spark, earlier)
+    with configured(spark, _THRIFTY_SETTINGS), short_lived(spark):
+        yield
 
 
-def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. No result may depend on them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def written_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
