@@ -61,7 +61,7 @@ def test_the_report_equals_a_plain_search(spark, sample_tables):
     assert sorted(row.doc_id for row in report) == sorted(texts)
     for row in report:
         found = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least
@@ -73,6 +73,22 @@ def test_the_report_equals_a_plain_search(spark, sample_tables):
     assert sum("random" in row.spans for row in report) < 0.01 * len(report)
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        "😀 API_KEY' : 'abcdefgh'": (1, 0, 0, "assign:2:22"),
+        "password=1234567": (0, 0, 0, ""),
+        "token=" + "0f" * 16: (1, 0, 1, "assign:0:38,hex:6:38"),
+        "secret: AKIA" + "A" * 12: (1, 1, 0, "assign:0:24,access:8:24"),
+        None: (0, 0, 0, ""),
+    }
+    corpora.documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in report] == [
+        (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for *counts, listed in cases.values()
+    ]
+
+
 def test_odd_rows(spark, model):
     rows = corpora.odd_rows()
     long = rows[3][1] + " passwd=abcdefgh"
