@@ -12,7 +12,7 @@ from tests.toy_files import TOY_GTF, TOY_SAMPLE, TOY_VCF
 from varloom import schemas
 from varloom.analysis import gene_model, splicing
 from varloom.jobs import by_gene, by_sample, features, upkeep, variant_collection
-from varloom.operators import flat_tables, gtf, vcf
+from varloom.operators import flat_tables, gene_records, gtf, vcf
 from varloom.plans.imports import queries
 from varloom.sources.gene_collection import GeneCollection
 from varloom.sources.runs import RunLog
@@ -114,6 +114,25 @@ def test_a_gene_is_one_record_whatever_its_files_and_line_numbers(spark, tmp_pat
     assert genes.whole_records(positions="snv.pos").first().positions == positions
 
 
+@pytest.mark.parametrize("strip_dots", [False, True])
+def test_numbering_the_text_equals_numbering_its_effect_rows(spark, odd_tables, strip_dots):
+    # These malformed records are made up for the test.
+    infos = ("ANN=.,T|e|i|A,", "ANN=T|e|i|A,.", "ANN=T|e|i|X;DB;ANN=T|e|i|B,T|e|i|A;XANN=,", "ANN")
+    mixed = [f"1\t7\tANN=.\tC\tT\t.\t.\t{info}\tDP\t3\t" for info in infos]
+    mixed += [record(8, "A", "B.1", "A", "", "B1"), record(9), "short", command_line("S")]
+    rows = building.line_rows({"once.vcf": mixed, "twice.vcf": mixed})
+    rows += building.line_rows({"twice.vcf": mixed})
+    rows.append({"file_path": "unnumbered.vcf", "line": record(1, "A", "B", "A")})
+    odd = spark.read.parquet(f"{odd_tables}/vcf_lines.parquet")
+    lines = building.table(spark, "vcf_lines", rows).unionByName(odd)
+    samples = vcf.sample_ids(lines)
+    records = vcf.attach_sample(vcf.records(lines), samples)
+    expected = gene_records.number_effects(gene_records.vcf_effect_rows(records, strip_dots))
+    found = by_gene.vcf_effects(lines, samples, strip_dots=strip_dots)
+    assert found.dtypes == expected.dtypes
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_imports_by_gene_append_and_take_connector_options(spark, toy_folder, tmp_path):
     for _ in range(2):
         genes = by_gene.import_vcf_by_gene(spark, toy_folder, f"{tmp_path}/out", compression="gzip")
@@ -167,6 +186,14 @@ def test_the_recovery_drill_stops_even_with_one_sample(spark, tmp_path):
     assert [call.args[1] for call in done.call_args_list] == [2]
 
 
+def test_files_that_share_a_hashed_slot_are_stored_once(spark, tmp_path):
+    files = {f"s{n}.vcf": [record(pos, "A", "B") for pos in range(n)] for n in range(1, 7)}
+    tables = building.write_tables(tmp_path, vcf_lines=building.line_rows(files))
+    with mock.patch("varloom.operators.partitioning.FILTER_SLOTS", 1):
+        account = rows_of(queries.import_vcf_resume(spark, tables))
+    assert account == [(f"s{n}.vcf", f"s{n}", n, 2 * n, 2) for n in range(1, 7)]
+
+
 def test_imported_variants_feed_the_analyses(spark, toy_folder, tmp_path):
     location = str(tmp_path / "variants")
     for _ in range(2):

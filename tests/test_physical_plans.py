@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import record, vcf_lines
+from varloom.jobs import by_gene
 from varloom.operators import entries, gtf, vcf
 from varloom.operators.gene_records import number_effects
 from varloom.operators.hot_keys import HotKeys
 from varloom.operators.intervals import range_join
 from varloom.operators.partitioning import salted_join, salted_lookup
 from varloom.plans.catalog import named_queries
+from varloom.sources.runs import RunLog
 from varloom.sources.tables import read_table
 from varloom.sources.workspace import materialize
 
@@ -52,6 +56,17 @@ def test_one_huge_gene_record_is_numbered_by_many_tasks(spark):
     assert largest_share(numbered.where("snv_no > 0")) < 0.3
 
 
+def test_a_wave_shuffles_its_text_once_and_no_typed_record(spark, configured, tmp_path, capsys):
+    configured({"spark.sql.autoBroadcastJoinThreshold": -1})
+    lines = materialize(vcf_lines(spark, {"a.vcf": [record(1, "A", "B")]}), "lines")
+    stopped = mock.patch.object(RunLog, "write", side_effect=InterruptedError)
+    with stopped as write, pytest.raises(InterruptedError):
+        by_gene.load_resumably(lines, str(tmp_path / "genes"), "lines")
+    write.call_args.args[0]["effects"].explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert re.findall(r"\b(line|snv|annotation)#", shuffled) == ["line"]
+
+
 def test_the_import_by_sample_picks_its_records_out_of_the_text_once(spark, sample_tables, plan_of):
     lines = read_table(spark, sample_tables, "vcf_lines")
     assert "vcf_lines" not in plan_of(entries.vcf_entries(lines, vcf.sample_ids(lines)))

@@ -107,6 +107,13 @@ CALLERS_COUNT = f"try_cast({info_search('CALLERS_COUNT', '([+-]?[0-9]+)(?=;)')}
 FIRST_GENE = info_search(ANN.label, r"[^;,|]*+\|" * ANNOTATION_PIECES.index("GENE") + "([^;,|]*+)")
 
 
+def line_with_info(key: str, value: str) -> str:
+    """The `line` with one INFO entry of this value in place of all that have the key."""
+    others = f"filter(split(field, ';'), entry -> NOT {_has_key(key)})"
+    field = f"IF(place = {_INFO_INDEX}, concat_ws(';', {others}, '{key}=' || {value}), field)"
+    return f"array_join(transform({text.TAB_FIELDS}, (field, place) -> {field}), '\t')"
+
+
 def genotype_value(genotype: str, key: str, item: str | None = None) -> str:
     """The value, or one `item` of it, that the record's FORMAT pairs with a key in a genotype."""
     place = text.last_index(f"split(get(_fields, {_FORMAT_INDEX}), ':')", text.literal(key))

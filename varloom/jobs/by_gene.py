@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators import flat_tables, gene_records, vcf
-from varloom.operators.partitioning import salted_lookup
+from varloom.operators.partitioning import prefilter, salted_lookup
 from varloom.sources.collections import append_collection, union_collections
 from varloom.sources.filesystem import Folder, require_outside
 from varloom.sources.gene_collection import GeneCollection
@@ -24,9 +24,9 @@ _SOURCE_LINES_SCHEMA = "gene string, file_path string, line_no bigint"
 def vcf_effects(
     lines: DataFrame, samples: DataFrame, min_callers: int | None = None, strip_dots: bool = False
 ) -> DataFrame:
-    """The effect rows of the VCF files that `samples` lists."""
+    """The effect rows of the VCF files that `samples` lists, numbered in `snv_no`."""
     records = vcf.filter_consensus(vcf.records(lines), min_callers).drop("callers_count")
-    return gene_records.vcf_effect_rows(vcf.attach_sample(records, samples), strip_dots)
+    return gene_records.numbered_vcf_effect_rows(records, samples, strip_dots)
 
 
 def import_vcf_by_gene(
@@ -88,8 +88,7 @@ def load_resumably(
     """Like `import_resumably` for a lines table, whose name `source` takes the folder's place."""
 
     def read(files: DataFrame) -> DataFrame:
-        names = files.select("file_path")
-        return salted_lookup(lines, names, ["file_path"], by=["line_no"], how="left_semi")
+        return prefilter(lines, files, ["file_path"])
 
     sizes = lines.where(vcf.IS_VCF_FILE).groupBy("file_path")
     offered = sizes.agg(F.expr("nvl(sum(octet_length(line) + 1), 0) AS size"))
@@ -104,18 +103,18 @@ def _load_in_waves(
     waves: int,
     before_commit: Callable[[int], None] | None,
 ) -> None:
+    """`read` gives the lines of some files; any others among them fall away in the joins."""
     done = log.read("files", _FILES_SCHEMA).selectExpr("source", "file_path", "size AS stored_size")
     compared = materialize(offered.join(done, ["source", "file_path"], "left"), "offered-files")
     if changed := compared.where("size <> stored_size").first():
         raise ValueError(f"{changed.file_path} in {changed.source} has changed since it was stored")
     pending = compared.where("stored_size IS NULL").drop("stored_size")
-    pending = pending.join(vcf.sample_ids(read(pending)), "file_path")
+    pending = materialize(pending.join(vcf.sample_ids(read(pending)), "file_path"), "pending-files")
     wave = F.pmod(F.xxhash64("sample_id"), F.lit(waves))
     remaining = sorted(number for (number,) in pending.select(wave).distinct().collect())
     while remaining:
         files = pending.where(wave == remaining.pop(0))
-        effects = vcf_effects(read(files), files.select("file_path", "sample_id"))
-        numbered = gene_records.number_effects(effects)
+        numbered = vcf_effects(read(files), files.select("file_path", "sample_id"))
         run = log.write({"effects": numbered, "files": files})
         written = log.read("effects", numbered.schema, [run])
         log.add(run, {"records": gene_records.summarize(written)})

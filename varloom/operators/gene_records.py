@@ -11,20 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom import schemas
 from varloom.operators import vcf
 from varloom.operators.ordering import LINE_BLOCK, number_rows
+from varloom.operators.partitioning import fan_out
 
 RECORD_KEY = ("sample_id", "gene_key")
 SOURCE_ORDER = ("file_path", "line_no", "effect_no")
 
+_BLOCK_KEY = ["file_path", "_block", "gene_key"]
+
 
 def with_gene_key(rows: DataFrame, strip_dots: bool = False) -> DataFrame:
     """Add `gene_key`: the exact `gene`, or the name without dots, which merges `A.1` with `A1`."""
-    return rows.withColumn("gene_key", F.expr("replace(gene, '.', '')" if strip_dots else "gene"))
+    return rows.withColumn("gene_key", F.expr(_gene_key("gene", strip_dots)))
+
+
+def _gene_key(gene: str, strip_dots: bool) -> str:
+    return f"replace({gene}, '.', '')" if strip_dots else gene
 
 
 def vcf_effect_rows(
@@ -58,6 +65,51 @@ def number_effects(effects: DataFrame) -> DataFrame:
     return number_rows(effects, keys=RECORD_KEY, blocks=blocks, order=SOURCE_ORDER, name="snv_no")
 
 
+def numbered_vcf_effect_rows(
+    records: DataFrame, samples: DataFrame, strip_dots: bool = False
+) -> DataFrame:
+    """What `number_effects` makes of the `vcf_effect_rows` of the files that `samples` lists.
+
+    Effect rows repeat their typed record and are several times the size of its text. So the
+    text is shuffled and numbered, once, and parsed only afterwards.
+    """
+    parts = vcf.split_by_gene(records, lambda gene: _gene_key(gene, strip_dots))
+    effects = vcf_effect_rows(_number_parts(parts, samples), strip_dots)
+    place = F.expr("greatest(effect_no - 1, 0)")
+    return (
+        effects.withColumn("snv_no", F.col("_first") + place * F.col("_step"))
+        .withColumn("effect_no", F.get("effect_nos", place))
+        .drop("effect_nos", "_first", "_step")
+    )
+
+
+def _number_parts(parts: DataFrame, samples: DataFrame) -> DataFrame:
+    """Give records split by gene their `sample_id`, `_first` number and `_step` to the next.
+
+    As in `ordering`, the window runs within a block of lines. The sample and the count of earlier
+    effects come from one row per block and gene, which joins the text where it already lies.
+    """
+    parts = parts.selectExpr("*", f"nvl({LINE_BLOCK}, -1) AS _block", "size(effect_nos) AS _count")
+    totals = parts.groupBy(_BLOCK_KEY).agg(
+        F.min("line_no").alias("line_no"), F.sum("_count").alias("_total")
+    )
+    blocks = Window.partitionBy(*RECORD_KEY).orderBy("file_path", "_block")
+    starts = vcf.attach_sample(totals, samples).select(
+        *_BLOCK_KEY, "sample_id", (F.sum("_total").over(blocks) - F.col("_total")).alias("_before")
+    )
+    # Copies of a line tie in this order, and take turns effect by effect.
+    lines = Window.partitionBy(_BLOCK_KEY).orderBy("line_no", "_count")
+    earlier_lines = F.rank().over(lines) - 1
+    copies = F.count("*").over(lines) - earlier_lines
+    copy_no = F.row_number().over(lines) - earlier_lines
+    first = F.sum("_count").over(lines) - copies * F.col("_count") + copy_no
+    within = fan_out(parts, *_BLOCK_KEY).withColumns({"_first": first, "_step": copies})
+    return within.join(starts, _BLOCK_KEY).selectExpr(
+        *("file_path", "line_no", "line", "sample_id", "effect_nos", "_step"),
+        "_before + _first AS _first",
+    )
+
+
 def summarize(numbered: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """One row per record: the `gene` and `ensg` of its first effect row, and its `snv_count`."""
     return numbered.groupBy(*keys).agg(

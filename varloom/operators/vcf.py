@@ -6,7 +6,7 @@ from `line` and can be chained in any order. Nothing here shuffles a record.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,6 +174,34 @@ def explode_effects(rows: DataFrame) -> DataFrame:
     return explode_annotation_pieces(rows).selectExpr("*", annotation).drop("_pieces")
 
 
+def split_by_gene(rows: DataFrame, key: Callable[[str], str]) -> DataFrame:
+    """One row per record and `gene_key`, whose `line` keeps only the annotations of that key.
+
+    `key` turns the SQL of a gene name, or of '.' for none, into that of its key. `effect_nos` has
+    the places that `explode_effects` gives these annotations in the whole record.
+    """
+    kept = [text.quoted(name) for name in rows.columns if name != "line"]
+    gene = vcf_fields.annotation_text(vcf_fields.pieces("entry"), "GENE")
+    gene_key = key(f"coalesce({text.present('name')}, '{schemas.MISSING}')")
+    keys = f"transform(transform(nvl(_items, array('')), entry -> {gene}), name -> {gene_key})"
+    places = "filter(sequence(1, size(_keys)), n -> element_at(_keys, n) = gene_key)"
+    own = "array_join(transform(_places, n -> element_at(_items, n)), ',')"
+    shortened = vcf_fields.line_with_info(schemas.ANN.label, own)
+    return (
+        with_field_text(rows, {"_ann": schemas.ANN.label})
+        .selectExpr(*kept, "line", f"{text.items('_ann')} AS _items")
+        .selectExpr("*", f"{keys} AS _keys")
+        .selectExpr("*", "explode_outer(array_distinct(_keys)) AS gene_key")
+        .selectExpr("*", f"{places} AS _places")
+        .selectExpr(
+            *kept,
+            f"IF(size(_places) = size(_keys), line, {shortened}) AS line",
+            "gene_key",
+            "IF(_items IS NULL, array(0), _places) AS effect_nos",
+        )
+    )
+
+
 def explode_lof(rows: DataFrame) -> DataFrame:
     """One row per loss-of-function entry, with its place from 1 in `lof_no` and its fields."""
     parsed = with_lof(rows.where("line RLIKE 'LOF='"))

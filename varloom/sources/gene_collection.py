@@ -33,10 +33,13 @@ class GeneCollection:
     def append(self, effects: DataFrame) -> None:
         """Add one record per sample and gene key of effect rows. What is stored stays.
 
-        The records are written last, so the effect rows of a stopped append belong to none.
+        Rows that come with their `snv_no` keep it. The records are written last, so the effect
+        rows of a stopped append belong to none.
         """
         import_id = uuid.uuid4().hex
-        numbered = gene_records.number_effects(effects).withColumn("import_id", F.lit(import_id))
+        if "snv_no" not in effects.columns:
+            effects = gene_records.number_effects(effects)
+        numbered = effects.withColumn("import_id", F.lit(import_id))
         append_collection(numbered, **self._address("effects"))
         written = self.effects(numbered.schema).where(F.col("import_id") == import_id)
         append_collection(gene_records.summarize(written, _KEY), **self._address("records"))
