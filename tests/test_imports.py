@@ -194,6 +194,37 @@ def test_files_that_share_a_hashed_slot_are_stored_once(spark, tmp_path):
     assert account == [(f"s{n}.vcf", f"s{n}", n, 2 * n, 2) for n in range(1, 7)]
 
 
+def test_a_resumable_import_accounts_for_null_repeated_and_empty_lines(spark, tmp_path):
+    # These odd lines are made up for the test.
+    files = {
+        "a.vcf": [record(1, "A", "B"), command_line("S"), None, "", command_line("LATER")],
+        "b.vcf": [command_line("S"), record(2, "A")],
+        "bare.vcf": [command_line("T")],
+        "void.vcf": [None],
+        "notes.txt": [record(3, "A")],
+        None: [record(4, "A")],
+    }
+    rows = building.line_rows(files) + building.line_rows({"b.vcf": files["b.vcf"]})
+    rows += [{"file_path": "c.vcf", "line": line} for line in (command_line("U"), "short")]
+    location = str(tmp_path / "genes")
+    by_gene.load_resumably(building.table(spark, "vcf_lines", rows), location, "lines", waves=1)
+    assert rows_of(by_gene.account_for_files(spark, location).drop("source")) == [
+        ("a.vcf", "S", 1, 2, 2),
+        ("b.vcf", "S", 1, 2, 1),
+        ("bare.vcf", "T", 0, 0, 0),
+        ("c.vcf", "c", 0, 1, 1),
+        ("void.vcf", "void", 0, 0, 0),
+    ]
+    effects = spark.read.parquet(f"{location}/effects").where("gene = 'A'")
+    numbers = [(1, "a.vcf"), (2, "b.vcf"), (3, "b.vcf")]
+    assert rows_of(effects.select("snv_no", "file_path")) == numbers
+    for stored in spark.read.parquet(f"{location}/files").collect():
+        texts = [row["line"] for row in rows if row["file_path"] == stored.file_path]
+        assert stored.size == sum(len(text) + 1 for text in texts if text is not None)
+    with pytest.raises(ValueError, match="a.vcf in lines has changed"):
+        by_gene.load_resumably(building.table(spark, "vcf_lines", rows[1:]), location, "lines")
+
+
 def test_imported_variants_feed_the_analyses(spark, toy_folder, tmp_path):
     location = str(tmp_path / "variants")
     for _ in range(2):

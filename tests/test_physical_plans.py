@@ -33,6 +33,18 @@ def plan_of(capsys, configured):
     return explain
 
 
+def counting_reads(spark, lines):
+    """The same lines table, and a function that tells how many times over it has been read."""
+    size, reads = lines.count(), spark.sparkContext.accumulator(0)
+
+    def count(row):
+        reads.add(1)
+        return row
+
+    counted = spark.createDataFrame(lines.coalesce(1).rdd.map(count), lines.schema)
+    return counted, lambda: reads.value / size
+
+
 def shuffles(plan):
     return re.findall(r"\bExchange \w+\(?[\w#, ]*", plan)
 
@@ -67,6 +79,14 @@ def test_a_wave_shuffles_its_text_once_and_no_typed_record(spark, configured, tm
     assert re.findall(r"\b(line|snv|annotation)#", shuffled) == ["line"]
 
 
+def test_a_resumable_import_finds_sizes_and_samples_in_one_pass(spark, tmp_path):
+    lines, passes = counting_reads(spark, vcf_lines(spark, {"a.vcf": [record(1, "A", "B")]}))
+    stopped = mock.patch.object(RunLog, "write", side_effect=InterruptedError)
+    with stopped, pytest.raises(InterruptedError):
+        by_gene.load_resumably(lines, str(tmp_path / "genes"), "lines")
+    assert passes() == 1
+
+
 def test_the_import_by_sample_picks_its_records_out_of_the_text_once(spark, sample_tables, plan_of):
     lines = read_table(spark, sample_tables, "vcf_lines")
     assert "vcf_lines" not in plan_of(entries.vcf_entries(lines, vcf.sample_ids(lines)))

@@ -90,10 +90,11 @@ def load_resumably(
     def read(files: DataFrame) -> DataFrame:
         return prefilter(lines, files, ["file_path"])
 
-    sizes = lines.where(vcf.IS_VCF_FILE).groupBy("file_path")
-    offered = sizes.agg(F.expr("nvl(sum(octet_length(line) + 1), 0) AS size"))
+    outline = materialize(vcf.outline_files(lines), "outline")
+    sizes = outline.groupBy("file_path").agg(F.sum("size").alias("size"))
+    offered = sizes.withColumn("source", F.lit(source))
     log = RunLog(lines.sparkSession, location)
-    _load_in_waves(offered.withColumn("source", F.lit(source)), read, log, waves, before_commit)
+    _load_in_waves(offered, read, log, waves, before_commit, outline)
 
 
 def _load_in_waves(
@@ -102,14 +103,19 @@ def _load_in_waves(
     log: RunLog,
     waves: int,
     before_commit: Callable[[int], None] | None,
+    outline: DataFrame | None = None,
 ) -> None:
-    """`read` gives the lines of some files; any others among them fall away in the joins."""
+    """`read` gives the lines of some files; any others among them fall away in the joins.
+
+    An `outline` of the offered files saves reading the pending ones for their sample ids.
+    """
     done = log.read("files", _FILES_SCHEMA).selectExpr("source", "file_path", "size AS stored_size")
     compared = materialize(offered.join(done, ["source", "file_path"], "left"), "offered-files")
     if changed := compared.where("size <> stored_size").first():
         raise ValueError(f"{changed.file_path} in {changed.source} has changed since it was stored")
     pending = compared.where("stored_size IS NULL").drop("stored_size")
-    pending = materialize(pending.join(vcf.sample_ids(read(pending)), "file_path"), "pending-files")
+    samples = vcf.sample_ids(read(pending) if outline is None else outline)
+    pending = materialize(pending.join(samples, "file_path"), "pending-files")
     wave = F.pmod(F.xxhash64("sample_id"), F.lit(waves))
     remaining = sorted(number for (number,) in pending.select(wave).distinct().collect())
     while remaining:

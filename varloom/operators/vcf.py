@@ -67,6 +67,17 @@ def sample_ids(lines: DataFrame) -> DataFrame:
     return materialize(files.select("file_path", "sample_id"), "sample-ids")
 
 
+def outline_files(lines: DataFrame) -> DataFrame:
+    """The VCF files cut down to what `sample_ids` needs, with the `size` of the text in bytes.
+
+    The annotator's command lines stay. All other lines of a file become one row with a null line.
+    """
+    is_command_line = F.expr(_IS_COMMAND_LINE)
+    kept = (F.when(is_command_line, F.col(name)).alias(name) for name in ("line_no", "line"))
+    groups = lines.where(IS_VCF_FILE).groupBy("file_path", *kept)
+    return groups.agg(F.expr("nvl(sum(octet_length(line) + 1), 0) AS size"))
+
+
 def attach_sample(rows: DataFrame, samples: DataFrame) -> DataFrame:
     """Stamp each row with the sample id of its file, from the result of `sample_ids`."""
     return salted_lookup(rows, samples, ["file_path"], by=["line_no"])
