@@ -46,6 +46,22 @@ def test_a_long_table_is_written_by_several_tasks_in_order(spark, tmp_path):
     assert len(list((tmp_path / "out" / "file_path=long.vcf").glob("part-*"))) > 1
 
 
+def test_tables_of_null_repeated_and_empty_lines(spark, tmp_path):
+    # These odd lines are made up for the test.
+    twice = building.line_rows({"a.vcf": [record(1, "A", "B"), None, "", "short"]}) * 2
+    rows = twice + building.line_rows({"void.vcf": [None], "b.txt": ["x"], None: [record(2)]})
+    lines = building.table(spark, "vcf_lines", rows)
+    table = TableFormat(["POS", "ANN[*].GENE"], per_effect=True)
+    assert exports.export_tables(lines, str(tmp_path / "odd"), table, None).count() == 6
+    header = "POS\tANN[*].GENE"
+    assert files_in(tmp_path / "odd") == {
+        "a.vcf": [header, "1\tA", "1\tA", "1\tB", "1\tB", ".\t.", ".\t."],
+        "void.vcf": [header],
+    }
+    assert exports.export_tables(lines.limit(0), str(tmp_path / "none"), table).isEmpty()
+    assert files_in(tmp_path / "none") == {}
+
+
 def test_the_two_layouts():
     assert (len(schemas.VARIANT_LAYOUT), len(schemas.EFFECT_LAYOUT)) == (68, 69)
     assert schemas.VARIANT_LAYOUT[48] == "ANN[*]GENE"

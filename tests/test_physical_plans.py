@@ -4,11 +4,13 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import record, vcf_lines
-from varloom.jobs import by_gene
+from varloom.jobs import by_gene, exports
 from varloom.operators import entries, gtf, vcf
+from varloom.operators.flat_tables import EFFECT_TABLE
 from varloom.operators.gene_records import number_effects
 from varloom.operators.hot_keys import HotKeys
 from varloom.operators.intervals import range_join
@@ -87,6 +89,13 @@ def test_a_resumable_import_finds_sizes_and_samples_in_one_pass(spark, tmp_path)
     assert passes() == 1
 
 
+def test_a_table_export_does_not_sample_its_rows_for_ranges(spark, tmp_path, plan_of):
+    lines = vcf_lines(spark, {"a.vcf": [record(1, "A", "B")]})
+    with mock.patch.object(DataFrameWriter, "text", autospec=True) as write:
+        exports.export_tables(lines, str(tmp_path / "out"), EFFECT_TABLE)
+    assert "rangepartitioning" not in plan_of(write.call_args.args[0]._df)
+
+
 def test_the_import_by_sample_picks_its_records_out_of_the_text_once(spark, sample_tables, plan_of):
     lines = read_table(spark, sample_tables, "vcf_lines")
     assert "vcf_lines" not in plan_of(entries.vcf_entries(lines, vcf.sample_ids(lines)))

@@ -10,6 +10,7 @@ from varloom.sources.text_files import (
     read_lines,
     read_table_folder,
     read_vcf_folder,
+    stage_lines,
     write_lines_per_file,
 )
 
@@ -84,3 +85,23 @@ def test_written_files_read_back_line_for_line(spark, tmp_path):
     lines = long.union(spark.sql("SELECT 'a=b %41+é.vcf', 1, ''"))
     write_lines_per_file(lines, str(tmp_path / "out"))
     assert rows_of(read_vcf_folder(spark, str(tmp_path / "out"), exported=True)) == rows_of(lines)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_a_long_file_among_short_ones_is_cut_in_order(spark, configured, tmp_path, partitions):
+    configured({"spark.sql.shuffle.partitions": partitions})
+    long = spark.range(1, 80_000).selectExpr("'long' file_path", "id line_no")
+    short = spark.range(100_000).selectExpr("string(id % 10)", "id DIV 10 + 1")
+    lines, blocks = stage_lines(long.union(short).selectExpr("*", "string(line_no) line"), "lines")
+    assert blocks == 5
+    write_lines_per_file(lines, str(tmp_path / "out"), blocks=blocks)
+    for name, size, count in (("long", 79_999, min(partitions, 5)), ("7", 10_000, 1)):
+        parts = sorted((tmp_path / "out" / f"file_path={name}").glob("part-*"))
+        assert len(parts) == count
+        written = "".join(part.read_text() for part in parts).split()
+        assert list(map(int, written)) == list(range(1, size + 1))
+
+
+@pytest.mark.parametrize("line_no", ["id + 1", "IF(id = 0, 1000000000, id % 100)", "bigint(NULL)"])
+def test_long_sparse_or_unnumbered_files_are_left_to_sampled_ranges(spark, line_no):
+    assert stage_lines(spark.range(50_000).selectExpr(f"{line_no} line_no"), "lines")[1] is None

@@ -13,7 +13,7 @@ from varloom.operators.flat_tables import VARIANT_TABLE, TableFormat, render_lin
 from varloom.operators.ordering import number_rows, position_block
 from varloom.schemas import SITE
 from varloom.sources.collections import read_collection
-from varloom.sources.text_files import write_lines, write_lines_per_file
+from varloom.sources.text_files import stage_lines, write_lines, write_lines_per_file
 from varloom.sources.workspace import materialize
 
 COHORT_HEADER = (
@@ -48,11 +48,11 @@ def export_tables(
     Returns the rows as written, in `line`, with their place in the source.
     """
     records = vcf.filter_consensus(vcf.records(lines), min_callers)
-    rows = materialize(render_lines(records, table), "table-rows")
+    rows, blocks = stage_lines(render_lines(records, table), "table-rows")
     files = lines.where(vcf.IS_VCF_FILE).select("file_path").distinct()
     headers = files.withColumn("line", F.lit("\t".join(table.labels)))
     tables = rows.unionByName(headers, allowMissingColumns=True)
-    write_lines_per_file(tables, folder, then_by=["effect_no"] if table.per_effect else [])
+    write_lines_per_file(tables, folder, ["effect_no"] if table.per_effect else [], blocks)
     return rows
 
 

@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators.ordering import LINE_BLOCK
@@ -132,15 +132,32 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def write_lines_per_file(lines: DataFrame, folder: str, then_by: Sequence[str] = ()) -> None:
+def stage_lines(lines: DataFrame, purpose: str) -> tuple[DataFrame, int | None]:
+    """`materialize` a lines table, and find on the way the `blocks` for `write_lines_per_file`.
+
+    They are None if most rows lie past their file's first block, or if line numbers are far apart.
+    Only sampled ranges cut such a table evenly and into few parts.
+    """
+    suitable = f"2 * count_if({LINE_BLOCK} > 0) <= count(*) AND max(line_no) <= count(*)"
+    blocks = f"CASE WHEN {suitable} THEN greatest(max({LINE_BLOCK}), 0) + 1 END AS blocks"
+    seen = Observation()
+    staged = materialize(lines.observe(seen, F.expr(blocks)), purpose)
+    return staged, seen.get["blocks"]
+
+
+def write_lines_per_file(
+    lines: DataFrame, folder: str, then_by: Sequence[str] = (), blocks: int | None = None
+) -> None:
     """Write a lines table as text, in one subfolder `file_path=<name>` per file.
 
     Lines are ordered by `line_no`, where null comes first, and then by the columns `then_by`. An
     ordinary file becomes one part. A long one is cut between blocks of lines, so that no task has
     to write it alone; its parts are in order when read by name. `folder` must not exist yet.
+
+    `blocks`, the number of blocks up to the greatest `line_no`, saves a pass over the lines.
     """
     block = F.expr(f"greatest({LINE_BLOCK}, 0)")
-    ordered = _in_order(lines, ["file_path", block], ["file_path", "line_no", *then_by])
+    ordered = _in_order(lines, ["file_path", block], ["file_path", "line_no", *then_by], blocks)
     ordered.select("file_path", "line").write.partitionBy("file_path").text(folder)
 
 
@@ -149,7 +166,24 @@ def write_lines(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
     _in_order(lines, order, order).select("line").write.text(folder)
 
 
-def _in_order(lines: DataFrame, cut_by: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
+def _in_order(
+    lines: DataFrame,
+    cut_by: Sequence[str | Column],
+    order: Sequence[str],
+    blocks: int | None = None,
+) -> DataFrame:
+    """Sort lines within ranges of `cut_by`, which Spark finds by reading all lines once more.
+
+    With `blocks`, `cut_by` is a file and its block, and no ranges are needed: a file starts in a
+    hashed partition and goes on in those that follow.
+    """
     # Spark numbers parts with five digits; beyond that their names would not sort in order.
     parts = min(shuffle_partitions(lines.sparkSession), 100_000)
-    return lines.repartitionByRange(parts, *cut_by).sortWithinPartitions(*order)
+    if blocks is None or 2 * parts > 100_000:
+        return lines.repartitionByRange(parts, *cut_by).sortWithinPartitions(*order)
+    file, block = cut_by
+    # Twice the partitions leave room for the longest file after any start.
+    span = min(blocks, parts)
+    start = F.pmod(F.xxhash64(file), F.lit(2 * parts - span + 1))
+    part = start + F.floor(block * span / blocks)
+    return lines.repartitionById(2 * parts, part.cast("int")).sortWithinPartitions(*order)
