@@ -33,6 +33,26 @@ def test_a_filtered_copy_keeps_the_header_and_the_order(spark, tmp_path):
     assert files_in(tmp_path / "out") == {"a=b.vcf": TOY_HEADER + kept}
 
 
+@pytest.mark.parametrize("min_callers", [2, None])
+def test_filtered_copies_of_null_repeated_and_empty_lines(spark, tmp_path, min_callers):
+    # These odd lines are made up for the test.
+    good, weak, commented = record(1, callers=12), record(2, callers="x"), "#" + record(3)
+    twice = building.line_rows({"a.vcf": [good, None, " \t", commented, weak]}) * 2
+    others = {"bare.vcf": ["#"], "void.vcf": [None, ""], "b.txt": ["#", good], None: ["#", good]}
+    lines = building.table(spark, "vcf_lines", twice + building.line_rows(others))
+    kept = exports.export_consensus_vcfs(lines, str(tmp_path / "odd"), min_callers)
+    unfiltered = [] if min_callers else [weak, weak]
+    assert rows_of(kept) == [
+        *[("a.vcf", 1, good, 12)] * 2,
+        *(("a.vcf", 5, line, None) for line in unfiltered),
+    ]
+    assert files_in(tmp_path / "odd") == {
+        "a.vcf": [good, good, commented, commented, *unfiltered],
+        "bare.vcf": ["#"],
+    }
+    assert exports.export_consensus_vcfs(lines.limit(0), f"{tmp_path}/none", min_callers).isEmpty()
+
+
 def test_a_long_table_is_written_by_several_tasks_in_order(spark, tmp_path):
     positions = range(40_000, 0, -1)
     files = {"long.vcf": [record(pos, "A", "B") for pos in positions], "none.vcf": ["#"]}

@@ -96,6 +96,12 @@ def test_a_table_export_does_not_sample_its_rows_for_ranges(spark, tmp_path, pla
     assert "rangepartitioning" not in plan_of(write.call_args.args[0]._df)
 
 
+def test_a_filtered_copy_reads_its_lines_once(spark, tmp_path):
+    lines, passes = counting_reads(spark, vcf_lines(spark, {"a.vcf": ["#", record(1, "A")]}))
+    assert exports.export_consensus_vcfs(lines, str(tmp_path / "out")).count() == 1
+    assert passes() == 1
+
+
 def test_the_import_by_sample_picks_its_records_out_of_the_text_once(spark, sample_tables, plan_of):
     lines = read_table(spark, sample_tables, "vcf_lines")
     assert "vcf_lines" not in plan_of(entries.vcf_entries(lines, vcf.sample_ids(lines)))

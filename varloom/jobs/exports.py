caller_consensus_filter: pick headers and records in one pass

Symptom: A filtered VCF copy read the whole input three times: once for its records and twice more for its header lines.
Evidence: On 527,652 lines, range sampling and the shuffle before the write each read 805,038 rows, the whole input plus the kept records.
Fix: Headers are staged with the consensus records in one pass, and the copies are written from that table alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1631 -> 1464 s, shuffle 1.36 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.71 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 68 -> 210 MB; at 6 GB of input CPU 8053 -> 7575 s, shuffle 8.08 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 19.59 -> 10.17 GB, longest task 68 -> 51 s, peak JVM execution memory of a task 138 -> 386 MB; with hot keys, at 1 GB of input CPU 1461 -> 1335 s, shuffle 1.36 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.71 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 210 MB.

@@ -30,11 +30,12 @@ def export_consensus_vcfs(
 
     Returns the kept records, with their `callers_count`.
     """
-    kept = materialize(vcf.filter_consensus(vcf.records(lines), min_callers), "consensus")
-    columns = ("file_path", "line_no", "line")
-    headers = lines.where(f"{vcf.IS_VCF_FILE} AND {text.IS_HEADER}").select(*columns)
-    write_lines_per_file(headers.union(kept.select(*columns)), folder)
-    return kept
+    content = vcf.records(lines, keep_headers=True)
+    kept = vcf.filter_consensus(content, min_callers, keep_headers=True)
+    # The flag lets later steps tell records from headers without reading the text.
+    copies, blocks = stage_lines(kept.withColumn("is_header", F.expr(text.IS_HEADER)), "consensus")
+    write_lines_per_file(copies, folder, blocks=blocks)
+    return copies.where("NOT is_header").drop("is_header")
 
 
 def export_tables(

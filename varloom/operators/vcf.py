@@ -83,9 +83,10 @@ def attach_sample(rows: DataFrame, samples: DataFrame) -> DataFrame:
     return salted_lookup(rows, samples, ["file_path"], by=["line_no"])
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """The data lines of the VCF files: `file_path`, `line_no` and `line`."""
-    return lines.where(f"{IS_VCF_FILE} AND {text.IS_RECORD}").select("file_path", "line_no", "line")
+def records(lines: DataFrame, *, keep_headers: bool = False) -> DataFrame:
+    """The VCF files' data lines, and their headers if kept: `file_path`, `line_no`, `line`."""
+    wanted = f"NOT {text.IS_BLANK}" if keep_headers else text.IS_RECORD
+    return lines.where(f"{IS_VCF_FILE} AND {wanted}").select("file_path", "line_no", "line")
 
 
 def sample_records(lines: DataFrame) -> DataFrame:
@@ -156,13 +157,18 @@ def with_first_gene(rows: DataFrame) -> DataFrame:
     )
 
 
-def filter_consensus(rows: DataFrame, min_callers: int | None = MIN_CALLERS) -> DataFrame:
+def filter_consensus(
+    rows: DataFrame, min_callers: int | None = MIN_CALLERS, *, keep_headers: bool = False
+) -> DataFrame:
     """Keep records that enough callers found, adding `callers_count`; `None` keeps all.
 
-    A record whose count is missing or unparsable fails.
+    A record whose count is missing or unparsable fails. With `keep_headers`, header lines pass.
     """
     counted = rows.withColumn("callers_count", F.expr(vcf_fields.CALLERS_COUNT))
-    return counted if min_callers is None else counted.where(f"callers_count >= {min_callers:d}")
+    if min_callers is None:
+        return counted
+    enough = f"callers_count >= {min_callers:d}"
+    return counted.where(f"{text.IS_HEADER} OR {enough}" if keep_headers else enough)
 
 
 def explode_annotation_pieces(rows: DataFrame) -> DataFrame:
